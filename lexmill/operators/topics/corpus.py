@@ -1,0 +1,44 @@
+"""Facts about a corpus of term numbers that are worth knowing before training on it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexmill.plans.joins import join_lookup
+from lexmill.plans.workspace import materialize
+
+
+def vocabulary_size() -> Column:
+    """An aggregate: the largest term number plus one, whether or not all numbers are in use."""
+    return F.coalesce(F.max(F.array_max("terms")) + 1, F.lit(0)).alias("vocabulary_size")
+
+
+def corpus_size(checked: DataFrame) -> DataFrame:
+    """One row of sizes for checked lines, whose ``terms`` are null where a line is malformed."""
+    # A line's own figures are counted at its first distinct term, so one pass gives everything.
+    cells = checked.select(
+        F.array_size("terms").alias("length"),
+        F.posexplode_outer(F.array_distinct("terms")).alias("pos", "term_no"),
+    )
+    per_term = cells.groupBy("term_no").agg(
+        F.expr("count_if(pos = 0) AS documents"),
+        F.expr("count_if(length IS NULL) AS rejected"),
+        F.expr("sum(if(pos = 0, length, 0)) AS tokens"),
+        F.expr("count(pos) AS cells"),
+        F.expr("max(length) AS longest"),
+    )
+    return per_term.agg(
+        *(F.sum(name).alias(name) for name in ("documents", "rejected", "tokens", "cells")),
+        F.max("longest").alias("longest"),
+        (F.max("term_no") + 1).alias("vocabulary_size"),
+        F.count("term_no").alias("distinct_terms"),
+    ).fillna(0)
+
+
+def with_id_repeats(lines: DataFrame) -> DataFrame:
+    """Add ``same_id``, the number of lines that share a line's ``doc_id``; null without one."""
+    lines = materialize(lines)
+    # Most ids occur once, so the table of the others is small enough to look up cheaply.
+    repeated = lines.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1")
+    same_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("count", F.lit(1)))
+    matched = join_lookup(lines, repeated, "doc_id", "left")
+    return matched.select(*lines.columns, same_id.alias("same_id"))
