@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 ESCAPED_WHITESPACE = r"\\[nt]"
 # Lengths of the character n-grams that serve as terms.
 NGRAM_SIZES = range(3, 11)
+MIN_WORD_LENGTH = 2
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -28,14 +29,19 @@ def tokenize(text: Column | str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def filter_short_tokens(tokens: Column | str, min_length: int = 2) -> Column:
+def filter_short_tokens(tokens: Column | str, min_length: int = MIN_WORD_LENGTH) -> Column:
     """The tokens of at least ``min_length`` characters."""
     return F.filter(tokens, lambda token: F.length(token) >= min_length)
 
 
+def letters_only(text: Column | str) -> Column:
+    """The lowercased runs of letters in uncleaned text, with only spaces between them."""
+    return F.replace(normalize_text(text), F.lit("\t"), F.lit(" "))
+
+
 def letter_words(text: Column | str) -> Column:
-    """The lowercased runs of letters in uncleaned text, across all its fields."""
-    return tokenize(F.replace(normalize_text(text), F.lit("\t"), F.lit(" ")))
+    """The lowercased runs of letters in uncleaned text, as an array."""
+    return tokenize(letters_only(text))
 
 
 def token_windows(text: Column | str, shortest: int, longest: int) -> Column:

@@ -6,26 +6,38 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_WRITTEN_OUT = 32
+
 
 def double_array(values: Iterable[float]) -> Column:
     """A constant ``array<double>``, built in one call however long it is."""
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, width: int | None = None) -> Column:
+    """The dot product of two columns, in double precision.
+
+    For a known, modest ``width`` it is written out, because Spark compiles plain arithmetic but
+    interprets lambda functions.
+    """
+    if width and width <= MAX_WRITTEN_OUT:
+        return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+    return _sum(f"zip_with({left}, {right}, (a, b) -> double(a) * b)")
 
 
-def norm(vector: Column | str) -> Column:
+def norm(vector: str) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector))
 
 
-def distance(left: Column | str, right: Column | str) -> Column:
+def distance(left: str, right: str) -> Column:
     """The Euclidean distance."""
-    return norm(F.zip_with(left, right, lambda a, b: a - b))
+    return F.sqrt(_sum(f"zip_with({left}, {right}, (a, b) -> (a - b) * (a - b))"))
+
+
+def by_component(aggregate: str, vectors: str, width: int) -> Column:
+    """An SQL aggregate, such as ``avg``, taken at each position of a column of vectors."""
+    return F.expr(f"array({', '.join(f'{aggregate}({vectors}[{i}])' for i in range(width))})")
 
 
 def is_finite_vector(vector: Column | str) -> Column:
@@ -34,6 +46,10 @@ def is_finite_vector(vector: Column | str) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
-def format_sparse(vector: Column | str) -> Column:
-    """An ``array<struct<term_id, tf>>`` as ``term_id:tf`` entries joined by spaces."""
-    return F.array_join(F.transform(vector, lambda c: F.concat_ws(":", c["term_id"], c["tf"])), " ")
+def format_sparse(indices: Column | str, values: Column | str) -> Column:
+    """A sparse vector as ``index:value`` entries joined by spaces."""
+    return F.array_join(F.zip_with(indices, values, lambda i, n: F.concat_ws(":", i, n)), " ")
+
+
+def _sum(values: str) -> Column:
+    return F.expr(f"aggregate({values}, 0D, (total, value) -> total + value)")

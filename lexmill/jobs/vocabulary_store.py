@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmill.operators.corpus import TextCorpus
 from lexmill.operators.vocabulary import (
     DEFAULT_BAND,
     FrequencyBand,
-    document_terms,
+    document_frequency,
     extend_vocabulary,
     merge_frequencies,
     prune_vocabulary,
@@ -39,14 +40,13 @@ class FrequencyStore:
         """The frequencies that lie in the band as of now."""
         return prune_vocabulary(self.frequencies(), self.documents(), self.band)
 
-    def merge(self, name: str, documents: DataFrame) -> bool:
+    def merge(self, name: str, batch: TextCorpus) -> bool:
         """Count a batch of documents in, unless one of that name was merged before."""
         merged = self._versions.facts().get("batches", [])
         if name in merged:
             return False
-        total = self.documents() + documents.count()
-        added = document_terms(documents).selectExpr("term", "1L AS df")
-        frequencies = merge_frequencies(self.frequencies(), added)
+        total = self.documents() + batch.size
+        frequencies = merge_frequencies(self.frequencies(), document_frequency(batch))
         self._versions.add(
             lambda path: self._write(path, frequencies, total),
             {"documents": total, "batches": [*merged, name]},

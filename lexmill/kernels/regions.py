@@ -8,6 +8,10 @@ import numpy as np
 Splits = list[tuple[np.ndarray, np.ndarray]]
 Boxes = list[tuple[np.ndarray, np.ndarray]]
 
+# Cosines that agree to this many decimals are tied.
+TIE_DECIMALS = 9
+TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
+
 
 def median_splits(sample: np.ndarray, depth: int) -> Splits:
     """The axis and threshold of every node, each halving its points along their widest axis."""
@@ -50,3 +54,21 @@ def regions_within(
         near = np.einsum("ij,ij->i", gaps, gaps) <= squared_radii[rows]
         rows, nodes = rows[near], nodes[near]
     return rows, nodes
+
+
+def closest(
+    points: np.ndarray, targets: np.ndarray, floors: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per unit vector, the best ``count`` targets whose cosine reaches its floor.
+
+    Returns the point's row, the target's row and the cosine of each match, by point and then by
+    closeness. Ties go to the earlier target.
+    """
+    cosines, floors = points @ targets.T, floors.copy()
+    crowded = np.count_nonzero(cosines >= floors[:, None], axis=1) > count
+    if crowded.any():
+        floors[crowded] = np.partition(cosines[crowded], -count, axis=1)[:, -count]
+    rows, columns = np.divmod(np.flatnonzero(cosines >= floors[:, None] - TIE_MARGIN), len(targets))
+    columns = columns[np.lexsort((columns, -cosines[rows, columns].round(TIE_DECIMALS), rows))]
+    leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return rows[leading], columns[leading], cosines[rows, columns][leading]

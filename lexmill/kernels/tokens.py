@@ -55,6 +55,11 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy()
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long lists as the rows of a matrix."""
+    return flatten(lists).reshape(-1, width)
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

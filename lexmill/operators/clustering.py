@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.vectors import distance
+from lexmill.functions.vectors import by_component, distance
 from lexmill.operators.neighbours import unit_vectors
 from lexmill.plans.workspace import materialize
 
@@ -36,7 +36,7 @@ def cluster_vectors(
             k=clusters, maxIter=iterations, seed=seed, featuresCol="point", predictionCol="cluster_no"
         )
         assigned, width = kmeans.fit(points).transform(points), first[0]
-    mean = F.array(*(F.expr(f"avg(features[{i}])") for i in range(width)))
+    mean = by_component("avg", "features", width)
     means = materialize(assigned.groupBy("cluster_no").agg(mean.alias("mean")))
     members = assigned.join(F.broadcast(means), "cluster_no").select(
         "id", "cluster_no", distance("features", "mean").alias("distance")

@@ -1,20 +1,20 @@
 """Language detection by naive Bayes over character grams, as a join and an aggregate."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import letter_words
 from lexmill.operators.profiles import (
     count_grams,
     explode_grams,
+    explode_pieces,
     profile_grams,
     usable_samples,
     with_length_totals,
 )
-from lexmill.plans.joins import join_lookup
-from lexmill.plans.partitioning import deal
+from lexmill.plans.joins import join_lookup, materialize_sized
+from lexmill.plans.partitioning import deal, widen
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
 
@@ -41,30 +41,34 @@ class LanguageDetector:
     @classmethod
     def from_profiles(cls, profiles: DataFrame) -> "LanguageDetector":
         """A detector for the profiles that :mod:`lexmill.sources.profiles` reads."""
-        return cls.from_grams(profile_grams(profiles), profiles.select(F.col("name").alias("lang")))
+        sizes = dict(profiles.selectExpr("name", "size(freq)").collect())
+        return cls._pivot(profile_grams(profiles), sizes, ())
 
     @classmethod
-    def from_grams(
-        cls, grams: DataFrame, names: DataFrame | None = None, scope: tuple[str, ...] = ()
-    ) -> "LanguageDetector":
+    def from_grams(cls, grams: DataFrame, *scope: str) -> "LanguageDetector":
         """A detector for a table of ``lang``, ``gram`` and ``prob``.
 
-        ``names`` lists languages that compete even without a gram. With ``scope``, documents are
-        judged by the grams that equal them in those columns.
+        With ``scope``, documents are judged by the grams that equal them in those columns.
         """
-        listed = grams.select("lang") if names is None else grams.select("lang").union(names)
-        counts = dict(listed.groupBy("lang").count().collect())
-        languages = tuple(sorted(counts))
-        weight = F.log1p(F.col("prob") / SMOOTHING)
-        weights = grams.groupBy(*scope, "gram").agg(
-            F.count("*").alias("_languages"),
-            *(
-                F.sum(F.when(F.col("lang") == lang, weight).otherwise(0.0)).alias(f"_score{i}")
-                for i, lang in enumerate(languages)
-            ),
+        return cls._pivot(grams, dict(grams.groupBy("lang").count().collect()), scope)
+
+    @classmethod
+    def _pivot(cls, grams: DataFrame, sizes: dict[str, int], scope: tuple) -> "LanguageDetector":
+        languages = tuple(sorted(sizes)) or (UNDETECTED,)
+        weighted = grams.select(
+            *scope,
+            "gram",
+            (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("number"),
+            F.log1p(F.col("prob") / SMOOTHING).alias("weight"),
+        )
+        weights = weighted.groupBy(*scope, "gram").agg(
+            *(F.expr(f"sum(if(number = {i}, weight, 0)) AS score{i}") for i in range(len(languages)))
         )
-        size = sum(counts.values()) * 16 * len(weights.columns)
-        return cls(languages, materialize(weights.drop("_languages")), size, scope)
+        return cls(languages, weights, sum(sizes.values()) * 16 * len(weights.columns), scope)
+
+    def stored(self) -> "LanguageDetector":
+        """The detector with its weights computed once, for use on many batches."""
+        return replace(self, weights=materialize(self.weights))
 
     def rank(self, documents: DataFrame, text: str, keys: list[str]) -> DataFrame:
         """Score documents, the first of whose ``keys`` is unique.
@@ -72,30 +76,26 @@ class LanguageDetector:
         Gives the keys, ``n_grams``, the ``ranking`` of all languages with their scores, and the
         winning ``tag``. Scores that agree to six decimals are ordered by language name.
         """
-        scores = [f"_score{i}" for i in range(len(self.languages))]
-        words = deal(documents, keys[0]).select(
-            *keys, F.explode_outer(letter_words(text)).alias("word")
-        )
-        weighted = join_lookup(
-            explode_grams(words), self.weights, [*self.scope, "gram"], "left", size=self.size
-        )
-        totals = weighted.groupBy(*keys).agg(
-            F.count("gram").alias("n_grams"),
-            *(F.expr(f"coalesce(sum({score}), 0) AS {score}") for score in scores),
+        scores = [f"score{i}" for i in range(len(self.languages))]
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["n_grams", *scores]]
+        piece, by_piece = explode_pieces(text), [*self.scope, "piece"]
+        # No gram spans a space, so each distinct piece is scored once and documents add them up.
+        pieces = widen(documents).select(*self.scope, piece).distinct()
+        grams = explode_grams(pieces).withColumn("n_grams", F.lit(1))
+        weighted = join_lookup(grams, self.weights, [*self.scope, "gram"], "left", size=self.size)
+        piece_scores, size = materialize_sized(weighted.groupBy(*by_piece).agg(*sums))
+        tokens = deal(documents, keys[0]).select(*keys, piece)
+        scored = join_lookup(tokens, piece_scores, by_piece, "left", size=size)
+        totals = scored.groupBy(*keys).agg(*sums)
+
+        entries = F.arrays_zip(
+            F.expr(f"array({', '.join(f'-round({name}, 6)' for name in scores)}) AS order"),
+            F.lit(list(self.languages)).alias("lang"),
+            F.array(*scores).alias("score"),
         )
-        entries = [
-            F.struct(
-                F.expr(f"-round({score}, 6) AS order"),
-                F.lit(lang).alias("lang"),
-                F.expr(f"{score} AS score"),
-            )
-            for score, lang in zip(scores, self.languages)
-        ]
-        ranking = F.array(*entries).cast("array<struct<order:double,lang:string,score:double>>")
-        detected = F.exists("ranking", lambda entry: entry["score"] > 0)
-        tag = F.when(detected, F.get("ranking", 0)["lang"]).otherwise(UNDETECTED)
-        ranked = with_column_once(totals, "ranking", F.sort_array(ranking))
-        return ranked.select(*keys, "n_grams", "ranking", tag.alias("tag"))
+        tag = f"if(array_max(ranking.score) > 0, ranking[0].lang, '{UNDETECTED}') AS tag"
+        ranked = with_column_once(totals, "ranking", F.sort_array(entries))
+        return ranked.select(*keys, "n_grams", "ranking", F.expr(tag))
 
 
 def detect_language(
@@ -171,7 +171,7 @@ def cross_validate(samples: DataFrame, folds: int = 5) -> DataFrame:
         .agg(F.sum("freq").alias("freq"))
     )
     grams = with_length_totals(training, ["fold", "lang"])
-    return _count_detections(samples, LanguageDetector.from_grams(grams, scope=("fold",)))
+    return _count_detections(samples, LanguageDetector.from_grams(grams, "fold"))
 
 
 def _count_detections(samples: DataFrame, detector: LanguageDetector) -> DataFrame:

@@ -1,12 +1,12 @@
-"""The sparse matrix of n-gram counts, by cells or by rows."""
+"""The sparse matrix of n-gram counts, by rows or by cells."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.vocabulary import explode_ngrams
-from lexmill.plans.joins import join_lookup
+from lexmill.operators.corpus import TextCorpus
 from lexmill.plans.numbering import number_rows
-from lexmill.plans.partitioning import deal
+from lexmill.plans.projections import with_column_once
+from lexmill.plans.workspace import materialize
 
 
 def index_rows(documents: DataFrame, *order: str) -> DataFrame:
@@ -19,30 +19,33 @@ def row_labels(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "label")
 
 
-def encode_terms(terms: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``term_id`` of each ``term``. Unknown terms are dropped, unless ``how`` is left."""
-    return join_lookup(terms, vocabulary.select("term", "term_id"), "term", how)
+def count_vectors(corpus: TextCorpus, vocabulary: DataFrame, *carried: str) -> DataFrame:
+    """Each document's sparse vector: ascending ``terms`` and their ``counts``. It may be empty.
 
+    Terms are counted within the row, as runs of the sorted ids. That is several times cheaper
+    than grouping one row per occurrence.
+    """
+    bags = with_column_once(corpus.encode(vocabulary, *carried), "ids", F.sort_array("terms"))
+    edges = F.expr("filter(sequence(0, size(ids)), i -> i = 0 OR NOT get(ids, i) <=> get(ids, i - 1))")
+    return with_column_once(bags, "edges", edges).select(
+        corpus.key,
+        *carried,
+        F.expr("transform(slice(edges, 2, size(edges)), stop -> ids[stop - 1]) AS terms"),
+        F.expr("transform(slice(edges, 2, size(edges)), (stop, i) -> stop - edges[i]) AS counts"),
+    )
 
-def ngram_occurrences(documents: DataFrame, key: str) -> DataFrame:
-    """The key and ``term`` of every n-gram occurrence, partitioned by document."""
-    return explode_ngrams(deal(documents.select(key, "text"), key))
 
+def to_coordinates(vectors: DataFrame) -> DataFrame:
+    """Unnest count vectors into their cells, ``term_id`` and ``tf``."""
+    cells = vectors.selectExpr("*", "posexplode(terms) AS (_at, term_id)")
+    return cells.selectExpr("* EXCEPT (terms, counts, _at)", "bigint(counts[_at]) AS tf")
 
-def term_frequency(documents: DataFrame, vocabulary: DataFrame, key: str = "row_id") -> DataFrame:
-    """The non-zero cells: the key, ``term_id`` and the number of occurrences ``tf``."""
-    encoded = encode_terms(ngram_occurrences(documents, key), vocabulary)
-    return encoded.groupBy(key, "term_id").agg(F.count("*").alias("tf"))
 
+def term_frequency(corpus: TextCorpus, vocabulary: DataFrame) -> DataFrame:
+    """The non-zero cells: the document's key, ``term_id`` and the number of occurrences ``tf``."""
+    return to_coordinates(count_vectors(corpus, vocabulary))
 
-def count_vectors(documents: DataFrame, vocabulary: DataFrame, key: str = "row_id") -> DataFrame:
-    """Add each document's ``vector`` of ``(term_id, tf)`` by ascending id. It may be empty."""
-    entries = F.sort_array(F.collect_list(F.struct("term_id", "tf")))
-    vectors = term_frequency(documents, vocabulary, key).groupBy(key).agg(entries.alias("vector"))
-    joined = documents.join(vectors.hint("merge"), key, "left")
-    return joined.withColumn("vector", F.coalesce("vector", F.array()))
 
-
-def to_coordinates(vectors: DataFrame, key: str = "row_id") -> DataFrame:
-    """Unnest count vectors into their cells."""
-    return vectors.select(key, F.inline("vector"))
+def stored_cells(corpus: TextCorpus, vocabulary: DataFrame) -> DataFrame:
+    """The cells of :func:`term_frequency`, for repeated use. They are kept as compact vectors."""
+    return to_coordinates(materialize(count_vectors(corpus, vocabulary)))

@@ -1,28 +1,27 @@
 """Nearest neighbours by cosine, without comparing all pairs.
 
-Unit vectors are divided into regions. Each vector first searches its own region, which tells how
-close its last neighbour is at worst. It then visits only the regions that could hold a closer one.
+Unit vectors are divided into regions. Each vector first searches its own region, which gives a
+``floor`` for the cosine of its last neighbour. It then visits only the regions that could hold a
+closer one.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lexmill.functions.vectors import norm
-from lexmill.kernels.regions import median_splits, nested_boxes, region_of, regions_within
-from lexmill.kernels.tokens import as_lists, flatten
+from lexmill.functions.vectors import by_component, norm
+from lexmill.kernels import regions
+from lexmill.kernels.regions import TIE_DECIMALS, TIE_MARGIN, closest, region_of, regions_within
+from lexmill.kernels.tokens import as_matrix
 from lexmill.plans.groups import top_per_group
-from lexmill.plans.partitioning import widen
+from lexmill.plans.partitioning import task_count, widen
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
 
-# Cosines that agree to this many decimals are tied, and ordered by neighbour.
-TIE_DECIMALS = 9
-TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 # The sample that shapes the regions. Its bound also bounds their number, and so every broadcast.
 SAMPLE_POINTS_PER_REGION = 32
 MAX_SAMPLE_VALUES = 2**24
@@ -31,79 +30,77 @@ VISITORS_PER_STEP = 512
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``features`` scaled to length 1. Zero vectors have no direction and are left out."""
+    """``id`` and ``features`` scaled to length 1, without the zero vectors."""
     measured = with_column_once(vectors, "length", norm("features")).where("length > 0")
     return measured.selectExpr("id", "transform(features, value -> value / length) AS features")
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, tolerance: float = 0.0, region_size: int = 1_024
+    vectors: DataFrame, count: int, tolerance: float = 0.0, region_size: int = 2_048
 ) -> DataFrame:
     """For each ``id``, its closest others: ``place``, ``neighbour`` and their true ``cosine``.
 
     The result is exact by default. With a ``tolerance``, regions that could improve on the last
     neighbour's cosine by no more than that are skipped, and no cosine falls further short.
     """
-    points = materialize(unit_vectors(vectors))
+    points, with_self = materialize(unit_vectors(vectors)), count + 1
     # Of equal vectors only the first few can ever be listed, however many copies there are.
-    targets = top_per_group(points, ["features"], ["id"], count + 1).drop("place")
-    regions = _Regions(materialize(targets), region_size)
-    at_home = materialize(regions.search(regions.home_visits(points), count))
-    elsewhere = regions.search(regions.further_visits(at_home, tolerance), count)
-    found = at_home.union(elsewhere).select("id", F.inline(F.arrays_zip("neighbour", "cosine")))
+    targets = top_per_group(points, ["features"], ["id"], with_self).drop("place")
+    index = _RegionIndex(materialize(targets), region_size)
+    at_home = materialize(index.search(index.home_visits(points), with_self))
+    elsewhere = index.search(index.further_visits(at_home, tolerance), with_self)
+    found = at_home.union(elsewhere).select("id", F.inline("matches")).where("id != neighbour")
     closeness = [F.round("cosine", TIE_DECIMALS).desc(), "neighbour"]
-    best = top_per_group(found.where("cosine > -2"), ["id"], closeness, count)
+    best = top_per_group(found, ["id"], closeness, count)
     return best.select("id", "place", "neighbour", "cosine")
 
 
-class _Regions:
+class _RegionIndex:
     """Target vectors by region. A region that turns out crowded is hashed into several parts."""
 
     def __init__(self, targets: DataFrame, region_size: int):
         size, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
         self.width = width = width or 1
-        wanted = min(size * SAMPLE_POINTS_PER_REGION // region_size, MAX_SAMPLE_VALUES // width)
-        drawn = targets.select("features").sample(min(1.0, wanted / max(size, 1)), seed=0)
-        sample = flatten(drawn.toArrow()["features"]).reshape(-1, width)
-        leaves = min(wanted // SAMPLE_POINTS_PER_REGION, len(sample) // 2)
-        self.depth = leaves.bit_length()
-        splits = targets.sparkSession.sparkContext.broadcast(median_splits(sample, self.depth))
+        wanted = min(size // region_size, MAX_SAMPLE_VALUES // width // SAMPLE_POINTS_PER_REGION)
+        fraction = min(wanted * SAMPLE_POINTS_PER_REGION / max(size, 1), 1.0)
+        sample = as_matrix(targets.sample(fraction, seed=0).select("features").toArrow()[0], width)
+        self.depth = min(wanted, len(sample) // 2).bit_length()
+        self.context = targets.sparkSession.sparkContext
+        splits = self.context.broadcast(regions.median_splits(sample, self.depth))
 
         @F.arrow_udf("long")
         def locate(features: pa.Array) -> pa.Array:
-            return pa.array(region_of(flatten(features).reshape(-1, width), splits.value))
+            return pa.array(region_of(as_matrix(features, width), splits.value))
 
-        self.locate = locate
-        self.targets = materialize(targets.withColumn("region", locate("features")))
+        self.region = locate("features")
+        self.targets = materialize(targets.withColumn("region", self.region))
         self.extents = materialize(
             self.targets.groupBy("region").agg(
                 F.ceil(F.count("*") / (2 * region_size)).alias("parts"),
-                *(
-                    F.expr(f"array({', '.join(f'{edge}(features[{i}])' for i in range(width))}) {edge}")
-                    for edge in ("min", "max")
-                ),
+                by_component("min", "features", width).alias("low"),
+                by_component("max", "features", width).alias("high"),
             )
         )
 
     def home_visits(self, points: DataFrame) -> DataFrame:
         """Send each point to one part of its own region."""
-        placed = self._with_part(points.withColumn("region", self.locate("features")))
+        placed = self._in_one_part(points.withColumn("region", self.region))
         return placed.withColumn("floor", F.lit(-2.0))
 
     def further_visits(self, searched: DataFrame, tolerance: float) -> DataFrame:
-        """Send each point to all other parts that could raise its ``floor`` beyond the tolerance."""
+        """Send each point to all other parts that could raise its floor beyond the tolerance."""
         width, extents = self.width, self.extents.toArrow()
         lows, highs = (np.full((2**self.depth, width), edge) for edge in (np.inf, -np.inf))
-        lows[extents["region"].to_numpy()] = flatten(extents["min"]).reshape(-1, width)
-        highs[extents["region"].to_numpy()] = flatten(extents["max"]).reshape(-1, width)
-        boxes = searched.sparkSession.sparkContext.broadcast(nested_boxes(lows, highs))
+        lows[extents["region"].to_numpy()] = as_matrix(extents["low"], width)
+        highs[extents["region"].to_numpy()] = as_matrix(extents["high"], width)
+        boxes = self.context.broadcast(regions.nested_boxes(lows, highs))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for step in pa.table(batch).to_batches(VISITORS_PER_STEP):
                     # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
                     radii = 2 - 2 * (step["floor"].to_numpy() + tolerance - TIE_MARGIN)
-                    points = flatten(step["features"]).reshape(-1, width)
+                    points = as_matrix(step["features"], width)
                     rows, near = regions_within(points, radii, boxes.value)
                     yield step.take(rows).append_column("region", pa.array(near))
 
@@ -117,65 +114,59 @@ class _Regions:
         )
 
     def search(self, visits: DataFrame, count: int) -> DataFrame:
-        """Add to each visit the best ``neighbour`` and ``cosine`` arrays of its part.
+        """Add to each visit the best ``matches`` of its part, and raise its floor to the last.
 
-        ``floor`` becomes the last of those cosines; places that stay empty have a cosine of -2.
         A much visited part is copied, so that no task gets more than a bounded group of visitors.
         """
-        visits = materialize(visits)
+        visits, width = materialize(visits), self.width
         groups = F.ceil(F.count("*") / (F.max("part") + 1) / VISITORS_PER_GROUP).alias("groups")
         load = F.broadcast(visits.groupBy("region").agg(groups))
+        keys = ["region", "part", "group"]
+        host_keys = [f"host_{key}" for key in keys]
         visitors = visits.join(load, "region").select(
             *visits.columns, F.pmod(F.xxhash64("id", "region"), "groups").alias("group")
         )
-        hosts = self._with_part(self.targets).join(load, "region").selectExpr(
-            "id AS host",
-            "features AS host_features",
-            "region AS host_region",
-            "part AS host_part",
-            "explode(sequence(0L, groups - 1)) AS host_group",
+        hosts = (
+            self._in_one_part(self.targets)
+            .join(load, "region")
+            .selectExpr("id", "features", "region", "part", "explode(sequence(0L, groups - 1))")
+            .toDF("host", "host_features", *host_keys)
         )
-        layout = visits.selectExpr("*", "array(id) AS neighbour", "array(floor) AS cosine").schema
+        layout = visits.selectExpr("*", "array(struct(id AS neighbour, floor AS cosine)) matches")
+        schema, tasks = layout.schema.toNullable(), task_count(visits)
+
+        def compare(guests: pa.Table, residents: pa.Table) -> pa.Table:
+            residents = residents.sort_by("host")
+            names = residents["host"].combine_chunks()
+            targets = as_matrix(residents["host_features"], width)
+            steps = guests.drop_columns("group").to_batches(VISITORS_PER_STEP)
+            matched = [_with_matches(step, names, targets, count) for step in steps]
+            return pa.Table.from_batches(matched, to_arrow_schema(schema))
+
         return (
-            visitors.groupBy("region", "part", "group")
-            .cogroup(hosts.groupBy("host_region", "host_part", "host_group"))
-            .applyInArrow(lambda left, right: _compare(left, right, count), layout.toNullable())
+            visitors.repartition(tasks, *keys)
+            .groupBy(*keys)
+            .cogroup(hosts.repartition(tasks, *host_keys).groupBy(*host_keys))
+            .applyInArrow(compare, schema)
         )
 
     def _with_parts(self, placed: DataFrame) -> DataFrame:
         return placed.join(F.broadcast(self.extents.select("region", "parts")), "region")
 
-    def _with_part(self, placed: DataFrame) -> DataFrame:
+    def _in_one_part(self, placed: DataFrame) -> DataFrame:
         part = F.pmod(F.xxhash64("id"), "parts").alias("part")
         return self._with_parts(placed).select("id", "features", "region", part)
 
 
-def _compare(visitors: pa.Table, hosts: pa.Table, count: int) -> pa.Table:
-    """Find each visitor's best hosts that reach its floor, other than the visitor itself."""
-    hosts = hosts.sort_by("host")
-    names = hosts["host"].combine_chunks()
-    chosen = np.zeros((len(visitors), count), dtype=np.int64)
-    cosines = np.full(chosen.shape, -2.0)
-    if len(visitors) and len(hosts):
-        theirs = flatten(hosts["host_features"]).reshape(len(hosts), -1)
-        ours = flatten(visitors["features"]).reshape(len(visitors), -1)
-        selves = pc.index_in(visitors["id"], names).fill_null(-1).to_numpy()
-        floors = visitors["floor"].to_numpy() - TIE_MARGIN
-        columns, places = np.arange(len(hosts)), min(count, len(hosts))
-        for start in range(0, len(visitors), VISITORS_PER_STEP):
-            step = slice(start, start + VISITORS_PER_STEP)
-            scores = ours[step] @ theirs.T
-            scores[(scores < floors[step, None]) | (selves[step, None] == columns)] = -2
-            order = columns - np.rint(scores * 10**TIE_DECIMALS) * len(hosts)
-            best = np.argpartition(order, places - 1, axis=1)[:, :places]
-            chosen[step, :places], cosines[step, :places] = best, np.take_along_axis(scores, best, 1)
-    neighbours = names.take(pa.array(chosen.ravel(), mask=cosines.ravel() == -2))
-    found = as_lists(cosines)
-    return pa.table(
-        {
-            **{name: visitors[name] for name in ("id", "features", "region", "part")},
-            "floor": cosines.min(axis=1),
-            "neighbour": pa.ListArray.from_arrays(found.offsets, neighbours),
-            "cosine": found,
-        }
-    )
+def _with_matches(
+    visits: pa.RecordBatch, names: pa.Array, targets: np.ndarray, count: int
+) -> pa.RecordBatch:
+    floors = visits["floor"].to_numpy().copy()
+    points = as_matrix(visits["features"], targets.shape[1])
+    rows, columns, cosines = closest(points, targets, floors, count)
+    offsets = np.searchsorted(rows, np.arange(len(visits) + 1)).astype(np.int32)
+    filled = np.diff(offsets) == count
+    floors[filled] = cosines[offsets[1:][filled] - 1]
+    matches = pa.StructArray.from_arrays([names.take(columns), cosines], ["neighbour", "cosine"])
+    raised = visits.drop_columns("floor").append_column("floor", pa.array(floors))
+    return raised.append_column("matches", pa.ListArray.from_arrays(offsets, matches))

@@ -1,6 +1,6 @@
 """Language profiles as tables of gram counts: unpacking, training and merging them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import letter_words
@@ -10,20 +10,28 @@ from lexmill.plans.partitioning import widen
 GRAM_LENGTHS = (1, 2, 3)
 
 
-def explode_grams(words: DataFrame) -> DataFrame:
-    """Replace ``word`` by one row per ``gram``. A null word keeps one row, with a null gram.
+def explode_pieces(text: str) -> Column:
+    """A generator of each ``piece`` of uncleaned text between two spaces.
 
-    Grams are the substrings of one to three characters of the word with a space on each side,
+    Splitting is cheap and normalizing is not, so the latter waits until pieces are distinct.
+    """
+    return F.explode_outer(F.split(text, " ")).alias("piece")
+
+
+def explode_grams(pieces: DataFrame) -> DataFrame:
+    """One row for each occurrence of a ``gram`` in the words of the column ``piece``.
+
+    Grams are the substrings of one to three characters of a word with a space on each side,
     except the lone space.
     """
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    windows = F.regexp_extract_all(padded, F.lit("(?=(.{2,3}))."), 1)
-    shortest = F.when(F.col("_window").startswith(" "), 2).otherwise(1)
+    windows = "regexp_extract_all(concat(' ', _word, ' '), '(?=(.{2,3})).', 1)"
+    lengths = "sequence(if(startswith(_window, ' '), 2, 1), length(_window))"
     return (
-        words.withColumn("_window", F.explode_outer(windows))
-        .withColumn("_length", F.explode_outer(F.sequence(shortest, F.length("_window"))))
-        .withColumn("gram", F.left("_window", "_length"))
-        .drop("word", "_window", "_length")
+        widen(pieces)
+        .withColumn("_word", F.explode(letter_words("piece")))
+        .selectExpr("*", f"explode({windows}) AS _window")
+        .selectExpr("*", f"explode({lengths}) AS _length")
+        .select(*pieces.columns, F.left("_window", "_length").alias("gram"))
     )
 
 
@@ -42,10 +50,10 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 def count_grams(samples: DataFrame, keys: list[str]) -> DataFrame:
     """The ``freq`` of each ``gram`` per group of samples.
 
-    Words are counted first, so that each distinct word is sliced only once.
+    Pieces are counted first, so that each distinct one is sliced only once.
     """
-    words = widen(samples).select(*keys, F.explode(letter_words("raw_text")).alias("word"))
-    grams = explode_grams(words.groupBy(*keys, "word").count())
+    pieces = widen(samples).select(*keys, explode_pieces("raw_text"))
+    grams = explode_grams(pieces.groupBy(*keys, "piece").count())
     return grams.groupBy(*keys, "gram").agg(F.sum("count").alias("freq"))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.vectors import dot, double_array
+from lexmill.functions.vectors import dot
 from lexmill.operators.topics.corpus import vocabulary_size
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.sampling import infer_topics, resample_documents
@@ -33,19 +33,16 @@ def document_likelihoods(states: DataFrame, model: TopicModel, key: str = "doc_i
         known_terms(model.num_terms).alias("terms"),
         at_known_terms("topics", model.num_terms).alias("topics"),
     )
-    # A token's probability is sum((n + beta) * scale) over the topics, and only n is the term's.
-    scales = F.zip_with(
+    mixture = F.transform(
         topic_mix(model.num_topics),
-        double_array(model.smoothed_totals),
-        lambda n, total: theta(n, F.size("topics"), model.num_topics, model.alpha) / total,
+        lambda n: theta(n, F.size("topics"), model.num_topics, model.alpha),
     )
-    tokens = with_column_once(known, "scales", scales).select(
-        key, "scales", F.explode("terms").alias("term_no")
+    tokens = with_column_once(known, "theta", mixture).select(
+        key, "theta", F.explode("terms").alias("term_no")
     )
-    probability = dot(F.transform("vector", lambda n: n + model.beta), "scales")
     cells = (
-        model.attach(tokens)
-        .select(key, "term_no", F.log(probability).alias("log_p"))
+        model.with_phi(tokens)
+        .select(key, "term_no", F.log(dot("phi", "theta", model.num_topics)).alias("log_p"))
         .groupBy(key, "term_no")
         .agg(F.count("*").alias("tf"), F.sum("log_p").alias("log_p"))
     )

@@ -67,12 +67,15 @@ class TopicModel:
         """One row per counted ``term_no``, with a ``vector`` of its counts in all topics."""
         return counts_by_term(self.counts, self.num_topics)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the ``vector`` of each row's ``term_no``; zeros for a term without counts."""
-        bound = self.num_terms * (self.num_topics + 4) * 8
-        size = bound if fits_broadcast(rows.sparkSession, bound) else None
-        joined = join_lookup(rows, self.by_term(), "term_no", "left", size=size)
-        return joined.withColumn("vector", self.or_zeros("vector"))
+    def with_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``vector``, the counts of each row's ``term_no`` in all topics."""
+        return self._look_up(rows, self.by_term()).withColumn("vector", self.or_zeros("vector"))
+
+    def with_phi(self, rows: DataFrame) -> DataFrame:
+        """Add ``phi``, the probability of each row's ``term_no`` in all topics."""
+        table = self.by_term().select("term_no", self.phi("vector").alias("phi"))
+        uncounted = double_array(self.beta / self.smoothed_totals)
+        return self._look_up(rows, table).withColumn("phi", F.coalesce("phi", uncounted))
 
     def topic_total(self) -> Column:
         """The total of a row's ``topic``."""
@@ -87,6 +90,11 @@ class TopicModel:
         totals = double_array(self.smoothed_totals)
         return F.zip_with(vector, totals, lambda n, total: (n + self.beta) / total)
 
+    def _look_up(self, rows: DataFrame, by_term: DataFrame) -> DataFrame:
+        bound = self.num_terms * (self.num_topics + 4) * 8
+        size = bound if fits_broadcast(rows.sparkSession, bound) else None
+        return join_lookup(rows, by_term, "term_no", "left", size=size)
+
 
 def counts_by_term(counts: DataFrame, num_topics: int) -> DataFrame:
     """Gather each ``term_no``'s counts into a dense ``vector`` over the topics."""
@@ -101,7 +109,7 @@ def topic_term_probs(model: TopicModel) -> DataFrame:
     """The count ``n`` and probability ``phi`` of every term number in every topic."""
     terms = model.counts.sparkSession.range(model.num_terms).selectExpr("int(id) AS term_no")
     cells = F.arrays_zip(F.col("vector").alias("n"), model.phi("vector").alias("phi"))
-    unnested = model.attach(terms).select("term_no", F.posexplode(cells).alias("topic", "cell"))
+    unnested = model.with_counts(terms).select("term_no", F.posexplode(cells).alias("topic", "cell"))
     return unnested.select("topic", "term_no", "cell.*")
 
 

@@ -9,6 +9,7 @@ from lexmill.functions.vectors import double_array
 from lexmill.operators.topics.model import DEFAULT_ALPHA, TopicModel
 from lexmill.operators.topics.states import document_topic_probs, topic_mix
 from lexmill.plans.groups import top_per_group
+from lexmill.plans.partitioning import deal
 
 
 def leading_terms(model: TopicModel, count: int) -> DataFrame:
@@ -63,28 +64,34 @@ def topic_shares(states: DataFrame, num_topics: int, groups: list[str]) -> DataF
     return totals.withColumn("share", F.col("tokens") / in_group)
 
 
-def topic_coherence(model: TopicModel, corpus: DataFrame, count: int = 10) -> DataFrame:
+def topic_coherence(
+    model: TopicModel, corpus: DataFrame, key: str = "doc_id", count: int = 10
+) -> DataFrame:
     """Each topic's UMass ``coherence`` (Mimno et al., 2011) and the number of ``pairs`` in it.
 
-    Documents are first reduced to which leading terms of a topic they contain. Pairs are formed
-    from those patterns, of which a topic has at most ``2**count``, and never from documents.
+    Documents are first reduced to a bit pattern of which leading terms of a topic they contain.
+    Pairs are read off the distinct patterns, of which a topic has at most ``2**count``.
     """
-    leaders = (
-        leading_terms(model, count)
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term_no")))["term_no"].alias("leading"))
+    if not 0 < count < 64:
+        raise ValueError(f"coherence takes 1 to 63 leading terms, got {count}")
+    leaders = leading_terms(model, count).withColumn(
+        "places", F.count("*").over(Window.partitionBy("topic"))
     )
-    all_leaders = leaders.agg(F.collect_list(F.struct("topic", "leading"))).scalar()
     patterns = (
-        corpus.select("terms", F.inline(all_leaders))
-        .groupBy("topic", "leading", F.array_intersect("leading", "terms").alias("present"))
+        deal(corpus, key)
+        .select(key, F.explode("terms").alias("term_no"))
+        .join(F.broadcast(leaders), "term_no")
+        .groupBy(key, "topic", "places")
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS present"))
+        .groupBy("topic", "places", "present")
         .count()
     )
     pairs = (
-        patterns.selectExpr("*", "explode(present) AS a")
-        .selectExpr("*", f"explode(slice(leading, int(array_position(leading, a)) + 1, {count})) b")
+        patterns.selectExpr("*", "explode(sequence(1, places)) AS a")
+        .where("getbit(present, a) = 1 AND a < places")
+        .selectExpr("*", "explode(sequence(a + 1, places)) AS b")
         .groupBy("topic", "a", "b")
-        .agg(F.expr("ln((sum(if(array_contains(present, b), count, 0)) + 1) / sum(count)) AS score"))
+        .agg(F.expr("ln((sum(count * getbit(present, b)) + 1) / sum(count)) AS score"))
     )
     scores = pairs.unionByName(leaders.select("topic"), allowMissingColumns=True)
     return scores.groupBy("topic").agg(

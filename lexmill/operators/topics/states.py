@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.vectors import double_array
 from lexmill.operators.topics.model import DEFAULT_ALPHA, TopicModel
+from lexmill.plans.partitioning import widen
 
 
 def has_topics(num_topics: int) -> Column:
@@ -41,7 +42,7 @@ def known_terms(num_terms: int) -> Column:
 
 def at_known_terms(values: str, num_terms: int) -> Column:
     """The entries of a per-token array, given in SQL, at the tokens of :func:`known_terms`."""
-    return F.expr(f"filter({values}, (value, i) -> get(terms, i) < {num_terms})")
+    return F.expr(f"filter(coalesce({values}, array()), (value, i) -> get(terms, i) < {num_terms})")
 
 
 def topic_mix(num_topics: int) -> Column:
@@ -97,9 +98,9 @@ def token_topic_weights(states: DataFrame, model: TopicModel, key: str = "doc_id
 
     ``train_weight`` takes the token's own assignment out of all counts; ``infer_weight`` does not.
     """
-    mixed = states.withColumn("mix", topic_mix(model.num_topics))
+    mixed = widen(states).withColumn("mix", topic_mix(model.num_topics))
     tokens = explode_assignments(mixed, key, "mix").withColumnRenamed("topic", "assigned")
-    cells = model.attach(tokens).select("*", F.posexplode("vector").alias("topic", "n"))
+    cells = model.with_counts(tokens).select("*", F.posexplode("vector").alias("topic", "n"))
     total, in_document = F.get(double_array(model.smoothed_totals), "topic"), F.get("mix", "topic")
 
     def weight(own: Column) -> Column:

@@ -162,7 +162,7 @@ class TableCounts:
 
 
 def _tallies(swept: DataFrame) -> DataFrame:
-    return swept.where("tally IS NOT NULL").selectExpr("tally.topic", "tally.term_no", "tally.n")
+    return swept.selectExpr("tally.topic", "tally.term_no", "tally.n")
 
 
 def _tallied_counts(swept: DataFrame) -> DataFrame:

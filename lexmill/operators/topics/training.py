@@ -42,6 +42,11 @@ class TrainingSettings:
         if self.num_topics < 1 or self.alpha <= 0 or self.beta <= 0:
             raise ValueError("the number of topics, alpha and beta must be positive")
 
+    @classmethod
+    def following(cls, model: TopicModel, sweeps: int, burn_in: int = 5) -> "TrainingSettings":
+        """Settings with the topics and priors of an earlier model."""
+        return cls(model.num_topics, sweeps, burn_in, model.alpha, model.beta)
+
 
 @dataclass(frozen=True)
 class TrainedTopics:

@@ -1,15 +1,17 @@
-"""Counting, pruning and numbering the character n-grams of documents with a ``text`` column."""
+"""Counting, pruning and numbering the character n-grams of a corpus."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import NGRAM_SIZES, char_ngrams, token_windows, tokenize
+from lexmill.functions.text import tokenize
 from lexmill.operators.cleaning import SECTION_LABELS
+from lexmill.operators.corpus import TextCorpus, explode_ngrams
 from lexmill.plans.groups import top_per_group
-from lexmill.plans.joins import join_lookup
+from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.numbering import number_rows
 from lexmill.plans.partitioning import widen
 from lexmill.plans.workspace import materialize
@@ -39,37 +41,26 @@ class FrequencyBand:
 DEFAULT_BAND = FrequencyBand()
 
 
-def explode_ngrams(rows: DataFrame, text: str = "text", sizes: range = NGRAM_SIZES) -> DataFrame:
-    """Replace the text column by one row per occurrence of an n-gram, ``term``."""
-    lengths = F.sequence(F.lit(sizes[0]), F.length("_window"))
-    return (
-        rows.withColumn("_window", F.explode(token_windows(text, sizes[0], sizes[-1])))
-        .withColumn("_length", F.explode(lengths))
-        .withColumn("term", F.left("_window", "_length"))
-        .drop(text, "_window", "_length")
-    )
-
-
-def document_terms(documents: DataFrame, *carried: str) -> DataFrame:
-    """One row per document and distinct n-gram ``term``, with the ``carried`` columns."""
-    terms = F.array_distinct(char_ngrams("text"))
-    return widen(documents.select(*carried, "text")).select(*carried, F.explode(terms).alias("term"))
-
+def term_statistics(corpus: TextCorpus, above: float = 0, below: float = math.inf) -> DataFrame:
+    """Each ``term`` with ``above < df < below``, with that exact ``df`` and its ``occurrences``.
 
-def document_frequency(documents: DataFrame) -> DataFrame:
-    """Each ``term`` with ``df``, the number of documents that contain it."""
-    return document_terms(documents).groupBy("term").agg(F.count("*").alias("df"))
+    Documents are only consulted for the terms whose frequency the word counts leave open.
+    """
+    terms, size = _possible_terms(corpus, above, below)
+    counted = (
+        _document_terms(corpus, terms.where("at_least < at_most"), size)
+        .groupBy("term_id")
+        .agg(F.count("*").alias("counted"))
+    )
+    statistics = terms.join(counted.hint("shuffle_hash"), "term_id", "left").selectExpr(
+        "term", "coalesce(counted, at_least) AS df", "occurrences"
+    )
+    return statistics.where((F.col("df") > above) & (F.col("df") < below))
 
 
-def term_statistics(documents: DataFrame) -> DataFrame:
-    """Each ``term`` with its ``df`` and its number of ``occurrences``."""
-    containing = document_terms(documents).selectExpr("term", "1L AS df", "0L AS occurrences")
-    occurring = ngrams_of_counted_words(documents).withColumn("df", F.lit(0))
-    return (
-        containing.unionByName(occurring)
-        .groupBy("term")
-        .agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
-    )
+def document_frequency(corpus: TextCorpus) -> DataFrame:
+    """Every ``term`` with ``df``, the number of documents that contain it."""
+    return term_statistics(corpus).drop("occurrences")
 
 
 def merge_frequencies(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -90,12 +81,14 @@ def index_vocabulary(frequencies: DataFrame, first_id: int = 0) -> DataFrame:
     return numbered.withColumn("term_id", (F.col("term_id") + first_id).cast("int"))
 
 
-def build_vocabulary(
-    documents: DataFrame, band: FrequencyBand = DEFAULT_BAND, *, occurrences: bool = False
-) -> DataFrame:
-    """The numbered vocabulary: ``term_id``, ``term``, ``df`` and, on request, ``occurrences``."""
-    counts = term_statistics(documents) if occurrences else document_frequency(documents)
-    return index_vocabulary(prune_vocabulary(counts, documents.count(), band))
+def terms_in_band(corpus: TextCorpus, band: FrequencyBand = DEFAULT_BAND) -> DataFrame:
+    """The ``term``, ``df`` and ``occurrences`` of the n-grams that a vocabulary keeps."""
+    return term_statistics(corpus, band.lower_bound(corpus.size), band.below)
+
+
+def build_vocabulary(corpus: TextCorpus, band: FrequencyBand = DEFAULT_BAND) -> DataFrame:
+    """The numbered vocabulary: ``term_id``, ``term``, ``df`` and ``occurrences``."""
+    return index_vocabulary(terms_in_band(corpus, band))
 
 
 def extend_vocabulary(
@@ -117,10 +110,10 @@ def extend_vocabulary(
     return added.unionByName(listed.where(~is_new))
 
 
-def frequency_bands(documents: DataFrame) -> DataFrame:
+def frequency_bands(corpus: TextCorpus) -> DataFrame:
     """Terms, matrix cells and occurrences per power of two of ``df``, and from there upwards."""
     bands = (
-        term_statistics(documents)
+        term_statistics(corpus)
         .groupBy(F.expr("shiftleft(1L, length(bin(df)) - 1) AS df_from"))
         .agg(
             F.count("*").alias("terms"),
@@ -136,7 +129,7 @@ def frequency_bands(documents: DataFrame) -> DataFrame:
 
 
 def distinctive_terms(
-    documents: DataFrame,
+    corpus: TextCorpus,
     labels: Sequence[str] = SECTION_LABELS,
     count: int = 50,
     band: FrequencyBand = DEFAULT_BAND,
@@ -146,15 +139,17 @@ def distinctive_terms(
     ``lift`` compares that proportion with the label's share of all documents.
     """
     per_label = [F.count_if(F.col("label") == label) for label in labels]
-    total, *label_totals = documents.agg(F.count("*"), *per_label).first()
+    total, *label_totals = corpus.documents.agg(F.count("*"), *per_label).first()
     entries = [
         F.struct(F.lit(label).alias("label"), df.alias("label_df"), F.lit(size).alias("size"))
         for label, df, size in zip(labels, per_label, label_totals)
     ]
+    terms, size = _possible_terms(corpus, band.lower_bound(total), band.below)
     frequencies = (
-        document_terms(documents, "label")
-        .groupBy("term")
+        _document_terms(corpus, terms, size, "label")
+        .groupBy("term_id")
         .agg(F.count("*").alias("df"), F.array(*entries).alias("entries"))
+        .join(terms.hint("shuffle_hash"), "term_id")
     )
     candidates = (
         prune_vocabulary(frequencies, total, band)
@@ -173,7 +168,7 @@ def estimate_distinct_ngrams(documents: DataFrame, precision: int = 15) -> DataF
     Rows with a null label cover all documents. The HyperLogLog sketches have ``2**precision``
     registers; the default gives a standard error of 0.6%.
     """
-    terms = ngrams_of_counted_words(documents, "label")
+    terms = ngrams_by_label(documents)
     sketches = terms.groupBy("label", F.length("term").alias("gram_length")).agg(
         F.sum("occurrences").alias("occurrences"),
         F.hll_sketch_agg("term", precision).alias("sketch"),
@@ -185,22 +180,29 @@ def estimate_distinct_ngrams(documents: DataFrame, precision: int = 15) -> DataF
     )
 
 
-def frequent_ngrams(documents: DataFrame, min_df: float) -> DataFrame:
-    """The ``term`` and exact ``df`` of the n-grams found in at least ``min_df`` documents.
+def ngrams_by_label(documents: DataFrame) -> DataFrame:
+    """The n-grams of each distinct word and ``label``, with the word's ``occurrences`` under it."""
+    words = widen(documents.select("label", "text")).withColumn("word", F.explode(tokenize("text")))
+    counted = words.groupBy("label", "word").agg(F.count("*").alias("occurrences"))
+    return explode_ngrams(widen(counted))
 
-    An n-gram cannot be in more documents than its words have occurrences. That bound comes from
-    the distinct words alone and rules out the long tail, which is never counted by document.
-    """
-    bounds = ngrams_of_counted_words(documents).groupBy("term").sum("occurrences")
-    candidates = materialize(bounds.where(F.col("sum(occurrences)") >= min_df).select("term"))
-    found = join_lookup(document_terms(documents), candidates, "term", "left_semi")
-    return found.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") >= min_df)
 
+def _possible_terms(corpus: TextCorpus, above: float, below: float) -> tuple[DataFrame, int]:
+    """The terms whose frequency may lie between two bounds, under passing ids, and their bytes.
 
-def ngrams_of_counted_words(documents: DataFrame, *keys: str) -> DataFrame:
-    """The n-grams of each distinct word, each with the ``occurrences`` of that word."""
-    words = widen(documents.select(*keys, "text")).select(
-        *keys, F.explode(tokenize("text")).alias("word")
+    A term is in ``at_least`` as many documents as its most widespread word, and ``at_most`` as
+    many as all its words together. That rules out the long tail and, in a large corpus, every
+    n-gram of the common words, before any document is looked at.
+    """
+    bounds = corpus.word_ngrams().groupBy("term").agg(
+        F.max("df").alias("at_least"),
+        F.sum("df").alias("at_most"),
+        F.sum("occurrences").alias("occurrences"),
     )
-    counted = words.groupBy(*keys, "word").agg(F.count("*").alias("occurrences"))
-    return explode_ngrams(widen(counted), "word")
+    possible = bounds.where((F.col("at_most") > above) & (F.col("at_least") < below))
+    return materialize_sized(possible.withColumn("term_id", F.monotonically_increasing_id()))
+
+
+def _document_terms(corpus: TextCorpus, terms: DataFrame, size: int, *carried: str) -> DataFrame:
+    encoded = corpus.encode(terms, *carried, size=size)
+    return encoded.select(*carried, F.explode(F.array_distinct("terms")).alias("term_id"))

@@ -1,7 +1,8 @@
 """Word tokens for topic models: replacements, stop words, vocabulary and encoding.
 
-The steps work on a table with one row per token: the document's key, ``pos`` and ``term``. It is
-partitioned by document, so putting documents back together takes no shuffle.
+The steps work on a table with one row per token: the document's key, ``term`` and a ``pos`` that
+orders the tokens. It is partitioned by document, so putting documents back together takes no
+shuffle.
 """
 
 from dataclasses import dataclass
@@ -9,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import filter_short_tokens, tokenize
-from lexmill.operators.matrix import encode_terms
+from lexmill.functions.text import MIN_WORD_LENGTH, filter_short_tokens, tokenize
+from lexmill.operators.corpus import encode_terms
 from lexmill.operators.vocabulary import index_vocabulary
 from lexmill.plans.groups import top_per_group
 from lexmill.plans.joins import join_lookup
@@ -34,7 +35,8 @@ def word_tokens(text: Column | str = "text") -> Column:
 def explode_tokens(documents: DataFrame, key: str = "line_id") -> DataFrame:
     """The token table of documents with a ``text`` column and a unique key."""
     dealt = deal(documents.select(key, "text"), key)
-    return dealt.select(key, F.posexplode(word_tokens()).alias("pos", "term"))
+    pieces = dealt.select(key, F.posexplode(F.split("text", " ")).alias("pos", "term"))
+    return pieces.where(F.length("term") >= MIN_WORD_LENGTH)
 
 
 def in_text_order(value: str) -> Column:

@@ -1,13 +1,15 @@
 """Lookups into tables that are usually small, by keys that are usually skewed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from lexmill.plans.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.lexmill.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # A key is hot if it holds more than one of this many equal shares of the rows.
-KEY_SHARES = 10_000
+KEY_SHARES = 100_000
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -15,15 +17,11 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size < int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """Count the size in memory of a table of scalars, strings and numeric arrays."""
-    row_bytes = F.lit(16 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)) * 8
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a costly lookup table once, and measure its size in memory on the way."""
+    observation = Observation()
+    stored = materialize(table.observe(observation, _total_bytes(table).alias("size")))
+    return stored, observation.get["size"]
 
 
 def join_lookup(
@@ -34,28 +32,35 @@ def join_lookup(
     *,
     size: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key: inner, left, semi or anti.
+    """Join ``rows`` to a ``table`` that has one row per key: inner, left, semi or anti.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with each hot key
-    of ``rows`` split over several tasks. The size is measured unless the caller knows a bound.
+    The table is broadcast if its size allows; that is measured unless the caller knows a bound.
+    Of a larger table only the rows of hot keys are broadcast. That serves most of a skewed input
+    in place, and no key is heavy in the rest, which is shuffled.
     """
-    keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(rows.sparkSession, measure_bytes(table) if size is None else size):
+    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
+    if fits_broadcast(spark, table.agg(_total_bytes(table)).first()[0] if size is None else size):
         return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    share = rows.count() // KEY_SHARES + 1
-    # Fewer than KEY_SHARES keys can exceed a share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts")).where("_salts > 1")
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.spark_partition_id(), salts).alias("_salt")
-    )
-    copies = table.join(hot_keys, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def guarded(part: DataFrame) -> DataFrame:
+        stored, part_size = materialize_sized(part)
+        return stored.hint("broadcast" if fits_broadcast(spark, part_size) else "merge")
+
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    share = (counts.agg(F.sum("_rows")).first()[0] or 0) // KEY_SHARES + 1
+    hot_keys = guarded(counts.where(F.col("_rows") > share).select(*keys))
+    hot_table = guarded(table.join(hot_keys, keys, "left_semi"))
+    hot = rows.join(hot_keys, keys, "left_semi").join(hot_table, keys, how)
+    cold = rows.join(hot_keys, keys, "left_anti").join(table.hint("merge"), keys, how)
+    return hot.union(cold)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """An aggregate: the size of a table of scalars, strings and numeric arrays."""
+    parts = [f"{16 * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            parts.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")

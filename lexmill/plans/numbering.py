@@ -1,6 +1,7 @@
 """Row numbers and row keys, assigned in parallel."""
 
 import itertools
+import json
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from lexmill.plans.workspace import materialize
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many bits, below its number.
+ROW_BITS = 33
+
 
 def with_row_key(frame: DataFrame, name: str) -> DataFrame:
     """Add a number that is unique, even among equal rows, and stays the same on every use."""
@@ -15,9 +19,16 @@ def with_row_key(frame: DataFrame, name: str) -> DataFrame:
 
 
 def number_rows(frame: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Number the rows from 0 without gaps, in an order that should tell all rows apart."""
-    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(ordered, F.spark_partition_id(), name)
+    """Number the rows from 0 without gaps, in an order that should tell all rows apart.
+
+    Rows are sorted into ranges, and each range starts where the sizes of those before it end.
+    """
+    ordered = with_row_key(frame.repartitionByRange(*order).sortWithinPartitions(*order), "_key")
+    part, within = F.shiftright("_key", ROW_BITS).cast("int"), F.col("_key") % 2**ROW_BITS
+    sizes = dict(ordered.groupBy(part).count().collect())
+    starts = itertools.accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<long>"), part)
+    return ordered.select((start + within).alias(name), *frame.columns)
 
 
 def number_runs(frame: DataFrame, run: Column, name: str) -> DataFrame:

@@ -4,6 +4,8 @@ Spark sizes tasks by their input bytes, which suits text badly: a megabyte of it
 millions of rows.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 TEXT_BYTES_PER_TASK = 4 * 2**20
@@ -17,11 +19,15 @@ def deal(documents: DataFrame, key: str) -> DataFrame:
     Every later grouping or join on that key then happens in place, so the compact text is
     shuffled once instead of the much larger tables that are derived from it.
     """
-    spark = documents.sparkSession
+    return documents.repartition(task_count(documents), key)
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks should share costly work on a frame: whole waves over all cores."""
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores * MAX_TASKS_PER_CORE)
-    waves = max(-(-_input_tasks(documents) // cores), 1)
-    return documents.repartition(min(waves * cores, most), key)
+    return min(max(math.ceil(_input_tasks(frame) / cores), 1) * cores, most)
 
 
 def widen(documents: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.kernels.tokens import flatten, look_up, slices
+from lexmill.kernels.tokens import as_matrix, look_up, slices
 from lexmill.plans.joins import fits_broadcast
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 Step = Callable[[pa.RecordBatch, Lookup], pa.RecordBatch]
 
 # Bounds on tokens times vector width: in one call of a step, and in one shuffled block.
-VALUES_PER_SLICE = 2_000_000
+VALUES_PER_SLICE = 4_000_000
 VALUES_PER_BLOCK = 16_000_000
 
 
@@ -66,7 +66,7 @@ class JoinedVectors:
 
         def run(members: pa.Table, rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("term_no")
-            matrix = flatten(rows["vector"]).reshape(-1, width)
+            matrix = as_matrix(rows["vector"], width)
             vectors = partial(look_up, rows["term_no"].to_numpy(), matrix)
             batch = members.drop_columns("_block").combine_chunks().to_batches()[0]
             parts = slices(batch, VALUES_PER_SLICE // width)
@@ -91,5 +91,5 @@ def term_vectors(table: DataFrame, width: int, terms: int) -> TermVectors:
     if not (vectors_fit(spark, terms, width) or vectors_fit(spark, table.count(), width)):
         return JoinedVectors(table, width)
     rows = table.toArrow().sort_by("term_no")
-    matrix = flatten(rows["vector"]).reshape(-1, width)
+    matrix = as_matrix(rows["vector"], width)
     return BroadcastVectors(spark, rows["term_no"].to_numpy(), matrix)

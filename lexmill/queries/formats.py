@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.cleaning import clean_records
+from lexmill.operators.matrix import term_frequency
 from lexmill.plans.workspace import scratch_path
 from lexmill.queries import inputs, ngrams
 from lexmill.queries.shared_sql import CLEANED, ID_CORPUS, LABELED, VOCABULARY
@@ -61,7 +62,8 @@ RECORD_FILE_SQL = f"WITH {CLEANED} SELECT line AS raw_text FROM cleaned"
 
 def write_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the matrix file."""
-    return _written(exports.write_matrix, ngrams.matrix_cells(spark, data_dir))
+    cells = term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
+    return _written(exports.write_matrix, cells)
 
 
 MATRIX_FILE_SQL = f"""

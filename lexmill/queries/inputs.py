@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmill.operators.corpus import TextCorpus
 from lexmill.operators.language import LanguageDetector
+from lexmill.operators.matrix import index_rows
 from lexmill.operators.topics.counts import count_topics
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.states import sampled_documents
+from lexmill.operators.vocabulary import build_vocabulary
 from lexmill.operators.words import WordLists
 from lexmill.plans.workspace import materialize, scratch_path
 from lexmill.sources import layouts
@@ -32,6 +35,22 @@ def tagged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.parse_tagged_text(load_table(spark, data_dir, "tagged_lines"))
 
 
+def labeled_corpus(spark: SparkSession, data_dir: str) -> TextCorpus:
+    """The labeled documents, for n-gram work."""
+    return TextCorpus(labeled_documents(spark, data_dir))
+
+
+def tagged_corpus(spark: SparkSession, data_dir: str) -> TextCorpus:
+    """The tagged documents, for n-gram work."""
+    return TextCorpus(tagged_documents(spark, data_dir))
+
+
+def rows_and_vocabulary(spark: SparkSession, data_dir: str) -> tuple[TextCorpus, DataFrame]:
+    """The labeled documents under their ``row_id``, and the vocabulary of their n-grams."""
+    rows = TextCorpus(index_rows(labeled_documents(spark, data_dir)), "row_id")
+    return rows, build_vocabulary(rows)
+
+
 def id_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id`` and ``terms`` of the well-formed lines of term numbers."""
     return layouts.parse_id_corpus(load_table(spark, data_dir, "id_lines")).drop("doc_id")

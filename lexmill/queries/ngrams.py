@@ -1,5 +1,7 @@
 """Character n-grams: vocabularies, count matrices and estimates of their size."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,9 @@ from lexmill.functions import text
 from lexmill.functions.vectors import format_sparse
 from lexmill.jobs.vocabulary_store import VocabularyStore
 from lexmill.operators import matrix, vocabulary
-from lexmill.plans.concurrency import run_together
+from lexmill.operators.corpus import TextCorpus
 from lexmill.plans.partitioning import widen
-from lexmill.plans.projections import with_column_once
-from lexmill.plans.workspace import scratch_path
+from lexmill.plans.workspace import materialize, scratch_path
 from lexmill.queries import inputs
 from lexmill.queries.shared_sql import LABELED, TAGGED, VOCABULARY, WANTED_LABELS, ngrams, normalized
 from lexmill.sources import exports
@@ -61,7 +62,7 @@ DOCUMENT_NGRAMS_SQL = f"""
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many labeled documents each n-gram occurs, with nothing pruned."""
-    return vocabulary.document_frequency(inputs.labeled_documents(spark, data_dir))
+    return vocabulary.document_frequency(inputs.labeled_corpus(spark, data_dir))
 
 
 DOCUMENT_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT term, df FROM frequencies"
@@ -69,8 +70,7 @@ DOCUMENT_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT term, df FROM frequencies"
 
 def prune_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-grams that are neither too rare nor too common."""
-    documents = inputs.labeled_documents(spark, data_dir)
-    return vocabulary.prune_vocabulary(vocabulary.document_frequency(documents), documents.count())
+    return vocabulary.terms_in_band(inputs.labeled_corpus(spark, data_dir)).drop("occurrences")
 
 
 TERMS_IN_BAND_SQL = f"WITH {VOCABULARY} SELECT term, df FROM vocabulary"
@@ -78,7 +78,7 @@ TERMS_IN_BAND_SQL = f"WITH {VOCABULARY} SELECT term, df FROM vocabulary"
 
 def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned n-grams, numbered from the rarest."""
-    return vocabulary.build_vocabulary(inputs.labeled_documents(spark, data_dir))
+    return vocabulary.build_vocabulary(inputs.labeled_corpus(spark, data_dir)).drop("occurrences")
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +93,9 @@ NGRAM_VOCABULARY_SQL = f"WITH {VOCABULARY} SELECT * FROM vocabulary"
 
 def free_text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-gram vocabulary of long, uncleaned and unlabeled documents."""
-    raw = load_table(spark, data_dir, "documents").select("text").dropna()
-    documents = raw.select(F.array_join(text.letter_words("text"), " ").alias("text"))
-    return vocabulary.build_vocabulary(documents, occurrences=True)
+    raw = widen(load_table(spark, data_dir, "documents").dropna())
+    documents = materialize(raw.withColumn("text", text.letters_only("text")))
+    return vocabulary.build_vocabulary(TextCorpus(documents, "doc_id"))
 
 
 FREE_TEXT_VOCABULARY_SQL = f"""
@@ -110,9 +110,9 @@ FREE_TEXT_VOCABULARY_SQL = f"""
 
 def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a vocabulary n-gram, as the id of its term."""
-    occurrences = matrix.ngram_occurrences(inputs.labeled_documents(spark, data_dir), "line_id")
-    encoded = matrix.encode_terms(occurrences, index_vocabulary(spark, data_dir))
-    return encoded.select("line_id", "term_id")
+    corpus = inputs.labeled_corpus(spark, data_dir)
+    encoded = corpus.encode(vocabulary.build_vocabulary(corpus))
+    return encoded.select("line_id", F.explode("terms").alias("term_id"))
 
 
 ENCODED_OCCURRENCES_SQL = f"""
@@ -121,28 +121,24 @@ ENCODED_OCCURRENCES_SQL = f"""
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vocabulary n-gram occurs in each labeled line."""
-    documents = inputs.labeled_documents(spark, data_dir)
-    return matrix.term_frequency(documents, vocabulary.build_vocabulary(documents), "line_id")
+    corpus = inputs.labeled_corpus(spark, data_dir)
+    return matrix.term_frequency(corpus, vocabulary.build_vocabulary(corpus))
 
 
 TERM_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT line_id, term_id, tf FROM cells"
 
 
-def matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-zero cells of the count matrix."""
-    return matrix.term_frequency(*_rows_and_vocabulary(spark, data_dir))
-
-
 def document_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the count matrix in coordinate form, and return the cells that are read back."""
     folder = scratch_path(spark, "matrix")
-    exports.write_matrix(matrix_cells(spark, data_dir), folder)
+    cells = matrix.term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
+    exports.write_matrix(cells, folder)
     return exports.read_matrix(spark, folder)
 
 
 def to_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count vectors, unnested into matrix cells."""
-    return matrix.to_coordinates(matrix.count_vectors(*_rows_and_vocabulary(spark, data_dir)))
+    return matrix.to_coordinates(matrix.count_vectors(*inputs.rows_and_vocabulary(spark, data_dir)))
 
 
 MATRIX_CELLS_SQL = f"WITH {VOCABULARY} SELECT row_id, term_id, tf FROM cells"
@@ -150,9 +146,9 @@ MATRIX_CELLS_SQL = f"WITH {VOCABULARY} SELECT row_id, term_id, tf FROM cells"
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labeled sparse count vector per document, as features for a classifier."""
-    return matrix.count_vectors(*_rows_and_vocabulary(spark, data_dir)).select(
-        "row_id", "label", F.size("vector").alias("n_terms"), format_sparse("vector").alias("vector")
-    )
+    vectors = matrix.count_vectors(*inputs.rows_and_vocabulary(spark, data_dir), "label")
+    vector = format_sparse("terms", "counts").alias("vector")
+    return vectors.select("row_id", "label", F.size("terms").alias("n_terms"), vector)
 
 
 COUNT_VECTORS_SQL = f"""
@@ -167,13 +163,13 @@ def vectorize_new_text(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "vocabulary")
     exports.write_vocabulary(index_vocabulary(spark, data_dir), folder)
     documents = inputs.tagged_documents(spark, data_dir).withColumn("n", text.ngram_count("text"))
-    vectors = matrix.count_vectors(documents, exports.read_vocabulary(spark, folder), "line_id")
-    known = F.expr("aggregate(vector.tf, 0L, (total, tf) -> total + tf)")
+    vectors = matrix.count_vectors(TextCorpus(documents), exports.read_vocabulary(spark, folder), "n")
+    known = F.expr("aggregate(counts, 0L, (total, tf) -> total + tf)")
     return vectors.select(
         "line_id",
         known.alias("n_known"),
         (F.col("n") - known).alias("n_unknown"),
-        format_sparse("vector").alias("vector"),
+        format_sparse("terms", "counts").alias("vector"),
     )
 
 
@@ -192,8 +188,8 @@ NEW_TEXT_VECTORS_SQL = f"""
 def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labeled text's vocabulary, then merge in the tagged text without renumbering."""
     store = VocabularyStore(spark, scratch_path(spark, "vocabulary"))
-    store.merge("labeled_lines", inputs.labeled_documents(spark, data_dir))
-    store.merge("tagged_lines", inputs.tagged_documents(spark, data_dir))
+    store.merge("labeled_lines", inputs.labeled_corpus(spark, data_dir))
+    store.merge("tagged_lines", inputs.tagged_corpus(spark, data_dir))
     return store.vocabulary()
 
 
@@ -219,7 +215,7 @@ EXTENDED_VOCABULARY_SQL = f"""
 
 def document_frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How vocabulary and matrix size depend on the frequency bounds, before choosing them."""
-    return vocabulary.frequency_bands(inputs.labeled_documents(spark, data_dir))
+    return vocabulary.frequency_bands(inputs.labeled_corpus(spark, data_dir))
 
 
 FREQUENCY_BANDS_SQL = f"""
@@ -235,7 +231,7 @@ FREQUENCY_BANDS_SQL = f"""
 
 def distinctive_section_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty n-grams that best tell each advert section from the others."""
-    return vocabulary.distinctive_terms(inputs.labeled_documents(spark, data_dir))
+    return vocabulary.distinctive_terms(inputs.labeled_corpus(spark, data_dir))
 
 
 DISTINCTIVE_TERMS_SQL = f"""
@@ -257,10 +253,9 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-grams of at least one document in fifty, found without counting the long tail."""
-    documents = inputs.labeled_documents(spark, data_dir)
-    total = documents.count()
-    frequent = vocabulary.frequent_ngrams(documents, total / 50)
-    return frequent.selectExpr("term", "df AS df_estimate", f"{total}L AS documents")
+    corpus = inputs.labeled_corpus(spark, data_dir)
+    frequent = vocabulary.term_statistics(corpus, above=math.ceil(corpus.size / 50) - 1)
+    return frequent.selectExpr("term", "df AS df_estimate", f"{corpus.size}L AS documents")
 
 
 FREQUENT_NGRAMS_SQL = f"""
@@ -273,9 +268,3 @@ FREQUENT_NGRAMS_SQL = f"""
 
 def _numbered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.index_rows(inputs.labeled_documents(spark, data_dir).drop("text"))
-
-
-def _rows_and_vocabulary(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return run_together(
-        spark, lambda: index_rows(spark, data_dir), lambda: index_vocabulary(spark, data_dir)
-    )

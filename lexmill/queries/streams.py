@@ -14,13 +14,13 @@ from lexmill.sources.models import load_topic_model
 from lexmill.sources.tables import load_table
 from lexmill.sources.versions import VersionedFolder
 from lexmill.streaming import adverts, text, topics
-from lexmill.streaming.arrivals import read_appended, replay
+from lexmill.streaming.arrivals import StreamRun, read_appended, replay
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean advert exports as they arrive."""
-    records, output, checkpoint = _backfill(spark, data_dir, "advert_records")
-    adverts.clean_stream(records, output, checkpoint).awaitTermination()
+    records, output, run = _backfill(spark, data_dir, "advert_records")
+    adverts.clean_stream(records, output, run).awaitTermination()
     return read_appended(spark, output, adverts.CLEANED_SCHEMA)
 
 
@@ -29,8 +29,8 @@ CLEAN_RECORDS_SQL = f"WITH {CLEANED} SELECT record_id, line, label FROM cleaned"
 
 def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each cleaned section only the first time that it arrives."""
-    records, output, checkpoint = _backfill(spark, data_dir, "advert_records")
-    adverts.dedupe_stream(records, output, checkpoint).awaitTermination()
+    records, output, run = _backfill(spark, data_dir, "advert_records")
+    adverts.dedupe_stream(records, output, run).awaitTermination()
     return read_appended(spark, output, adverts.DISTINCT_SCHEMA)
 
 
@@ -39,8 +39,8 @@ FIRST_SEEN_LINES_SQL = f"WITH {CLEANED} SELECT DISTINCT line, label FROM cleaned
 
 def stream_daily_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the usable sections of each day, with late and redelivered records handled."""
-    records, output, checkpoint = _backfill(spark, data_dir, "advert_records")
-    adverts.daily_counts_stream(records, output, checkpoint).awaitTermination()
+    records, output, run = _backfill(spark, data_dir, "advert_records")
+    adverts.daily_counts_stream(records, output, run).awaitTermination()
     return adverts.read_daily_counts(spark, output)
 
 
@@ -54,9 +54,9 @@ DAILY_COUNTS_SQL = f"""
 
 def stream_separate_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving lines to a French output and an undetected output."""
-    lines, output, checkpoint = _backfill(spark, data_dir, "labeled_lines")
+    lines, output, run = _backfill(spark, data_dir, "labeled_lines")
     profiles = inputs.profiles(spark, data_dir)
-    text.language_stream(lines, profiles, output, checkpoint).awaitTermination()
+    text.language_stream(lines, profiles, output, run).awaitTermination()
     french = read_appended(spark, f"{output}/fr", text.TAGGED_SCHEMA)
     return french.union(read_appended(spark, f"{output}/undetected", text.TAGGED_SCHEMA))
 
@@ -69,9 +69,9 @@ ROUTED_LINES_SQL = f"""
 
 def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep n-gram frequencies current as text arrives, and derive the vocabulary from them."""
-    lines, output, checkpoint = _backfill(spark, data_dir, "labeled_lines")
+    lines, output, run = _backfill(spark, data_dir, "labeled_lines")
     store = FrequencyStore(spark, output)
-    text.frequency_stream(lines, store, checkpoint).awaitTermination()
+    text.frequency_stream(lines, store, run).awaitTermination()
     return store.terms_in_band()
 
 
@@ -80,18 +80,18 @@ FINAL_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT term, df FROM vocabulary"
 
 def stream_infer_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag arriving documents with their topic counts under the saved model."""
-    lines, output, checkpoint = _backfill(spark, data_dir, "id_lines")
+    lines, output, run = _backfill(spark, data_dir, "id_lines")
     model = inputs.saved_model(spark, data_dir)
-    topics.inference_stream(lines, model, output, checkpoint).awaitTermination()
+    topics.inference_stream(lines, model, output, run).awaitTermination()
     return read_appended(spark, f"{output}/topics", topics.INFERRED_SCHEMA)
 
 
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a served model's counts and term probabilities current from arriving changes."""
-    updates, output, checkpoint = _backfill(spark, data_dir, "model_updates")
+    updates, output, run = _backfill(spark, data_dir, "model_updates")
     store = ModelStore(spark, output)
     store.initialize(load_table(spark, data_dir, "saved_model"))
-    topics.update_stream(updates, store, checkpoint).awaitTermination()
+    topics.update_stream(updates, store, run).awaitTermination()
     return served_probabilities(store.counts())
 
 
@@ -107,10 +107,10 @@ def stream_retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Version 0 is the saved model that the stream starts from.
     """
-    lines, output, checkpoint = _backfill(spark, data_dir, "id_lines")
+    lines, output, run = _backfill(spark, data_dir, "id_lines")
     initial = inputs.saved_model(spark, data_dir)
-    settings = TrainingSettings(initial.num_topics, sweeps=10)
-    topics.retraining_stream(lines, initial, settings, output, checkpoint).awaitTermination()
+    settings = TrainingSettings.following(initial, sweeps=10)
+    topics.retraining_stream(lines, initial, settings, output, run).awaitTermination()
     cells = initial.counts.select(F.lit(0).alias("version"), "*")
     for number, version in enumerate(VersionedFolder(spark, output).history(), start=1):
         counts = load_topic_model(spark, f"{version.path}/model").counts
@@ -118,8 +118,8 @@ def stream_retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, str]:
+def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, StreamRun]:
     """A table as a stream, with new folders for a job's output and checkpoint."""
     folder = scratch_path(spark, "stream")
     stream = replay(load_table(spark, data_dir, table), f"{folder}/arrivals")
-    return stream, f"{folder}/output", f"{folder}/checkpoint"
+    return stream, f"{folder}/output", StreamRun(f"{folder}/checkpoint")

@@ -128,7 +128,7 @@ TOP_TERMS_SQL = f"""
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the leading terms of each saved topic occur together in current documents."""
     saved, documents = inputs.saved_model(spark, data_dir), inputs.id_corpus(spark, data_dir)
-    return reports.topic_coherence(saved, documents)
+    return reports.topic_coherence(saved, documents, "line_id")
 
 
 COHERENCE_SQL = f"""

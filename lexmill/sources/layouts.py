@@ -69,7 +69,8 @@ def check_id_lines(lines: DataFrame) -> DataFrame:
 
 def parse_id_corpus(lines: DataFrame) -> DataFrame:
     """``doc_id`` and the ordered ``terms`` of the well-formed lines."""
-    return check_id_lines(lines).where("status = 'ok'").drop("raw_text", "status")
+    good = check_id_lines(lines).where("status = 'ok'").drop("raw_text", "status")
+    return with_column_once(good, "terms", F.col("terms"))
 
 
 def malformed_id_lines(lines: DataFrame) -> DataFrame:

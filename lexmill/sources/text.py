@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.plans.numbering import number_runs
+from lexmill.plans.numbering import ROW_BITS, number_runs
 
 # What ends each record of an advert export.
 RECORD_TERMINATOR = "@endline\n"
@@ -41,7 +41,7 @@ def write_lines(rows: DataFrame, line: Column | str, path: str, terminator: str
     """
     # Readers drop a byte order mark from the start of a file, so a first line that begins with
     # that character needs another one before it.
-    first_in_file = F.monotonically_increasing_id() % 2**33 == 0
+    first_in_file = F.monotonically_increasing_id() % 2**ROW_BITS == 0
     at_risk = first_in_file & F.col("line").startswith(BYTE_ORDER_MARK)
     lines = rows.withColumn("line", F.concat_ws("", line))
     guarded = F.concat(F.when(at_risk, BYTE_ORDER_MARK).otherwise(""), "line")

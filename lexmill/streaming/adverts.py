@@ -10,32 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.operators.cleaning import clean_records
 from lexmill.sources.versions import VersionedFolder
-from lexmill.streaming.arrivals import start_appending, start_batches
+from lexmill.streaming.arrivals import StreamRun
 
 CLEANED_SCHEMA = "record_id long, line string, label string"
 DISTINCT_SCHEMA = "line string, label string"
 DAILY_SCHEMA = "posted_day date, label string, records long, late_records long"
 
 
-def clean_stream(
-    records: DataFrame, output: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def clean_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Append the wanted sections, cleaned, to ``output``."""
     cleaned = clean_records(records).select("record_id", "line", "label")
-    return start_appending(cleaned, output, checkpoint, interval)
+    return run.append(cleaned, output)
 
 
-def dedupe_stream(
-    records: DataFrame, output: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def dedupe_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct cleaned line to ``output`` the first time that it is seen."""
     lines = clean_records(records).select("line", "label", F.unhex(F.sha2("line", 256)).alias("digest"))
-    return start_appending(lines.dropDuplicates(["digest"]).drop("digest"), output, checkpoint, interval)
+    return run.append(lines.dropDuplicates(["digest"]).drop("digest"), output)
 
 
-def daily_counts_stream(
-    records: DataFrame, output: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def daily_counts_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Keep a table of usable sections per day of posting and label. Late records correct it."""
     days = (
         clean_records(records)
@@ -53,7 +47,7 @@ def daily_counts_stream(
     def store(table: DataFrame, batch: int) -> None:
         VersionedFolder(table.sparkSession, output).add_tables({"days": table}, {"batch": batch})
 
-    return start_batches(days, store, checkpoint, interval, mode="complete")
+    return run.for_each_batch(days, store, mode="complete")
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,33 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamRun:
+    """Where a stream keeps its progress, and how often it looks for new files.
+
+    Without an ``interval``, such as ``"1 minute"``, it ends when it has caught up. Starting it
+    again with the same ``checkpoint`` continues where it stopped.
+    """
+
+    checkpoint: str
+    interval: str | None = None
+
+    def append(self, stream: DataFrame, output: str) -> StreamingQuery:
+        """Append a stream to a Parquet folder. Spark's file sink takes each row exactly once."""
+        return self._start(stream, stream.writeStream.format("parquet").option("path", output))
+
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """Pass each batch to ``handle``, which must cope with getting the last one again."""
+        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _defaults(stream.sparkSession, STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -35,35 +63,6 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     return read_arrivals(table.sparkSession, folder, table.schema, files_per_batch)
 
 
-def start(
-    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream that polls at an ``interval``, or without one ends when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def start_appending(
-    stream: DataFrame, output: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Append a stream to a Parquet folder. Spark's file sink takes each row exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", output)
-    return start(stream, writer, checkpoint, interval)
-
-
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    interval: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Pass each batch to ``handle``, which must cope with getting the last one again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return start(stream, writer, checkpoint, interval)
-
-
 def append_once(rows: DataFrame, folder: str, batch: int) -> None:
     """Add a batch's rows to a Parquet folder, unless an earlier attempt already did."""
     files.publish_once(rows.sparkSession, f"{folder}/batch={batch}", rows.write.parquet)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.jobs.preparation import tag_lines
 from lexmill.jobs.vocabulary_store import FrequencyStore
+from lexmill.operators.corpus import TextCorpus
 from lexmill.operators.language import (
     DEFAULT_LANGUAGE,
     LanguageDetector,
@@ -14,7 +15,7 @@ from lexmill.operators.language import (
 from lexmill.plans.concurrency import run_together
 from lexmill.plans.workspace import materialize
 from lexmill.sources.layouts import parse_labeled_text
-from lexmill.streaming.arrivals import append_once, start_batches
+from lexmill.streaming.arrivals import StreamRun, append_once
 
 TAGGED_SCHEMA = "line_id long, tag string, line string"
 
@@ -23,13 +24,12 @@ def language_stream(
     lines: DataFrame,
     profiles: DataFrame,
     output: str,
-    checkpoint: str,
-    interval: str | None = None,
+    run: StreamRun,
     language: str = DEFAULT_LANGUAGE,
 ) -> StreamingQuery:
     """Append one language's lines to ``<output>/<language>``, and undetectable ones to
     ``<output>/undetected``."""
-    detector = LanguageDetector.from_profiles(profiles)
+    detector = LanguageDetector.from_profiles(profiles).stored()
 
     def route(arrived: DataFrame, batch: int) -> None:
         tagged = tag_lines(arrived, detector)
@@ -40,15 +40,13 @@ def language_stream(
             lambda: append_once(route_undetected(kept), f"{output}/undetected", batch),
         )
 
-    return start_batches(lines, route, checkpoint, interval)
+    return run.for_each_batch(lines, route)
 
 
-def frequency_stream(
-    lines: DataFrame, store: FrequencyStore, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def frequency_stream(lines: DataFrame, store: FrequencyStore, run: StreamRun) -> StreamingQuery:
     """Merge arriving ``text TAB label`` lines into a store of document frequencies."""
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        store.merge(f"{checkpoint}#{batch}", parse_labeled_text(arrived))
+        store.merge(f"{run.checkpoint}#{batch}", TextCorpus(parse_labeled_text(arrived)))
 
-    return start_batches(lines, merge, checkpoint, interval)
+    return run.for_each_batch(lines, merge)

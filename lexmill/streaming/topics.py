@@ -15,13 +15,13 @@ from lexmill.sources.exports import set_aside
 from lexmill.sources.layouts import malformed_id_lines, parse_id_corpus
 from lexmill.sources.models import load_topic_model, save_topic_model
 from lexmill.sources.versions import VersionedFolder
-from lexmill.streaming.arrivals import append_once, start_batches
+from lexmill.streaming.arrivals import StreamRun, append_once
 
 INFERRED_SCHEMA = "line_id long, topic int, n_known int, mean_count double"
 
 
 def inference_stream(
-    lines: DataFrame, model: TopicModel, output: str, checkpoint: str, interval: str | None = None
+    lines: DataFrame, model: TopicModel, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Append the topic counts of arriving documents to ``<output>/topics``.
 
@@ -36,14 +36,12 @@ def inference_stream(
             lambda: append_once(malformed_id_lines(arrived), f"{output}/rejected", batch),
         )
 
-    return start_batches(lines, tag, checkpoint, interval)
+    return run.for_each_batch(lines, tag)
 
 
-def update_stream(
-    updates: DataFrame, store: ModelStore, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def update_stream(updates: DataFrame, store: ModelStore, run: StreamRun) -> StreamingQuery:
     """Apply arriving count changes to an initialized store, which ignores those it has seen."""
-    return start_batches(updates, lambda arrived, _: store.apply(arrived), checkpoint, interval)
+    return run.for_each_batch(updates, lambda arrived, _: store.apply(arrived))
 
 
 def retraining_stream(
@@ -51,8 +49,7 @@ def retraining_stream(
     initial: TopicModel,
     settings: TrainingSettings,
     output: str,
-    checkpoint: str,
-    interval: str | None = None,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Retrain on each batch of documents, starting from the model of the batch before.
 
@@ -64,7 +61,7 @@ def retraining_stream(
         spark = arrived.sparkSession
         versions = VersionedFolder(spark, output)
         current = versions.current()
-        if current and current.facts == {"stream": checkpoint, "batch": batch}:
+        if current and current.facts == {"stream": run.checkpoint, "batch": batch}:
             return
         model = load_topic_model(spark, f"{current.path}/model") if current else initial
         corpus = parse_id_corpus(arrived)
@@ -79,6 +76,6 @@ def retraining_stream(
                 lambda: set_aside(malformed_id_lines(arrived), f"{path}/rejected"),
             )
 
-        versions.add(write, {"stream": checkpoint, "batch": batch})
+        versions.add(write, {"stream": run.checkpoint, "batch": batch})
 
-    return start_batches(lines, retrain, checkpoint, interval)
+    return run.for_each_batch(lines, retrain)
