@@ -20,8 +20,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lexmill").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"lexmill {args.command}")
+    # Lets Spark clear each checkpoint once nothing refers to it, which long runs depend on.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     try:
-        args.run(SparkSession.builder.appName(f"lexmill {args.command}").getOrCreate(), args)
+        args.run(builder.getOrCreate(), args)
     except (OSError, ValueError, AnalysisException) as error:
         print(f"lexmill {args.command}: {error}", file=sys.stderr)
         return 1

@@ -93,7 +93,8 @@ def model_raw_advert_topics(
 
 
 def _sections(stages: Stages, records: DataFrame, profiles: DataFrame, language: str) -> DataFrame:
-    cleaned = stages.table("cleaned", lambda: clean_records(records.select("record_id", "raw_text")))
+    raw = records.select("record_id", "raw_text")
+    cleaned = stages.table("cleaned", lambda: clean_records(raw))
 
     def separate() -> DataFrame:
         tagged = tag_records(cleaned, LanguageDetector.from_profiles(profiles))

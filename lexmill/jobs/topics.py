@@ -36,7 +36,8 @@ class WordTopics:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordTopics":
         """Load a model that was trained on text."""
-        companions = (spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "assignments"))
+        names = ("vocabulary", "assignments")
+        companions = (spark.read.parquet(f"{path}/{name}") for name in names)
         return cls(load_topic_model(spark, path), *companions)
 
     def save(self, path: str) -> None:
@@ -106,7 +107,8 @@ def cluster_text(
     strongest topic under ``<output>/clusters``. Returns those documents."""
     topics = model_text_topics(lines, lists, output, settings)
     strongest = dominant_topics(topics.states, settings.num_topics, settings.alpha)
-    return write_by_topic(layouts.parse_tagged_text(lines).join(strongest, "line_id"), f"{output}/clusters")
+    documents = layouts.parse_tagged_text(lines).join(strongest, "line_id")
+    return write_by_topic(documents, f"{output}/clusters")
 
 
 def write_by_topic(documents: DataFrame, path: str) -> DataFrame:

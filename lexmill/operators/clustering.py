@@ -14,7 +14,7 @@ from lexmill.plans.workspace import materialize
 
 @dataclass(frozen=True)
 class Clustering:
-    """``members`` (``id``, ``cluster_no``, ``distance``) and ``means`` (``cluster_no``, ``mean``)."""
+    """Each member's ``id``, ``cluster_no`` and ``distance``, and each cluster's ``mean``."""
 
     members: DataFrame
     means: DataFrame
@@ -27,14 +27,14 @@ def cluster_vectors(
 
     Distances are to the mean of a cluster's final members, not to its last centre.
     """
-    points = materialize(unit_vectors(vectors)).withColumn("point", array_to_vector(F.col("features")))
+    units = materialize(unit_vectors(vectors))
+    points = units.withColumn("point", array_to_vector(F.col("features")))
     first = points.select(F.size("features")).first()
     if first is None:
         assigned, width = points.withColumn("cluster_no", F.lit(0)), 1
     else:
-        kmeans = KMeans(
-            k=clusters, maxIter=iterations, seed=seed, featuresCol="point", predictionCol="cluster_no"
-        )
+        kmeans = KMeans(k=clusters, maxIter=iterations, seed=seed)
+        kmeans.setFeaturesCol("point").setPredictionCol("cluster_no")
         assigned, width = kmeans.fit(points).transform(points), first[0]
     mean = by_component("avg", "features", width)
     means = materialize(assigned.groupBy("cluster_no").agg(mean.alias("mean")))

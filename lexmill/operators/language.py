@@ -61,9 +61,8 @@ class LanguageDetector:
             (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("number"),
             F.log1p(F.col("prob") / SMOOTHING).alias("weight"),
         )
-        weights = weighted.groupBy(*scope, "gram").agg(
-            *(F.expr(f"sum(if(number = {i}, weight, 0)) AS score{i}") for i in range(len(languages)))
-        )
+        columns = [f"sum(if(number = {i}, weight, 0)) AS score{i}" for i in range(len(languages))]
+        weights = weighted.groupBy(*scope, "gram").agg(*map(F.expr, columns))
         return cls(languages, weights, sum(sizes.values()) * 16 * len(weights.columns), scope)
 
     def stored(self) -> "LanguageDetector":

@@ -26,7 +26,8 @@ def count_vectors(corpus: TextCorpus, vocabulary: DataFrame, *carried: str) -> D
     than grouping one row per occurrence.
     """
     bags = with_column_once(corpus.encode(vocabulary, *carried), "ids", F.sort_array("terms"))
-    edges = F.expr("filter(sequence(0, size(ids)), i -> i = 0 OR NOT get(ids, i) <=> get(ids, i - 1))")
+    is_edge = "i = 0 OR i = size(ids) OR ids[i] != ids[i - 1]"
+    edges = F.expr(f"filter(sequence(0, size(ids)), i -> {is_edge})")
     return with_column_once(bags, "edges", edges).select(
         corpus.key,
         *carried,

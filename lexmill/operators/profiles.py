@@ -82,7 +82,7 @@ def update_profiles(profiles: DataFrame, samples: DataFrame) -> DataFrame:
         "lang", "gram", "length(gram) AS length", "0L AS added", "freq", "0L AS mass"
     )
     stored_totals = profiles.select("name", F.posexplode("n_words")).selectExpr(
-        "name AS lang", "NULL AS gram", "pos + 1 AS length", "0 AS added", "0 AS freq", "col AS mass"
+        "name lang", "NULL gram", "pos + 1 length", "0 added", "0 freq", "col mass"
     )
     merged = (
         added.unionByName(stored)

@@ -40,7 +40,8 @@ class TopicModel:
     ) -> "TopicModel":
         """Sum up a table of counts. ``num_terms`` defaults to the largest term number plus one."""
         totals, largest_term = np.zeros(num_topics), -1
-        for topic, total, term in counts.groupBy("topic").agg(F.sum("n"), F.max("term_no")).collect():
+        by_topic = counts.groupBy("topic").agg(F.sum("n"), F.max("term_no"))
+        for topic, total, term in by_topic.collect():
             if not 0 <= topic < num_topics:
                 raise ValueError(f"topic {topic} does not belong to a model of {num_topics} topics")
             totals[topic], largest_term = total, max(largest_term, term)
@@ -107,9 +108,10 @@ def counts_by_term(counts: DataFrame, num_topics: int) -> DataFrame:
 
 def topic_term_probs(model: TopicModel) -> DataFrame:
     """The count ``n`` and probability ``phi`` of every term number in every topic."""
-    terms = model.counts.sparkSession.range(model.num_terms).selectExpr("int(id) AS term_no")
+    numbers = model.counts.sparkSession.range(model.num_terms)
+    terms = model.with_counts(numbers.selectExpr("int(id) AS term_no"))
     cells = F.arrays_zip(F.col("vector").alias("n"), model.phi("vector").alias("phi"))
-    unnested = model.with_counts(terms).select("term_no", F.posexplode(cells).alias("topic", "cell"))
+    unnested = terms.select("term_no", F.posexplode(cells).alias("topic", "cell"))
     return unnested.select("topic", "term_no", "cell.*")
 
 

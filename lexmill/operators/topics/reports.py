@@ -111,7 +111,8 @@ def topic_drift(old: TopicModel, new: TopicModel) -> DataFrame:
     uncounted = counted.agg((num_terms - F.count("*")).alias("terms"))
     terms = counted.withColumn("terms", F.lit(1)).unionByName(uncounted, allowMissingColumns=True)
     distances = (
-        terms.withColumns({"old": old.phi(old.or_zeros("old")), "new": new.phi(new.or_zeros("new"))})
+        terms.withColumn("old", old.phi(old.or_zeros("old")))
+        .withColumn("new", new.phi(new.or_zeros("new")))
         .select("terms", "new", F.posexplode("old").alias("old_topic", "p"))
         .select("terms", "old_topic", "p", F.posexplode("new").alias("new_topic", "q"))
         .groupBy("old_topic", "new_topic")

@@ -110,7 +110,8 @@ def infer_topics(
         topics = (tokens.uniforms(keys, seed, 1) * width).astype(np.int32)
         summed = np.zeros((len(batch), width))
         for iteration in range(2, iterations + 1):
-            topics = redraw(tokens, topics, tokens.uniforms(keys, seed, iteration), phi, rows, alpha)
+            draws = tokens.uniforms(keys, seed, iteration)
+            topics = redraw(tokens, topics, draws, phi, rows, alpha)
             if iteration > burn_in:
                 summed += tokens.count_by_document(topics, width)
         means = summed / (iterations - burn_in)

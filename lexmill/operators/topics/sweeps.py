@@ -43,9 +43,8 @@ def gibbs_sweep(
     number: int = 1,
 ) -> DataFrame:
     """Redraw the ``topics`` of sampled documents once. ``model`` must hold their current counts."""
-    swept = tallied_sweep(
-        widen(states), key, model.vectors, model.smoothed_totals, model.alpha, model.beta, seed, number
-    )
+    counts = model.vectors, model.smoothed_totals
+    swept = tallied_sweep(widen(states), key, *counts, model.alpha, model.beta, seed, number)
     return swept.drop("tally")
 
 

@@ -66,7 +66,8 @@ def content_tokens(documents: DataFrame, lists: WordLists, key: str = "line_id")
 def with_hits(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """Add to each entry of a word list its ``hits``, the number of tokens equal to its ``term``."""
     tokens = documents.select(F.explode(word_tokens()).alias("term"))
-    counts = join_lookup(tokens, entries.select("term"), "term", "left_semi").groupBy("term").count()
+    listed = join_lookup(tokens, entries.select("term"), "term", "left_semi")
+    counts = listed.groupBy("term").count()
     hits = F.coalesce("count", F.lit(0)).alias("hits")
     return entries.join(counts, "term", "left").select(*entries.columns, hits)
 

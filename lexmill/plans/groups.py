@@ -1,5 +1,8 @@
-"""Per-group totals and rankings that never bring a whole group into one task."""
+"""Totals, rankings and de-duplication that never bring a whole group into one task."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +41,18 @@ def top_overall(frame: DataFrame, order: list[Column | str], count: int) -> Data
     """The first ``count`` rows, with their ``place`` from 1."""
     leaders = frame.orderBy(*order).limit(count)
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def thin_copies(frame: DataFrame) -> DataFrame:
+    """Drop the repeats of a row within each Arrow batch, without a shuffle.
+
+    Unlike ``distinct``, a stream's ``dropDuplicates`` has no partial step, so all copies of a
+    common row would otherwise travel to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return frame.mapInArrow(thin, frame.schema)

@@ -3,7 +3,6 @@
 import itertools
 import json
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +25,7 @@ def number_rows(frame: DataFrame, order: list[Column | str], name: str) -> DataF
     ordered = with_row_key(frame.repartitionByRange(*order).sortWithinPartitions(*order), "_key")
     part, within = F.shiftright("_key", ROW_BITS).cast("int"), F.col("_key") % 2**ROW_BITS
     sizes = dict(ordered.groupBy(part).count().collect())
-    starts = itertools.accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    before = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = itertools.accumulate(before, initial=0)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<long>"), part)
     return ordered.select((start + within).alias(name), *frame.columns)
-
-
-def number_runs(frame: DataFrame, run: Column, name: str) -> DataFrame:
-    """Number rows from 0 that already lie in ordered runs, without moving them.
-
-    A run is an unbroken stretch of one partition, such as a file split, and runs follow each other
-    in the order of ``run``. Only one row per run is collected and broadcast.
-    """
-    pinned = with_row_key(frame.withColumn("_run", run), "_position")
-    extents = pinned.groupBy("_run").agg(
-        F.min("_position").alias("_first"), F.count("*").alias("_rows")
-    )
-    runs = extents.toArrow().sort_by("_run")
-    ends = itertools.accumulate(runs["_rows"].to_pylist())
-    runs = frame.sparkSession.createDataFrame(runs.append_column("_end", pa.array(ends, "int64")))
-    number = F.expr("_end - _rows + (_position - _first)")
-    return pinned.join(F.broadcast(runs), "_run").select(number.alias(name), *frame.columns)

@@ -93,7 +93,8 @@ def saved_model(spark: SparkSession, data_dir: str) -> TopicModel:
 def adverts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert texts, exported as record files and read as the cleaning job reads them."""
     folder = scratch_path(spark, "records")
-    write_lines(adverts(spark, data_dir).dropna(subset="raw_text"), "raw_text", folder, RECORD_TERMINATOR)
+    records = adverts(spark, data_dir).dropna(subset="raw_text")
+    write_lines(records, "raw_text", folder, RECORD_TERMINATOR)
     return read_records(spark, folder)
 
 

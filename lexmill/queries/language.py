@@ -7,7 +7,7 @@ from lexmill.operators import language
 from lexmill.operators.cleaning import clean_records, shares_by_employer
 from lexmill.operators.profiles import pack_profiles, profile_grams, train_profiles, update_profiles
 from lexmill.plans.concurrency import run_together
-from lexmill.plans.workspace import scratch_path
+from lexmill.plans.workspace import materialize, scratch_path
 from lexmill.queries import inputs
 from lexmill.queries.shared_sql import (
     DETECTED,
@@ -118,7 +118,8 @@ def prepare_french_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw records and keep the French sections, ready for vectors or topics."""
     records = inputs.adverts(spark, data_dir).select("record_id", "raw_text")
     profiles, output = inputs.profiles(spark, data_dir), scratch_path(spark, "french")
-    return preparation.prepare_corpus(records, profiles, output).select("record_id", "text", "label")
+    sections = preparation.prepare_corpus(records, profiles, output)
+    return sections.select("record_id", "text", "label")
 
 
 FRENCH_SECTIONS_SQL = f"""
@@ -129,7 +130,7 @@ FRENCH_SECTIONS_SQL = f"""
 def language_mix_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which languages each employer's cleaned sections are written. Copies count once."""
     cleaned = clean_records(inputs.adverts(spark, data_dir))
-    records = cleaned.select("record_id", "employer_id", "line").distinct()
+    records = materialize(cleaned.select("record_id", "employer_id", "line").distinct())
     ranked = inputs.detector(spark, data_dir).rank(records, "line", ["record_id", "employer_id"])
     return shares_by_employer(ranked, "tag")
 

@@ -13,7 +13,14 @@ from lexmill.operators.corpus import TextCorpus
 from lexmill.plans.partitioning import widen
 from lexmill.plans.workspace import materialize, scratch_path
 from lexmill.queries import inputs
-from lexmill.queries.shared_sql import LABELED, TAGGED, VOCABULARY, WANTED_LABELS, ngrams, normalized
+from lexmill.queries.shared_sql import (
+    LABELED,
+    TAGGED,
+    VOCABULARY,
+    WANTED_LABELS,
+    ngrams,
+    normalized,
+)
 from lexmill.sources import exports
 from lexmill.sources.tables import load_table
 
@@ -163,7 +170,8 @@ def vectorize_new_text(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "vocabulary")
     exports.write_vocabulary(index_vocabulary(spark, data_dir), folder)
     documents = inputs.tagged_documents(spark, data_dir).withColumn("n", text.ngram_count("text"))
-    vectors = matrix.count_vectors(TextCorpus(documents), exports.read_vocabulary(spark, folder), "n")
+    frozen = exports.read_vocabulary(spark, folder)
+    vectors = matrix.count_vectors(TextCorpus(documents), frozen, "n")
     known = F.expr("aggregate(counts, 0L, (total, tf) -> total + tf)")
     return vectors.select(
         "line_id",

@@ -54,7 +54,8 @@ TOKEN_WEIGHTS_SQL = f"""
     WITH {STATES},
     parts AS (
         SELECT doc_id, pos, topic, term_no, (topic = assigned)::INT AS own,
-            coalesce(counts.n, 0) + 0.01::DOUBLE AS in_term, mixtures.n + 0.1::DOUBLE AS in_document,
+            coalesce(counts.n, 0) + 0.01::DOUBLE AS in_term,
+            mixtures.n + 0.1::DOUBLE AS in_document,
             coalesce(total, 0) + 0.01 * (SELECT max(term_no) + 1 FROM counts) AS in_topic
         FROM (SELECT doc_id, pos, term_no, topic AS assigned FROM assignments)
         JOIN mixtures USING (doc_id) LEFT JOIN counts USING (topic, term_no)

@@ -67,7 +67,8 @@ UPDATED_COUNTS_SQL = f"""
 
 def average_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's mean counts over sweeps 6 to 10 of its change log."""
-    start, updates = (load_table(spark, data_dir, name) for name in ("saved_model", "model_updates"))
+    start = load_table(spark, data_dir, "saved_model")
+    updates = load_table(spark, data_dir, "model_updates")
     return counts.average_topic_counts(start, updates, sweeps=10, burn_in=5)
 
 
@@ -93,22 +94,33 @@ def export_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved model as one sparse vector per topic, and describe what is read back."""
     folder = scratch_path(spark, "model")
     save_topic_vectors(inputs.saved_model(spark, data_dir), folder)
-    return _describe_vectors(read_topic_vectors(spark, folder))
+    indices = F.sort_array(F.flatten(F.collect_list("indices")))
+    return (
+        read_topic_vectors(spark, folder)
+        .groupBy("topic", "size", "total")
+        .agg(
+            F.size(indices).alias("n_terms"),
+            F.array_join(indices.cast("array<string>"), ";").alias("indices"),
+            F.sqrt(F.sum(dot("values", "values"))).alias("norm"),
+        )
+    )
+
+
+SAVED_VECTORS_SQL = """
+    SELECT topic, (SELECT coalesce(max(term_no) + 1, 0) FROM saved_model) AS size,
+        coalesce(sum(n), 0) AS total, count(n)::INT AS n_terms,
+        coalesce(string_agg(term_no, ';' ORDER BY term_no), '') AS indices,
+        sqrt(coalesce(sum(n * n), 0)) AS norm
+    FROM (SELECT unnest(range(10))::INT AS topic) LEFT JOIN saved_model USING (topic)
+    GROUP BY topic"""
 
 
 def topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the sparse vector of each topic of the saved training state."""
-    return _describe_vectors(model.topic_vectors(inputs.state_model(spark, data_dir)))
+    """The counts of the saved training state, packed into topic vectors and unpacked again."""
+    return model.counts_from_vectors(model.topic_vectors(inputs.state_model(spark, data_dir)))
 
 
-VECTOR_DESCRIPTIONS = """
-    SELECT topic, (SELECT coalesce(max(term_no) + 1, 0) FROM counts) AS size,
-        coalesce(sum(n), 0)::DOUBLE AS total, count(n)::INT AS n_terms,
-        coalesce(string_agg(term_no, ';' ORDER BY term_no), '') AS indices,
-        sqrt(coalesce(sum(n * n), 0)) AS norm
-    FROM (SELECT unnest(range(10))::INT AS topic) LEFT JOIN counts USING (topic) GROUP BY topic"""
-SAVED_VECTORS_SQL = f"WITH counts AS (SELECT * FROM saved_model) {VECTOR_DESCRIPTIONS}"
-STATE_VECTORS_SQL = f"WITH {STATES} {VECTOR_DESCRIPTIONS}"
+STATE_VECTORS_SQL = f"WITH {STATES} SELECT topic, term_no, n::DOUBLE AS n FROM counts"
 
 
 def top_terms_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +161,8 @@ COHERENCE_SQL = f"""
 
 def topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each topic of the saved training state lies from each of the saved model."""
-    return reports.topic_drift(inputs.saved_model(spark, data_dir), inputs.state_model(spark, data_dir))
+    old, new = inputs.saved_model(spark, data_dir), inputs.state_model(spark, data_dir)
+    return reports.topic_drift(old, new)
 
 
 TOPIC_DISTANCES_SQL = f"""
@@ -170,12 +183,3 @@ TOPIC_DISTANCES_SQL = f"""
             sqrt(sum(pow(a.root - b.root, 2)) / 2) AS distance
         FROM roots AS a JOIN roots AS b USING (term_no)
         WHERE a.age = 'old' AND b.age = 'new' GROUP BY ALL)"""
-
-
-def _describe_vectors(vectors: DataFrame) -> DataFrame:
-    indices = F.sort_array(F.flatten(F.collect_list("indices")))
-    return vectors.groupBy("topic", "size", "total").agg(
-        F.size(indices).alias("n_terms"),
-        F.array_join(indices.cast("array<string>"), ";").alias("indices"),
-        F.sqrt(F.sum(dot("values", "values"))).alias("norm"),
-    )

@@ -87,11 +87,9 @@ def advance_topic_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     before = inputs.sampled_states(spark, data_dir).withColumn("old_topics", F.col("topics"))
     after = materialize(sweeps.gibbs_sweep(before, inputs.state_model(spark, data_dir)))
     after.drop("old_topics").write.parquet(scratch_path(spark, "states"))
-    return after.selectExpr(
-        "doc_id", "posexplode(arrays_zip(terms, old_topics, topics)) AS (pos, token)"
-    ).selectExpr(
-        "doc_id", "pos", "token.terms AS term_no", "token.old_topics AS old_topic", "token.topics AS topic"
-    )
+    tokens = after.select("doc_id", F.posexplode(F.arrays_zip("terms", "old_topics", "topics")))
+    names = ("doc_id", "pos", "term_no", "old_topic", "topic")
+    return tokens.select("doc_id", "pos", "col.*").toDF(*names)
 
 
 def train_lda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +124,8 @@ def resume_topic_training(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = TrainingSettings(NUM_TOPICS, sweeps=15, alpha=jobs.CLUSTERING_ALPHA)
 
     def stop_and_resume() -> tuple[training.TrainedTopics, int]:
-        stopped = training.start_training(documents, settings, "line_id", progress=f"{output}/progress")
+        progress = f"{output}/progress"
+        stopped = training.start_training(documents, settings, "line_id", progress=progress)
         stopped.advance(12).release()
         return jobs.resume_topics(spark, output, settings)
 
@@ -181,7 +180,8 @@ def weekly_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     records = materialize(cleaned.select("record_id", week, "label", "line", "text").distinct())
     tagged = detect_language(records, inputs.detector(spark, data_dir), key="record_id")
     sections = materialize(filter_language(tagged).drop("line"))
-    topics = jobs.train_on_words(sections, inputs.word_lists(spark, data_dir), CLUSTERING, "record_id")
+    lists = inputs.word_lists(spark, data_dir)
+    topics = jobs.train_on_words(sections, lists, CLUSTERING, "record_id")
     dated = topics.states.join(sections, "record_id")
     shares = reports.topic_shares(dated, NUM_TOPICS, ["week", "label"])
     captions = F.broadcast(reports.topic_captions(topics.model, topics.vocabulary))

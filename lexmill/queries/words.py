@@ -59,7 +59,8 @@ def load_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rule per term, and how often it would fire. Lines that are no entry are set aside."""
     lines = load_table(spark, data_dir, "replacement_lines")
     exports.set_aside(layouts.malformed_replacement_lines(lines), scratch_path(spark, "rejected"))
-    return words.with_hits(layouts.parse_replacements(lines), inputs.tagged_documents(spark, data_dir))
+    rules = layouts.parse_replacements(lines)
+    return words.with_hits(rules, inputs.tagged_documents(spark, data_dir))
 
 
 REPLACEMENT_HITS_SQL = f"""
@@ -70,7 +71,8 @@ REPLACEMENT_HITS_SQL = f"""
 
 def read_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rules from a text file, and list those that the tagged text never triggers."""
-    rules = layouts.parse_replacements(inputs.lines_from_files(spark, data_dir, "replacement_lines"))
+    lines = inputs.lines_from_files(spark, data_dir, "replacement_lines")
+    rules = layouts.parse_replacements(lines)
     counted = words.with_hits(rules, inputs.tagged_documents(spark, data_dir))
     return counted.where("hits = 0").select("term", "replacement")
 
@@ -114,7 +116,9 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = words.remove_stopwords(words.explode_tokens(documents), lists.stopwords)
     sized = documents.withColumn("n_tokens", F.size(words.word_tokens()))
     rebuilt = _rebuild(sized, tokens, F.count("*").alias("n"))
-    return rebuilt.selectExpr("line_id", "tokens", "int(n) AS n_kept", "int(n_tokens - n) AS n_removed")
+    return rebuilt.selectExpr(
+        "line_id", "tokens", "int(n) AS n_kept", "int(n_tokens - n) AS n_removed"
+    )
 
 
 TEXT_WITHOUT_STOPWORDS_SQL = f"""
@@ -139,9 +143,8 @@ def encode_id_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tagged text as the corpus of term numbers that topic training reads."""
     lines, lists = load_table(spark, data_dir, "tagged_lines"), inputs.word_lists(spark, data_dir)
     corpus = topic_jobs.encode_id_corpus(lines, lists, scratch_path(spark, "encoded"))
-    return corpus.selectExpr(
-        "doc_id", "array_join(cast(terms AS array<string>), ';') AS terms", "size(terms) AS n_tokens"
-    )
+    terms = "array_join(cast(terms AS array<string>), ';') AS terms"
+    return corpus.selectExpr("doc_id", terms, "size(terms) AS n_tokens")
 
 
 ENCODED_CORPUS_SQL = f"""

@@ -55,7 +55,7 @@ def _save(model: TopicModel, path: str, tables: dict[str, DataFrame]) -> None:
     }
 
     def write(folder: str) -> None:
-        writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
+        writes = [partial(tables[name].write.parquet, f"{folder}/{name}") for name in tables]
         run_together(spark, *writes)
         files.write_json(spark, f"{folder}/model.json", facts)
 

@@ -1,9 +1,11 @@
 """Text files, as lines or as multi-line records."""
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.plans.numbering import ROW_BITS, number_runs
+from lexmill.plans.joins import join_lookup
+from lexmill.plans.numbering import ROW_BITS, with_row_key
 
 # What ends each record of an advert export.
 RECORD_TERMINATOR = "@endline\n"
@@ -25,7 +27,7 @@ def read_lines(
     """
     lines = spark.read.text(path, lineSep=terminator).withColumnRenamed("value", "raw_text")
     if number_as:
-        lines = number_runs(lines, _split_order(), number_as)
+        lines = _number_lines(lines, number_as)
     return lines.repartition(partitions) if partitions else lines
 
 
@@ -48,8 +50,20 @@ def write_lines(rows: DataFrame, line: Column | str, path: str, terminator: str
     lines.select(guarded).write.text(path, lineSep=terminator)
 
 
-def _split_order() -> Column:
+def _number_lines(scan: DataFrame, name: str) -> DataFrame:
+    """Number lines where they lie: each file split starts where those before it end.
+
+    One row per split is collected, as Spark itself does to plan the scan.
+    """
+    located = scan.selectExpr("*", "_metadata.file_path file", "_metadata.file_block_start start")
+    lines = with_row_key(located, "position")
     # Spark pads part numbers to five digits only, so part-100000 would sort before part-20000.
-    file = F.regexp_replace("_metadata.file_path", r"/part-(\d{5})\b", "/part-0$1")
-    offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0")
-    return F.concat_ws(" ", file, offset)
+    file_order = F.regexp_replace("file", r"/part-(\d{5})\b", "/part-0$1")
+    extents = lines.groupBy("file", "start").agg(
+        file_order.alias("order"), F.min("position").alias("first"), F.count("*").alias("size")
+    )
+    splits = extents.toArrow().sort_by([("order", "ascending"), ("start", "ascending")])
+    splits = splits.drop_columns("order").append_column("stop", pc.cumulative_sum(splits["size"]))
+    table = scan.sparkSession.createDataFrame(splits)
+    placed = join_lookup(lines, table, ["file", "start"], size=splits.nbytes)
+    return placed.select(F.expr("stop - size + position - first").alias(name), *scan.columns)

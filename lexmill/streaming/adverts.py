@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.operators.cleaning import clean_records
+from lexmill.plans.groups import thin_copies
 from lexmill.sources.versions import VersionedFolder
 from lexmill.streaming.arrivals import StreamRun
 
@@ -25,20 +26,21 @@ def clean_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQu
 
 def dedupe_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Append each distinct cleaned line to ``output`` the first time that it is seen."""
-    lines = clean_records(records).select("line", "label", F.unhex(F.sha2("line", 256)).alias("digest"))
-    return run.append(lines.dropDuplicates(["digest"]).drop("digest"), output)
+    lines = thin_copies(clean_records(records).select("line", "label"))
+    digested = lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
+    return run.append(digested.dropDuplicates(["digest"]).drop("digest"), output)
 
 
 def daily_counts_stream(records: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Keep a table of usable sections per day of posting and label. Late records correct it."""
+    dated = clean_records(records).selectExpr(
+        "record_id",
+        "to_date(posted_at) AS posted_day",
+        "label",
+        "exported_at > posted_at + INTERVAL 24 HOURS AS late",
+    )
     days = (
-        clean_records(records)
-        .selectExpr(
-            "record_id",
-            "to_date(posted_at) AS posted_day",
-            "label",
-            "exported_at > posted_at + INTERVAL 24 HOURS AS late",
-        )
+        thin_copies(dated)
         .dropDuplicates(["record_id"])
         .groupBy("posted_day", "label")
         .agg(F.count("*").alias("records"), F.count_if("late").alias("late_records"))

@@ -97,9 +97,11 @@ def folded_vectors(data_dir: str) -> dict[int, np.ndarray]:
     """The least squares vector of each labeled line under the saved n-gram vectors."""
     saved = dict(table("FROM saved_factors", data_dir))
     vectors = {}
-    for line, text in table(f"WITH {shared_sql.LABELED} SELECT line_id, text FROM labeled", data_dir):
+    texts = table(f"WITH {shared_sql.LABELED} SELECT line_id, text FROM labeled", data_dir)
+    for line, text in texts:
         if counts := Counter(gram for gram in ngrams(text) if gram in saved):
-            design = np.vstack([[saved[g] for g in counts], math.sqrt(0.01 * len(counts)) * np.eye(10)])
+            penalty = math.sqrt(0.01 * len(counts)) * np.eye(10)
+            design = np.vstack([[saved[gram] for gram in counts], penalty])
             vectors[line] = np.linalg.lstsq(design, [*counts.values(), *[0] * 10])[0]
     return vectors
 

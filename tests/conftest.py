@@ -41,14 +41,14 @@ def odd_data_dir(data_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def forbid_broadcast(spark):
-    """A function after whose call no table counts as small enough to broadcast."""
-    yield lambda: spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
+def limit_broadcast(spark):
+    """A function that sets the broadcast limit, in bytes, until the test ends."""
+    yield lambda size: spark.conf.set(BROADCAST_LIMIT_SETTING, str(size))
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, forbid_broadcast):
+def either_join(request, limit_broadcast):
     """Runs a test once with small tables broadcast and once with them treated as large."""
     if request.param == "shuffled":
-        forbid_broadcast()
+        limit_broadcast(0)

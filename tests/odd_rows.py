@@ -83,7 +83,13 @@ ODD_ROWS = {
         (6, 1, 2601, 2**31 - 1),
         (6, 1, 2601, 2**31 - 1),
     ],
-    "language_samples": [("x'y.`z", "a"), ("FR", "Re\\nVIS"), ("fr", "12"), (None, "re"), ("fr", None)],
+    "language_samples": [
+        ("x'y.`z", "a"),
+        ("FR", "Re\\nVIS"),
+        ("fr", "12"),
+        (None, "re"),
+        ("fr", None),
+    ],
     "documents": [(None,), ("",), ("ABC\\nabc\tİİİ",)],
     "embeddings": [
         (None,),
@@ -102,6 +108,7 @@ def copy_with_odd_rows(data_dir: str, folder: Path) -> str:
         columns = [column.split()[0] for column in schema.split(",")]
         table = pq.read_table(f"{data_dir}/{name}.parquet", columns=columns)
         numbered = enumerate(ODD_ROWS.get(name, []), start=2**60)
-        odd = pa.Table.from_pylist([dict(zip(columns, (i, *row))) for i, row in numbered], table.schema)
+        rows = [dict(zip(columns, (number, *row))) for number, row in numbered]
+        odd = pa.Table.from_pylist(rows, table.schema)
         pq.write_table(pa.concat_tables([odd, table]), folder / f"{name}.parquet")
     return str(folder)

@@ -100,7 +100,8 @@ def test_a_trained_model_serves_the_other_commands(lexmill, spark, tmp_path, cap
     assert (model.num_topics, model.num_terms, model.alpha, model.beta) == (2, 4, 0.01, 0.01)
     assignments = spark.read.parquet(str(tmp_path / "out/model/assignments"))
     assert rows_of(assignments.selectExpr("doc_id", "size(topics) n")) == [(7, 2), (7, 3)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/rejected"))) == [(1, "broken", "no_terms")]
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected"))
+    assert rows_of(rejected) == [(1, "broken", "no_terms")]
     assert lexmill("retrain @corpus @out/model @again --sweeps 2 --burn-in 1") == 0
     assert lexmill("infer @corpus @again/model @inferred") == 0
     assert spark.read.parquet(str(tmp_path / "inferred/topics")).count() == 4
@@ -120,7 +121,11 @@ def test_cluster_text_saves_the_model_with_its_words(lexmill, spark, tmp_path):
     "command, last_step, result",
     [
         ("embed-raw @records @out @profiles fr --iterations 1", "embed_rows", "embedding/labels"),
-        (f"train-raw @records @replacements @stopwords @out @profiles fr {TRAINING}", "train_lda", "model/counts"),
+        (
+            f"train-raw @records @replacements @stopwords @out @profiles fr {TRAINING}",
+            "train_lda",
+            "model/counts",
+        ),
     ],
 )
 def test_chains_continue_at_the_first_unfinished_stage(

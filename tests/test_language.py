@@ -28,7 +28,8 @@ def test_lines_get_their_likeliest_language(spark, either_join):
 
 def test_ties_go_to_the_first_name(spark):
     twins = profiles_of(spark, [PROFILE_LINES[0], PROFILE_LINES[0].replace("fr", "be", 1)])
-    margins = language_margins(lines_of(spark, ["le"]), LanguageDetector.from_profiles(twins), "raw_text")
+    detector = LanguageDetector.from_profiles(twins)
+    margins = language_margins(lines_of(spark, ["le"]), detector, "raw_text")
     assert rows_of(margins, "lang", "runner_up", "doubtful") == [("be", "fr", True)]
 
 
@@ -40,14 +41,16 @@ def test_a_single_profile_has_no_runner_up(spark):
 
 
 def test_trained_profiles_pad_their_words(spark):
-    trained = pack_profiles(train_profiles(frame(spark, [(0, "xx", "A1a"), (1, None, "b")], SAMPLES)))
+    samples = frame(spark, [(0, "xx", "A1a"), (1, None, "b")], SAMPLES)
+    trained = pack_profiles(train_profiles(samples))
     assert tuple(trained.first()) == ("xx", {"a": 2, " a": 2, "a ": 2, " a ": 2}, [2, 4, 2])
 
 
 def test_updated_profiles_keep_totals_of_unlisted_grams(spark, tmp_path):
     merged = update_profiles(profiles_of(spark), frame(spark, [(0, "en", "e")], SAMPLES))
     write_language_profiles(pack_profiles(merged), str(tmp_path / "new"))
-    written = {row.name: row for row in read_language_profiles(spark, str(tmp_path / "new")).collect()}
+    profiles = read_language_profiles(spark, str(tmp_path / "new"))
+    written = {row.name: row for row in profiles.collect()}
     assert written["fr"] == profiles_of(spark).where("name = 'fr'").first()
     assert (written["en"].freq["e"], written["en"].n_words) == (3, [11, 6, 2])
 

@@ -32,7 +32,8 @@ def test_an_empty_matrix_has_no_vectors(spark):
 def test_folding_in_ignores_absent_terms(spark, either_join):
     saved = [("abc", [1.0, 0.0]), ("xyz", [0.0, 2.0]), ("nil", [0.0, 0.0])]
     terms = frame(spark, saved, "term string, features array<float>")
-    folded = dict(rows_of(fold_in(corpus_of(spark, ["abc abc", "xyz abc", "nil", "other", ""]), terms)))
+    corpus = corpus_of(spark, ["abc abc", "xyz abc", "nil", "other", ""])
+    folded = dict(rows_of(fold_in(corpus, terms)))
     assert folded.keys() == {0, 1, 2}
     np.testing.assert_allclose(list(folded.values()), [[2 / 1.01, 0], [1 / 1.02, 2 / 4.02], [0, 0]])
 
@@ -77,7 +78,7 @@ def test_few_vectors_have_few_neighbours(spark):
 
 
 def test_a_saved_classifier_labels_every_text(spark, tmp_path):
-    examples = [("usine export", "a"), ("diplome", "b"), ("diplome requis", "b"), ("usine", "other")]
+    examples = [("usine export", "a"), ("diplome", "b"), ("diplome requis", "b"), ("usine", "z")]
     training = frame(spark, examples, "text string, label string")
     SectionClassifier.train(training, ["a", "b"]).save(str(tmp_path / "model"))
     classifier = SectionClassifier.load(spark, str(tmp_path / "model"))

@@ -26,14 +26,16 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, either_join, how):
     table = spark.range(0, 3_000, 2).selectExpr("id AS key", "string(id) AS name")
-    assert rows_of(join_lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
+    expected = rows_of(skewed.join(table, "key", how))
+    assert rows_of(join_lookup(skewed, table, "key", how)) == expected
 
 
-def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, forbid_broadcast, monkeypatch):
+def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, limit_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "KEY_SHARES", 20)
-    spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "1000")
+    limit_broadcast(1_000)
     joined = join_lookup(skewed, spark.range(3_000).toDF("key"), "key")
-    tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = [task for key, task in placed if key == 0]
     assert len(tasks) == 1_000 and len(set(tasks)) == 6
     assert "SortMergeJoin" in plan_of(joined)
 

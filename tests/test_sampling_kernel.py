@@ -55,7 +55,8 @@ def test_draws_are_uniform_and_unrelated():
     tokens, keys = Tokens(batch_of([[0] * 100] * 1_000)), np.arange(1_000)
     draws = tokens.uniforms(keys, 42, 1)
     assert np.histogram(draws, 10, (0, 1))[0] == pytest.approx([10_000] * 10, rel=0.05)
-    others = [tokens.uniforms(keys, 42, 2), tokens.uniforms(keys, 43, 1), np.roll(draws, 1), np.roll(draws, 100)]
+    others = [tokens.uniforms(keys, 42, 2), tokens.uniforms(keys, 43, 1)]
+    others += [np.roll(draws, 1), np.roll(draws, 100)]
     assert np.abs(np.corrcoef(draws, others)[0, 1:]).max() < 0.02
 
 

@@ -31,7 +31,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 def test_a_leading_byte_order_mark_survives(spark, tmp_path):
     texts = ["\ufeffa", "\ufeffb", ""]
     write_lines(lines_of(spark, texts).coalesce(1), "raw_text", str(tmp_path / "out"))
-    assert rows_of(read_lines(spark, str(tmp_path / "out"), number_as="n")) == list(enumerate(texts))
+    lines = read_lines(spark, str(tmp_path / "out"), number_as="n")
+    assert rows_of(lines) == list(enumerate(texts))
 
 
 @pytest.mark.parametrize(

@@ -95,7 +95,9 @@ def test_document_frequencies(spark, run_with_crash, output):
 
 
 def test_inference(spark, run_with_crash, output, model):
-    run_with_crash("id_lines", ID_LINES, lambda s, run: topics.inference_stream(s, model, output, run))
+    run_with_crash(
+        "id_lines", ID_LINES, lambda s, run: topics.inference_stream(s, model, output, run)
+    )
     inferred = read_appended(spark, f"{output}/topics", topics.INFERRED_SCHEMA)
     assert rows_of(inferred, "line_id", "n_known") == [(0, 3), (0, 3), (2, 2), (2, 2)]
     assert rows_of(read_appended(spark, f"{output}/rejected", "raw_text string")) == [("broken",)]

@@ -15,7 +15,8 @@ awkward_texts = st.lists(st.text("abÉnt \t\n\\1’\u0301\U0001d49c", max_size=3
 
 
 def evaluate(spark, function, texts):
-    return [row[1] for row in rows_of(lines_of(spark, texts).select("line_id", function("raw_text").alias("x")))]
+    values = lines_of(spark, texts).select("line_id", function("raw_text"))
+    return [value for _, value in rows_of(values)]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -41,7 +42,8 @@ def test_ngrams_match_plain_python(spark, texts):
 
 
 def test_ngrams_of_single_words(spark):
-    short, java, repeated, long = evaluate(spark, text.char_ngrams, ["de", "java", "aaaa", "développeur"])
+    words = ["de", "java", "aaaa", "développeur"]
+    short, java, repeated, long = evaluate(spark, text.char_ngrams, words)
     assert (short, java, repeated) == ([], ["jav", "ava", "java"], ["aaa", "aaa", "aaaa"])
     assert len(long) == 44 and "développeur" not in long
 
@@ -55,12 +57,16 @@ def test_only_plain_spaces_separate_tokens(spark):
     def words(column):
         return text.filter_short_tokens(text.tokenize(column))
 
-    assert evaluate(spark, words, [" chef  d a\u00a0b \U0001d49c", ""]) == [["chef", "a\u00a0b"], []]
+    texts = [" chef  d a\u00a0b \U0001d49c", ""]
+    assert evaluate(spark, words, texts) == [["chef", "a\u00a0b"], []]
 
 
 def test_vector_arithmetic(spark):
     pair = frame(spark, [([3.0, 4.0], [0.0, 8.0])], "x array<float>, y array<double>")
     figures = pair.select(
-        vectors.dot("x", "y"), vectors.dot("x", "y", 2), vectors.norm("x"), vectors.distance("x", "y")
+        vectors.dot("x", "y"),
+        vectors.dot("x", "y", 2),
+        vectors.norm("x"),
+        vectors.distance("x", "y"),
     )
     assert tuple(figures.first()) == pytest.approx((32, 32, 5, 5))

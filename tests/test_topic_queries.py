@@ -24,7 +24,7 @@ def saved(data_dir):
 
 @pytest.fixture(scope="module")
 def known(documents, saved):
-    return {line: [term for term in terms if term < len(saved)] for line, terms in documents.items()}
+    return {line: [w for w in terms if w < len(saved)] for line, terms in documents.items()}
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,8 @@ def inferred_perplexity(known, saved):
         for terms in known.values():
             history = [random.integers(10, size=len(terms))]
             for _ in range(9):
-                history.append(plain.frozen_sweep(terms, history[-1], random.random(len(terms)), phi))
+                draws = random.random(len(terms))
+                history.append(plain.frozen_sweep(terms, history[-1], draws, phi))
             mixes.append(mix_of(chain(*history[5:])) / 5)
         figures.append(plain.perplexity(known.values(), mixes, phi))
     return np.mean(figures)
@@ -59,10 +60,6 @@ def mix_of(topics):
     return np.bincount(np.fromiter(topics, int), minlength=10)
 
 
-def columns(result, *names):
-    return list(zip(*(column.to_pylist() for column in result.select(*names).toArrow().columns)))
-
-
 def assert_counts_add_up(cells, texts, averaged_sweeps):
     assert len({cell[:2] for cell in cells}) == len(cells)
     totals = defaultdict(float)
@@ -163,7 +160,8 @@ def test_stream_retrain_topics(spark, data_dir, documents, saved):
 def test_cluster_text_by_topic(spark, data_dir):
     texts = plain.word_documents(data_dir)
     rows = topic_training.cluster_text_by_topic(spark, data_dir).collect()
-    assert sorted((r.line_id, r.n_tokens) for r in rows) == sorted((i, len(t)) for i, t in texts.items())
+    lengths = [(line, len(words)) for line, words in texts.items()]
+    assert sorted((row.line_id, row.n_tokens) for row in rows) == sorted(lengths)
     for row in rows:
         count = row.theta * (row.n_tokens + 0.1) - 0.01
         assert count == pytest.approx(round(count)) and round(count) >= row.n_tokens / 10
@@ -182,7 +180,8 @@ def test_weekly_topic_trends(spark, data_dir, french_words):
     rows = topic_training.weekly_topic_trends(spark, data_dir).collect()
     assert sum(row.tokens for row in rows) == sum(map(len, dict(french_words).values()))
     assert all(row.week.weekday() == 0 and len(row.top_terms.split(" ")) == 5 for row in rows)
-    for shares in plain.gather(((row.week, row.label), row.topic, row.share) for row in rows).values():
+    by_section = plain.gather(((row.week, row.label), row.topic, row.share) for row in rows)
+    for shares in by_section.values():
         assert len(shares) == 10 and sum(shares) == pytest.approx(1)
 
 
@@ -216,11 +215,12 @@ def test_advance_topic_sampling_is_close_to_a_sequential_sweep(spark, data_dir):
     assert sorted(row[:4] for row in rows) == sorted(stored)
     terms = plain.gather(row[:3] for row in stored)
     old = plain.gather((doc, pos, topic) for doc, pos, _, topic in stored)
-    counts, random = plain.count_matrix([(k, w, 1) for *_, w, k in stored]), np.random.default_rng(0)
+    random = np.random.default_rng(0)
+    counts = plain.count_matrix([(k, w, 1) for *_, w, k in stored])
     totals = counts.sum(axis=0)
     sequential = {
-        doc: plain.training_sweep(terms[doc], old[doc], random.random(len(old[doc])), counts, totals)
-        for doc in terms
+        doc: plain.training_sweep(terms[doc], topics, random.random(len(topics)), counts, totals)
+        for doc, topics in old.items()
     }
 
     def figures(new):
@@ -266,7 +266,8 @@ def test_resample_documents(spark, data_dir, saved):
         if topics and tokens:
             terms, start = [term for _, term in tokens], [topics[pos] for pos, _ in tokens]
             for _ in range(5):
-                simulated += zip(start, plain.frozen_sweep(terms, start, random.random(len(terms)), phi))
+                draws = random.random(len(terms))
+                simulated += zip(start, plain.frozen_sweep(terms, start, draws, phi))
     assert sorted(row[:4] for row in rows) == sorted(old)
     started = [row.topic for row in rows if not row.had_state]
     redrawn = [(old[row[:4]], row.topic) for row in rows if row.had_state]

@@ -16,7 +16,6 @@ from lexmill.operators.topics.model import (
 )
 from lexmill.operators.topics.states import document_topic_probs, state_health, token_topic_weights
 from lexmill.operators.topics.training import Training, TrainingSettings, start_training, train_lda
-from lexmill.plans.joins import BROADCAST_LIMIT_SETTING
 from lexmill.sources.models import load_topic_model, save_topic_model, save_topic_vectors
 from lexmill.sources.tables import SCHEMAS
 from tests import brute_force as plain
@@ -41,7 +40,8 @@ def planted(spark):
     """Three themes of ten terms each, with an empty, a missing and a far-numbered document."""
     random = np.random.default_rng(0)
     rows = [(i, (i % 3 * 10 + random.integers(10, size=30)).tolist()) for i in range(90)]
-    return frame(spark, [*rows, (90, []), (91, None), (2**62, [5])], "doc_id long, terms array<int>")
+    rows += [(90, []), (91, None), (2**62, [5])]
+    return frame(spark, rows, "doc_id long, terms array<int>")
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,8 @@ def test_probabilities_of_a_known_state(states, model):
 def test_weights_and_perplexity_of_a_known_state(states, model, either_join):
     first_token = token_topic_weights(states, model).where("doc_id = 2 AND pos = 0")
     weights = rows_of(first_token, "topic", "train_weight", "infer_weight")
-    np.testing.assert_allclose(weights, [(0, 0.066118, 0.819554), (1, 0.002723, 0.002723)], atol=1e-6)
+    expected = [(0, 0.066118, 0.819554), (1, 0.002723, 0.002723)]
+    np.testing.assert_allclose(weights, expected, atol=1e-6)
     figures = tuple(evaluation.perplexity(states, model).first())
     assert figures == pytest.approx((3, 8, 2.290208, 1.619421))
 
@@ -88,8 +89,8 @@ def test_training_finds_planted_themes(planted):
 
 
 @pytest.mark.parametrize("limit", [0, 2_000], ids=["joined counts", "aggregated tallies"])
-def test_training_is_the_same_on_every_path(spark, planted, briefly_trained, forbid_broadcast, limit):
-    spark.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+def test_training_is_the_same_on_every_path(planted, briefly_trained, limit_broadcast, limit):
+    limit_broadcast(limit)
     trained = train_lda(planted.repartition(5), SHORT)
     assert rows_of(trained.model.counts) == rows_of(briefly_trained.model.counts)
     assert rows_of(trained.states) == rows_of(briefly_trained.states)
@@ -103,7 +104,8 @@ def test_training_survives_the_loss_of_its_cached_state(spark, planted, briefly_
 
 def test_the_model_is_the_mean_of_the_sweeps_after_burn_in(planted, briefly_trained):
     training = start_training(planted, SHORT)
-    sweeps = [plain.count_matrix(rows_of(count_topics(training.advance(n).states)), 3) for n in (2, 3)]
+    counts = [rows_of(count_topics(training.advance(number).states)) for number in (2, 3)]
+    sweeps = [plain.count_matrix(cells, 3) for cells in counts]
     averaged = plain.count_matrix(rows_of(briefly_trained.model.counts), 3)
     np.testing.assert_array_equal(averaged, np.mean(sweeps, axis=0))
 
@@ -117,7 +119,8 @@ def test_a_huge_term_number_costs_nothing(spark):
 
 def test_an_initial_model_without_counts_gives_a_uniform_start(spark, planted, briefly_trained):
     empty = TopicModel.from_counts(frame(spark, [], SCHEMAS["saved_model"]), 3)
-    assert rows_of(train_lda(planted, SHORT, initial=empty).states) == rows_of(briefly_trained.states)
+    trained = train_lda(planted, SHORT, initial=empty)
+    assert rows_of(trained.states) == rows_of(briefly_trained.states)
 
 
 def test_resuming_ignores_half_written_saves_and_refuses_other_settings(spark, planted, tmp_path):
@@ -134,9 +137,9 @@ def test_resuming_ignores_half_written_saves_and_refuses_other_settings(spark, p
 @pytest.mark.parametrize(
     "sample", [sampling.infer_topics, sampling.warm_start_topics, sampling.resample_documents]
 )
-def test_frozen_sampling_is_the_same_with_a_joined_model(briefly_trained, forbid_broadcast, sample):
+def test_frozen_sampling_is_the_same_with_a_joined_model(briefly_trained, limit_broadcast, sample):
     expected = rows_of(sample(briefly_trained.states, replace(briefly_trained.model)))
-    forbid_broadcast()
+    limit_broadcast(0)
     assert rows_of(sample(briefly_trained.states, replace(briefly_trained.model))) == expected
 
 
@@ -164,7 +167,8 @@ def test_saved_models_load_unchanged_and_are_never_overwritten(spark, states, tm
     save(model, str(tmp_path / "model"))
     loaded = load_topic_model(spark, str(tmp_path / "model"))
     assert rows_of(loaded.counts) == rows_of(model.counts)
-    assert (list(loaded.totals), loaded.num_terms, loaded.alpha, loaded.beta) == ([4, 4, 0], 7, 0.5, 0.25)
+    assert list(loaded.totals) == [4, 4, 0]
+    assert (loaded.num_terms, loaded.alpha, loaded.beta) == (7, 0.5, 0.25)
     with pytest.raises(FileExistsError):
         save(model, str(tmp_path / "model"))
 

@@ -43,8 +43,8 @@ def assert_embeds(rows, documents):
     names |= {("document", d, documents[d][1]) for d, _, _ in cells}
     expected = sorted((side, i, dim, name) for side, i, name in names for dim in range(10))
     assert sorted(row[:4] for row in rows) == expected
-    x = {key: np.array(v) for key, v in plain.gather((r[:2], r.dim, r.factor) for r in rows).items()}
-    errors = [n - x["document", d] @ x["term", t] for d, t, n in cells]
+    x = plain.gather((row[:2], row.dim, row.factor) for row in rows)
+    errors = [n - np.dot(x["document", d], x["term", t]) for d, t, n in cells]
     assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([n for _, _, n in cells])
 
 
@@ -114,15 +114,20 @@ def test_classify_sections(spark, data_dir):
     tagged = plain.table(f"WITH {shared_sql.TAGGED} SELECT line_id, label FROM tagged", data_dir)
     assert sorted(row[:2] for row in rows) == sorted(tagged)
     assert {row.predicted for row in rows} == set(SECTION_LABELS)
-    assert np.mean([row.predicted == row.label for row in rows if row.label in SECTION_LABELS]) > 0.75
+    right = [row.predicted == row.label for row in rows if row.label in SECTION_LABELS]
+    assert np.mean(right) > 0.75
 
 
-def test_classify_sections_from_factors_beats_guessing(spark, data_dir, labeled):
+def test_classify_sections_from_factors_beats_the_commonest_label(spark):
+    # Vectors learned from the 200 lines of the smallest tables say nothing about their labels.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = vectors.classify_sections_from_factors(spark, data_dir).collect()
-    judged = sum(row.documents for row in rows)
-    assert 0.1 * len(labeled) < judged < 0.3 * len(labeled)
+    by_label = [sum(row.documents for row in rows if row.label == name) for name in SECTION_LABELS]
+    judged, documents = sum(by_label), len(plain.table(ngrams.ROW_LABELS_SQL, data_dir))
+    right = sum(row.documents for row in rows if row.predicted == row.label)
+    assert 0.1 * documents < judged < 0.3 * documents
     assert sum(row.share for row in rows) == pytest.approx(3)
-    assert sum(row.documents for row in rows if row.predicted == row.label) > 0.4 * judged
+    assert right > max(0.4 * judged, 1.15 * max(by_label))
 
 
 def test_approx_distinct_ngrams(spark, odd_data_dir):
@@ -147,6 +152,7 @@ def test_approx_section_lengths(spark, odd_data_dir):
     expected = [(label, pct, len(lengths[label])) for label in lengths for pct in (25, 50, 90, 99)]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     for label, pct, records, n_words in rows:
-        first, last = bisect_left(lengths[label], n_words) + 1, bisect_right(lengths[label], n_words)
+        first = bisect_left(lengths[label], n_words) + 1
+        last = bisect_right(lengths[label], n_words)
         slack = 0.002 * records + 1
         assert first <= last and first - slack <= records * pct / 100 <= last + slack
