@@ -31,7 +31,7 @@ def count_vectors(corpus: TextCorpus, vocabulary: DataFrame, *carried: str) -> D
     return with_column_once(bags, "edges", edges).select(
         corpus.key,
         *carried,
-        F.expr("transform(slice(edges, 2, size(edges)), stop -> ids[stop - 1]) AS terms"),
+        F.array_distinct("ids").alias("terms"),
         F.expr("transform(slice(edges, 2, size(edges)), (stop, i) -> stop - edges[i]) AS counts"),
     )
 

@@ -5,7 +5,7 @@ Unit vectors are divided into regions. Each vector first searches its own region
 closer one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexmill.functions.vectors import by_component, norm
-from lexmill.kernels import regions
-from lexmill.kernels.regions import TIE_DECIMALS, TIE_MARGIN, closest, region_of, regions_within
+from lexmill.kernels.regions import (
+    TIE_DECIMALS,
+    TIE_MARGIN,
+    closest,
+    median_splits,
+    nested_boxes,
+    region_of,
+    regions_within,
+)
 from lexmill.kernels.tokens import as_matrix
 from lexmill.plans.groups import top_per_group
-from lexmill.plans.partitioning import task_count, widen
+from lexmill.plans.joins import join_lookup
+from lexmill.plans.partitioning import task_count
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
 
@@ -26,7 +34,11 @@ from lexmill.plans.workspace import materialize
 SAMPLE_POINTS_PER_REGION = 32
 MAX_SAMPLE_VALUES = 2**24
 VISITORS_PER_GROUP = 8_192
-VISITORS_PER_STEP = 512
+VISITORS_PER_STEP = 256
+POINTS_PER_ROUTING = 2_048
+
+# Takes a batch of points; gives the row and the cell of each journey that they are to make.
+Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -43,12 +55,12 @@ def nearest_neighbours(
     The result is exact by default. With a ``tolerance``, regions that could improve on the last
     neighbour's cosine by no more than that are skipped, and no cosine falls further short.
     """
-    points, with_self = materialize(unit_vectors(vectors)), count + 1
+    points = materialize(unit_vectors(vectors)).withColumn("floor", F.lit(-2.0))
     # Of equal vectors only the first few can ever be listed, however many copies there are.
-    targets = top_per_group(points, ["features"], ["id"], with_self).drop("place")
+    targets = top_per_group(points, ["features"], ["id"], count + 1).drop("place")
     index = _RegionIndex(materialize(targets), region_size)
-    at_home = materialize(index.search(index.home_visits(points), with_self))
-    elsewhere = index.search(index.further_visits(at_home, tolerance), with_self)
+    at_home = materialize(index.search(index.home_visits(points), count + 1))
+    elsewhere = index.search(index.further_visits(at_home.drop("matches"), tolerance), count + 1)
     found = at_home.union(elsewhere).select("id", F.inline("matches")).where("id != neighbour")
     closeness = [F.round("cosine", TIE_DECIMALS).desc(), "neighbour"]
     best = top_per_group(found, ["id"], closeness, count)
@@ -56,117 +68,129 @@ def nearest_neighbours(
 
 
 class _RegionIndex:
-    """Target vectors by region. A region that turns out crowded is hashed into several parts."""
+    """Target vectors by cell. A region is one cell, or is hashed into several if it is crowded.
+
+    Points travel to a ``cell`` in arrays of ``members``, which shuffle far cheaper than rows.
+    """
 
     def __init__(self, targets: DataFrame, region_size: int):
+        context = targets.sparkSession.sparkContext
         size, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
         self.width = width = width or 1
         wanted = min(size // region_size, MAX_SAMPLE_VALUES // width // SAMPLE_POINTS_PER_REGION)
         fraction = min(wanted * SAMPLE_POINTS_PER_REGION / max(size, 1), 1.0)
         sample = as_matrix(targets.sample(fraction, seed=0).select("features").toArrow()[0], width)
-        self.depth = min(wanted, len(sample) // 2).bit_length()
-        self.context = targets.sparkSession.sparkContext
-        splits = self.context.broadcast(regions.median_splits(sample, self.depth))
+        depth = min(wanted, len(sample) // 2).bit_length()
+        splits = context.broadcast(median_splits(sample, depth))
 
         @F.arrow_udf("long")
         def locate(features: pa.Array) -> pa.Array:
             return pa.array(region_of(as_matrix(features, width), splits.value))
 
-        self.region = locate("features")
-        self.targets = materialize(targets.withColumn("region", self.region))
-        self.extents = materialize(
-            self.targets.groupBy("region").agg(
-                F.ceil(F.count("*") / (2 * region_size)).alias("parts"),
-                by_component("min", "features", width).alias("low"),
-                by_component("max", "features", width).alias("high"),
-            )
-        )
+        corners = [by_component(edge, "features", width) for edge in ("min", "max")]
+        extents = targets.groupBy(locate("features")).agg(F.count("*"), *corners).toArrow()
+        occupied, cells = extents[0].to_numpy(), np.ones(2**depth, dtype=np.int64)
+        cells[occupied] += extents[1].to_numpy() // (2 * region_size)
+        lows, highs = (np.full((2**depth, width), edge) for edge in (np.inf, -np.inf))
+        lows[occupied], highs[occupied] = as_matrix(extents[2], width), as_matrix(extents[3], width)
+        self.boxes = context.broadcast(nested_boxes(lows, highs))
+        self.first_cells = first_cells = context.broadcast(np.concatenate([[0], cells.cumsum()]))
+
+        def home_cells(points: pa.RecordBatch) -> np.ndarray:
+            region = region_of(as_matrix(points["features"], width), splits.value)
+            first, stop = first_cells.value[region], first_cells.value[region + 1]
+            return first + points["hash"].to_numpy() % (stop - first)
+
+        self.home_cells = home_cells
+        self.targets = self.home_visits(targets)
 
     def home_visits(self, points: DataFrame) -> DataFrame:
-        """Send each point to one part of its own region."""
-        placed = self._in_one_part(points.withColumn("region", self.region))
-        return placed.withColumn("floor", F.lit(-2.0))
-
-    def further_visits(self, searched: DataFrame, tolerance: float) -> DataFrame:
-        """Send each point to all other parts that could raise its floor beyond the tolerance."""
-        width, extents = self.width, self.extents.toArrow()
-        lows, highs = (np.full((2**self.depth, width), edge) for edge in (np.inf, -np.inf))
-        lows[extents["region"].to_numpy()] = as_matrix(extents["low"], width)
-        highs[extents["region"].to_numpy()] = as_matrix(extents["high"], width)
-        boxes = self.context.broadcast(regions.nested_boxes(lows, highs))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for step in pa.table(batch).to_batches(VISITORS_PER_STEP):
-                    # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
-                    radii = 2 - 2 * (step["floor"].to_numpy() + tolerance - TIE_MARGIN)
-                    points = as_matrix(step["features"], width)
-                    rows, near = regions_within(points, radii, boxes.value)
-                    yield step.take(rows).append_column("region", pa.array(near))
-
-        points = searched.selectExpr("id", "features", "floor", "region home", "part home_part")
-        routed = widen(points).mapInArrow(route, points.withColumn("region", F.col("home")).schema)
-        return (
-            self._with_parts(routed)
-            .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
-            .where("region != home OR part != home_part")
-            .select("id", "features", "region", "part", "floor")
-        )
+        """Send each point to its own cell."""
+        home_cells = self.home_cells
+        return _send(points, lambda batch: (np.arange(len(batch)), home_cells(batch)))
+
+    def further_visits(self, points: DataFrame, tolerance: float) -> DataFrame:
+        """Send each point to all other cells that could raise its floor beyond the tolerance."""
+        width, boxes, first_cells, home = self.width, self.boxes, self.first_cells, self.home_cells
+
+        def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
+            radii = 2 - 2 * (batch["floor"].to_numpy() + tolerance - TIE_MARGIN)
+            rows, near = regions_within(as_matrix(batch["features"], width), radii, boxes.value)
+            stops = first_cells.value[near + 1]
+            sizes = stops - first_cells.value[near]
+            cells = np.repeat(stops - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+            rows = np.repeat(rows, sizes)
+            away = cells != home(batch)[rows]
+            return rows[away], cells[away]
+
+        return _send(points, route)
 
     def search(self, visits: DataFrame, count: int) -> DataFrame:
-        """Add to each visit the best ``matches`` of its part, and raise its floor to the last.
+        """The visitors that have ``matches`` in a cell, their floor raised to the last of these.
 
-        A much visited part is copied, so that no task gets more than a bounded group of visitors.
+        A much visited cell is copied, so that no task gets more than a bounded group of visitors.
         """
-        visits, width = materialize(visits), self.width
-        groups = F.ceil(F.count("*") / (F.max("part") + 1) / VISITORS_PER_GROUP).alias("groups")
-        load = F.broadcast(visits.groupBy("region").agg(groups))
-        keys = ["region", "part", "group"]
-        host_keys = [f"host_{key}" for key in keys]
-        visitors = visits.join(load, "region").select(
-            *visits.columns, F.pmod(F.xxhash64("id", "region"), "groups").alias("group")
+        visits, width, size = materialize(visits), self.width, 32 * int(self.first_cells.value[-1])
+        groups = F.ceil(F.sum(F.size("members")) / VISITORS_PER_GROUP).alias("groups")
+        load = visits.groupBy("cell").agg(groups)
+        guests = join_lookup(visits, load, "cell", size=size).selectExpr(
+            "members", "cell", "pmod(xxhash64(members[0].id, cell), groups) AS group"
+        )
+        hosts = join_lookup(self.targets, load, "cell", size=size).selectExpr(
+            "members AS hosts", "cell AS host_cell", "explode(sequence(0L, groups - 1)) AS copy"
         )
-        hosts = (
-            self._in_one_part(self.targets)
-            .join(load, "region")
-            .selectExpr("id", "features", "region", "part", "explode(sequence(0L, groups - 1))")
-            .toDF("host", "host_features", *host_keys)
+        layout = visits.selectExpr("inline(members)").selectExpr(
+            "*", "array(struct(id AS neighbour, floor AS cosine)) AS matches"
         )
-        layout = visits.selectExpr("*", "array(struct(id AS neighbour, floor AS cosine)) matches")
         schema, tasks = layout.schema.toNullable(), task_count(visits)
 
-        def compare(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            residents = residents.sort_by("host")
-            names = residents["host"].combine_chunks()
-            targets = as_matrix(residents["host_features"], width)
-            steps = guests.drop_columns("group").to_batches(VISITORS_PER_STEP)
+        def compare(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+            residents = _members(resident["hosts"]).sort_by("id")
+            names = residents["id"].combine_chunks()
+            targets = as_matrix(residents["features"], width)
+            steps = _members(visiting["members"]).to_batches(VISITORS_PER_STEP)
             matched = [_with_matches(step, names, targets, count) for step in steps]
             return pa.Table.from_batches(matched, to_arrow_schema(schema))
 
         return (
-            visitors.repartition(tasks, *keys)
-            .groupBy(*keys)
-            .cogroup(hosts.repartition(tasks, *host_keys).groupBy(*host_keys))
+            guests.repartition(tasks, "cell", "group")
+            .groupBy("cell", "group")
+            .cogroup(hosts.repartition(tasks, "host_cell", "copy").groupBy("host_cell", "copy"))
             .applyInArrow(compare, schema)
         )
 
-    def _with_parts(self, placed: DataFrame) -> DataFrame:
-        return placed.join(F.broadcast(self.extents.select("region", "parts")), "region")
 
-    def _in_one_part(self, placed: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), "parts").alias("part")
-        return self._with_parts(placed).select("id", "features", "region", part)
+def _send(points: DataFrame, route: Route) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(POINTS_PER_ROUTING):
+                rows, destinations = route(part)
+                cells, sizes = np.unique(destinations, return_counts=True)
+                members = pa.StructArray.from_arrays(part.columns[1:], part.column_names[1:])
+                offsets = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
+                travellers = members.take(rows[destinations.argsort(kind="stable")])
+                packed = pa.ListArray.from_arrays(offsets, travellers)
+                yield pa.record_batch({"cell": cells, "members": packed})
+
+    schema = points.selectExpr("0L AS cell", "array(struct(*)) AS members").schema.toNullable()
+    return points.selectExpr("xxhash64(id) AS hash", "*").mapInArrow(pack, schema)
+
+
+def _members(packed: pa.ChunkedArray) -> pa.Table:
+    return pa.Table.from_struct_array(packed.combine_chunks().flatten())
 
 
 def _with_matches(
-    visits: pa.RecordBatch, names: pa.Array, targets: np.ndarray, count: int
+    visitors: pa.RecordBatch, names: pa.Array, targets: np.ndarray, count: int
 ) -> pa.RecordBatch:
-    floors = visits["floor"].to_numpy().copy()
-    points = as_matrix(visits["features"], targets.shape[1])
+    floors = visitors["floor"].to_numpy().copy()
+    points = as_matrix(visitors["features"], targets.shape[1])
     rows, columns, cosines = closest(points, targets, floors, count)
-    offsets = np.searchsorted(rows, np.arange(len(visits) + 1)).astype(np.int32)
+    offsets = np.searchsorted(rows, np.arange(len(visitors) + 1)).astype(np.int32)
     filled = np.diff(offsets) == count
     floors[filled] = cosines[offsets[1:][filled] - 1]
     matches = pa.StructArray.from_arrays([names.take(columns), cosines], ["neighbour", "cosine"])
-    raised = visits.drop_columns("floor").append_column("floor", pa.array(floors))
-    return raised.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
+    raised = visitors.drop_columns("floor").append_column("floor", pa.array(floors))
+    matched = raised.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
+    return matched.filter(np.diff(offsets) > 0)

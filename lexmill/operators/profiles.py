@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.text import letter_words
 from lexmill.plans.groups import with_group_total
-from lexmill.plans.partitioning import widen
+from lexmill.plans.partitioning import spread, widen
 
 GRAM_LENGTHS = (1, 2, 3)
 
@@ -27,7 +27,7 @@ def explode_grams(pieces: DataFrame) -> DataFrame:
     windows = "regexp_extract_all(concat(' ', _word, ' '), '(?=(.{2,3})).', 1)"
     lengths = "sequence(if(startswith(_window, ' '), 2, 1), length(_window))"
     return (
-        widen(pieces)
+        spread(pieces)
         .withColumn("_word", F.explode(letter_words("piece")))
         .selectExpr("*", f"explode({windows}) AS _window")
         .selectExpr("*", f"explode({lengths}) AS _length")

@@ -13,7 +13,7 @@ from lexmill.operators.corpus import TextCorpus, explode_ngrams
 from lexmill.plans.groups import top_per_group
 from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.numbering import number_rows
-from lexmill.plans.partitioning import widen
+from lexmill.plans.partitioning import spread, widen
 from lexmill.plans.workspace import materialize
 
 
@@ -184,7 +184,7 @@ def ngrams_by_label(documents: DataFrame) -> DataFrame:
     """The n-grams of each distinct word and ``label``, with the word's ``occurrences`` under it."""
     words = widen(documents.select("label", "text")).withColumn("word", F.explode(tokenize("text")))
     counted = words.groupBy("label", "word").agg(F.count("*").alias("occurrences"))
-    return explode_ngrams(widen(counted))
+    return explode_ngrams(spread(counted))
 
 
 def _possible_terms(corpus: TextCorpus, above: float, below: float) -> tuple[DataFrame, int]:

@@ -30,6 +30,11 @@ def task_count(frame: DataFrame) -> int:
     return min(max(math.ceil(_input_tasks(frame) / cores), 1) * cores, most)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Share out an aggregate evenly. Spark would merge it into few tasks for its small size."""
+    return frame.repartition(task_count(frame))
+
+
 def widen(documents: DataFrame) -> DataFrame:
     """Give every core a share of a small input. Large inputs and streams are not shuffled."""
     cores = documents.sparkSession.sparkContext.defaultParallelism

@@ -7,6 +7,7 @@ from lexmill.jobs.model_store import ModelStore
 from lexmill.jobs.vocabulary_store import FrequencyStore
 from lexmill.operators.topics.counts import served_probabilities
 from lexmill.operators.topics.training import TrainingSettings
+from lexmill.plans.partitioning import task_count
 from lexmill.plans.workspace import scratch_path
 from lexmill.queries import inputs
 from lexmill.queries.shared_sql import CLEANED, DETECTED_LINES, UPDATED_MODEL, VOCABULARY
@@ -120,6 +121,6 @@ def stream_retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, StreamRun]:
     """A table as a stream, with new folders for a job's output and checkpoint."""
-    folder = scratch_path(spark, "stream")
-    stream = replay(load_table(spark, data_dir, table), f"{folder}/arrivals")
-    return stream, f"{folder}/output", StreamRun(f"{folder}/checkpoint")
+    rows, folder = load_table(spark, data_dir, table), scratch_path(spark, "stream")
+    run = StreamRun(f"{folder}/checkpoint", partitions=task_count(rows))
+    return replay(rows, f"{folder}/arrivals"), f"{folder}/output", run

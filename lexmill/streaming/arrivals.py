@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lexmill.sources import files
 
 # Keeps state on disk, so that it may outgrow the executors' memory.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,11 +24,14 @@ class StreamRun:
     """Where a stream keeps its progress, and how often it looks for new files.
 
     Without an ``interval``, such as ``"1 minute"``, it ends when it has caught up. Starting it
-    again with the same ``checkpoint`` continues where it stopped.
+    again with the same ``checkpoint`` continues where it stopped. ``partitions`` is the number of
+    parts of its state, which the first start fixes for good; it defaults to the session's
+    ``spark.sql.shuffle.partitions``.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def append(self, stream: DataFrame, output: str) -> StreamingQuery:
         """Append a stream to a Parquet folder. Spark's file sink takes each row exactly once."""
@@ -42,7 +45,11 @@ class StreamRun:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -58,7 +65,7 @@ def read_arrivals(
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Backfill: deliver a table to a new folder, and stream it from there in several batches."""
-    files_per_batch = table.rdd.getNumPartitions() // batches + 1
+    files_per_batch = max(table.rdd.getNumPartitions(), 1)
     table.repartition(files_per_batch * batches).write.parquet(folder)
     return read_arrivals(table.sparkSession, folder, table.schema, files_per_batch)
 
@@ -75,13 +82,16 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment; a stream copies them when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
