@@ -1,5 +1,6 @@
 """The queries on latent vectors and sketches, against brute force and held-out data."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
