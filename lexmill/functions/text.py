@@ -44,6 +44,15 @@ def letter_words(text: Column | str) -> Column:
     return tokenize(letters_only(text))
 
 
+def short_key(token: str) -> Column:
+    """A token as a key of bounded length: itself or, if it is long, a space and its SHA-256.
+
+    Text in a script without spaces is one long token. Grouping each of its n-grams under the whole
+    of it would take quadratic time.
+    """
+    return F.expr(f"if(octet_length({token}) <= 64, {token}, concat(' ', sha2({token}, 256)))")
+
+
 def token_windows(text: Column | str, shortest: int, longest: int) -> Column:
     """From each position, the next ``longest`` characters or the rest of the token.
 

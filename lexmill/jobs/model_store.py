@@ -68,8 +68,7 @@ class ModelStore:
         return [*current.facts["earlier"], {"version": current.name, **ids}]
 
     def _logged(self, table: str, schema: str, batches: list[dict]) -> DataFrame:
-        paths = [f"{self._versions.path}/{batch['version']}/{table}" for batch in batches]
-        return self._versions.spark.read.schema(schema).parquet(*paths)
+        return self._versions.read_across([batch["version"] for batch in batches], table, schema)
 
 
 def update_batches(updates: DataFrame, count: int) -> list[DataFrame]:

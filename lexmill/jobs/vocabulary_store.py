@@ -1,5 +1,7 @@
 """A stored n-gram vocabulary that grows with new text and never renumbers a term."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators.corpus import TextCorpus
@@ -15,13 +17,15 @@ from lexmill.sources.versions import VersionedFolder
 
 FREQUENCIES_SCHEMA = "term string, df long"
 VOCABULARY_SCHEMA = "term_id int, term string, df long, status string"
+MAX_PARTS = 16
 
 
 class FrequencyStore:
     """Unpruned document frequencies and the number of documents behind them.
 
     Nothing is pruned, so a term that is rare at first loses none of its count, and earlier text
-    never has to be read again.
+    never has to be read again. A batch writes only its own counts, as one more part of the sum;
+    the parts are folded into one when there are too many.
     """
 
     def __init__(self, spark: SparkSession, path: str, band: FrequencyBand = DEFAULT_BAND):
@@ -34,27 +38,34 @@ class FrequencyStore:
 
     def frequencies(self) -> DataFrame:
         """Every ``term`` seen so far, with its ``df``."""
-        return self._versions.read_or_empty("frequencies", FREQUENCIES_SCHEMA)
+        return merge_frequencies(self._read_parts(self._parts()))
 
     def terms_in_band(self) -> DataFrame:
         """The frequencies that lie in the band as of now."""
         return prune_vocabulary(self.frequencies(), self.documents(), self.band)
 
-    def merge(self, name: str, batch: TextCorpus) -> bool:
-        """Count a batch of documents in, unless one of that name was merged before."""
-        merged = self._versions.facts().get("batches", [])
-        if name in merged:
+    def merge(self, source: str, batch: TextCorpus, number: int = 0) -> bool:
+        """Count a batch in, unless its source has already delivered one of that number or later."""
+        delivered = self._versions.facts().get("delivered", {})
+        if number <= delivered.get(source, -1):
             return False
         total = self.documents() + batch.size
-        frequencies = merge_frequencies(self.frequencies(), document_frequency(batch))
-        self._versions.add(
-            lambda path: self._write(path, frequencies, total),
-            {"documents": total, "batches": [*merged, name]},
-        )
+        earlier, part = self._parts(), document_frequency(batch)
+        if len(earlier) >= MAX_PARTS:
+            earlier, part = [], merge_frequencies(self._read_parts(earlier), part)
+        facts = {"documents": total, "earlier": earlier, "delivered": {**delivered, source: number}}
+        self._versions.add(lambda path: self._write(path, part, facts), facts)
         return True
 
-    def _write(self, path: str, frequencies: DataFrame, documents: int) -> None:
-        frequencies.write.parquet(f"{path}/frequencies")
+    def _parts(self) -> list[str]:
+        current = self._versions.current()
+        return [*current.facts["earlier"], current.name] if current else []
+
+    def _read_parts(self, names: list[str]) -> DataFrame:
+        return self._versions.read_across(names, "frequencies", FREQUENCIES_SCHEMA)
+
+    def _write(self, path: str, part: DataFrame, facts: dict) -> None:
+        part.write.parquet(f"{path}/frequencies")
 
 
 class VocabularyStore(FrequencyStore):
@@ -64,8 +75,9 @@ class VocabularyStore(FrequencyStore):
         """Every term that was ever in the band, with its ``status`` after the last batch."""
         return self._versions.read_or_empty("vocabulary", VOCABULARY_SCHEMA)
 
-    def _write(self, path: str, frequencies: DataFrame, documents: int) -> None:
-        super()._write(path, frequencies, documents)
-        stored = self._versions.spark.read.schema(FREQUENCIES_SCHEMA).parquet(f"{path}/frequencies")
-        extended = extend_vocabulary(self.vocabulary(), stored, documents, self.band)
+    def _write(self, path: str, part: DataFrame, facts: dict) -> None:
+        super()._write(path, part, facts)
+        parts = self._read_parts([*facts["earlier"], posixpath.basename(path)])
+        frequencies = merge_frequencies(parts)
+        extended = extend_vocabulary(self.vocabulary(), frequencies, facts["documents"], self.band)
         extended.write.parquet(f"{path}/vocabulary")

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import NGRAM_SIZES, token_windows
+from lexmill.functions.text import NGRAM_SIZES, short_key, token_windows
 from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.partitioning import deal, widen
 from lexmill.plans.projections import with_column_once
@@ -30,7 +30,7 @@ class TextCorpus:
 
     @cached_property
     def words(self) -> DataFrame:
-        """Each distinct ``word`` with ``df``, its number of documents, and its ``occurrences``."""
+        """Each distinct ``word`` with its ``word_key``, ``df`` and ``occurrences``."""
         texts = widen(self.documents.select("text"))
         ordered = with_column_once(texts, "words", F.sort_array(F.split("text", " ")))
         counted = (
@@ -39,22 +39,23 @@ class TextCorpus:
             .groupBy("word")
             .agg(F.count_if("is_first").alias("df"), F.count("*").alias("occurrences"))
         )
-        return materialize(deal(counted, "word"))
+        return materialize(deal(counted, "word").withColumn("word_key", short_key("word")))
 
     def word_ngrams(self) -> DataFrame:
         """The rows of :attr:`words`, once for each occurrence of an n-gram ``term`` in them."""
         return explode_ngrams(self.words)
 
     def look_up_tokens(self, by_word: DataFrame, *carried: str) -> DataFrame:
-        """One row per token, and at least one per document, with the columns of its ``word``.
+        """One row per token, and at least one per document, with the columns of its ``word_key``.
 
         Those are null where ``by_word`` lacks it. The rows have the key and ``carried`` columns of
         their document, and lie together by document.
         """
         by_word, size = materialize_sized(by_word)
         documents = deal(self.documents.select(self.key, *carried, "text"), self.key)
-        tokens = documents.withColumn("word", F.explode_outer(F.split("text", " "))).drop("text")
-        return join_lookup(tokens, by_word, "word", "left", size=size)
+        tokens = documents.withColumn("word", F.explode_outer(F.split("text", " ")))
+        keyed = tokens.select(self.key, *carried, short_key("word").alias("word_key"))
+        return join_lookup(keyed, by_word, "word_key", "left", size=size)
 
     def encode(self, vocabulary: DataFrame, *carried: str, size: int | None = None) -> DataFrame:
         """Each document's key, ``carried`` columns and ``terms``, which may be empty.
@@ -64,7 +65,7 @@ class TextCorpus:
         """
         by_word = (
             encode_terms(self.word_ngrams(), vocabulary, size)
-            .groupBy("word")
+            .groupBy("word_key")
             .agg(F.collect_list("term_id").alias("terms"))
         )
         documents = self.look_up_tokens(by_word, *carried).groupBy(self.key, *carried)

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmill.functions.text import short_key
 from lexmill.operators.profiles import (
     count_grams,
     explode_grams,
@@ -76,26 +77,30 @@ class LanguageDetector:
         winning ``tag``. Scores that agree to six decimals are ordered by language name.
         """
         scores = [f"score{i}" for i in range(len(self.languages))]
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["n_grams", *scores]]
-        piece, by_piece = explode_pieces(text), [*self.scope, "piece"]
-        # No gram spans a space, so each distinct piece is scored once and documents add them up.
-        pieces = widen(documents).select(*self.scope, piece).distinct()
-        grams = explode_grams(pieces).withColumn("n_grams", F.lit(1))
-        weighted = join_lookup(grams, self.weights, [*self.scope, "gram"], "left", size=self.size)
-        piece_scores, size = materialize_sized(weighted.groupBy(*by_piece).agg(*sums))
-        tokens = deal(documents, keys[0]).select(*keys, piece)
-        scored = join_lookup(tokens, piece_scores, by_piece, "left", size=size)
-        totals = scored.groupBy(*keys).agg(*sums)
-
         entries = F.arrays_zip(
             F.expr(f"array({', '.join(f'-round({name}, 6)' for name in scores)}) AS order"),
             F.lit(list(self.languages)).alias("lang"),
             F.array(*scores).alias("score"),
         )
-        tag = f"if(array_max(ranking.score) > 0, ranking[0].lang, '{UNDETECTED}') AS tag"
+        totals = self._sum_by_document(documents, text, keys, ["n_grams", *scores])
         ranked = with_column_once(totals, "ranking", F.sort_array(entries))
+        tag = f"if(array_max(ranking.score) > 0, ranking[0].lang, '{UNDETECTED}') AS tag"
         return ranked.select(*keys, "n_grams", "ranking", F.expr(tag))
 
+    def _sum_by_document(
+        self, documents: DataFrame, text: str, keys: list[str], values: list[str]
+    ) -> DataFrame:
+        """No gram spans a space, so each distinct piece is scored once and documents add them."""
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in values]
+        piece, piece_key = explode_pieces(text), short_key("piece").alias("piece_key")
+        by_gram, by_piece = [*self.scope, "gram"], [*self.scope, "piece_key"]
+        pieces = widen(documents).select(*self.scope, piece).distinct().select("*", piece_key)
+        grams = explode_grams(pieces).withColumn("n_grams", F.lit(1))
+        weighted = join_lookup(grams, self.weights, by_gram, "left", size=self.size)
+        scored, size = materialize_sized(weighted.groupBy(*by_piece).agg(*sums))
+        tokens = deal(documents, keys[0]).select(*keys, piece).select(*keys, piece_key)
+        return join_lookup(tokens, scored, by_piece, "left", size=size).groupBy(*keys).agg(*sums)
+
 
 def detect_language(
     documents: DataFrame, detector: LanguageDetector, text: str = "line", key: str = "line_id"
@@ -157,7 +162,7 @@ def confusion_table(samples: DataFrame, detector: LanguageDetector) -> DataFrame
 def cross_validate(samples: DataFrame, folds: int = 5) -> DataFrame:
     """A confusion table per ``fold``, each judged by profiles trained on the other folds.
 
-    The texts are read twice whatever the number of folds: once to count and once to score.
+    All folds are counted together and scored together, so more folds take no more passes.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")

@@ -38,8 +38,9 @@ def count_vectors(corpus: TextCorpus, vocabulary: DataFrame, *carried: str) -> D
 
 def to_coordinates(vectors: DataFrame) -> DataFrame:
     """Unnest count vectors into their cells, ``term_id`` and ``tf``."""
-    cells = vectors.selectExpr("*", "posexplode(terms) AS (_at, term_id)")
-    return cells.selectExpr("* EXCEPT (terms, counts, _at)", "bigint(counts[_at]) AS tf")
+    cells = "inline(arrays_zip(terms, counts)) AS (term_id, tf)"
+    unnested = vectors.selectExpr("* EXCEPT (terms, counts)", cells)
+    return unnested.withColumn("tf", F.col("tf").cast("long"))
 
 
 def term_frequency(corpus: TextCorpus, vocabulary: DataFrame) -> DataFrame:

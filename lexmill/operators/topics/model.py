@@ -11,6 +11,7 @@ from lexmill.functions.vectors import double_array
 from lexmill.plans.joins import fits_broadcast, join_lookup
 from lexmill.plans.term_vectors import TermVectors, term_vectors
 
+# The symmetric Dirichlet priors on a document's topics and on a topic's terms.
 DEFAULT_ALPHA = 0.1
 DEFAULT_BETA = 0.01
 

@@ -19,7 +19,7 @@ from lexmill.operators.topics.model import TopicModel, counts_by_term
 from lexmill.operators.topics.sampling import DEFAULT_SEED
 from lexmill.plans.joins import fits_broadcast
 from lexmill.plans.partitioning import widen
-from lexmill.plans.term_vectors import BroadcastVectors, JoinedVectors, Lookup, TermVectors
+from lexmill.plans.term_vectors import Blocks, BroadcastVectors, JoinedVectors, Lookup, TermVectors
 from lexmill.plans.workspace import materialize
 
 # What a sweep reports for each slice of documents, in the column ``tally`` of the slice's first
@@ -126,22 +126,23 @@ class BroadcastCounts:
         return self._spark.createDataFrame(pa.table(cells), "topic int, term_no int, n double")
 
     def _fill(self, topics: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
-        self._matrix = np.zeros_like(self._summed)
-        np.add.at(self._matrix, (np.searchsorted(self._terms, terms), topics), counts)
+        cells = np.searchsorted(self._terms, terms) * self._summed.shape[1] + topics
+        self._matrix = np.bincount(cells, counts, self._summed.size).reshape(self._summed.shape)
         self.totals = self._matrix.sum(axis=0)
 
 
 class TableCounts:
     """Shared counts of any size: a table that is joined to blocks of documents in each sweep."""
 
-    def __init__(self, counts: DataFrame, num_topics: int):
-        self._num_topics = num_topics
+    def __init__(self, counts: DataFrame, num_topics: int, blocks: Blocks):
+        self._num_topics, self._blocks = num_topics, blocks
         self._fill(counts)
         self._summed = self._counts.limit(0)
 
     def vectors(self) -> TermVectors:
         """The current counts, for the next sweep."""
-        return JoinedVectors(counts_by_term(self._counts, self._num_topics), self._num_topics)
+        by_term = counts_by_term(self._counts, self._num_topics)
+        return JoinedVectors(by_term, self._num_topics, self._blocks)
 
     def recount(self, swept: DataFrame) -> None:
         """Take over the counts in the tallies of a sweep."""

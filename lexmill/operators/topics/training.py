@@ -10,7 +10,7 @@ from lexmill.operators.topics.counts import check_schedule, count_topics, merge_
 from lexmill.operators.topics.model import DEFAULT_ALPHA, DEFAULT_BETA, TopicModel
 from lexmill.operators.topics.sampling import DEFAULT_SEED, init_topics, warm_start_topics
 from lexmill.operators.topics.sweeps import BroadcastCounts, TableCounts, tallied_sweep
-from lexmill.plans.term_vectors import vectors_fit
+from lexmill.plans.term_vectors import Blocks, vectors_fit
 from lexmill.plans.workspace import materialize
 from lexmill.sources.versions import VersionedFolder
 
@@ -116,7 +116,7 @@ class Training:
             number,
             score,
         )
-        # A joined sweep refers to its input twice, so its plan would double each time.
+        # A joined sweep shuffles, so recovering one lost partition could mean redoing them all.
         joined = isinstance(self._counts, TableCounts)
         durable = joined or number % SWEEPS_PER_CHECKPOINT == 0 or number == settings.sweeps
         swept = materialize(swept) if durable else swept.persist()
@@ -160,7 +160,7 @@ class Training:
         if not vectors_fit(spark, terms_in_use, width):
             counts = materialize(counts)
             if not vectors_fit(spark, counts.select("term_no").distinct().count(), width):
-                return TableCounts(counts, width)
+                return TableCounts(counts, width, Blocks.of(self.states, self.key, width))
         return BroadcastCounts(counts, width, self.tokens)
 
     def _summed(self) -> DataFrame:

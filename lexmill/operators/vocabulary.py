@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,9 +64,9 @@ def document_frequency(corpus: TextCorpus) -> DataFrame:
     return term_statistics(corpus).drop("occurrences")
 
 
-def merge_frequencies(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The document frequencies of two separate sets of documents, taken together."""
-    return stored.unionByName(added).groupBy("term").agg(F.sum("df").alias("df"))
+def merge_frequencies(*parts: DataFrame) -> DataFrame:
+    """Add up the ``df`` of each ``term`` over separate sets of documents."""
+    return reduce(DataFrame.unionByName, parts).groupBy("term").agg(F.sum("df").alias("df"))
 
 
 def prune_vocabulary(

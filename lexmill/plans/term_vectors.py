@@ -5,16 +5,19 @@ function from an array of terms to the matrix of their vectors, and returns a ba
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexmill.kernels.tokens import as_matrix, look_up, slices
 from lexmill.plans.joins import fits_broadcast
+from lexmill.plans.partitioning import task_count
+from lexmill.plans.workspace import materialize
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 Step = Callable[[pa.RecordBatch, Lookup], pa.RecordBatch]
@@ -44,25 +47,40 @@ class BroadcastVectors:
         return documents.mapInArrow(run, schema)
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Documents in blocks of bounded size: each one's block ``number``, and the terms ``wanted``.
+
+    A block asks for a term once, so the commonest word weighs no more than the number of blocks.
+    """
+
+    number: Column
+    wanted: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, key: str, width: int) -> "Blocks":
+        """Blocks for vectors of that width. They hold as long as keys and terms stay the same."""
+        size = documents.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
+        count = max(size * width // VALUES_PER_BLOCK + 1, task_count(documents))
+        number = F.pmod(F.xxhash64(key), F.lit(count))
+        terms = documents.select(number.alias("_wanted_by"), F.explode("terms").alias("term_no"))
+        return cls(number, materialize(terms.distinct()))
+
+
+@dataclass(frozen=True)
 class JoinedVectors:
-    """Vectors that stay a table of ``term_no`` and ``vector``, however large it is."""
+    """Vectors that stay a ``table`` of ``term_no`` and ``vector``, however large it is."""
 
-    def __init__(self, table: DataFrame, width: int):
-        self.table = table
-        self.width = width
+    table: DataFrame
+    width: int
+    blocks: Blocks | None = None
 
     def map_documents(
         self, documents: DataFrame, key: str, step: Step, schema: StructType | str
     ) -> DataFrame:
-        """Run ``step`` over blocks of documents, each joined to the vectors of its own terms.
-
-        A block asks for a term once, so the commonest word weighs no more than the block count.
-        """
-        width = self.width
-        size = documents.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
-        block = F.pmod(F.xxhash64(key), F.lit(size * width // VALUES_PER_BLOCK + 1))
-        wanted = documents.select(block.alias("_wanted_by"), F.explode("terms").alias("term_no"))
-        needed = wanted.distinct().join(self.table.hint("merge"), "term_no")
+        """Run ``step`` over blocks of documents, each joined to the vectors of its own terms."""
+        width, blocks = self.width, self.blocks or Blocks.of(documents, key, self.width)
+        needed = blocks.wanted.join(self.table.hint("merge"), "term_no")
 
         def run(members: pa.Table, rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("term_no")
@@ -72,8 +90,8 @@ class JoinedVectors:
             parts = slices(batch, VALUES_PER_SLICE // width)
             return pa.Table.from_batches([step(part, vectors) for part in parts])
 
-        blocks = documents.withColumn("_block", block).groupBy("_block")
-        return blocks.cogroup(needed.groupBy("_wanted_by")).applyInArrow(run, schema)
+        grouped = documents.withColumn("_block", blocks.number).groupBy("_block")
+        return grouped.cogroup(needed.groupBy("_wanted_by")).applyInArrow(run, schema)
 
 
 TermVectors = BroadcastVectors | JoinedVectors

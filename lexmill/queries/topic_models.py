@@ -14,7 +14,7 @@ from lexmill.plans.workspace import materialize, scratch_path
 from lexmill.queries import inputs
 from lexmill.queries.inputs import NUM_TOPICS
 from lexmill.queries.shared_sql import ID_CORPUS, SAVED_PHI, STATES, UPDATED_MODEL
-from lexmill.sources.models import read_topic_vectors, save_topic_model, save_topic_vectors
+from lexmill.sources.models import load_topic_model, save_topic_model, save_topic_vectors
 from lexmill.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -91,12 +91,12 @@ TERM_PROBABILITIES_SQL = f"WITH {SAVED_PHI} SELECT * FROM saved_phi"
 
 
 def export_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the saved model as one sparse vector per topic, and describe what is read back."""
+    """Store the saved model as one sparse vector per topic, and describe it as loaded back."""
     folder = scratch_path(spark, "model")
     save_topic_vectors(inputs.saved_model(spark, data_dir), folder)
     indices = F.sort_array(F.flatten(F.collect_list("indices")))
     return (
-        read_topic_vectors(spark, folder)
+        model.topic_vectors(load_topic_model(spark, folder))
         .groupBy("topic", "size", "total")
         .agg(
             F.size(indices).alias("n_terms"),

@@ -27,18 +27,13 @@ def save_topic_vectors(model: TopicModel, path: str) -> None:
     _save(model, path, {"vectors": topic_vectors(model)})
 
 
-def read_topic_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """The vectors of a model that was saved by :func:`save_topic_vectors`."""
-    return spark.read.schema(VECTORS_SCHEMA).parquet(f"{path}/vectors")
-
-
 def load_topic_model(spark: SparkSession, path: str) -> TopicModel:
     """Load a model that was saved in either form."""
     facts = files.read_json(spark, f"{path}/model.json")
     if "counts" in facts["tables"]:
         counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/counts")
     else:
-        counts = counts_from_vectors(read_topic_vectors(spark, path))
+        counts = counts_from_vectors(spark.read.schema(VECTORS_SCHEMA).parquet(f"{path}/vectors"))
     totals = np.array(facts["topic_totals"])
     return TopicModel(counts, totals, facts["num_terms"], facts["alpha"], facts["beta"])
 

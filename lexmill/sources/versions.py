@@ -59,7 +59,11 @@ class VersionedFolder:
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A Parquet table of the current version, or no rows before the first."""
         version = self.current()
-        paths = [f"{version.path}/{table}"] if version else []
+        return self.read_across([version.name] if version else [], table, schema)
+
+    def read_across(self, names: list[str], table: str, schema: str) -> DataFrame:
+        """The rows that a Parquet table has in any of the named versions."""
+        paths = [f"{self.path}/{name}/{table}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def add(self, write: Callable[[str], object], facts: dict) -> Version:

@@ -47,6 +47,6 @@ def frequency_stream(lines: DataFrame, store: FrequencyStore, run: StreamRun) ->
     """Merge arriving ``text TAB label`` lines into a store of document frequencies."""
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        store.merge(f"{run.checkpoint}#{batch}", TextCorpus(parse_labeled_text(arrived)))
+        store.merge(run.checkpoint, TextCorpus(parse_labeled_text(arrived)), batch)
 
     return run.for_each_batch(lines, merge)

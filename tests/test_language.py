@@ -40,6 +40,13 @@ def test_a_single_profile_has_no_runner_up(spark):
     assert rows_of(margins) == [(0, "fr", score, None, None, 7, False)]
 
 
+def test_a_text_without_spaces_is_scored_whole(spark):
+    lines = lines_of(spark, ["th" * 50_000 + "le" * 60_000])
+    detector = LanguageDetector.from_profiles(profiles_of(spark))
+    margins = language_margins(lines, detector, "raw_text")
+    assert rows_of(margins, "lang", "n_grams") == [("fr", 660_001)]
+
+
 def test_trained_profiles_pad_their_words(spark):
     samples = frame(spark, [(0, "xx", "A1a"), (1, None, "b")], SAMPLES)
     trained = pack_profiles(train_profiles(samples))

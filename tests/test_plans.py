@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmill.plans import joins
 from lexmill.plans.concurrency import run_together
-from lexmill.plans.groups import top_per_group, with_group_total
+from lexmill.plans.groups import thin_copies, top_per_group, with_group_total
 from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.numbering import number_rows
 from lexmill.plans.partitioning import task_count, widen
@@ -69,6 +69,12 @@ def test_rankings_are_bounded_before_the_shuffle(skewed):
     assert "Partial" in plan_of(best) and "WindowGroupLimit" in plan_of(best)
 
 
+def test_copies_are_thinned_where_they_lie(skewed):
+    thinned = thin_copies(skewed.select("key"))
+    assert set(rows_of(thinned)) == set(rows_of(skewed, "key"))
+    assert thinned.where("key = 0").count() == 6 and "Exchange" not in plan_of(thinned)
+
+
 def test_only_small_inputs_are_shuffled_for_parallelism(spark):
     large, cores = spark.range(10**9), spark.sparkContext.defaultParallelism
     assert widen(large) is large
