@@ -61,14 +61,10 @@ def model_topics(
 
     A ``resumable`` run saves its progress, so that :func:`resume_topics` can finish it.
     """
-    spark = lines.sparkSession
-    require_absent(spark, output)
+    require_absent(lines.sparkSession, output)
+    set_aside(layouts.malformed_id_lines(lines), f"{output}/rejected")
     corpus, progress = layouts.parse_id_corpus(lines), f"{output}/progress" if resumable else None
-    trained, _ = run_together(
-        spark,
-        lambda: train_lda(corpus, settings, "line_id", initial=initial, progress=progress),
-        lambda: set_aside(layouts.malformed_id_lines(lines), f"{output}/rejected"),
-    )
+    trained = train_lda(corpus, settings, "line_id", initial=initial, progress=progress)
     save_topic_model(trained.model, f"{output}/model", assignments=trained.states)
     return trained
 
@@ -89,13 +85,9 @@ def model_text_topics(
     lines: DataFrame, lists: WordLists, output: str, settings: TrainingSettings
 ) -> WordTopics:
     """Train on the words of ``lang TAB text TAB label`` lines; the vocabulary is saved too."""
-    spark = lines.sparkSession
-    require_absent(spark, output)
-    topics, _ = run_together(
-        spark,
-        lambda: train_on_words(layouts.parse_tagged_text(lines), lists, settings, "line_id"),
-        lambda: set_aside(layouts.short_tagged_lines(lines), f"{output}/rejected"),
-    )
+    require_absent(lines.sparkSession, output)
+    set_aside(layouts.short_tagged_lines(lines), f"{output}/rejected")
+    topics = train_on_words(layouts.parse_tagged_text(lines), lists, settings, "line_id")
     topics.save(f"{output}/model")
     return topics
 

@@ -10,6 +10,7 @@ from lexmill.operators.topics.counts import check_schedule, count_topics, merge_
 from lexmill.operators.topics.model import DEFAULT_ALPHA, DEFAULT_BETA, TopicModel
 from lexmill.operators.topics.sampling import DEFAULT_SEED, init_topics, warm_start_topics
 from lexmill.operators.topics.sweeps import BroadcastCounts, TableCounts, tallied_sweep
+from lexmill.plans.partitioning import whole_waves
 from lexmill.plans.term_vectors import Blocks, vectors_fit
 from lexmill.plans.workspace import materialize
 from lexmill.sources.versions import VersionedFolder
@@ -69,13 +70,17 @@ class Training:
         settings: TrainingSettings,
         key: str = "doc_id",
         progress: str | None = None,
+        num_terms: int | None = None,
     ):
-        """Start from documents that have a unique numeric key, ``terms`` and first ``topics``."""
+        """Start from documents that have a unique numeric key, ``terms`` and first ``topics``.
+
+        ``num_terms`` is a vocabulary size that is carried over from an earlier model or run.
+        """
         spark = states.sparkSession
         states = materialize(states)
         tokens, terms_in_use = states.agg(F.sum(F.size("terms")), vocabulary_size()).first()
         self.settings, self.key = settings, key
-        self.tokens, self.num_terms = tokens or 0, settings.num_terms or terms_in_use
+        self.tokens, self.num_terms = tokens or 0, settings.num_terms or num_terms or terms_in_use
         if terms_in_use > self.num_terms:
             raise ValueError(f"term {terms_in_use - 1} lies beyond the {self.num_terms} terms set")
         self.sweeps_done = 0
@@ -92,7 +97,7 @@ class Training:
         facts = saves.require_current().facts
         if facts["settings"] != asdict(settings):
             raise ValueError(f"{progress} was saved with other settings: {facts['settings']}")
-        training = cls(saves.read("states"), settings, facts["key"], progress)
+        training = cls(saves.read("states"), settings, facts["key"], progress, facts["num_terms"])
         training.sweeps_done = facts["sweeps_done"]
         training._saved_sum = saves.read("summed_counts")
         return training
@@ -168,10 +173,13 @@ class Training:
         return summed if self._saved_sum is None else merge_topic_counts(self._saved_sum, summed)
 
     def _save(self) -> None:
-        self._progress.add_tables(
-            {"states": self.states, "summed_counts": self._summed()},
-            {"settings": asdict(self.settings), "key": self.key, "sweeps_done": self.sweeps_done},
-        )
+        facts = {
+            "settings": asdict(self.settings),
+            "key": self.key,
+            "num_terms": self.num_terms,
+            "sweeps_done": self.sweeps_done,
+        }
+        self._progress.add_tables({"states": self.states, "summed_counts": self._summed()}, facts)
 
 
 def start_training(
@@ -193,10 +201,9 @@ def start_training(
         return Training(states, settings, key, progress)
     if initial.num_topics != settings.num_topics:
         raise ValueError(f"the initial model has {initial.num_topics} topics")
-    settings = replace(settings, num_terms=settings.num_terms or initial.num_terms)
-    initial = replace(initial, num_terms=settings.num_terms)
+    initial = replace(initial, num_terms=settings.num_terms or initial.num_terms)
     states = warm_start_topics(corpus, initial, key, settings.seed).drop("positions")
-    return Training(states, settings, key, progress)
+    return Training(states, settings, key, progress, initial.num_terms)
 
 
 def train_lda(
@@ -212,5 +219,5 @@ def train_lda(
 
 
 def _task_count(spark: SparkSession, tokens: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, tokens // MIN_TOKENS_PER_TASK)
-    return max(2, worthwhile, tokens // MAX_TOKENS_PER_TASK)
+    waves = whole_waves(spark, tokens / MAX_TOKENS_PER_TASK)
+    return max(2, min(waves, tokens // MIN_TOKENS_PER_TASK))

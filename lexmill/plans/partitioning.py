@@ -6,7 +6,7 @@ millions of rows.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TEXT_BYTES_PER_TASK = 4 * 2**20
 # Beyond this many tasks per core, only ``spark.sql.shuffle.partitions`` asks for more.
@@ -23,11 +23,17 @@ def deal(documents: DataFrame, key: str) -> DataFrame:
 
 
 def task_count(frame: DataFrame) -> int:
-    """How many tasks should share costly work on a frame: whole waves over all cores."""
+    """How many tasks should share costly work on a frame."""
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores * MAX_TASKS_PER_CORE)
-    return min(max(math.ceil(_input_tasks(frame) / cores), 1) * cores, most)
+    return min(whole_waves(spark, _input_tasks(frame)), most)
+
+
+def whole_waves(spark: SparkSession, tasks: float) -> int:
+    """Raise a number of tasks to a multiple of the cores, so that none idles in the last wave."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(tasks / cores), 1) * cores
 
 
 def spread(frame: DataFrame) -> DataFrame:

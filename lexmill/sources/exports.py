@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import split_fields
@@ -118,8 +118,9 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
 
 def set_aside(rejected: DataFrame, path: str) -> int:
     """Keep rejected rows as Parquet for inspection, and report and return their number."""
-    rejected.write.parquet(path)
-    count = rejected.sparkSession.read.schema(rejected.schema).parquet(path).count()
+    observation = Observation()
+    rejected.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    count = observation.get["rows"]
     log.log(logging.WARNING if count else logging.INFO, "set %d rows aside in %s", count, path)
     return count
 

@@ -19,6 +19,10 @@ from tests.frames import PROFILE_LINES, frame, lines_of, profiles_of, rows_of, t
 SAMPLES = "sample_id long, lang string, raw_text string"
 
 
+def weight(*probabilities):
+    return sum(math.log1p(p / 0.00005) for p in probabilities)
+
+
 def test_lines_get_their_likeliest_language(spark, either_join):
     detector = LanguageDetector.from_profiles(profiles_of(spark))
     lines = lines_of(spark, ["le", "THE", "12\\tle,le the", "1234", "", "漢字", None])
@@ -35,7 +39,7 @@ def test_ties_go_to_the_first_name(spark):
 
 def test_a_single_profile_has_no_runner_up(spark):
     detector = LanguageDetector.from_profiles(profiles_of(spark, PROFILE_LINES[:1]))
-    score = pytest.approx(sum(math.log1p(p / 0.00005) for p in (0.6, 0.4, 1.0)))
+    score = pytest.approx(weight(0.6, 0.4, 1.0))
     margins = language_margins(lines_of(spark, ["le", "x"]), detector, "raw_text")
     assert rows_of(margins) == [(0, "fr", score, None, None, 7, False)]
 
@@ -44,7 +48,9 @@ def test_a_text_without_spaces_is_scored_whole(spark):
     lines = lines_of(spark, ["th" * 50_000 + "le" * 60_000])
     detector = LanguageDetector.from_profiles(profiles_of(spark))
     margins = language_margins(lines, detector, "raw_text")
-    assert rows_of(margins, "lang", "n_grams") == [("fr", 660_001)]
+    english = 50_000 * weight(0.4, 0.4, 1.0) + 60_000 * weight(0.2)
+    french = 60_000 * weight(0.6, 0.4, 1.0)
+    assert tuple(margins.first()) == pytest.approx((0, "en", english, "fr", french, 660_001, False))
 
 
 def test_trained_profiles_pad_their_words(spark):

@@ -134,6 +134,13 @@ def test_resuming_ignores_half_written_saves_and_refuses_other_settings(spark, p
     assert rows_of(resumed.finish().model.counts) == rows_of(unbroken.model.counts)
 
 
+def test_a_warm_start_resumes_with_the_vocabulary_of_its_model(spark, states, model, tmp_path):
+    settings, roomy = TrainingSettings(2, sweeps=6), replace(model, num_terms=50)
+    unbroken = train_lda(states, settings, initial=roomy, progress=str(tmp_path)).model
+    resumed = Training.resume(spark, str(tmp_path), settings).finish().model
+    assert resumed.num_terms == 50 and rows_of(resumed.counts) == rows_of(unbroken.counts)
+
+
 @pytest.mark.parametrize(
     "sample", [sampling.infer_topics, sampling.warm_start_topics, sampling.resample_documents]
 )
