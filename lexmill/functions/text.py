@@ -19,9 +19,9 @@ def normalize_text(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(unescaped, r"[^\p{L}\t]+", " "))
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: str) -> Column:
     """The TAB-separated fields without trailing empty ones. A blank line gives ``[""]``."""
-    return F.split(F.rtrim(line, F.lit("\t")), "\t")
+    return F.split(F.expr(f"trim(TRAILING '\t' FROM `{line}`)"), "\t")
 
 
 def tokenize(text: Column | str) -> Column:

@@ -59,9 +59,10 @@ def check_id_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     good = F.col("status") == "ok"
+    numbers = F.split(F.expr("trim(TRAILING ';' FROM get(_fields, 1))"), ";")
     values = {
         "doc_id": F.when(good, doc_id.try_cast("long")),
-        "terms": F.when(good, F.split(F.rtrim(terms, F.lit(";")), ";").try_cast("array<int>")),
+        "terms": F.when(good, numbers.try_cast("array<int>")),
     }
     split = lines.withColumn("_fields", split_fields("raw_text"))
     return with_column_once(split, "status", status).withColumns(values).drop("_fields")
