@@ -22,6 +22,12 @@ def choose(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
     return (running >= (draws * running[:, -1])[:, None]).argmax(axis=1)
 
 
+def log_likelihoods(tokens: Tokens, phi: np.ndarray, mixes: np.ndarray, alpha: float) -> np.ndarray:
+    """Each document's log-likelihood, from its tokens' ``phi`` and its own tokens per topic."""
+    theta = (mixes + alpha) / (mixes + alpha).sum(axis=1, keepdims=True)
+    return tokens.sum_by_document(np.log(np.einsum("ij,ij->i", phi, theta[tokens.document])))
+
+
 def redraw(
     tokens: Tokens,
     topics: np.ndarray,
@@ -67,6 +73,7 @@ def redraw(
         flat_mixes[own + new] += 1
         topics[at] = new
 
+    # The few longest documents are finished one token at a time.
     for document in np.flatnonzero(lengths[:stragglers] > steps):
         rest = slice(starts[document] + steps, starts[document] + lengths[document])
         used, rows = np.unique(term_rows[rest], return_inverse=True)

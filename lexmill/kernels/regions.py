@@ -1,19 +1,48 @@
-"""Dividing a vector space into regions, and finding the regions that lie near a point.
+"""Dividing a vector space into regions, and finding what lies near a point."""
 
-The regions are the leaves of a complete k-d tree. Each list holds one array per level of it.
-"""
+from typing import NamedTuple
 
 import numpy as np
 
-Splits = list[tuple[np.ndarray, np.ndarray]]
-Boxes = list[tuple[np.ndarray, np.ndarray]]
+from lexmill.kernels.arrays import offsets_of
+
+# A pair of arrays for each level of a complete k-d tree, with one entry per node.
+Levels = list[tuple[np.ndarray, np.ndarray]]
 
 # Cosines that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
 
-def median_splits(sample: np.ndarray, depth: int) -> Splits:
+class Regions(NamedTuple):
+    """The leaves of a k-d tree. Region i has the cells from ``first_cells[i]`` up to the next."""
+
+    splits: Levels
+    boxes: Levels
+    first_cells: np.ndarray
+
+    def home_cells(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each point, one of the cells of the region that it falls into."""
+        region = region_of(points, self.splits)
+        first, stop = self.first_cells[region], self.first_cells[region + 1]
+        return first + hashes % (stop - first)
+
+    def cells_within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair of a point's row and a cell whose region reaches into the point's radius."""
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        for level, (lows, highs) in enumerate(self.boxes):
+            if level:
+                rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
+            gaps = points[rows] - np.clip(points[rows], lows[nodes], highs[nodes])
+            near = np.einsum("ij,ij->i", gaps, gaps) <= squared_radii[rows]
+            rows, nodes = rows[near], nodes[near]
+        first = self.first_cells[nodes]
+        counts = self.first_cells[nodes + 1] - first
+        cells = np.repeat(first - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+        return np.repeat(rows, counts), cells
+
+
+def median_splits(sample: np.ndarray, depth: int) -> Levels:
     """The axis and threshold of every node, each halving its points along their widest axis."""
     splits, groups = [], [sample]
     for _ in range(depth):
@@ -25,7 +54,7 @@ def median_splits(sample: np.ndarray, depth: int) -> Splits:
     return splits
 
 
-def region_of(points: np.ndarray, splits: Splits) -> np.ndarray:
+def region_of(points: np.ndarray, splits: Levels) -> np.ndarray:
     """The region that each point falls into."""
     nodes, rows = np.zeros(len(points), dtype=np.int64), np.arange(len(points))
     for axes, thresholds in splits:
@@ -33,7 +62,7 @@ def region_of(points: np.ndarray, splits: Splits) -> np.ndarray:
     return nodes
 
 
-def nested_boxes(lows: np.ndarray, highs: np.ndarray) -> Boxes:
+def nested_boxes(lows: np.ndarray, highs: np.ndarray) -> Levels:
     """The bounding boxes of all nodes from the root down, given those of the regions."""
     boxes = [(lows, highs)]
     while len(lows) > 1:
@@ -42,20 +71,6 @@ def nested_boxes(lows: np.ndarray, highs: np.ndarray) -> Boxes:
     return boxes
 
 
-def regions_within(
-    points: np.ndarray, squared_radii: np.ndarray, boxes: Boxes
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a point's row and a region whose box reaches into the point's radius."""
-    rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-    for level, (lows, highs) in enumerate(boxes):
-        if level:
-            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-        gaps = points[rows] - np.clip(points[rows], lows[nodes], highs[nodes])
-        near = np.einsum("ij,ij->i", gaps, gaps) <= squared_radii[rows]
-        rows, nodes = rows[near], nodes[near]
-    return rows, nodes
-
-
 def closest(
     points: np.ndarray, targets: np.ndarray, floors: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,11 +79,13 @@ def closest(
     Returns the point's row, the target's row and the cosine of each match, by point and then by
     closeness. Ties go to the earlier target.
     """
-    cosines, floors = points @ targets.T, floors.copy()
-    crowded = np.count_nonzero(cosines >= floors[:, None], axis=1) > count
-    if crowded.any():
-        floors[crowded] = np.partition(cosines[crowded], -count, axis=1)[:, -count]
+    cosines = points @ targets.T
+    # Away from home most points find nothing, and one pass is enough to tell.
+    hopeful = np.flatnonzero(cosines.max(axis=1, initial=-np.inf) >= floors - TIE_MARGIN)
+    cosines, floors = cosines[hopeful], floors[hopeful]
+    if len(targets) > count:
+        floors = np.maximum(floors, np.partition(cosines, -count, axis=1)[:, -count])
     rows, columns = np.divmod(np.flatnonzero(cosines >= floors[:, None] - TIE_MARGIN), len(targets))
     columns = columns[np.lexsort((columns, -cosines[rows, columns].round(TIE_DECIMALS), rows))]
     leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return rows[leading], columns[leading], cosines[rows, columns][leading]
+    return hopeful[rows[leading]], columns[leading], cosines[rows, columns][leading]

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from lexmill.kernels.arrays import flatten, offsets_of, unflatten
+
 # The increment and the shift-and-multiply steps of the SplitMix64 generator (Steele et al., 2014).
 SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -16,12 +18,12 @@ class Tokens:
     def __init__(self, batch: pa.RecordBatch):
         self.lengths = batch["terms"].value_lengths().to_numpy()
         self.terms = flatten(batch["terms"])
-        self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.offsets = offsets_of(self.lengths)
         self.document = np.repeat(np.arange(len(batch)), self.lengths)
 
     def per_document(self, values: np.ndarray) -> pa.ListArray:
         """One value per token, as a list per document."""
-        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), values)
+        return unflatten(values, self.lengths)
 
     def count_by_document(self, values: np.ndarray, width: int) -> np.ndarray:
         """How often each value below ``width`` occurs in each document."""
@@ -48,24 +50,6 @@ class Tokens:
         return (_scramble(counters) >> np.uint64(11)) * 2.0**-53
 
 
-def flatten(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The values of a list column, end to end."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy()
-
-
-def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long lists as the rows of a matrix."""
-    return flatten(lists).reshape(-1, width)
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a list column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def slices(batch: pa.RecordBatch, tokens: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between documents into parts of about that many tokens."""
     part = np.cumsum(batch["terms"].value_lengths().to_numpy() + 1) // tokens

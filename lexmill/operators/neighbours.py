@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexmill.functions.vectors import by_component, norm
+from lexmill.kernels.arrays import as_matrix, offsets_of, unflatten
 from lexmill.kernels.regions import (
     TIE_DECIMALS,
     TIE_MARGIN,
+    Regions,
     closest,
     median_splits,
     nested_boxes,
     region_of,
-    regions_within,
 )
-from lexmill.kernels.tokens import as_matrix
 from lexmill.plans.groups import top_per_group
 from lexmill.plans.joins import join_lookup
 from lexmill.plans.partitioning import task_count
@@ -74,54 +74,33 @@ class _RegionIndex:
     """
 
     def __init__(self, targets: DataFrame, region_size: int):
-        context = targets.sparkSession.sparkContext
         size, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
-        self.width = width = width or 1
-        wanted = min(size // region_size, MAX_SAMPLE_VALUES // width // SAMPLE_POINTS_PER_REGION)
-        fraction = min(wanted * SAMPLE_POINTS_PER_REGION / max(size, 1), 1.0)
-        sample = as_matrix(targets.sample(fraction, seed=0).select("features").toArrow()[0], width)
-        depth = min(wanted, len(sample) // 2).bit_length()
-        splits = context.broadcast(median_splits(sample, depth))
-
-        @F.arrow_udf("long")
-        def locate(features: pa.Array) -> pa.Array:
-            return pa.array(region_of(as_matrix(features, width), splits.value))
-
-        corners = [by_component(edge, "features", width) for edge in ("min", "max")]
-        extents = targets.groupBy(locate("features")).agg(F.count("*"), *corners).toArrow()
-        occupied, cells = extents[0].to_numpy(), np.ones(2**depth, dtype=np.int64)
-        cells[occupied] += extents[1].to_numpy() // (2 * region_size)
-        lows, highs = (np.full((2**depth, width), edge) for edge in (np.inf, -np.inf))
-        lows[occupied], highs[occupied] = as_matrix(extents[2], width), as_matrix(extents[3], width)
-        self.boxes = context.broadcast(nested_boxes(lows, highs))
-        self.first_cells = first_cells = context.broadcast(np.concatenate([[0], cells.cumsum()]))
-
-        def home_cells(points: pa.RecordBatch) -> np.ndarray:
-            region = region_of(as_matrix(points["features"], width), splits.value)
-            first, stop = first_cells.value[region], first_cells.value[region + 1]
-            return first + points["hash"].to_numpy() % (stop - first)
-
-        self.home_cells = home_cells
+        self.width = width or 1
+        regions = _divide(targets, size, self.width, region_size)
+        self.cells = int(regions.first_cells[-1])
+        self.shared = targets.sparkSession.sparkContext.broadcast(tuple(regions))
         self.targets = self.home_visits(targets)
 
     def home_visits(self, points: DataFrame) -> DataFrame:
         """Send each point to its own cell."""
-        home_cells = self.home_cells
-        return _send(points, lambda batch: (np.arange(len(batch)), home_cells(batch)))
+        shared, width = self.shared, self.width
+
+        def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            features, hashes = as_matrix(batch["features"], width), batch["hash"].to_numpy()
+            return np.arange(len(batch)), Regions(*shared.value).home_cells(features, hashes)
+
+        return _send(points, route)
 
     def further_visits(self, points: DataFrame, tolerance: float) -> DataFrame:
         """Send each point to all other cells that could raise its floor beyond the tolerance."""
-        width, boxes, first_cells, home = self.width, self.boxes, self.first_cells, self.home_cells
+        shared, width = self.shared, self.width
 
         def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            regions, features = Regions(*shared.value), as_matrix(batch["features"], width)
             # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
-            radii = 2 - 2 * (batch["floor"].to_numpy() + tolerance - TIE_MARGIN)
-            rows, near = regions_within(as_matrix(batch["features"], width), radii, boxes.value)
-            stops = first_cells.value[near + 1]
-            sizes = stops - first_cells.value[near]
-            cells = np.repeat(stops - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-            rows = np.repeat(rows, sizes)
-            away = cells != home(batch)[rows]
+            squared_radii = 2 - 2 * (batch["floor"].to_numpy() + tolerance - TIE_MARGIN)
+            rows, cells = regions.cells_within(features, squared_radii)
+            away = cells != regions.home_cells(features, batch["hash"].to_numpy())[rows]
             return rows[away], cells[away]
 
         return _send(points, route)
@@ -131,7 +110,7 @@ class _RegionIndex:
 
         A much visited cell is copied, so that no task gets more than a bounded group of visitors.
         """
-        visits, width, size = materialize(visits), self.width, 32 * int(self.first_cells.value[-1])
+        visits, width, size = materialize(visits), self.width, 32 * self.cells
         groups = F.ceil(F.sum(F.size("members")) / VISITORS_PER_GROUP).alias("groups")
         load = visits.groupBy("cell").agg(groups)
         guests = join_lookup(visits, load, "cell", size=size).selectExpr(
@@ -161,6 +140,28 @@ class _RegionIndex:
         )
 
 
+def _divide(targets: DataFrame, size: int, width: int, region_size: int) -> Regions:
+    """Split space by a bounded sample, then measure each region over all of its targets."""
+    wanted = min(size // region_size, MAX_SAMPLE_VALUES // width // SAMPLE_POINTS_PER_REGION)
+    fraction = min(wanted * SAMPLE_POINTS_PER_REGION / max(size, 1), 1.0)
+    sample = as_matrix(targets.sample(fraction, seed=0).select("features").toArrow()[0], width)
+    depth = min(wanted, len(sample) // 2).bit_length()
+    splits = median_splits(sample, depth)
+
+    @F.arrow_udf("long")
+    def locate(features: pa.Array) -> pa.Array:
+        return pa.array(region_of(as_matrix(features, width), splits))
+
+    corners = [by_component(edge, "features", width) for edge in ("min", "max")]
+    measured = targets.groupBy(locate("features")).agg(F.count("*"), *corners).toArrow()
+    occupied, members, low, high = measured.columns
+    cells = np.ones(2**depth, dtype=np.int64)
+    cells[occupied] += members.to_numpy() // (2 * region_size)
+    lows, highs = (np.full((2**depth, width), edge) for edge in (np.inf, -np.inf))
+    lows[occupied], highs[occupied] = as_matrix(low, width), as_matrix(high, width)
+    return Regions(splits, nested_boxes(lows, highs), offsets_of(cells))
+
+
 def _send(points: DataFrame, route: Route) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,10 +169,8 @@ def _send(points: DataFrame, route: Route) -> DataFrame:
                 rows, destinations = route(part)
                 cells, sizes = np.unique(destinations, return_counts=True)
                 members = pa.StructArray.from_arrays(part.columns[1:], part.column_names[1:])
-                offsets = np.concatenate([[0], sizes.cumsum()]).astype(np.int32)
                 travellers = members.take(rows[destinations.argsort(kind="stable")])
-                packed = pa.ListArray.from_arrays(offsets, travellers)
-                yield pa.record_batch({"cell": cells, "members": packed})
+                yield pa.record_batch({"cell": cells, "members": unflatten(travellers, sizes)})
 
     schema = points.selectExpr("0L AS cell", "array(struct(*)) AS members").schema.toNullable()
     return points.selectExpr("xxhash64(id) AS hash", "*").mapInArrow(pack, schema)
@@ -187,10 +186,8 @@ def _with_matches(
     floors = visitors["floor"].to_numpy().copy()
     points = as_matrix(visitors["features"], targets.shape[1])
     rows, columns, cosines = closest(points, targets, floors, count)
-    offsets = np.searchsorted(rows, np.arange(len(visitors) + 1)).astype(np.int32)
-    filled = np.diff(offsets) == count
-    floors[filled] = cosines[offsets[1:][filled] - 1]
+    found = np.bincount(rows, minlength=len(visitors))
+    floors[found == count] = cosines[found.cumsum()[found == count] - 1]
     matches = pa.StructArray.from_arrays([names.take(columns), cosines], ["neighbour", "cosine"])
     raised = visitors.drop_columns("floor").append_column("floor", pa.array(floors))
-    matched = raised.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
-    return matched.filter(np.diff(offsets) > 0)
+    return raised.append_column("matches", unflatten(matches, found)).filter(found > 0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.vectors import dot
-from lexmill.operators.topics.corpus import vocabulary_size
+from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.sampling import infer_topics, resample_documents
 from lexmill.operators.topics.states import at_known_terms, known_terms, theta, topic_mix

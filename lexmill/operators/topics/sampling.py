@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.kernels.gibbs import choose, redraw
-from lexmill.kernels.tokens import Tokens, as_lists, flatten
+from lexmill.kernels.arrays import as_lists, flatten
+from lexmill.kernels.gibbs import choose, log_likelihoods, redraw
+from lexmill.kernels.tokens import Tokens
 from lexmill.operators.topics.counts import check_schedule
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.states import at_known_terms, has_topics, known_terms, topic_mix
@@ -115,15 +116,13 @@ def infer_topics(
             if iteration > burn_in:
                 summed += tokens.count_by_document(topics, width)
         means = summed / (iterations - burn_in)
-        mixtures = (means + alpha) / (tokens.lengths + width * alpha)[:, None]
-        fitted = np.einsum("ij,ij->i", phi[rows], mixtures[tokens.document])
         return pa.record_batch(
             {
                 key: batch[key],
                 "n_known": tokens.lengths,
                 "n_unknown": batch["length"].to_numpy() - tokens.lengths,
                 "mean_counts": as_lists(means),
-                "fitted": tokens.sum_by_document(np.log(fitted)),
+                "fitted": log_likelihoods(tokens, phi[rows], means, alpha),
                 "even": tokens.sum_by_document(np.log(phi.mean(axis=1))[rows]),
             }
         )

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from lexmill.kernels.gibbs import redraw
-from lexmill.kernels.tokens import Tokens, flatten
+from lexmill.kernels.arrays import flatten
+from lexmill.kernels.gibbs import log_likelihoods, redraw
+from lexmill.kernels.tokens import Tokens
 from lexmill.operators.topics.counts import merge_topic_counts
 from lexmill.operators.topics.model import TopicModel, counts_by_term
 from lexmill.operators.topics.sampling import DEFAULT_SEED
@@ -60,35 +61,23 @@ def tallied_sweep(
     score: bool = False,
 ) -> DataFrame:
     """Redraw ``topics`` and add the ``tally``; its log-likelihood is null unless ``score``."""
-    width = len(smoothed_totals)
 
     def step(batch: pa.RecordBatch, counts: Lookup) -> pa.RecordBatch:
         tokens, old = Tokens(batch), flatten(batch["topics"])
         _, terms, rows = tokens.cells()
-        weights = counts(terms) + beta
-        tally = {}
+        weights, likelihood = counts(terms) + beta, None
         if score:
-            mixes = tokens.count_by_document(old, width) + alpha
-            shares = mixes / mixes.sum(axis=1, keepdims=True) / smoothed_totals
-            likelihoods = np.einsum("ij,ij->i", weights[rows], shares[tokens.document])
-            tally["log_likelihood"] = np.log(likelihoods).sum()
+            mixes = tokens.count_by_document(old, len(smoothed_totals))
+            phi = weights[rows] / smoothed_totals
+            likelihood = log_likelihoods(tokens, phi, mixes, alpha).sum()
         draws = tokens.uniforms(batch[key].to_numpy(), seed, number)
         new = redraw(tokens, old, draws, weights, rows, alpha, smoothed_totals)
-        cells, n = np.unique(tokens.terms.astype(np.int64) * width + new, return_counts=True)
-        term_no, topic = (part.astype(np.int32) for part in np.divmod(cells, width))
-        tally.update(topic=topic, term_no=term_no, n=n, changed=np.count_nonzero(new != old))
-        column = pa.concat_arrays([pa.array([tally], TALLY), pa.nulls(len(batch) - 1, TALLY)])
         batch = batch.drop_columns("topics").append_column("topics", tokens.per_document(new))
-        return batch.append_column("tally", column)
+        return batch.append_column("tally", _tally_column(tokens, old, new, likelihood))
 
-    schema = StructType(
-        [
-            *(field for field in states.schema if field.name != "topics"),
-            StructField("topics", from_arrow_type(pa.list_(pa.int32()))),
-            StructField("tally", from_arrow_type(TALLY)),
-        ]
-    )
-    return vectors.map_documents(states, key, step, schema)
+    kept = [field for field in states.schema if field.name != "topics"]
+    added = from_arrow_schema(pa.schema({"topics": pa.list_(pa.int32()), "tally": TALLY}))
+    return vectors.map_documents(states, key, step, StructType([*kept, *added]))
 
 
 class BroadcastCounts:
@@ -137,7 +126,7 @@ class TableCounts:
     def __init__(self, counts: DataFrame, num_topics: int, blocks: Blocks):
         self._num_topics, self._blocks = num_topics, blocks
         self._fill(counts)
-        self._summed = self._counts.limit(0)
+        self._summed = self._counts.where(F.lit(False))
 
     def vectors(self) -> TermVectors:
         """The current counts, for the next sweep."""
@@ -161,6 +150,20 @@ class TableCounts:
         self.totals = TopicModel.from_counts(self._counts, self._num_topics).totals
 
 
+def _tally_column(
+    tokens: Tokens, old: np.ndarray, new: np.ndarray, log_likelihood: float | None
+) -> pa.Array:
+    cells, counts = np.unique(tokens.terms.astype(np.int64) << 32 | new, return_counts=True)
+    tally = {
+        "topic": (cells & 0xFFFFFFFF).astype(np.int32),
+        "term_no": (cells >> 32).astype(np.int32),
+        "n": counts,
+        "changed": np.count_nonzero(new != old),
+        "log_likelihood": log_likelihood,
+    }
+    return pa.concat_arrays([pa.array([tally], TALLY), pa.nulls(len(tokens.lengths) - 1, TALLY)])
+
+
 def _tallies(swept: DataFrame) -> DataFrame:
     return swept.selectExpr("tally.topic", "tally.term_no", "tally.n")
 

@@ -5,8 +5,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.topics.corpus import vocabulary_size
 from lexmill.operators.topics.counts import check_schedule, count_topics, merge_topic_counts
+from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import DEFAULT_ALPHA, DEFAULT_BETA, TopicModel
 from lexmill.operators.topics.sampling import DEFAULT_SEED, init_topics, warm_start_topics
 from lexmill.operators.topics.sweeps import BroadcastCounts, TableCounts, tallied_sweep

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.kernels.tokens import as_matrix, look_up, slices
+from lexmill.kernels.arrays import as_matrix
+from lexmill.kernels.tokens import look_up, slices
 from lexmill.plans.joins import fits_broadcast
 from lexmill.plans.partitioning import task_count
 from lexmill.plans.workspace import materialize

@@ -7,7 +7,15 @@ from lexmill.jobs import chains
 from lexmill.jobs import topics as jobs
 from lexmill.operators.cleaning import clean_records
 from lexmill.operators.language import detect_language, filter_language
-from lexmill.operators.topics import corpus, evaluation, reports, sampling, states, sweeps, training
+from lexmill.operators.topics import (
+    evaluation,
+    inspection,
+    reports,
+    sampling,
+    states,
+    sweeps,
+    training,
+)
 from lexmill.operators.topics.counts import count_topics, merge_topic_counts
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.training import TrainingSettings
@@ -29,7 +37,7 @@ def validate_id_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "id_lines")
     checked = jobs.validate_id_corpus(lines, scratch_path(spark, "validated"))
     sized = checked.selectExpr("line_id", "status", "doc_id", "array_size(terms) AS n_tokens")
-    return corpus.with_id_repeats(sized)
+    return inspection.with_id_repeats(sized)
 
 
 LINE_STATUS_SQL = rf"""
@@ -47,7 +55,7 @@ LINE_STATUS_SQL = rf"""
 
 def id_corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a topic model before training: documents, tokens, cells and vocabulary."""
-    return corpus.corpus_size(layouts.check_id_lines(load_table(spark, data_dir, "id_lines")))
+    return inspection.corpus_size(layouts.check_id_lines(load_table(spark, data_dir, "id_lines")))
 
 
 CORPUS_SIZE_SQL = f"""
@@ -64,7 +72,7 @@ CORPUS_SIZE_SQL = f"""
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many term numbers a model of the corpus must cover."""
-    return inputs.id_corpus(spark, data_dir).agg(corpus.vocabulary_size())
+    return inputs.id_corpus(spark, data_dir).agg(inspection.vocabulary_size())
 
 
 VOCABULARY_SIZE_SQL = f"SELECT vocabulary_size FROM ({CORPUS_SIZE_SQL})"
@@ -93,7 +101,7 @@ def advance_topic_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_lda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model in memory, and describe each topic by its twenty likeliest terms."""
+    """Train a model without saving it, and describe each topic by its twenty likeliest terms."""
     trained = training.train_lda(inputs.id_corpus(spark, data_dir), CLUSTERING, "line_id")
     return reports.top_terms(trained.model)
 

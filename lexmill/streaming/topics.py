@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.jobs.model_store import ModelStore
-from lexmill.operators.topics.corpus import vocabulary_size
+from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.sampling import explode_inferred, infer_topics
 from lexmill.operators.topics.training import TrainingSettings, train_lda

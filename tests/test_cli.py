@@ -1,11 +1,14 @@
 """The jobs from their command line, on made-up files."""
 
+from datetime import datetime
+
 import pytest
 
 from lexmill.cli import main
 from lexmill.jobs import chains
 from lexmill.jobs.topics import WordTopics
-from lexmill.sources.models import load_topic_model
+from lexmill.operators.topics.model import TopicModel
+from lexmill.sources.models import load_topic_model, save_topic_model
 from lexmill.sources.tables import SCHEMAS
 from tests.frames import PROFILE_LINES, frame, rows_of, text_in
 
@@ -19,6 +22,12 @@ FILES = {
     "replacements": "dev codeur\n",
     "stopwords": "le\ndu\n",
 }
+ARRIVALS = {
+    "advert_records": (1, None, None, datetime(2024, 1, 1), "Poste\tdescription"),
+    "labeled_lines": (1, "elle\tlabel"),
+    "id_lines": (1, "7\t0;1"),
+    "model_updates": (1, 1, 0, 0, 1),
+}
 TRAINING = "--topics 2 --sweeps 2 --burn-in 1"
 
 
@@ -30,6 +39,10 @@ def lexmill(spark, tmp_path):
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
+def stop(*_, **__):
+    raise InterruptedError
+
+
 def test_clean_refuses_an_existing_output(lexmill, tmp_path, capsys):
     assert lexmill("clean @records @out") == 0
     assert lexmill("clean @records @out --dedupe") == 1
@@ -109,6 +122,16 @@ def test_a_trained_model_serves_the_other_commands(lexmill, spark, tmp_path, cap
     assert "uniform_perplexity" in capsys.readouterr().out
 
 
+def test_resume_finishes_a_training_that_stopped(lexmill, spark, tmp_path, monkeypatch):
+    schedule = "--topics 2 --sweeps 6 --burn-in 1"
+    with monkeypatch.context() as patch:
+        patch.setattr("lexmill.jobs.topics.save_topic_model", stop)
+        assert lexmill(f"train @corpus @out {schedule} --resumable") == 1
+    assert lexmill(f"resume @out {schedule} --seed 1") == 1
+    assert lexmill(f"resume @out {schedule}") == 0
+    assert load_topic_model(spark, str(tmp_path / "out/model")).totals.sum() == pytest.approx(5)
+
+
 def test_cluster_text_saves_the_model_with_its_words(lexmill, spark, tmp_path):
     assert lexmill(f"cluster-text @tagged @replacements @stopwords @out {TRAINING}") == 0
     words = WordTopics.load(spark, str(tmp_path / "out/model")).word_counts()
@@ -131,9 +154,6 @@ def test_cluster_text_saves_the_model_with_its_words(lexmill, spark, tmp_path):
 def test_chains_continue_at_the_first_unfinished_stage(
     lexmill, tmp_path, monkeypatch, command, last_step, result
 ):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch:
         patch.setattr(chains, last_step, stop)
         assert lexmill(command) == 1
@@ -145,9 +165,32 @@ def test_chains_continue_at_the_first_unfinished_stage(
     assert (tmp_path / "out" / result / "_SUCCESS").exists()
 
 
-def test_a_stream_catches_up_and_ends(lexmill, spark, tmp_path):
-    records = frame(spark, [(1, None, None, None, "Poste\tdescription")], SCHEMAS["advert_records"])
-    records.write.parquet(str(tmp_path / "arrivals"))
-    assert lexmill("stream-clean @arrivals @out @checkpoint --files-per-batch 1") == 0
+@pytest.mark.parametrize(
+    "command, table, result",
+    [
+        ("merge-deliveries @in @out", "advert_records", "v00000001/sections"),
+        ("extend-vocabulary @labeled @out", "labeled_lines", "v00000001/vocabulary"),
+        ("stream-dedupe @in @out @state", "advert_records", ""),
+        ("stream-daily-counts @in @out @state", "advert_records", "v00000001/days"),
+        ("stream-separate @in @out @profiles @state", "labeled_lines", "fr"),
+        ("stream-frequencies @in @out @state", "labeled_lines", "v00000001/frequencies"),
+        ("stream-infer @in @model @out @state", "id_lines", "topics"),
+        ("stream-updates @in @model @out @state", "model_updates", "v00000002/cells"),
+        ("stream-retrain @in @model @out @state --sweeps 6", "id_lines", "v00000001/model/counts"),
+    ],
+)
+def test_incremental_commands_catch_up_and_end(lexmill, spark, tmp_path, command, table, result):
+    frame(spark, [ARRIVALS[table]], SCHEMAS[table]).write.parquet(str(tmp_path / "in"))
+    if "@model" in command:
+        counts = frame(spark, [(0, 0, 1.0), (1, 1, 1.0)], SCHEMAS["saved_model"])
+        save_topic_model(TopicModel.from_counts(counts, 2), str(tmp_path / "model"))
+    assert lexmill(command) == 0
+    assert not spark.read.parquet(str(tmp_path / "out" / result)).isEmpty()
+
+
+def test_streamed_records_are_cleaned(lexmill, spark, tmp_path):
+    records = frame(spark, [ARRIVALS["advert_records"]], SCHEMAS["advert_records"])
+    records.write.parquet(str(tmp_path / "in"))
+    assert lexmill("stream-clean @in @out @state --files-per-batch 1") == 0
     cleaned = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(cleaned) == [(1, "poste\tdescription", "description")]

@@ -1,10 +1,14 @@
 """The batched sampler draws exactly what a token-by-token sampler draws."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from lexmill.kernels.gibbs import redraw
 from lexmill.kernels.tokens import Tokens, look_up, slices
@@ -75,3 +79,9 @@ def test_slices_keep_documents_whole():
 def test_unknown_terms_have_zero_vectors():
     rows = look_up(np.array([2, 5]), np.array([[1.0], [2.0]]), np.array([5, 0, 2, 3, 9, 5]))
     assert rows.ravel().tolist() == [2, 0, 1, 0, 0, 2]
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['lexmill'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((Tokens, redraw))
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
