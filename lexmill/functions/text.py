@@ -70,6 +70,7 @@ def char_ngrams(text: Column | str, sizes: range = NGRAM_SIZES) -> Column:
 def ngram_count(text: Column | str, sizes: range = NGRAM_SIZES) -> Column:
     """How many n-grams :func:`char_ngrams` gives, from the token lengths alone."""
 
+    # Each larger size fits a token once less, so this adds twice an arithmetic series.
     def add(total: Column, length: Column) -> Column:
         fitting_sizes = F.least(F.greatest(length - sizes[0] + 1, F.lit(0)), F.lit(len(sizes)))
         return total + fitting_sizes * (2 * (length - sizes[0]) + 3 - fitting_sizes)

@@ -16,6 +16,7 @@ from lexmill.operators.matrix import index_rows
 from lexmill.operators.topics.training import TrainingSettings, train_lda
 from lexmill.operators.vocabulary import DEFAULT_BAND, FrequencyBand
 from lexmill.operators.words import WordLists, content_tokens, encode_corpus, word_vocabulary
+from lexmill.plans.workspace import materialize
 from lexmill.sources import files
 
 
@@ -52,18 +53,15 @@ def embed_raw_adverts(
     band: FrequencyBand = DEFAULT_BAND,
     language: str = DEFAULT_LANGUAGE,
 ) -> Embedding:
-    """Clean, keep one language and embed, in the stages ``cleaned``, ``sections``, ``embedding``.
+    """Clean, keep one language and embed.
 
-    Rows are numbered in the order of ``record_id``.
+    The stages are ``cleaned``, ``sections`` and ``embedding``.
     """
     spark = records.sparkSession
     stages = Stages(spark, output, {"language": language, **asdict(settings), **asdict(band)})
     sections = _sections(stages, records, profiles, language)
-
-    def embed(path: str) -> None:
-        embed_rows(index_rows(sections, "record_id", "section_id"), path, settings, band)
-
-    return Embedding.load(spark, stages.folder("embedding", embed))
+    folder = stages.folder("embedding", lambda path: embed_rows(sections, path, settings, band))
+    return Embedding.load(spark, folder)
 
 
 def model_raw_advert_topics(
@@ -78,7 +76,7 @@ def model_raw_advert_topics(
 
     The stages are ``cleaned``, ``sections``, ``vocabulary``, ``corpus`` and ``model``.
     """
-    spark, key = records.sparkSession, "section_id"
+    spark, key = records.sparkSession, "row_id"
     stages = Stages(spark, output, {"language": language, **asdict(settings)})
     sections = _sections(stages, records, profiles, language)
     tokens = cache(lambda: content_tokens(sections, lists, key))
@@ -93,11 +91,13 @@ def model_raw_advert_topics(
 
 
 def _sections(stages: Stages, records: DataFrame, profiles: DataFrame, language: str) -> DataFrame:
+    """The cleaned sections of one language, with a ``row_id`` in the order of ``record_id``."""
     raw = records.select("record_id", "raw_text")
     cleaned = stages.table("cleaned", lambda: clean_records(raw))
 
     def separate() -> DataFrame:
         tagged = tag_records(cleaned, LanguageDetector.from_profiles(profiles))
-        return filter_language(tagged, language, keep_undetected=True).drop("line")
+        kept = materialize(filter_language(tagged, language).drop("line", "tag"))
+        return index_rows(kept, "record_id", "section_id").drop("section_id")
 
-    return filter_language(stages.table("sections", separate), language).drop("tag")
+    return stages.table("sections", separate)

@@ -49,7 +49,7 @@ class TextCorpus:
         """One row per token, and at least one per document, with the columns of its ``word_key``.
 
         Those are null where ``by_word`` lacks it. The rows have the key and ``carried`` columns of
-        their document, and lie together by document.
+        their document. Unless ``by_word`` is very large, they lie together by document.
         """
         by_word, size = materialize_sized(by_word)
         documents = deal(self.documents.select(self.key, *carried, "text"), self.key)

@@ -1,5 +1,7 @@
 """Reading and writing files, and stored versions."""
 
+import random
+
 import pytest
 
 from lexmill.sources import exports, files, layouts
@@ -15,6 +17,19 @@ def test_only_the_full_terminator_ends_a_record(spark, tmp_path):
     assert rows_of(records) == [(0, "a\nb"), (1, "c@endline\r\nd@"), (2, "e@endline")]
 
 
+@pytest.mark.parametrize("split_bytes", [4_099, 2**20])
+def test_records_stay_whole_across_splits_and_buffers(spark, tmp_path, split_bytes):
+    pieces, choices = ["@", "@end", "@endline", "@endline\r\n", "é\n"], random.Random(0).choices
+    records = [f"{i}" + "".join(choices(pieces, k=3)) for i in range(30_000)]
+    (tmp_path / "export").write_bytes("".join(f"{r}@endline\n" for r in records).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        numbered = read_records(spark, str(tmp_path), number_as="n")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_of(numbered) == list(enumerate(records))
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = [f"line {i}" for i in range(900)]
     for name, part in {"00007": lines[:10], "20000": lines[10:700], "100000": lines[700:]}.items():
