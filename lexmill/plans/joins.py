@@ -24,6 +24,12 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["size"]
 
 
+def materialize_for_join(table: DataFrame) -> DataFrame:
+    """Compute a table once. A join broadcasts it if its size allows, and else shuffles it."""
+    stored, size = materialize_sized(table)
+    return stored.hint("broadcast" if fits_broadcast(table.sparkSession, size) else "merge")
+
+
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -42,14 +48,10 @@ def join_lookup(
     if fits_broadcast(spark, table.agg(_total_bytes(table)).first()[0] if size is None else size):
         return rows.join(F.broadcast(table), keys, how)
 
-    def guarded(part: DataFrame) -> DataFrame:
-        stored, part_size = materialize_sized(part)
-        return stored.hint("broadcast" if fits_broadcast(spark, part_size) else "merge")
-
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     share = (counts.agg(F.sum("_rows")).first()[0] or 0) // KEY_SHARES + 1
-    hot_keys = guarded(counts.where(F.col("_rows") > share).select(*keys))
-    hot_table = guarded(table.join(hot_keys, keys, "left_semi"))
+    hot_keys = materialize_for_join(counts.where(F.col("_rows") > share).select(*keys))
+    hot_table = materialize_for_join(table.join(hot_keys, keys, "left_semi"))
     hot = rows.join(hot_keys, keys, "left_semi").join(hot_table, keys, how)
     cold = rows.join(hot_keys, keys, "left_anti").join(table.hint("merge"), keys, how)
     return hot.union(cold)

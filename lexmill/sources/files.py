@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, so that it means the same on any machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken."""
     if exists(spark, path):
