@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import NGRAM_SIZES, short_key, token_windows
-from lexmill.plans.joins import join_lookup, materialize_sized
+from lexmill.plans.joins import (
+    fits_broadcast,
+    join_lookup,
+    materialize_sized,
+    most_used_rows,
+    table_bytes,
+)
 from lexmill.plans.partitioning import deal, widen
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
@@ -51,11 +57,7 @@ class TextCorpus:
         Those are null where ``by_word`` lacks it. The rows have the key and ``carried`` columns of
         their document. Unless ``by_word`` is very large, they lie together by document.
         """
-        by_word, size = materialize_sized(by_word)
-        documents = deal(self.documents.select(self.key, *carried, "text"), self.key)
-        tokens = documents.withColumn("word", F.explode_outer(F.split("text", " ")))
-        keyed = tokens.select(self.key, *carried, short_key("word").alias("word_key"))
-        return join_lookup(keyed, by_word, "word_key", "left", size=size)
+        return self._look_up(*materialize_sized(by_word), carried)
 
     def encode(self, vocabulary: DataFrame, *carried: str, size: int | None = None) -> DataFrame:
         """Each document's key, ``carried`` columns and ``terms``, which may be empty.
@@ -63,21 +65,57 @@ class TextCorpus:
         ``terms`` has the ``term_id`` of every occurrence of a vocabulary n-gram, in no set order.
         ``size`` bounds the vocabulary's bytes, where that is known.
         """
-        by_word = (
+        size = table_bytes(vocabulary.select("term", "term_id")) if size is None else size
+        by_word, by_word_size = materialize_sized(
             encode_terms(self.word_ngrams(), vocabulary, size)
             .groupBy("word_key")
             .agg(F.collect_list("term_id").alias("terms"))
         )
-        documents = self.look_up_tokens(by_word, *carried).groupBy(self.key, *carried)
+        spark = self.documents.sparkSession
+        if fits_broadcast(spark, by_word_size) or not fits_broadcast(spark, size):
+            tokens = self._look_up(by_word, by_word_size, carried)
+        else:
+            tokens = self._encode_in_place(by_word, vocabulary, carried)
+        documents = tokens.groupBy(self.key, *carried)
         return documents.agg(F.flatten(F.collect_list("terms")).alias("terms"))
 
+    def _tokens(self, carried: tuple[str, ...]) -> DataFrame:
+        documents = deal(self.documents.select(self.key, *carried, "text"), self.key)
+        tokens = documents.withColumn("word", F.explode_outer(F.split("text", " ")))
+        return tokens.select(self.key, *carried, "word", short_key("word").alias("word_key"))
+
+    def _uses(self) -> DataFrame:
+        return self.words.selectExpr("word_key", "occurrences AS uses")
+
+    def _look_up(self, by_word: DataFrame, size: int, carried: tuple[str, ...]) -> DataFrame:
+        tokens = self._tokens(carried).drop("word")
+        return join_lookup(tokens, by_word, "word_key", "left", size=size, uses=self._uses())
+
+    def _encode_in_place(
+        self, by_word: DataFrame, vocabulary: DataFrame, carried: tuple[str, ...]
+    ) -> DataFrame:
+        """Look the commonest words up, and slice the others against a vocabulary of checked size.
+
+        The words grow with the corpus and a pruned vocabulary does not, so no token is shuffled.
+        """
+        every = self._uses().join(by_word, "word_key", "left")
+        common = most_used_rows(every.withColumn("terms", F.coalesce("terms", F.array())))
+        tokens = self._tokens(carried).join(common, "word_key", "left")
+        missed = tokens.withColumn("word", F.when(F.col("terms").isNull(), F.col("word")))
+        ids = F.broadcast(vocabulary.select("term", F.array("term_id").alias("found")))
+        matched = explode_ngrams(missed, outer=True).join(ids, "term", "left")
+        return matched.withColumn("terms", F.coalesce("terms", "found"))
+
+
+def explode_ngrams(words: DataFrame, sizes: range = NGRAM_SIZES, outer: bool = False) -> DataFrame:
+    """One row for each occurrence of an n-gram, ``term``, in the column ``word``.
 
-def explode_ngrams(words: DataFrame, sizes: range = NGRAM_SIZES) -> DataFrame:
-    """One row for each occurrence of an n-gram, ``term``, in the column ``word``."""
-    windows = F.explode(token_windows("word", sizes[0], sizes[-1])).alias("_window")
+    With ``outer``, a word that has none keeps one row.
+    """
+    explode = F.explode_outer if outer else F.explode
     return (
-        words.select("*", windows)
-        .selectExpr("*", f"explode(sequence({sizes[0]}, length(_window))) AS _length")
+        words.withColumn("_window", explode(token_windows("word", sizes[0], sizes[-1])))
+        .withColumn("_length", explode(F.sequence(F.lit(sizes[0]), F.length("_window"))))
         .select(*words.columns, F.left("_window", "_length").alias("term"))
     )
 

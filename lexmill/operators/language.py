@@ -14,8 +14,8 @@ from lexmill.operators.profiles import (
     usable_samples,
     with_length_totals,
 )
-from lexmill.plans.joins import join_lookup, materialize_sized
-from lexmill.plans.partitioning import deal, widen
+from lexmill.plans.joins import fits_broadcast, join_lookup, materialize_sized, most_used_rows
+from lexmill.plans.partitioning import deal, spread, widen
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
 
@@ -24,6 +24,8 @@ UNDETECTED = "DetectorException"
 DEFAULT_LANGUAGE = "fr"
 # The probability that is added to that of every gram, seen or not.
 SMOOTHING = 0.00005
+# Each language is a column. More names than this mean that the labels are not languages.
+MAX_LANGUAGES = 1_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,10 @@ class LanguageDetector:
 
         With ``scope``, documents are judged by the grams that equal them in those columns.
         """
-        return cls._pivot(grams, dict(grams.groupBy("lang").count().collect()), scope)
+        sizes = dict(grams.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"the grams name more than {MAX_LANGUAGES} languages")
+        return cls._pivot(grams, sizes, scope)
 
     @classmethod
     def _pivot(cls, grams: DataFrame, sizes: dict[str, int], scope: tuple) -> "LanguageDetector":
@@ -94,12 +99,30 @@ class LanguageDetector:
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in values]
         piece, piece_key = explode_pieces(text), short_key("piece").alias("piece_key")
         by_gram, by_piece = [*self.scope, "gram"], [*self.scope, "piece_key"]
-        pieces = widen(documents).select(*self.scope, piece).distinct().select("*", piece_key)
+        pieces = widen(documents).select(*self.scope, piece).groupBy(*self.scope, "piece")
+        pieces = spread(pieces.agg(F.count("*").alias("uses")).select("*", piece_key))
         grams = explode_grams(pieces).withColumn("n_grams", F.lit(1))
         weighted = join_lookup(grams, self.weights, by_gram, "left", size=self.size)
-        scored, size = materialize_sized(weighted.groupBy(*by_piece).agg(*sums))
-        tokens = deal(documents, keys[0]).select(*keys, piece).select(*keys, piece_key)
-        return join_lookup(tokens, scored, by_piece, "left", size=size).groupBy(*keys).agg(*sums)
+        scored, size = materialize_sized(weighted.groupBy(*by_piece, "uses").agg(*sums))
+        tokens = deal(documents, keys[0]).select(*keys, piece).select("*", piece_key)
+        spark = documents.sparkSession
+        if fits_broadcast(spark, size) or not fits_broadcast(spark, self.size):
+            tokens = tokens.drop("piece")
+            tokens = join_lookup(tokens, scored, by_piece, "left", size=size, uses=scored)
+        else:
+            tokens = self._score_missed(tokens.join(most_used_rows(scored), by_piece, "left"))
+        return tokens.groupBy(*keys).agg(*sums)
+
+    def _score_missed(self, tokens: DataFrame) -> DataFrame:
+        """Score the pieces that were too rare to broadcast where they lie, gram by gram."""
+        by_gram = [*self.scope, "gram"]
+        scores = {name: f"gram_{name}" for name in self.weights.columns if name not in by_gram}
+        weights = F.broadcast(self.weights.withColumnsRenamed(scores))
+        missed = tokens.withColumn("piece", F.when(F.col("n_grams").isNull(), F.col("piece")))
+        grams = explode_grams(missed, outer=True).join(weights, by_gram, "left")
+        filled = {name: F.coalesce(name, of_gram) for name, of_gram in scores.items()}
+        counted = F.coalesce("n_grams", F.col("gram").isNotNull().cast("long"))
+        return grams.withColumns({**filled, "n_grams": counted})
 
 
 def detect_language(
@@ -108,7 +131,8 @@ def detect_language(
     """Add the likeliest language, or ``UNDETECTED``, as ``tag``. Null texts are dropped."""
     documents = documents.where(F.col(text).isNotNull())
     tags = detector.rank(documents, text, [key]).select(key, "tag")
-    return deal(documents, key).join(tags.hint("shuffle_hash"), key)
+    # Both sides already lie together by key, and a merge can spill.
+    return deal(documents, key).join(tags.hint("merge"), key)
 
 
 def filter_language(

@@ -18,19 +18,19 @@ def explode_pieces(text: str) -> Column:
     return F.explode_outer(F.split(text, " ")).alias("piece")
 
 
-def explode_grams(pieces: DataFrame) -> DataFrame:
+def explode_grams(pieces: DataFrame, outer: bool = False) -> DataFrame:
     """One row for each occurrence of a ``gram`` in the words of the column ``piece``.
 
     Grams are the substrings of one to three characters of a word with a space on each side,
-    except the lone space.
+    except the lone space. With ``outer``, a piece that has none keeps one row.
     """
     windows = "regexp_extract_all(concat(' ', _word, ' '), '(?=(.{2,3})).', 1)"
     lengths = "sequence(if(startswith(_window, ' '), 2, 1), length(_window))"
+    explode = F.explode_outer if outer else F.explode
     return (
-        spread(pieces)
-        .withColumn("_word", F.explode(letter_words("piece")))
-        .selectExpr("*", f"explode({windows}) AS _window")
-        .selectExpr("*", f"explode({lengths}) AS _length")
+        pieces.withColumn("_word", explode(letter_words("piece")))
+        .withColumn("_window", explode(F.expr(windows)))
+        .withColumn("_length", explode(F.expr(lengths)))
         .select(*pieces.columns, F.left("_window", "_length").alias("gram"))
     )
 
@@ -53,7 +53,7 @@ def count_grams(samples: DataFrame, keys: list[str]) -> DataFrame:
     Pieces are counted first, so that each distinct one is sliced only once.
     """
     pieces = widen(samples).select(*keys, explode_pieces("raw_text"))
-    grams = explode_grams(pieces.groupBy(*keys, "piece").count())
+    grams = explode_grams(spread(pieces.groupBy(*keys, "piece").count()))
     return grams.groupBy(*keys, "gram").agg(F.sum("count").alias("freq"))
 
 

@@ -1,5 +1,8 @@
 """Lookups into tables that are usually small, by keys that are usually skewed."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -37,24 +40,46 @@ def join_lookup(
     how: str = "inner",
     *,
     size: int | None = None,
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key: inner, left, semi or anti.
 
     The table is broadcast if its size allows; that is measured unless the caller knows a bound.
     Of a larger table only the rows of hot keys are broadcast. That serves most of a skewed input
-    in place, and no key is heavy in the rest, which is shuffled.
+    in place, null keys included, and no key is heavy in the rest, which is shuffled. A table of the
+    keys and their ``uses`` among the rows saves the pass that counts them.
     """
     spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
-    if fits_broadcast(spark, table.agg(_total_bytes(table)).first()[0] if size is None else size):
+    if fits_broadcast(spark, table_bytes(table) if size is None else size):
         return rows.join(F.broadcast(table), keys, how)
 
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    share = (counts.agg(F.sum("_rows")).first()[0] or 0) // KEY_SHARES + 1
-    hot_keys = materialize_for_join(counts.where(F.col("_rows") > share).select(*keys))
+    if uses is None:
+        uses = materialize(rows.groupBy(*keys).agg(F.count("*").alias("uses")))
+    share = (uses.agg(F.sum("uses")).first()[0] or 0) // KEY_SHARES + 1
+    hot_keys = uses.where(F.col("uses") > share).select(*keys, F.lit(True).alias("_hot"))
+    hot_keys = materialize_for_join(hot_keys)
     hot_table = materialize_for_join(table.join(hot_keys, keys, "left_semi"))
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_table, keys, how)
-    cold = rows.join(hot_keys, keys, "left_anti").join(table.hint("merge"), keys, how)
-    return hot.union(cold)
+    marked = rows.join(hot_keys, keys, "left")
+    stays = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_hot").isNotNull())
+    hot = marked.where(stays).join(hot_table, keys, how)
+    cold = marked.where(~stays).join(table.hint("merge"), keys, how)
+    return hot.union(cold).drop("_hot")
+
+
+def most_used_rows(table: DataFrame) -> DataFrame:
+    """As many of the rows with the highest ``uses`` as may be broadcast, by powers of two."""
+    level = F.floor(F.log2("uses"))
+    sizes, total, admitted = table.groupBy(level).agg(_total_bytes(table)).collect(), 0, []
+    for power, size in sorted(sizes, reverse=True):
+        total += size
+        if fits_broadcast(table.sparkSession, total):
+            admitted.append(power)
+    return F.broadcast(table.where(level.isin(admitted)).drop("uses"))
+
+
+def table_bytes(table: DataFrame) -> int:
+    """Measure the size of a table in memory."""
+    return table.agg(_total_bytes(table)).first()[0]
 
 
 def _total_bytes(table: DataFrame) -> Column:

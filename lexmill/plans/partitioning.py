@@ -9,8 +9,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 TEXT_BYTES_PER_TASK = 4 * 2**20
-# Beyond this many tasks per core, only ``spark.sql.shuffle.partitions`` asks for more.
+# Beyond this many tasks per core, tasks grow instead of multiplying, up to so many times that size.
 MAX_TASKS_PER_CORE = 16
+MAX_TASK_GROWTH = 16
 
 
 def deal(documents: DataFrame, key: str) -> DataFrame:
@@ -27,7 +28,8 @@ def task_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores * MAX_TASKS_PER_CORE)
-    return min(whole_waves(spark, _input_tasks(frame)), most)
+    tasks = _input_tasks(frame)
+    return min(whole_waves(spark, tasks), max(most, whole_waves(spark, tasks / MAX_TASK_GROWTH)))
 
 
 def whole_waves(spark: SparkSession, tasks: float) -> int:

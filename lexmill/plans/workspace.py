@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -18,6 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="lexmill-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
