@@ -19,7 +19,9 @@ from lexmill.sources.text import read_lines, read_records
 
 def register(commands) -> None:
     """Add this module's commands."""
-    _add_factorization(add_command(commands, embed, "labeled", "output"))
+    parser = add_command(commands, embed, "labeled", "output")
+    parser.add_argument("--partitions", type=int, help="spread the lines over this many tasks")
+    _add_factorization(parser)
     parser = add_command(commands, embed_raw, "records", "output", "profiles")
     add_language(parser)
     _add_factorization(parser)
@@ -29,14 +31,13 @@ def register(commands) -> None:
 
 def embed(spark: SparkSession, args: Namespace) -> None:
     """Build the vocabulary, the count matrix and a vector for each document and term."""
-    settings = FactorSettings(args.rank, args.iterations)
-    lines = read_lines(spark, args.labeled, number_as="line_id")
-    embed_corpus(lines, args.output, settings, band(args))
+    settings = FactorSettings(args.rank, args.iterations, solver=args.solver)
+    embed_corpus(spark, args.labeled, args.output, settings, band(args), args.partitions)
 
 
 def embed_raw(spark: SparkSession, args: Namespace) -> None:
     """Clean raw records, keep one language and embed; continues a stopped run."""
-    settings = FactorSettings(args.rank, args.iterations)
+    settings = FactorSettings(args.rank, args.iterations, solver=args.solver)
     profiles = read_language_profiles(spark, args.profiles)
     records = read_records(spark, args.records, number_as="record_id")
     chains.embed_raw_adverts(records, profiles, args.output, settings, band(args), args.language)
@@ -62,4 +63,10 @@ def _add_factorization(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--iterations", type=int, default=FactorSettings.iterations, help="least squares iterations"
     )
+    parser.add_argument(
+        "--solver",
+        choices=factorization.SOLVERS,
+        default=FactorSettings.solver,
+        help="'wide' takes more than 2**31 documents",
+    )
     add_band(parser)

@@ -98,12 +98,20 @@ def adverts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, folder)
 
 
-def lines_from_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def export_lines(lines: DataFrame) -> str:
+    """Write a table of numbered lines to a new folder, a null as an empty line."""
+    folder = scratch_path(lines.sparkSession, "lines")
+    write_lines(lines.orderBy(lines.columns[0]), "raw_text", folder)
+    return folder
+
+
+def lines_from_files(
+    spark: SparkSession, data_dir: str, table: str, *, keep_nulls: bool = False
+) -> DataFrame:
     """A table of lines, exported as text files and read as a job reads them, numbered from 0."""
-    folder, lines = scratch_path(spark, table), load_table(spark, data_dir, table).dropna()
-    number = lines.columns[0]
-    write_lines(lines.orderBy(number), "raw_text", folder)
-    return read_lines(spark, folder, number_as=number)
+    lines = load_table(spark, data_dir, table)
+    folder = export_lines(lines if keep_nulls else lines.dropna())
+    return read_lines(spark, folder, number_as=lines.columns[0])
 
 
 def profiles_from_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ def read_lines(
     spark: SparkSession,
     path: str,
     *,
+    where: Column | None = None,
     number_as: str | None = None,
     partitions: int | None = None,
     terminator: str | None = None,
@@ -23,9 +24,12 @@ def read_lines(
     """Read a file or folder into the column ``raw_text``.
 
     ``number_as`` names a further column for the line number, counted from 0 across all files in
-    the order of their names. ``partitions`` spreads the lines over that many tasks.
+    the order of their names. Lines that fail ``where`` are neither returned nor counted.
+    ``partitions`` spreads the lines over that many tasks.
     """
     lines = spark.read.text(path, lineSep=terminator).withColumnRenamed("value", "raw_text")
+    if where is not None:
+        lines = lines.where(where)
     if number_as:
         lines = _number_lines(lines, number_as)
     return lines.repartition(partitions) if partitions else lines
