@@ -4,8 +4,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lexmill.kernels.arrays import offsets_of
-
 # A pair of arrays for each level of a complete k-d tree, with one entry per node.
 Levels = list[tuple[np.ndarray, np.ndarray]]
 
@@ -15,20 +13,24 @@ TIE_MARGIN = 2 * 10.0**-TIE_DECIMALS
 
 
 class Regions(NamedTuple):
-    """The leaves of a k-d tree. Region i has the cells from ``first_cells[i]`` up to the next."""
+    """The leaves of a k-d tree, with the bounding box of every node."""
 
     splits: Levels
     boxes: Levels
-    first_cells: np.ndarray
-
-    def home_cells(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """For each point, one of the cells of the region that it falls into."""
-        region = region_of(points, self.splits)
-        first, stop = self.first_cells[region], self.first_cells[region + 1]
-        return first + hashes % (stop - first)
 
-    def cells_within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each pair of a point's row and a cell whose region reaches into the point's radius."""
+    @classmethod
+    def in_box(cls, splits: Levels, low: np.ndarray, high: np.ndarray) -> "Regions":
+        """The regions that the splits cut a box into."""
+        boxes = [(low[None], high[None])]
+        for axes, thresholds in splits:
+            lows, highs = (np.repeat(corners, 2, axis=0) for corners in boxes[-1])
+            left = 2 * np.arange(len(axes))
+            highs[left, axes] = lows[left + 1, axes] = thresholds
+            boxes.append((lows, highs))
+        return cls(splits, boxes)
+
+    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each pair of a point's row and a region that reaches into the point's radius."""
         rows, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         for level, (lows, highs) in enumerate(self.boxes):
             if level:
@@ -36,21 +38,27 @@ class Regions(NamedTuple):
             gaps = points[rows] - np.clip(points[rows], lows[nodes], highs[nodes])
             near = np.einsum("ij,ij->i", gaps, gaps) <= squared_radii[rows]
             rows, nodes = rows[near], nodes[near]
-        first = self.first_cells[nodes]
-        counts = self.first_cells[nodes + 1] - first
-        cells = np.repeat(first - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
-        return np.repeat(rows, counts), cells
+        return rows, nodes
 
 
 def median_splits(sample: np.ndarray, depth: int) -> Levels:
-    """The axis and threshold of every node, each halving its points along their widest axis."""
+    """The axis and threshold of every node, each halving its points along their widest axis.
+
+    Equal values stay together, and a threshold lies above the least value wherever it can.
+    """
     splits, groups = [], [sample]
     for _ in range(depth):
-        axes = [points.var(axis=0).argmax() for points in groups]
-        ordered = [points[points[:, axis].argsort()] for points, axis in zip(groups, axes)]
-        thresholds = [points[len(points) // 2, axis] for points, axis in zip(ordered, axes)]
+        axes, thresholds, halves = [], [], []
+        for points in groups:
+            axes.append(points.var(axis=0).argmax())
+            points = points[points[:, axes[-1]].argsort(kind="stable")]
+            values = points[:, axes[-1]]
+            middle = max(len(values) // 2, np.searchsorted(values, values[0], "right"))
+            thresholds.append(values[min(middle, len(values) - 1)])
+            cut = np.searchsorted(values, thresholds[-1])
+            halves += [points[: cut or 1], points[cut:]]
         splits.append((np.array(axes), np.array(thresholds)))
-        groups = [half for points in ordered for half in np.split(points, [len(points) // 2])]
+        groups = halves
     return splits
 
 

@@ -5,16 +5,20 @@ Unit vectors are divided into regions. Each vector first searches its own region
 closer one.
 """
 
-from collections.abc import Callable, Iterator
+import hashlib
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lexmill.functions.vectors import by_component, norm
-from lexmill.kernels.arrays import as_matrix, offsets_of, unflatten
+from lexmill.kernels.arrays import as_matrix, flatten, unflatten
 from lexmill.kernels.regions import (
     TIE_DECIMALS,
     TIE_MARGIN,
@@ -30,15 +34,19 @@ from lexmill.plans.partitioning import task_count
 from lexmill.plans.projections import with_column_once
 from lexmill.plans.workspace import materialize
 
-# The sample that shapes the regions. Its bound also bounds their number, and so every broadcast.
+# The sample that shapes the first regions. Its bound also bounds their number, and their broadcast.
 SAMPLE_POINTS_PER_REGION = 32
 MAX_SAMPLE_VALUES = 2**24
+# A cell that holds this many regions' worth of targets is divided again, into at most so many.
+CROWDED = 4
+MAX_SUBREGIONS = 256
 VISITORS_PER_GROUP = 8_192
 VISITORS_PER_STEP = 256
 POINTS_PER_ROUTING = 2_048
+NO_CELL = -1
 
-# Takes a batch of points; gives the row and the cell of each journey that they are to make.
-Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# Takes regions and a batch of points; gives the row and region of each journey they are to make.
+Route = Callable[[Regions, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -48,100 +56,158 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, tolerance: float = 0.0, region_size: int = 2_048
+    vectors: DataFrame,
+    count: int,
+    tolerance: float = 0.0,
+    region_size: int = 2_048,
+    reach: float = 1.0,
 ) -> DataFrame:
     """For each ``id``, its closest others: ``place``, ``neighbour`` and their true ``cosine``.
 
     The result is exact by default. With a ``tolerance``, regions that could improve on the last
-    neighbour's cosine by no more than that are skipped, and no cosine falls further short.
+    neighbour's cosine by no more than that are skipped, and no cosine falls further short. A
+    ``reach`` below 1 searches only that share of the remaining distance. It misses a few
+    neighbours, but keeps the regions that a point visits few however many there are.
     """
-    points = materialize(unit_vectors(vectors)).withColumn("floor", F.lit(-2.0))
+    points = materialize(unit_vectors(vectors))
+    points = points.withColumns({"home": F.lit(NO_CELL).cast("long"), "floor": F.lit(-2.0)})
     # Of equal vectors only the first few can ever be listed, however many copies there are.
     targets = top_per_group(points, ["features"], ["id"], count + 1).drop("place")
     index = _RegionIndex(materialize(targets), region_size)
-    at_home = materialize(index.search(index.home_visits(points), count + 1))
-    elsewhere = index.search(index.further_visits(at_home.drop("matches"), tolerance), count + 1)
-    found = at_home.union(elsewhere).select("id", F.inline("matches")).where("id != neighbour")
+    at_home = materialize(index.search(index.send(points, _go_home), count + 1))
+    further = index.send(at_home.drop("matches"), partial(_go_further, tolerance, reach))
+    found = at_home.union(index.search(further, count + 1))
+    found = found.select("id", F.inline("matches")).where("id != neighbour")
     closeness = [F.round("cosine", TIE_DECIMALS).desc(), "neighbour"]
     best = top_per_group(found, ["id"], closeness, count)
     return best.select("id", "place", "neighbour", "cosine")
 
 
 class _RegionIndex:
-    """Target vectors by cell. A region is one cell, or is hashed into several if it is crowded.
+    """Target vectors in cells of bounded size.
 
-    Points travel to a ``cell`` in arrays of ``members``, which shuffle far cheaper than rows.
+    The first tree of regions is broadcast. Each further tier is a table that divides the cells
+    which are still crowded, so the index deepens with the data. Points travel to a ``cell`` in
+    arrays of ``members``, which shuffle far cheaper than rows.
     """
 
     def __init__(self, targets: DataFrame, region_size: int):
         size, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
-        self.width = width or 1
-        regions = _divide(targets, size, self.width, region_size)
-        self.cells = int(regions.first_cells[-1])
+        self.width, self.region_size, self.tiers = width or 1, region_size, []
+        regions, sizes = _divide(targets, size, self.width, region_size)
+        self.cells = 2 ** len(regions.splits)
         self.shared = targets.sparkSession.sparkContext.broadcast(tuple(regions))
-        self.targets = self.home_visits(targets)
+        self.targets = self.send(targets, _go_home)
+        if sizes.max(initial=0) > CROWDED * region_size:
+            self._deepen()
 
-    def home_visits(self, points: DataFrame) -> DataFrame:
-        """Send each point to its own cell."""
-        shared, width = self.shared, self.width
+    def send(self, points: DataFrame, route: Route) -> DataFrame:
+        """Take points down through all tiers, to the cells that the route gives them."""
+        shared = self.shared
 
-        def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            features, hashes = as_matrix(batch["features"], width), batch["hash"].to_numpy()
-            return np.arange(len(batch)), Regions(*shared.value).home_cells(features, hashes)
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _journeys(pa.table(batch), Regions(*shared.value), 0, route)
 
-        return _send(points, route)
+        layout = points.selectExpr("0L AS cell", "array(struct(*)) AS members")
+        visits = points.mapInArrow(enter, layout.schema.toNullable())
+        for tier in self.tiers:
+            visits = self._descend(visits, tier, route)
+        return visits
 
-    def further_visits(self, points: DataFrame, tolerance: float) -> DataFrame:
-        """Send each point to all other cells that could raise its floor beyond the tolerance."""
-        shared, width = self.shared, self.width
+    def search(self, visits: DataFrame, count: int) -> DataFrame:
+        """The visitors that have ``matches`` in a cell, their floor raised to the last of these."""
+        layout = visits.selectExpr("inline(members)").selectExpr(
+            "*", "array(struct(id AS neighbour, floor AS cosine)) AS matches"
+        )
+        width = self.width
 
-        def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            regions, features = Regions(*shared.value), as_matrix(batch["features"], width)
-            # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
-            squared_radii = 2 - 2 * (batch["floor"].to_numpy() + tolerance - TIE_MARGIN)
-            rows, cells = regions.cells_within(features, squared_radii)
-            away = cells != regions.home_cells(features, batch["hash"].to_numpy())[rows]
-            return rows[away], cells[away]
+        def compare(cell: int, visiting: pa.Table, resident: pa.Table) -> Iterator[pa.RecordBatch]:
+            residents = _members(resident["hosts"]).sort_by("id")
+            names = residents["id"].combine_chunks()
+            targets = as_matrix(residents["features"], width)
+            for step in _members(visiting["members"]).to_batches(VISITORS_PER_STEP):
+                home = step.schema.get_field_index("home"), "home", pa.repeat(cell, len(step))
+                yield _with_matches(step.set_column(*home), names, targets, count)
+
+        hosts = self.targets.withColumnRenamed("members", "hosts")
+        return self._meet(visits, hosts, compare, layout.schema.toNullable())
+
+    def _deepen(self) -> None:
+        """Add tiers while there are crowded cells, and dividing them makes the largest smaller."""
+        before = math.inf
+        while True:
+            self.targets = materialize(self.targets)
+            tier = materialize(self._crowded_cells())
+            crowded, largest = tier.agg(F.count("*"), F.max("size")).first()
+            if not crowded or largest >= before:
+                return
+            self.tiers.append(tier)
+            self.targets, before = self._descend(self.targets, tier, _go_home), largest
+            self.cells += crowded * MAX_SUBREGIONS
+
+    def _crowded_cells(self) -> DataFrame:
+        """The size, bounding box and a bounded sample of each cell that should be divided."""
+        sizes = self.targets.groupBy("cell").agg(F.sum(F.size("members")).alias("size"))
+        crowded = sizes.where(F.col("size") > CROWDED * self.region_size)
+        members = join_lookup(self.targets, crowded, "cell", size=32 * self.cells)
+        regions = F.least(F.col("size") / self.region_size, F.lit(MAX_SUBREGIONS))
+        picked = F.pmod(F.xxhash64("id", "cell"), "size") < regions * SAMPLE_POINTS_PER_REGION
+        return members.select("cell", "size", F.inline("members")).groupBy("cell", "size").agg(
+            by_component("min", "features", self.width).alias("low"),
+            by_component("max", "features", self.width).alias("high"),
+            F.collect_list(F.when(picked, F.col("features"))).alias("sample"),
+        )
 
-        return _send(points, route)
+    def _descend(self, visits: DataFrame, tier: DataFrame, route: Route) -> DataFrame:
+        """Move the visitors of a tier's cells on into their parts. All others stay."""
+        region_size = self.region_size
 
-    def search(self, visits: DataFrame, count: int) -> DataFrame:
-        """The visitors that have ``matches`` in a cell, their floor raised to the last of these.
+        def divide(cell: int, visiting: pa.Table, resident: pa.Table) -> Iterable[pa.RecordBatch]:
+            if not len(resident):
+                return visiting.select(["cell", "members"]).to_batches()
+            (facts,) = resident.to_pylist()
+            depth = min(facts["size"] // region_size, MAX_SUBREGIONS - 1).bit_length()
+            splits = median_splits(np.array(facts["sample"] or [facts["low"]]), depth)
+            regions = Regions.in_box(splits, np.array(facts["low"]), np.array(facts["high"]))
+            # Parts are numbered from a hash of their cell, which suits any depth of division.
+            first = int.from_bytes(hashlib.sha256(b"%d" % cell).digest()[:8]) >> 2
+            return _journeys(_members(visiting["members"]), regions, first, route)
+
+        return self._meet(visits, tier, divide, visits.schema)
+
+    def _meet(
+        self, visits: DataFrame, residents: DataFrame, work: Callable, schema: StructType
+    ) -> DataFrame:
+        """Call ``work`` with each cell's number, its visits and its rows of ``residents``.
 
         A much visited cell is copied, so that no task gets more than a bounded group of visitors.
         """
-        visits, width, size = materialize(visits), self.width, 32 * self.cells
+        visits, size = materialize(visits), 32 * self.cells
         groups = F.ceil(F.sum(F.size("members")) / VISITORS_PER_GROUP).alias("groups")
-        load = visits.groupBy("cell").agg(groups)
+        load, tasks = visits.groupBy("cell").agg(groups), task_count(visits)
         guests = join_lookup(visits, load, "cell", size=size).selectExpr(
             "members", "cell", "pmod(xxhash64(members[0].id, cell), groups) AS group"
         )
-        hosts = join_lookup(self.targets, load, "cell", size=size).selectExpr(
-            "members AS hosts", "cell AS host_cell", "explode(sequence(0L, groups - 1)) AS copy"
-        )
-        layout = visits.selectExpr("inline(members)").selectExpr(
-            "*", "array(struct(id AS neighbour, floor AS cosine)) AS matches"
-        )
-        schema, tasks = layout.schema.toNullable(), task_count(visits)
+        hosts = join_lookup(residents, load, "cell", size=size).withColumnRenamed("cell", "host")
+        hosts = hosts.selectExpr("*", "explode(sequence(0L, groups - 1)) AS copy")
 
-        def compare(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-            residents = _members(resident["hosts"]).sort_by("id")
-            names = residents["id"].combine_chunks()
-            targets = as_matrix(residents["features"], width)
-            steps = _members(visiting["members"]).to_batches(VISITORS_PER_STEP)
-            matched = [_with_matches(step, names, targets, count) for step in steps]
-            return pa.Table.from_batches(matched, to_arrow_schema(schema))
+        def run(key: tuple, visiting: pa.Table, resident: pa.Table) -> pa.Table:
+            batches, layout = work(key[0].as_py(), visiting, resident), to_arrow_schema(schema)
+            return pa.Table.from_batches((batch.cast(layout) for batch in batches), layout)
 
         return (
             guests.repartition(tasks, "cell", "group")
             .groupBy("cell", "group")
-            .cogroup(hosts.repartition(tasks, "host_cell", "copy").groupBy("host_cell", "copy"))
-            .applyInArrow(compare, schema)
+            .cogroup(hosts.repartition(tasks, "host", "copy").groupBy("host", "copy"))
+            .applyInArrow(run, schema)
         )
 
 
-def _divide(targets: DataFrame, size: int, width: int, region_size: int) -> Regions:
-    """Split space by a bounded sample, then measure each region over all of its targets."""
+def _divide(
+    targets: DataFrame, size: int, width: int, region_size: int
+) -> tuple[Regions, np.ndarray]:
+    """Split space by a bounded sample, then measure and count each region over all targets."""
     wanted = min(size // region_size, MAX_SAMPLE_VALUES // width // SAMPLE_POINTS_PER_REGION)
     fraction = min(wanted * SAMPLE_POINTS_PER_REGION / max(size, 1), 1.0)
     sample = as_matrix(targets.sample(fraction, seed=0).select("features").toArrow()[0], width)
@@ -155,25 +221,38 @@ def _divide(targets: DataFrame, size: int, width: int, region_size: int) -> Regi
     corners = [by_component(edge, "features", width) for edge in ("min", "max")]
     measured = targets.groupBy(locate("features")).agg(F.count("*"), *corners).toArrow()
     occupied, members, low, high = measured.columns
-    cells = np.ones(2**depth, dtype=np.int64)
-    cells[occupied] += members.to_numpy() // (2 * region_size)
     lows, highs = (np.full((2**depth, width), edge) for edge in (np.inf, -np.inf))
     lows[occupied], highs[occupied] = as_matrix(low, width), as_matrix(high, width)
-    return Regions(splits, nested_boxes(lows, highs), offsets_of(cells))
-
-
-def _send(points: DataFrame, route: Route) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pa.table(batch).to_batches(POINTS_PER_ROUTING):
-                rows, destinations = route(part)
-                cells, sizes = np.unique(destinations, return_counts=True)
-                members = pa.StructArray.from_arrays(part.columns[1:], part.column_names[1:])
-                travellers = members.take(rows[destinations.argsort(kind="stable")])
-                yield pa.record_batch({"cell": cells, "members": unflatten(travellers, sizes)})
-
-    schema = points.selectExpr("0L AS cell", "array(struct(*)) AS members").schema.toNullable()
-    return points.selectExpr("xxhash64(id) AS hash", "*").mapInArrow(pack, schema)
+    return Regions(splits, nested_boxes(lows, highs)), members.to_numpy()
+
+
+def _go_home(regions: Regions, points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    features = flatten(points["features"]).reshape(len(points), -1)
+    return np.arange(len(points)), region_of(features, regions.splits)
+
+
+def _go_further(
+    tolerance: float, reach: float, regions: Regions, points: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """The regions within reach that could raise a point's floor beyond the tolerance."""
+    features = flatten(points["features"]).reshape(len(points), -1)
+    # Unit vectors of cosine c lie at a squared distance of 2 - 2c.
+    squared_radii = 2 - 2 * (points["floor"].to_numpy() + tolerance - TIE_MARGIN)
+    return regions.within(features, reach**2 * squared_radii)
+
+
+def _journeys(
+    points: pa.Table, regions: Regions, first_cell: int, route: Route
+) -> Iterator[pa.RecordBatch]:
+    """Pack points by the cells that they go to. None goes to the home that it has searched."""
+    for part in filter(len, points.to_batches(POINTS_PER_ROUTING)):
+        rows, reached = route(regions, part)
+        away = first_cell + reached != part["home"].to_numpy()[rows]
+        rows, destinations = rows[away], first_cell + reached[away]
+        cells, sizes = np.unique(destinations, return_counts=True)
+        members = pa.StructArray.from_arrays(part.columns, part.column_names)
+        travellers = members.take(rows[destinations.argsort(kind="stable")])
+        yield pa.record_batch({"cell": cells, "members": unflatten(travellers, sizes)})
 
 
 def _members(packed: pa.ChunkedArray) -> pa.Table:

@@ -14,17 +14,25 @@ CELLS = "row_id long, term_id int, tf long"
 VECTORS = "id long, features array<double>"
 
 
-@pytest.mark.parametrize("first_row", [0, 2**40])
-def test_a_low_rank_matrix_is_recovered_whatever_its_ids(spark, first_row):
+@pytest.mark.parametrize("solver, first_row", [("mllib", 0), ("wide", 0), ("wide", 2**40)])
+def test_a_low_rank_matrix_is_recovered_whatever_its_ids(spark, solver, first_row):
     random = np.random.default_rng(0)
     matrix = random.integers(1, 5, (30, 2)) @ random.integers(1, 5, (2, 12))
     known = [(first_row + i, j, int(n)) for (i, j), n in np.ndenumerate(matrix) if (i + j) % 7]
     cells = frame(spark, known, CELLS)
-    predicted = factorize(cells, FactorSettings(rank=3, iterations=6)).predict(cells).collect()
+    factors = factorize(cells, FactorSettings(rank=3, iterations=6, solver=solver))
+    for side in (factors.documents, factors.terms):
+        assert side.dtypes == [("id", "bigint"), ("features", "array<float>")]
+    predicted = factors.predict(cells).collect()
     assert len(predicted) == len(known)
     assert np.std([row.tf - row.prediction for row in predicted]) < 0.05 * matrix.std()
 
 
+def test_ids_beyond_the_chosen_solver_are_an_error(spark):
+    with pytest.raises(ValueError, match="solver 'wide'"):
+        factorize(frame(spark, [(2**31, 0, 1)], CELLS))
+
+
 def test_an_empty_matrix_has_no_vectors(spark):
     assert factorize(frame(spark, [], CELLS)).documents.count() == 0
 
@@ -72,6 +80,16 @@ def test_a_tolerance_bounds_the_shortfall_of_every_neighbour(spark, crowded_poin
     assert 0 < shortfall.max() <= 0.02
 
 
+def test_cells_stay_small_beyond_the_broadcast_regions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", 128)
+    monkeypatch.setattr(neighbours, "MAX_SUBREGIONS", 8)
+    points = enumerate(np.random.default_rng(0).normal(size=(3_000, 4)).tolist())
+    targets = frame(spark, points, VECTORS).selectExpr("*", "-1L AS home", "-2D AS floor")
+    index = neighbours._RegionIndex(targets, 16)
+    sizes = [n for _, n in index.targets.groupBy("cell").agg(F.sum(F.size("members"))).collect()]
+    assert len(index.tiers) >= 2 and sum(sizes) == 3_000 and max(sizes) <= neighbours.CROWDED * 16
+
+
 def test_few_vectors_have_few_neighbours(spark):
     vectors = frame(spark, [(1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [0.0, 0.0])], VECTORS)
     assert rows_of(nearest_neighbours(vectors, 5)) == [(1, 1, 2, -1.0), (2, 1, 1, -1.0)]

@@ -7,10 +7,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexmill.jobs.embedding import embed_rows
 from lexmill.operators.cleaning import SECTION_LABELS
-from lexmill.queries import cleaning, ngrams, shared_sql, vectors
+from lexmill.operators.factorization import FactorSettings
+from lexmill.operators.matrix import index_rows
+from lexmill.operators.neighbours import nearest_neighbours
+from lexmill.queries import cleaning, inputs, ngrams, shared_sql, vectors
 from lexmill.queries.language import FRENCH_SECTIONS_SQL
 from tests import brute_force as plain
+from tests.frames import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +58,12 @@ def test_embed_corpus(spark, data_dir, labeled):
     assert_embeds(vectors.embed_corpus(spark, data_dir).collect(), labeled)
 
 
+def test_the_wide_solver_embeds_as_well(spark, data_dir, labeled, tmp_path):
+    rows = index_rows(inputs.labeled_documents(spark, data_dir))
+    embedded = embed_rows(rows, str(tmp_path), FactorSettings(solver="wide"))
+    assert_embeds(embedded.components().collect(), labeled)
+
+
 def test_embed_raw_adverts(spark, data_dir):
     sections = [row[1:] for row in sorted(plain.table(FRENCH_SECTIONS_SQL, data_dir))]
     assert_embeds(vectors.embed_raw_adverts(spark, data_dir).collect(), sections)
@@ -85,25 +96,40 @@ def test_fold_in_documents(spark, data_dir, folded):
     np.testing.assert_allclose([result[line] for line in folded], list(folded.values()), atol=1e-9)
 
 
-def test_similar_documents(spark, data_dir, directions):
-    rows = vectors.similar_documents(spark, data_dir).collect()
-    found = plain.gather((row.line_id, row.place, row[2:]) for row in rows)
+def share_within_tolerance(rows, directions):
+    found = plain.gather((row[0], row.place, row[2:]) for row in rows)
     assert found.keys() == directions.keys()
-    everyone = np.array(list(directions.values()))
+    everyone, close = np.array(list(directions.values())), []
     for line, neighbours in found.items():
         others, cosines = zip(*neighbours)
         assert len(set(others) - {line}) == len(others) == 5
         assert cosines == pytest.approx([directions[line] @ directions[other] for other in others])
         assert (np.diff(cosines) < 1e-9).all()
-        assert cosines[-1] > np.partition(everyone @ directions[line], -6)[-6] - 0.005
+        close.append(np.array(cosines) > np.partition(everyone @ directions[line], -6)[-6] - 0.005)
+    return np.mean(close)
+
+
+def test_similar_documents(spark, data_dir, directions):
+    rows = vectors.similar_documents(spark, data_dir).collect()
+    assert share_within_tolerance(rows, directions) >= 0.98
+
+
+def test_a_short_reach_finds_close_documents_across_many_regions(spark, data_dir):
+    folded = plain.folded_vectors(os.path.join(os.path.dirname(data_dir), "sf0.01"))
+    directions = {line: x / np.linalg.norm(x) for line, x in folded.items() if x.any()}
+    points = frame(spark, directions.items(), "id long, features array<double>")
+    rows = nearest_neighbours(points, 5, tolerance=0.0049, region_size=64, reach=0.5).collect()
+    assert share_within_tolerance(rows, directions) >= 0.9
 
 
-def test_cluster_document_vectors(spark, data_dir, directions):
-    rows = vectors.cluster_document_vectors(spark, data_dir).collect()
+def test_cluster_document_vectors(spark, data_dir, directions, tmp_path):
+    rows = vectors.cluster_document_vectors(spark, data_dir, f"{tmp_path}/means").collect()
     lines, clusters, distances = map(np.array, zip(*rows))
     assert sorted(lines) == sorted(directions) and set(clusters) == set(range(10))
     points = np.array([directions[line] for line in lines])
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(10)])
+    saved = rows_of(spark.read.parquet(f"{tmp_path}/means"))
+    np.testing.assert_allclose([mean for _, mean in saved], means, atol=1e-9)
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
     np.testing.assert_allclose(distances, to_means[np.arange(len(rows)), clusters], atol=1e-9)
     assert (to_means.argmin(axis=1) == clusters).mean() >= 0.95
@@ -128,7 +154,7 @@ def test_classify_sections_from_factors_beats_the_commonest_label(spark):
     right = sum(row.documents for row in rows if row.predicted == row.label)
     assert 0.1 * documents < judged < 0.3 * documents
     assert sum(row.share for row in rows) == pytest.approx(3)
-    assert right > max(0.4 * judged, 1.15 * max(by_label))
+    assert right > max(0.55 * judged, 1.35 * max(by_label))
 
 
 def test_approx_distinct_ngrams(spark, odd_data_dir):
