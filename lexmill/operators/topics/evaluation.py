@@ -13,7 +13,13 @@ from lexmill.functions.vectors import dot
 from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.sampling import infer_topics, resample_documents
-from lexmill.operators.topics.states import at_known_terms, known_terms, theta, topic_mix
+from lexmill.operators.topics.states import (
+    at_known_terms,
+    is_sampled,
+    known_terms,
+    theta,
+    topic_mix,
+)
 from lexmill.operators.topics.training import TrainingSettings, start_training, train_lda
 from lexmill.plans.concurrency import run_together
 from lexmill.plans.groups import top_overall
@@ -33,10 +39,18 @@ def document_likelihoods(states: DataFrame, model: TopicModel, key: str = "doc_i
         known_terms(model.num_terms).alias("terms"),
         at_known_terms("topics", model.num_terms).alias("topics"),
     )
-    mixture = F.transform(
-        topic_mix(model.num_topics),
-        lambda n: theta(n, F.size("topics"), model.num_topics, model.alpha),
-    )
+    return _likelihoods(known, topic_mix(model.num_topics), model, key)
+
+
+def inferred_likelihoods(corpus: DataFrame, model: TopicModel, key: str = "doc_id") -> DataFrame:
+    """Like :func:`document_likelihoods`, for documents whose topics have to be inferred."""
+    inferred = infer_topics(corpus, model, key).select(key, "mean_counts")
+    known = corpus.select(key, known_terms(model.num_terms).alias("terms")).join(inferred, key)
+    return _likelihoods(known, F.col("mean_counts"), model, key)
+
+
+def _likelihoods(known: DataFrame, mix: Column, model: TopicModel, key: str) -> DataFrame:
+    mixture = F.transform(mix, lambda n: theta(n, F.size("terms"), model.num_topics, model.alpha))
     tokens = with_column_once(known, "theta", mixture).select(
         key, "theta", F.explode("terms").alias("term_no")
     )
@@ -58,12 +72,15 @@ def perplexity(
 ) -> DataFrame:
     """One row: ``documents``, ``tokens``, the standard ``perplexity`` and ``repeat_weighted``.
 
-    ``resample`` first redraws the topics once under the model.
+    Documents without valid topics have them inferred. ``resample`` first redraws those of the
+    others once under the model.
     """
+    sampled = states.where(is_sampled(model.num_topics))
     if resample:
-        states = resample_documents(states, model, key)
+        sampled = resample_documents(sampled, model, key)
+    inferred = inferred_likelihoods(states.where(~is_sampled(model.num_topics)), model, key)
     tokens, likelihood = F.sum("n_tokens"), F.sum("log_likelihood")
-    return document_likelihoods(states, model, key).agg(
+    return document_likelihoods(sampled, model, key).union(inferred).agg(
         F.count("*").alias("documents"),
         F.coalesce(tokens, F.lit(0)).alias("tokens"),
         _perplexity(likelihood, tokens).alias("perplexity"),

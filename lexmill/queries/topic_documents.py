@@ -118,9 +118,9 @@ PERPLEXITY_SQL = f"""
 
 
 def perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the saved model explains the sampled documents, after redrawing their topics."""
-    documents, model = inputs.sampled_states(spark, data_dir), inputs.saved_model(spark, data_dir)
-    return evaluation.perplexity(documents, model, resample=True)
+    """How well the saved model explains all saved documents, their topics redrawn or inferred."""
+    documents = load_table(spark, data_dir, "topic_states")
+    return evaluation.perplexity(documents, inputs.saved_model(spark, data_dir), resample=True)
 
 
 def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:

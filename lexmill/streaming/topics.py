@@ -3,9 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.jobs.model_store import ModelStore
+from lexmill.operators.topics.counts import merge_topic_counts
 from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import TopicModel
 from lexmill.operators.topics.sampling import explode_inferred, infer_topics
@@ -50,10 +52,13 @@ def retraining_stream(
     settings: TrainingSettings,
     output: str,
     run: StreamRun,
+    half_life: float | None = None,
 ) -> StreamingQuery:
     """Retrain on each batch of documents, starting from the model of the batch before.
 
-    Topics keep their numbers, and the vocabulary grows to take in new terms. ``output`` is a
+    A batch's counts are added to the earlier ones, which fade by half for every ``half_life``
+    tokens that arrive: by default, as many as the model holds. A small batch thus changes little,
+    and topics keep their numbers. The vocabulary grows to take in new terms. ``output`` is a
     :class:`VersionedFolder` with a ``model`` and the ``rejected`` lines for each batch.
     """
 
@@ -67,7 +72,8 @@ def retraining_stream(
         corpus = parse_id_corpus(arrived)
         if terms_in_use := corpus.agg(vocabulary_size()).first()[0]:
             grown = replace(settings, num_terms=max(terms_in_use, model.num_terms))
-            model = train_lda(corpus, grown, "line_id", initial=model).model
+            learned = train_lda(corpus, grown, "line_id", initial=model).model
+            model = _carry_forward(model, learned, half_life or max(model.totals.sum(), 1))
 
         def write(path: str) -> None:
             run_together(
@@ -79,3 +85,10 @@ def retraining_stream(
         versions.add(write, {"stream": run.checkpoint, "batch": batch})
 
     return run.for_each_batch(lines, retrain)
+
+
+def _carry_forward(earlier: TopicModel, learned: TopicModel, half_life: float) -> TopicModel:
+    retained = float(0.5 ** (learned.totals.sum() / half_life))
+    faded = earlier.counts.select("topic", "term_no", (F.col("n") * retained).alias("n"))
+    counts = merge_topic_counts(faded, learned.counts).where("n > 0")
+    return replace(learned, counts=counts, totals=retained * earlier.totals + learned.totals)

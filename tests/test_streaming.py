@@ -119,4 +119,8 @@ def test_retraining(spark, run_with_crash, output, model):
     run_with_crash("id_lines", ID_LINES, start)
     history = VersionedFolder(spark, output).history()
     models = [load_topic_model(spark, f"{version.path}/model") for version in history]
-    assert [(each.num_terms, each.totals.sum()) for each in models] == [(4, 3), (8, 3)]
+    first = 200 * 0.5 ** (3 / 200) + 3
+    assert [each.num_terms for each in models] == [4, 8]
+    for each, total in zip(models, [first, first * 0.5 ** (3 / first) + 3]):
+        counted = sum(cell.n for cell in each.counts.collect())
+        assert [each.totals.sum(), counted] == pytest.approx([total, total])

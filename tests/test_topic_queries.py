@@ -7,8 +7,15 @@ from itertools import chain
 import numpy as np
 import pytest
 
-from lexmill.queries import shared_sql, streams, topic_documents, topic_training
+from lexmill.operators.topics import evaluation
+from lexmill.operators.topics.training import TrainingSettings
+from lexmill.queries import inputs, shared_sql, streams, topic_documents, topic_training
 from lexmill.queries.language import FRENCH_SECTIONS_SQL
+from lexmill.sources.models import load_topic_model
+from lexmill.sources.tables import SCHEMAS, load_table
+from lexmill.sources.versions import VersionedFolder
+from lexmill.streaming.arrivals import StreamRun, read_arrivals
+from lexmill.streaming.topics import retraining_stream
 from tests import brute_force as plain
 
 
@@ -152,9 +159,29 @@ def test_retrain_topics(spark, data_dir, known, saved):
 def test_stream_retrain_topics(spark, data_dir, documents, saved):
     rows = streams.stream_retrain_topics(spark, data_dir).collect()
     assert {row.version for row in rows} == {0, 1, 2, 3}
-    trained = [row[1:] for row in rows if row.version]
-    assert sum(n for _, _, n in trained) == pytest.approx(sum(map(len, documents.values())))
-    assert topics_in_place(plain.count_matrix(trained), saved) >= 8
+    versions = [[row[1:] for row in rows if row.version == number] for number in range(4)]
+    totals = [sum(n for _, _, n in cells) for cells in versions]
+    tokens = sum(map(len, documents.values()))
+    assert totals == sorted(totals) and (1 - math.log(2)) * tokens <= totals[3] - totals[0] < tokens
+    assert {term for _, term, _ in versions[3]} >= set(chain(*documents.values()))
+    assert all(topics_in_place(plain.count_matrix(cells), saved) >= 8 for cells in versions)
+
+
+def test_retraining_survives_a_tiny_batch_and_restarts(spark, data_dir, documents, saved, tmp_path):
+    lines, middle = load_table(spark, data_dir, "id_lines"), sorted(documents)[len(documents) // 2]
+    arrivals, output, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    initial = inputs.saved_model(spark, data_dir)
+    settings = TrainingSettings.following(initial, sweeps=10)
+    for side in "<=>":
+        lines.where(f"line_id {side} {middle}").coalesce(1).write.mode("append").parquet(arrivals)
+        stream = read_arrivals(spark, arrivals, SCHEMAS["id_lines"])
+        run = StreamRun(checkpoint)
+        retraining_stream(stream, initial, settings, output, run).awaitTermination()
+    history = VersionedFolder(spark, output).history()
+    assert len(history) == 3
+    for version in history:
+        cells = load_topic_model(spark, f"{version.path}/model").counts.collect()
+        assert topics_in_place(plain.count_matrix(cells), saved) >= 8
 
 
 def test_cluster_text_by_topic(spark, data_dir):
@@ -298,8 +325,20 @@ def test_heldout_perplexity(spark, data_dir, documents, known, saved, inferred_p
     assert row.uniform_perplexity == pytest.approx(even, rel=1e-9)
 
 
-def test_redrawing_lowers_the_perplexity_of_stored_topics(spark, data_dir):
+def test_redrawing_lowers_the_perplexity_and_no_document_is_left_out(spark, data_dir, saved):
     (row,) = topic_documents.perplexity(spark, data_dir).collect()
-    ((count, tokens, before, _),) = plain.table(topic_documents.PERPLEXITY_SQL, data_dir)
-    assert (row.documents, row.tokens) == (count, tokens)
+    ((_, _, before, _),) = plain.table(topic_documents.PERPLEXITY_SQL, data_dir)
+    known = f"len([term FOR term IN terms IF term < {len(saved)}])"
+    sizes = f"SELECT count(*), sum({known}) FROM topic_states WHERE {known} > 0"
+    assert [(row.documents, row.tokens)] == plain.table(sizes, data_dir)
     assert row.repeat_weighted < row.perplexity < before
+
+
+@pytest.mark.parametrize("resample", [False, True])
+def test_perplexity_infers_the_topics_of_unsampled_documents(spark, data_dir, resample):
+    unsampled = load_table(spark, data_dir, "topic_states").where("topics IS NULL")
+    model = inputs.saved_model(spark, data_dir)
+    inferred = evaluation.heldout_perplexity(unsampled, model).first()
+    row = evaluation.perplexity(unsampled, model, resample=resample).first()
+    assert row.tokens == inferred.tokens > 0
+    assert row.perplexity == pytest.approx(inferred.perplexity)
