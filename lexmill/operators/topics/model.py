@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexmill.functions.vectors import double_array
 from lexmill.plans.joins import fits_broadcast, join_lookup
@@ -142,3 +144,19 @@ def counts_from_vectors(vectors: DataFrame) -> DataFrame:
     """The inverse of :func:`topic_vectors`."""
     cells = F.arrays_zip(F.col("indices").alias("term_no"), F.col("values").alias("n"))
     return vectors.select("topic", F.inline(cells))
+
+
+def to_ml_vectors(model: TopicModel) -> DataFrame:
+    """Each ``topic`` with its ``total``, and its counts as a sparse MLlib vector ``features``."""
+    rows = topic_vectors(model, span=max(model.num_terms, 1))
+    stored = F.struct(F.lit(0).alias("type"), "size", "indices", "values").alias("features")
+    parsed = F.from_json(F.to_json(F.struct(stored)), StructType().add("features", VectorUDT()))
+    return rows.select("topic", "total", parsed["features"].alias("features"))
+
+
+def counts_from_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """The non-zero counts in ``topic`` and ``features``, which may be sparse or dense."""
+    parts = vectors.select("topic", F.unwrap_udt("features").alias("vector"))
+    cells = parts.select("topic", "vector.indices", F.posexplode("vector.values").alias("pos", "n"))
+    term = "coalesce(get(indices, pos), pos) AS term_no"
+    return cells.selectExpr("topic", term, "n").where("n != 0")

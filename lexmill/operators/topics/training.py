@@ -1,5 +1,6 @@
 """Training a topic model: sweep after sweep, averaging the counts after burn-in."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,8 @@ from lexmill.sources.versions import VersionedFolder
 # A task needs enough tokens to pay for its start, and few enough to be cached and retried cheaply.
 MIN_TOKENS_PER_TASK = 80_000
 MAX_TOKENS_PER_TASK = 8_000_000
+# Partitions may be this many times too large, or too many, before they are worth a shuffle.
+IMBALANCE = 1.5
 # The most sweeps that the loss of an executor can force Spark to repeat.
 SWEEPS_PER_CHECKPOINT = 10
 SWEEPS_PER_SAVE = 5
@@ -78,13 +81,16 @@ class Training:
         """
         spark = states.sparkSession
         states = materialize(states)
-        tokens, terms_in_use = states.agg(F.sum(F.size("terms")), vocabulary_size()).first()
+        tokens = F.sum(F.size("terms")).alias("tokens")
+        parts = states.groupBy(F.spark_partition_id()).agg(tokens, vocabulary_size()).collect()
+        loads = [part.tokens or 0 for part in parts]
+        terms_in_use = max((part.vocabulary_size for part in parts), default=0)
         self.settings, self.key = settings, key
-        self.tokens, self.num_terms = tokens or 0, settings.num_terms or num_terms or terms_in_use
+        self.tokens, self.num_terms = sum(loads), settings.num_terms or num_terms or terms_in_use
         if terms_in_use > self.num_terms:
             raise ValueError(f"term {terms_in_use - 1} lies beyond the {self.num_terms} terms set")
         self.sweeps_done = 0
-        self.states = materialize(states.repartition(_task_count(spark, self.tokens), key))
+        self.states = _balanced(states, key, loads)
         self._counts = self._shared_counts(terms_in_use)
         self._progress = VersionedFolder(spark, progress) if progress else None
         self._saved_sum = None
@@ -110,10 +116,11 @@ class Training:
         settings, number = self.settings, self.sweeps_done + 1
         if number > settings.sweeps:
             raise ValueError(f"all {settings.sweeps} sweeps are done")
+        vectors = self._counts.vectors()
         swept = tallied_sweep(
             self.states,
             self.key,
-            self._counts.vectors(),
+            vectors,
             self._counts.totals + self.num_terms * settings.beta,
             settings.alpha,
             settings.beta,
@@ -126,6 +133,8 @@ class Training:
         durable = joined or number % SWEEPS_PER_CHECKPOINT == 0 or number == settings.sweeps
         swept = materialize(swept) if durable else swept.persist()
         self._counts.recount(swept)
+        if not joined:
+            vectors.release()
         self.release()
         self._cached = None if durable else swept
         self.states, self.sweeps_done = swept.drop("tally"), number
@@ -218,6 +227,15 @@ def train_lda(
     return start_training(corpus, settings, key, initial=initial, progress=progress).finish()
 
 
+def _balanced(states: DataFrame, key: str, loads: Sequence[int]) -> DataFrame:
+    """Deal documents out anew, unless the tokens in each partition already suit a sweep."""
+    tasks = _task_count(states.sparkSession, sum(loads))
+    is_even = max(loads, default=0) <= max(IMBALANCE * sum(loads) / tasks, MIN_TOKENS_PER_TASK)
+    if is_even and len(loads) <= max(IMBALANCE * tasks, sum(loads) / MIN_TOKENS_PER_TASK):
+        return states
+    return materialize(states.repartition(tasks, key))
+
+
 def _task_count(spark: SparkSession, tokens: int) -> int:
     waves = whole_waves(spark, tokens / MAX_TOKENS_PER_TASK)
     return max(2, min(waves, tokens // MIN_TOKENS_PER_TASK))

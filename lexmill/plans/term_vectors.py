@@ -47,6 +47,10 @@ class BroadcastVectors:
 
         return documents.mapInArrow(run, schema)
 
+    def release(self) -> None:
+        """Free the executors' copies. A task that has to be repeated fetches the vectors again."""
+        self.shared.unpersist()
+
 
 @dataclass(frozen=True)
 class Blocks:

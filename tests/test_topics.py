@@ -4,13 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from lexmill.jobs.model_store import ModelStore
 from lexmill.operators.topics import evaluation, sampling
 from lexmill.operators.topics.counts import average_topic_counts, count_topics
 from lexmill.operators.topics.model import (
     TopicModel,
+    counts_from_ml_vectors,
     counts_from_vectors,
+    to_ml_vectors,
     topic_term_probs,
     topic_vectors,
 )
@@ -198,3 +202,18 @@ def test_updates_insert_change_and_delete_cells_exactly_once(spark, tmp_path):
     assert not store.apply(updates(delete)) and not store.apply(updates())
     assert rows_of(ModelStore(spark, str(tmp_path)).counts()) == [(0, 1, 0.1), (1, 7, -1.0)]
     assert rows_of(store.quarantined()) == [incomplete]
+
+
+def test_a_model_goes_to_mllib_vectors_and_back(model):
+    sparse = to_ml_vectors(model)
+    dense = sparse.withColumn("features", array_to_vector(vector_to_array("features")))
+    assert [list(row.features) for row in sorted(sparse.collect())] == [[3, 1, 0, 0], [0, 0, 2, 2]]
+    for vectors in (sparse, dense):
+        assert rows_of(counts_from_ml_vectors(vectors)) == rows_of(model.counts)
+
+
+def test_every_sweep_releases_its_broadcast(states, monkeypatch):
+    released = []
+    monkeypatch.setattr(Broadcast, "unpersist", lambda broadcast: released.append(broadcast))
+    train_lda(states, SHORT)
+    assert len(set(released)) == SHORT.sweeps
