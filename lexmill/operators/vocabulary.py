@@ -42,23 +42,43 @@ class FrequencyBand:
 DEFAULT_BAND = FrequencyBand()
 
 
-def term_statistics(corpus: TextCorpus, above: float = 0, below: float = math.inf) -> DataFrame:
+def term_statistics(
+    corpus: TextCorpus, above: float = 0, below: float = math.inf, ngrams: DataFrame | None = None
+) -> DataFrame:
     """Each ``term`` with ``above < df < below``, with that exact ``df`` and its ``occurrences``.
 
     Documents are only consulted for the terms whose frequency the word counts leave open.
+    ``ngrams`` may narrow the corpus's word n-grams down, by whole terms.
     """
-    terms, size = _possible_terms(corpus, above, below)
+    terms, size = _possible_terms(corpus.word_ngrams() if ngrams is None else ngrams, above, below)
     counted = (
         _document_terms(corpus, terms.where("at_least < at_most"), size)
         .groupBy("term_id")
         .agg(F.count("*").alias("counted"))
     )
-    statistics = terms.join(counted.hint("shuffle_hash"), "term_id", "left").selectExpr(
+    statistics = terms.join(counted, "term_id", "left").selectExpr(
         "term", "coalesce(counted, at_least) AS df", "occurrences"
     )
     return statistics.where((F.col("df") > above) & (F.col("df") < below))
 
 
+def frequent_terms(corpus: TextCorpus, above: float) -> DataFrame:
+    """The :func:`term_statistics` above a frequency, found without grouping the rare terms."""
+    return term_statistics(corpus, above, ngrams=heavy_ngrams(corpus, above))
+
+
+def heavy_ngrams(corpus: TextCorpus, above: float, buckets: int = 2**17) -> DataFrame:
+    """The word n-grams of those hash buckets whose words are in more than ``above`` documents.
+
+    A bucket's sum bounds the frequency of all its terms, so no frequent one is lost. Each task
+    shuffles at most one sum per bucket, however many distinct terms it has seen.
+    """
+    hashed = corpus.word_ngrams().withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+    sums = hashed.groupBy("bucket").agg(F.sum("df").alias("bound"))
+    heavy = sums.where(F.col("bound") > above).select("bucket")
+    return join_lookup(hashed, heavy, "bucket", "left_semi", size=16 * buckets).drop("bucket")
+
+
 def document_frequency(corpus: TextCorpus) -> DataFrame:
     """Every ``term`` with ``df``, the number of documents that contain it."""
     return term_statistics(corpus).drop("occurrences")
@@ -145,12 +165,12 @@ def distinctive_terms(
         F.struct(F.lit(label).alias("label"), df.alias("label_df"), F.lit(size).alias("size"))
         for label, df, size in zip(labels, per_label, label_totals)
     ]
-    terms, size = _possible_terms(corpus, band.lower_bound(total), band.below)
+    terms, size = _possible_terms(corpus.word_ngrams(), band.lower_bound(total), band.below)
     frequencies = (
         _document_terms(corpus, terms, size, "label")
         .groupBy("term_id")
         .agg(F.count("*").alias("df"), F.array(*entries).alias("entries"))
-        .join(terms.hint("shuffle_hash"), "term_id")
+        .join(terms, "term_id")
     )
     candidates = (
         prune_vocabulary(frequencies, total, band)
@@ -188,14 +208,14 @@ def ngrams_by_label(documents: DataFrame) -> DataFrame:
     return explode_ngrams(spread(counted))
 
 
-def _possible_terms(corpus: TextCorpus, above: float, below: float) -> tuple[DataFrame, int]:
+def _possible_terms(ngrams: DataFrame, above: float, below: float) -> tuple[DataFrame, int]:
     """The terms whose frequency may lie between two bounds, under passing ids, and their bytes.
 
     A term is in ``at_least`` as many documents as its most widespread word, and ``at_most`` as
     many as all its words together. That rules out the long tail and, in a large corpus, every
     n-gram of the common words, before any document is looked at.
     """
-    bounds = corpus.word_ngrams().groupBy("term").agg(
+    bounds = ngrams.groupBy("term").agg(
         F.max("df").alias("at_least"),
         F.sum("df").alias("at_most"),
         F.sum("occurrences").alias("occurrences"),

@@ -41,10 +41,11 @@ def row_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 ROW_LABELS_SQL = f"WITH {LABELED} SELECT row_id, label FROM labeled"
 
 
-def index_row_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_row_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the label of every matrix row, and return it with the line that the row came from."""
+    output = output or scratch_path(spark, "labels")
     rows = _numbered_labels(spark, data_dir)
-    exports.write_labels(rows, scratch_path(spark, "labels"))
+    exports.write_labels(rows, output)
     return rows
 
 
@@ -88,10 +89,11 @@ def index_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.build_vocabulary(inputs.labeled_corpus(spark, data_dir)).drop("occurrences")
 
 
-def ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ngram_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the pruned, numbered vocabulary."""
+    output = output or scratch_path(spark, "vocabulary")
     terms = index_vocabulary(spark, data_dir)
-    exports.write_vocabulary(terms, scratch_path(spark, "vocabulary"))
+    exports.write_vocabulary(terms, output)
     return terms
 
 
@@ -262,7 +264,7 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-grams of at least one document in fifty, found without counting the long tail."""
     corpus = inputs.labeled_corpus(spark, data_dir)
-    frequent = vocabulary.term_statistics(corpus, above=math.ceil(corpus.size / 50) - 1)
+    frequent = vocabulary.frequent_terms(corpus, above=math.ceil(corpus.size / 50) - 1)
     return frequent.selectExpr("term", "df AS df_estimate", f"{corpus.size}L AS documents")
 
 
