@@ -34,11 +34,11 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_deliveries(spark: SparkSession, args: Namespace) -> None:
-    """Merge whole months of advert records into a stored table of distinct sections."""
+    """Merge the unseen advert records into a stored table of distinct sections."""
     store = SectionStore(spark, args.store)
     records = spark.read.schema(SCHEMAS["advert_records"]).parquet(args.arrivals)
-    for name, delivery in monthly_deliveries(records):
-        store.merge(name, delivery)
+    for _, delivery in monthly_deliveries(records):
+        store.merge(delivery)
 
 
 def separate(spark: SparkSession, args: Namespace) -> None:

@@ -6,52 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.operators.cleaning import clean_records
+from lexmill.plans.workspace import materialize
 from lexmill.sources.versions import VersionedFolder
 
-SECTIONS_SCHEMA = "line string, records long, first_record_id long, first_day date, last_day date"
+TABLES = {
+    "sections": "line string, records long, first_record_id long, first_day date, last_day date",
+    "record_ids": "record_id long",
+}
+MAX_PARTS = 16
 
 
 class SectionStore:
-    """Each distinct cleaned ``line``, with how many records held it and when they were exported."""
+    """Each distinct cleaned ``line``, with how many records held it and when they were exported.
+
+    A delivery writes only its own sections and record ids, as one more part of the table. The parts
+    are folded into one when there are too many.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = VersionedFolder(spark, path)
 
     def sections(self) -> DataFrame:
         """The current table; empty before the first delivery."""
-        return self._versions.read_or_empty("sections", SECTIONS_SCHEMA)
+        return _combined(self._read("sections", self._parts()))
 
-    def merge(self, name: str, records: DataFrame) -> bool:
-        """Clean one delivery and merge it, unless one of that name was merged before.
+    def merge(self, records: DataFrame) -> bool:
+        """Clean a delivery and merge its unseen records. Returns whether there were any.
 
-        Copies of a record count once. They must lie in the same delivery, as they do when
-        deliveries are cut by ``exported_at``.
+        A ``record_id`` counts once, however often and in whichever deliveries it comes.
         """
-        merged = self._versions.facts().get("deliveries", [])
-        if name in merged:
+        earlier = self._parts()
+        first, last = records.agg(F.min("record_id"), F.max("record_id")).first()
+        seen = self._read("record_ids", earlier).where(F.col("record_id").between(first, last))
+        cleaned = clean_records(records.select("record_id", "exported_at", "raw_text"))
+        arrivals = cleaned.selectExpr("record_id", "line", "date(exported_at) AS day").distinct()
+        fresh = materialize(arrivals.join(seen, "record_id", "left_anti"))
+        if fresh.isEmpty():
             return False
-        day = F.to_date("exported_at")
-        arrivals = clean_records(records.select("record_id", "exported_at", "raw_text")).select(
-            "line",
-            F.lit(1).alias("records"),
-            F.col("record_id").alias("first_record_id"),
-            day.alias("first_day"),
-            day.alias("last_day"),
-        )
-        sections = (
-            self.sections()
-            .unionByName(arrivals.distinct())
-            .groupBy("line")
-            .agg(
-                F.sum("records").alias("records"),
-                F.min("first_record_id").alias("first_record_id"),
-                F.min("first_day").alias("first_day"),
-                F.max("last_day").alias("last_day"),
-            )
-        )
-        self._versions.add_tables({"sections": sections}, {"deliveries": [*merged, name]})
+        figures = "1L records", "record_id first_record_id", "day first_day", "day last_day"
+        sections, ids = fresh.selectExpr("line", *figures), fresh.select("record_id")
+        if len(earlier) >= MAX_PARTS:
+            sections = sections.union(self._read("sections", earlier))
+            ids, earlier = ids.union(self._read("record_ids", earlier)), []
+        tables = {"sections": _combined(sections), "record_ids": ids}
+        self._versions.add_tables(tables, {"earlier": earlier})
         return True
 
+    def _parts(self) -> list[str]:
+        current = self._versions.current()
+        return [*current.facts["earlier"], current.name] if current else []
+
+    def _read(self, table: str, parts: list[str]) -> DataFrame:
+        return self._versions.read_across(parts, table, TABLES[table])
+
 
 def monthly_deliveries(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The name and records of each calendar month of ``exported_at``, oldest first."""
@@ -59,3 +66,12 @@ def monthly_deliveries(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     for start, end in sorted(records.select(month, F.add_months(month, 1)).distinct().collect()):
         # Plain bounds on the column reach the scan, which then skips the other months.
         yield f"{start:%Y-%m}", records.where(f"exported_at >= '{start}' AND exported_at < '{end}'")
+
+
+def _combined(sections: DataFrame) -> DataFrame:
+    return sections.groupBy("line").agg(
+        F.sum("records").alias("records"),
+        F.min("first_record_id").alias("first_record_id"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )

@@ -57,22 +57,28 @@ def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_LINES_SQL = f"WITH {CLEANED} SELECT DISTINCT line, label FROM cleaned"
 
 
-def dedupe_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_clean_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each distinct cleaned line once, and return it with its number of copies."""
+    output = output or scratch_path(spark, "distinct")
     cleaned = cleaning.clean_records(inputs.adverts(spark, data_dir))
     distinct = materialize(cleaning.dedupe_records(cleaned))
-    exports.write_records(distinct, scratch_path(spark, "distinct"))
+    exports.write_records(distinct, output)
     return distinct
 
 
 LINE_COPIES_SQL = f"WITH {CLEANED} SELECT line, label, count(*) AS copies FROM cleaned GROUP BY ALL"
 
 
-def merge_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_clean_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the monthly exports one by one into a stored table of distinct sections."""
-    store = SectionStore(spark, scratch_path(spark, "sections"))
-    for name, records in monthly_deliveries(inputs.adverts(spark, data_dir)):
-        store.merge(name, records)
+    output = output or scratch_path(spark, "sections")
+    store = SectionStore(spark, output)
+    for _, records in monthly_deliveries(inputs.adverts(spark, data_dir)):
+        store.merge(records)
     return store.sections()
 
 
@@ -83,10 +89,13 @@ SECTION_HISTORY_SQL = f"""
     FROM cleaned GROUP BY line"""
 
 
-def audit_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_rejected_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the records that cleaning drops, and count the outcomes per employer."""
+    output = output or scratch_path(spark, "quarantine")
     outcomes = materialize(cleaning.cleaning_outcomes(inputs.adverts(spark, data_dir)))
-    exports.set_aside(outcomes.where("outcome != 'kept'"), scratch_path(spark, "quarantine"))
+    exports.set_aside(outcomes.where("outcome != 'kept'"), output)
     return cleaning.shares_by_employer(outcomes, "outcome")
 
 

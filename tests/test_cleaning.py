@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from lexmill.jobs import section_store
 from lexmill.jobs.section_store import SectionStore, monthly_deliveries
 from lexmill.operators.cleaning import clean_records, cleaning_outcomes
 from tests.frames import frame, lines_of, plan_of, rows_of
@@ -59,9 +60,22 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
     deliveries = dict(monthly_deliveries(spark.read.parquet(str(tmp_path / "records"))))
     assert "GreaterThanOrEqual(exported_at" in plan_of(deliveries["2024-01"])
     store = SectionStore(spark, str(tmp_path / "store"))
-    merged = [store.merge(name, deliveries[name]) for name in ("2024-02", "2024-01", "2024-02")]
+    merged = [store.merge(deliveries[name]) for name in ("2024-02", "2024-01", "2024-02")]
     assert merged == [True, True, False]
     assert rows_of(store.sections()) == [
         ("autre\tdescription", 1, 3, date(2024, 2, 1), date(2024, 2, 1)),
         ("poste\tdescription", 2, 2, date(2024, 1, 31), date(2024, 2, 1)),
     ]
+
+
+def test_a_month_may_be_merged_in_parts_and_each_writes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(section_store, "MAX_PARTS", 2)
+    rows = [(n, datetime(2024, 1, n), f"{word}\tdescription") for n, word in enumerate("abcaa", 1)]
+    month = frame(spark, rows, "record_id long, exported_at timestamp_ntz, raw_text string")
+    whole, parts = (SectionStore(spark, str(tmp_path / name)) for name in ("whole", "parts"))
+    whole.merge(month)
+    merged = [parts.merge(month.where(f"record_id <= {last}")) for last in (0, 3, 4, 5, 5)]
+    assert merged == [False, True, True, True, False]
+    assert rows_of(parts.sections()) == rows_of(whole.sections())
+    written = sorted(tmp_path.glob("parts/v*/sections"))
+    assert [spark.read.parquet(str(path)).count() for path in written] == [3, 1, 3]
