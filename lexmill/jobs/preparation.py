@@ -1,31 +1,40 @@
 """Jobs that prepare text: cleaning, language separation and the two chained."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexmill.operators.cleaning import SECTION_LABELS, clean_records, dedupe_records
 from lexmill.operators.language import (
     DEFAULT_LANGUAGE,
+    UNDETECTED,
     LanguageDetector,
     detect_language,
     filter_language,
-    group_by_language,
     route_undetected,
 )
 from lexmill.plans.concurrency import run_together
 from lexmill.plans.numbering import with_row_key
 from lexmill.plans.workspace import materialize
-from lexmill.sources.exports import write_labeled_text, write_language_split, write_records
-from lexmill.sources.files import require_absent
-from lexmill.sources.versions import VersionedFolder
+from lexmill.sources import files
+from lexmill.sources.exports import (
+    write_labeled_text,
+    write_language_split,
+    write_lines_by_tag,
+    write_records,
+)
+
+# Marks a folder as a language split, and holds the number and a checksum of its lines.
+SPLIT_SUMMARY = "_split.json"
 
 
 def clean_corpus(
     records: DataFrame, output: str, *, dedupe: bool = False, labels: Sequence[str] = SECTION_LABELS
 ) -> None:
     """Write the wanted sections of raw records to a new folder, one normalized record per line."""
-    require_absent(records.sparkSession, output)
+    files.require_absent(records.sparkSession, output)
     cleaned = clean_records(records, labels)
     write_records(dedupe_records(cleaned) if dedupe else cleaned, output)
 
@@ -38,22 +47,34 @@ def separate_language(
     They go to the new folder ``<output>_<language>``, whose path is returned.
     """
     folder = f"{output.rstrip('/')}_{language}"
-    require_absent(lines.sparkSession, folder)
+    files.require_absent(lines.sparkSession, folder)
     tagged = tag_lines(lines, LanguageDetector.from_profiles(profiles))
-    kept = filter_language(tagged, language, keep_undetected=True)
-    write_language_split(group_by_language(kept), folder)
+    write_lines_by_tag(tagged, {language, UNDETECTED}, folder)
     return folder
 
 
 def split_languages(lines: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
-    """Write every line to the folder of its tag, and return the tagged lines.
+    """Write every line to ``<output>/languages/tag=...``, and return the tagged lines.
 
-    ``output`` is a :class:`VersionedFolder`: a rerun replaces all tag folders at once by becoming
-    its current version, and a run that fails leaves the earlier split in place.
+    A rerun with the same result changes nothing. A different result takes over those paths once it
+    is complete, and the split before it is kept in ``<output>/_earlier-...``, which readers skip.
+    A ``languages`` folder that this job did not write is refused.
     """
+    spark, folder, run = lines.sparkSession, f"{output}/languages", uuid.uuid4().hex
+    is_rerun = files.exists(spark, f"{folder}/{SPLIT_SUMMARY}")
+    if not is_rerun:
+        files.require_absent(spark, folder)
     tagged = materialize(tag_lines(lines, LanguageDetector.from_profiles(profiles)))
-    splits = VersionedFolder(lines.sparkSession, output)
-    splits.add(lambda path: write_language_split(tagged, path, folder_per_tag=True), {})
+    checksum = F.sum(F.xxhash64("tag", "line").cast("decimal(38)")).cast("string")
+    summary = tagged.agg(F.count("*").alias("lines"), checksum.alias("checksum")).first().asDict()
+    if is_rerun and files.read_json(spark, f"{folder}/{SPLIT_SUMMARY}") == summary:
+        return tagged
+    draft = f"{output}/_draft-{run}"
+    write_language_split(tagged, draft, folder_per_tag=True)
+    files.write_json(spark, f"{draft}/{SPLIT_SUMMARY}", summary)
+    if is_rerun:
+        files.rename(spark, folder, f"{output}/_earlier-{run}")
+    files.rename(spark, draft, folder)
     return tagged
 
 
@@ -66,7 +87,7 @@ def prepare_corpus(
     the cleaned records of no detectable language.
     """
     spark = records.sparkSession
-    require_absent(spark, output)
+    files.require_absent(spark, output)
     tagged = tag_records(clean_records(records), LanguageDetector.from_profiles(profiles))
     kept = materialize(filter_language(tagged, language, keep_undetected=True))
     sections = filter_language(kept, language)

@@ -1,12 +1,14 @@
 """The text layouts that jobs hand on, each with its writer and its reader."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import split_fields
 from lexmill.functions.vectors import is_finite_vector
+from lexmill.sources.files import write_text_groups
 from lexmill.sources.text import read_lines, write_lines
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,13 @@ def write_language_split(lines: DataFrame, path: str, *, folder_per_tag: bool =
         write_lines(lines, text, path)
 
 
+def write_lines_by_tag(lines: DataFrame, tags: Collection[str], path: str) -> None:
+    """Write the ``tag TAB line`` lines of a few tags to one folder, ordered by tag."""
+    group = F.array_position(F.lit(sorted(tags)), F.col("tag")).alias("group")
+    wanted = lines.where(F.col("tag").isin(*tags))
+    write_text_groups(wanted.select(group, F.concat_ws("\t", "tag", "line")), path)
+
+
 def read_language_split(spark: SparkSession, path: str) -> DataFrame:
     """Read either form of a language split as ``tag`` and ``line``."""
     parts = F.split("raw_text", "\t", 2)

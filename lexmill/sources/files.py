@@ -1,11 +1,12 @@
 """Folders and small JSON files, on any file system that Spark can write to."""
 
+import itertools
 import json
 import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,13 +46,40 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], object])
     parent = posixpath.dirname(path.rstrip("/"))
     draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
     write(draft)
-    require_absent(spark, path)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not rename {draft} to {path}")
+    rename(spark, draft, path)
     return True
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    require_absent(spark, target)
+    file_system, location = _locate(spark, target)
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_text_groups(lines: DataFrame, path: str) -> None:
+    """Write a whole number ``group`` and a text to a new folder, whose files follow the groups.
+
+    Each task writes a file for each group that it holds, and the files are numbered afterwards.
+    That orders the lines by a few groups without shuffling them.
+    """
+    spark = lines.sparkSession
+
+    def write(draft: str) -> None:
+        lines.write.partitionBy("group").text(draft)
+        groups = [name for name in list_names(spark, draft) if name.startswith("group=")]
+        numbers = itertools.count()
+        for group in sorted(groups, key=lambda name: int(name.removeprefix("group="))):
+            for name in list_names(spark, f"{draft}/{group}"):
+                rename(spark, f"{draft}/{group}/{name}", f"{draft}/part-{next(numbers):09d}.txt")
+            file_system, emptied = _locate(spark, f"{draft}/{group}")
+            file_system.delete(emptied, False)
+
+    if not publish_once(spark, path, write):
+        raise FileExistsError(f"output already exists: {path}")
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new JSON file, which appears whole or not at all."""
 

@@ -83,7 +83,7 @@ def test_trained_profiles_serve_the_split(lexmill, spark, tmp_path):
     samples.write.parquet(str(tmp_path / "samples"))
     assert lexmill("train-profiles @samples @trained --extend @profiles") == 0
     assert lexmill("split-languages @lines @out @trained") == 0
-    assert text_in(tmp_path / "out/v00000001/tag=xx") == ["xx\tthe"]
+    assert text_in(tmp_path / "out/languages/tag=xx") == ["xx\tthe"]
 
 
 def test_embed_writes_five_outputs_that_fold_in_reads(lexmill, tmp_path):

@@ -12,8 +12,8 @@ from lexmill.operators.language import (
     language_margins,
 )
 from lexmill.operators.profiles import pack_profiles, train_profiles, update_profiles
+from lexmill.queries import language
 from lexmill.sources.profiles import read_language_profiles, write_language_profiles
-from lexmill.sources.versions import VersionedFolder
 from tests.frames import PROFILE_LINES, frame, lines_of, profiles_of, rows_of, text_in
 
 SAMPLES = "sample_id long, lang string, raw_text string"
@@ -75,11 +75,26 @@ def test_no_text_is_judged_by_its_own_fold(spark):
 
 
 def test_a_rerun_replaces_the_language_folders(spark, tmp_path):
-    for texts in (["le", "the"], ["le", "1"]):
+    def split(*texts):
         preparation.split_languages(lines_of(spark, texts), profiles_of(spark), str(tmp_path))
-    current = tmp_path / VersionedFolder(spark, str(tmp_path)).current().name
-    written = {folder.name: text_in(folder) for folder in current.glob("tag=*")}
-    assert written == {"tag=fr": ["fr\tle"], f"tag={UNDETECTED}": [f"{UNDETECTED}\t1"]}
+        return {folder.name: text_in(folder) for folder in tmp_path.glob("languages/tag=*")}
+
+    expected = {"tag=fr": ["fr\tle"], "tag=en": ["en\tthe"]}
+    assert split("le", "the") == expected and split("le", "the") == expected
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+    assert split("le", "1") == {"tag=fr": ["fr\tle"], f"tag={UNDETECTED}": [f"{UNDETECTED}\t1"]}
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).count() == 2
+
+
+def test_a_split_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "languages").mkdir()
+    with pytest.raises(FileExistsError):
+        preparation.split_languages(lines_of(spark, ["le"]), profiles_of(spark), str(tmp_path))
+
+
+def test_lines_are_grouped_by_tag_in_input_order(spark, data_dir):
+    rows = [(row.tag, row.line_id) for row in language.group_by_language(spark, data_dir).collect()]
+    assert rows == sorted(rows) and len({tag for tag, _ in rows}) > 2
 
 
 def test_prepared_text_keeps_copies_and_parts_undetected_records(spark, tmp_path):

@@ -1,10 +1,12 @@
 """The plan patterns give whole results, and the plans have the shape that scale needs."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from lexmill.operators.language import LanguageDetector
 from lexmill.plans import joins
 from lexmill.plans.concurrency import run_together
 from lexmill.plans.groups import thin_copies, top_per_group, with_group_total
@@ -12,8 +14,8 @@ from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.numbering import number_rows
 from lexmill.plans.partitioning import task_count, widen
 from lexmill.plans.workspace import shared_folder
-from lexmill.queries import cleaning, language, ngrams, words
-from tests.frames import frame, plan_of, rows_of
+from lexmill.queries import cleaning, language, ngrams, vectors, words
+from tests.frames import corpus_of, frame, plan_of, profiles_of, rows_of
 
 
 @pytest.fixture
@@ -40,6 +42,34 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, limit_broadcast, m
     assert "SortMergeJoin" in plan_of(joined)
 
 
+def test_null_keys_stay_where_they_are(spark, limit_broadcast):
+    limit_broadcast(1_000)
+    rows = spark.range(0, 3_000, 1, 6).selectExpr("if(id % 10 = 0, id, NULL) AS key")
+    joined = join_lookup(rows, spark.range(3_000).toDF("key"), "key", "left")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert sorted(Counter(task for key, task in placed if key is None).values()) == [450] * 6
+
+
+def test_words_beyond_the_broadcast_limit_take_one_pass_and_one_shuffle(spark, limit_broadcast):
+    # Made-up words: two common ones, and two that are new in each line.
+    corpus = corpus_of(spark, [f"the le java{n} le{n}the" * (n > 0) for n in range(300)])
+    vocabulary = frame(spark, [("jav", 0), ("the", 1)], "term string, term_id int")
+    detector = LanguageDetector.from_profiles(profiles_of(spark)).stored()
+
+    def results():
+        yield corpus.encode(vocabulary).select("line_id", F.sort_array("terms"))
+        ranked = detector.rank(corpus.documents, "text", ["line_id"])
+        yield ranked.selectExpr("line_id", "n_grams", "tag", "round(ranking[0].score, 6)")
+
+    expected = list(map(rows_of, results()))
+    limit_broadcast(3_000)
+    for result, rows in zip(results(), expected):
+        plan = plan_of(result)
+        assert plan.count("split(text") == plan.count("hashpartitioning(line_id") == 1
+        assert "Union" not in plan and "_window" in plan
+        assert rows_of(result) == rows
+
+
 def test_sizes_count_strings_and_arrays(spark):
     table = frame(spark, [("é" * 50, [1, 2, 3]), (None, None)], "term string, ids array<int>")
     assert materialize_sized(table)[1] == 2 * 32 + 100 + 24
@@ -79,7 +109,8 @@ def test_only_small_inputs_are_shuffled_for_parallelism(spark):
     large, cores = spark.range(10**9), spark.sparkContext.defaultParallelism
     assert widen(large) is large
     assert widen(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores
-    assert task_count(large) > task_count(spark.range(10)) == cores
+    assert task_count(spark.range(10**11)) > 50 * task_count(large) > 50 * cores
+    assert task_count(spark.range(10)) == cores
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -96,7 +127,23 @@ def test_concurrent_actions_keep_their_order_and_errors(spark):
 
 @pytest.mark.parametrize("query", [ngrams.term_frequency, language.detect_language])
 def test_documents_are_shuffled_once_and_their_tokens_never(spark, data_dir, query):
-    assert plan_of(query(spark, data_dir)).count("Exchange hashpartitioning") == 1
+    plan = plan_of(query(spark, data_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "ShuffledHashJoin" not in plan
+
+
+def test_whole_jobs_store_their_text_once_and_never_sort_it(spark, data_dir, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def recorded(stored):
+        if {"raw_text", "text", "line"} & set(stored.columns):
+            plans.append(plan_of(stored))
+        return checkpoint(stored)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recorded)
+    for query in (language.separate_language, vectors.embed_corpus):
+        plans.clear()
+        query(spark, data_dir)
+        assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
 def test_keywords_are_ranked_without_shuffling_tokens(spark, data_dir):
