@@ -1,5 +1,6 @@
 """Ready-made analyses of a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-Whatever a query writes goes to a new folder under ``spark.checkpoint.dir``. Where SQL can state a
-result, a DuckDB statement over the same tables follows the query, and the tests compare the two.
+A query that saves more than it returns takes a new folder as ``output``. Without one, whatever it
+writes goes under ``spark.checkpoint.dir``. Where SQL can state a result, a DuckDB statement over
+the same tables follows the query, and the tests compare the two.
 """

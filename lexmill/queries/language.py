@@ -27,14 +27,15 @@ SAMPLE_GRAMS = f"""
     sample_grams AS ({padded_grams("samples")})"""
 
 
-def separate_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def separate_language(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the separation job on text files, and return the French and undetected lines it wrote."""
+    output = output or scratch_path(spark, "separated")
     lines, profiles = run_together(
         spark,
         lambda: inputs.lines_from_files(spark, data_dir, "labeled_lines"),
         lambda: inputs.profiles_from_file(spark, data_dir),
     )
-    folder = preparation.separate_language(lines, profiles, scratch_path(spark, "separated"))
+    folder = preparation.separate_language(lines, profiles, output)
     return exports.read_language_split(spark, folder)
 
 
@@ -43,10 +44,11 @@ SEPARATED_LINES_SQL = f"""
     SELECT tag, raw_text AS line FROM detected WHERE tag IN ('fr', 'DetectorException')"""
 
 
-def split_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_all_languages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the labeled lines to one folder per language, and return each with its tag."""
+    output = output or scratch_path(spark, "languages")
     lines, profiles = load_table(spark, data_dir, "labeled_lines"), inputs.profiles(spark, data_dir)
-    return preparation.split_languages(lines, profiles, scratch_path(spark, "languages"))
+    return preparation.split_languages(lines, profiles, output)
 
 
 TAGGED_LINES_SQL = f"""
@@ -150,10 +152,13 @@ def load_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 GRAM_PROBABILITIES_SQL = f"WITH {PROFILE_GRAMS} SELECT * FROM profile_grams"
 
 
-def train_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_language_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build and write profiles from the texts of known language, and return their grams."""
+    output = output or scratch_path(spark, "profiles")
     grams = train_profiles(_samples(spark, data_dir))
-    profile_files.write_language_profiles(pack_profiles(grams), scratch_path(spark, "profiles"))
+    profile_files.write_language_profiles(pack_profiles(grams), output)
     return grams
 
 
@@ -176,10 +181,13 @@ def read_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINED_PROBABILITIES_SQL = f"SELECT lang, gram, freq, prob FROM ({TRAINED_GRAMS_SQL})"
 
 
-def update_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_language_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the texts of known language into the profiles, and write the result as a new file."""
+    output = output or scratch_path(spark, "profiles")
     grams = update_profiles(inputs.profiles(spark, data_dir), _samples(spark, data_dir))
-    profile_files.write_language_profiles(pack_profiles(grams), scratch_path(spark, "profiles"))
+    profile_files.write_language_profiles(pack_profiles(grams), output)
     return grams.dropna(subset="gram").drop("length")
 
 

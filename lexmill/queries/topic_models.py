@@ -20,12 +20,13 @@ from lexmill.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 
-def count_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild and save a model from the saved assignments, reporting the rows left out."""
+    output = output or scratch_path(spark, "model")
     health = state_health(load_table(spark, data_dir, "topic_states"), NUM_TOPICS).first()
     log.warning("left out %d unsampled and %d damaged rows", health.unsampled, health.damaged)
     rebuilt = inputs.state_model(spark, data_dir)
-    save_topic_model(rebuilt, scratch_path(spark, "model"))
+    save_topic_model(rebuilt, output)
     return rebuilt.counts.withColumn("topic_total", rebuilt.topic_total().cast("long"))
 
 
@@ -33,13 +34,14 @@ TOPIC_COUNTS_SQL = f"""
     WITH {STATES} SELECT *, (sum(n) OVER (PARTITION BY topic))::BIGINT AS topic_total FROM counts"""
 
 
-def merge_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_topic_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the saved assignments to the saved model, and save the sum as a new model."""
+    output = output or scratch_path(spark, "model")
     saved = load_table(spark, data_dir, "saved_model").withColumnRenamed("n", "n_saved")
     added = counts.count_topics(inputs.sampled_states(spark, data_dir))
     cells = materialize(counts.merge_topic_counts(saved, added.withColumnRenamed("n", "n_added")))
     merged = TopicModel.from_counts(cells.selectExpr("*", "n_saved + n_added AS n"), NUM_TOPICS)
-    save_topic_model(merged, scratch_path(spark, "model"))
+    save_topic_model(merged, output)
     return merged.counts.withColumn("topic_total", merged.topic_total())
 
 

@@ -32,10 +32,11 @@ from lexmill.sources.tables import load_table
 CLUSTERING = TrainingSettings(NUM_TOPICS, sweeps=40, burn_in=30, alpha=jobs.CLUSTERING_ALPHA)
 
 
-def validate_id_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_id_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the lines of term numbers into good and bad, and report on each."""
+    output = output or scratch_path(spark, "validated")
     lines = load_table(spark, data_dir, "id_lines")
-    checked = jobs.validate_id_corpus(lines, scratch_path(spark, "validated"))
+    checked = jobs.validate_id_corpus(lines, output)
     sized = checked.selectExpr("line_id", "status", "doc_id", "array_size(terms) AS n_tokens")
     return inspection.with_id_repeats(sized)
 
@@ -90,11 +91,14 @@ def gibbs_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.explode_assignments(sweeps.gibbs_sweep(start, model, "line_id"), "line_id")
 
 
-def advance_topic_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
+def advance_topic_sampling(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Advance the saved training state by one sweep, and store the new state."""
+    output = output or scratch_path(spark, "states")
     before = inputs.sampled_states(spark, data_dir).withColumn("old_topics", F.col("topics"))
     after = materialize(sweeps.gibbs_sweep(before, inputs.state_model(spark, data_dir)))
-    after.drop("old_topics").write.parquet(scratch_path(spark, "states"))
+    after.drop("old_topics").write.parquet(output)
     tokens = after.select("doc_id", F.posexplode(F.arrays_zip("terms", "old_topics", "topics")))
     names = ("doc_id", "pos", "term_no", "old_topic", "topic")
     return tokens.select("doc_id", "pos", "col.*").toDF(*names)
@@ -106,16 +110,20 @@ def train_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_terms(trained.model)
 
 
-def model_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the topic job on text files of term numbers, and return the saved model's counts."""
-    lines = inputs.lines_from_files(spark, data_dir, "id_lines")
-    return jobs.model_topics(lines, scratch_path(spark, "topics"), CLUSTERING).model.counts
+    output = output or scratch_path(spark, "topics")
+    lines = inputs.lines_from_files(spark, data_dir, "id_lines", keep_nulls=True)
+    return jobs.model_topics(lines, output, CLUSTERING).model.counts
 
 
-def train_topic_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_topic_assignments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train and save a model with the default 150 sweeps, and return the topic of every token."""
+    output = output or scratch_path(spark, "topics")
     lines = load_table(spark, data_dir, "id_lines")
-    trained = jobs.model_topics(lines, scratch_path(spark, "topics"), TrainingSettings(NUM_TOPICS))
+    trained = jobs.model_topics(lines, output, TrainingSettings(NUM_TOPICS))
     return states.explode_assignments(trained.states, "line_id")
 
 
@@ -145,35 +153,44 @@ def resume_topic_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("resumed_after", F.lit(resumed_after))
 
 
-def model_topics_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_topics_from_text(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the topic job on text files of tagged text, replacements and stop words."""
+    output = output or scratch_path(spark, "topics")
     lines, replacements, stopwords = run_together(
         spark,
-        lambda: inputs.lines_from_files(spark, data_dir, "tagged_lines"),
+        lambda: inputs.lines_from_files(spark, data_dir, "tagged_lines", keep_nulls=True),
         lambda: inputs.lines_from_files(spark, data_dir, "replacement_lines"),
         lambda: inputs.lines_from_files(spark, data_dir, "stopword_lines"),
     )
     lists = WordLists(layouts.parse_replacements(replacements), layouts.parse_stopwords(stopwords))
-    topics = jobs.model_text_topics(lines, lists, scratch_path(spark, "topics"), CLUSTERING)
+    topics = jobs.model_text_topics(lines, lists, output, CLUSTERING)
     return topics.word_counts()
 
 
-def model_raw_advert_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_raw_advert_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Go from raw records to the topics of the French adverts."""
+    output = output or scratch_path(spark, "topics")
     topics = chains.model_raw_advert_topics(
         inputs.adverts(spark, data_dir),
         inputs.profiles(spark, data_dir),
         inputs.word_lists(spark, data_dir),
-        scratch_path(spark, "topics"),
+        output,
         CLUSTERING,
     )
     return topics.word_counts()
 
 
-def cluster_text_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_text_by_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on the tagged text, and write each section to the folder of its strongest topic."""
+    output = output or scratch_path(spark, "clusters")
     lines, lists = load_table(spark, data_dir, "tagged_lines"), inputs.word_lists(spark, data_dir)
-    clusters = jobs.cluster_text(lines, lists, scratch_path(spark, "clusters"), CLUSTERING)
+    clusters = jobs.cluster_text(lines, lists, output, CLUSTERING)
     return clusters.select("line_id", "label", "n_tokens", "topic", "theta")
 
 
@@ -203,12 +220,13 @@ def topic_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.training_curve(inputs.id_corpus(spark, data_dir), settings, "line_id")
 
 
-def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_topic_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare 5, 10 and 20 topics on a held-out fifth of the documents, and save the best model."""
+    output = output or scratch_path(spark, "model")
     candidates = [TrainingSettings(topics, sweeps=30, burn_in=25) for topics in (5, 10, 20)]
     documents, held_out = inputs.id_corpus(spark, data_dir), F.col("line_id") % 5 == 0
     report, best = evaluation.compare_topic_counts(documents, held_out, candidates, "line_id")
-    save_topic_model(best, scratch_path(spark, "model"))
+    save_topic_model(best, output)
     return report
 
 

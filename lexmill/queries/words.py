@@ -34,10 +34,11 @@ def filter_short_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 TAGGED_TOKENS_SQL = f"WITH {TAGGED} SELECT * FROM tokens"
 
 
-def read_tagged_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tagged_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Language, label and tokens of each tagged line. Lines with too few fields are set aside."""
+    output = output or scratch_path(spark, "rejected")
     lines = load_table(spark, data_dir, "tagged_lines")
-    exports.set_aside(layouts.short_tagged_lines(lines), scratch_path(spark, "rejected"))
+    exports.set_aside(layouts.short_tagged_lines(lines), output)
     tokens = words.word_tokens()
     return layouts.parse_tagged_text(lines).select(
         "line_id",
@@ -55,10 +56,11 @@ TAGGED_DOCUMENTS_SQL = f"""
     FROM tagged"""
 
 
-def load_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_replacements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One rule per term, and how often it would fire. Lines that are no entry are set aside."""
+    output = output or scratch_path(spark, "rejected")
     lines = load_table(spark, data_dir, "replacement_lines")
-    exports.set_aside(layouts.malformed_replacement_lines(lines), scratch_path(spark, "rejected"))
+    exports.set_aside(layouts.malformed_replacement_lines(lines), output)
     rules = layouts.parse_replacements(lines)
     return words.with_hits(rules, inputs.tagged_documents(spark, data_dir))
 
@@ -129,10 +131,11 @@ TEXT_WITHOUT_STOPWORDS_SQL = f"""
     USING (line_id) GROUP BY line_id"""
 
 
-def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and write the numbered word vocabulary for topic models."""
+    output = output or scratch_path(spark, "vocabulary")
     vocabulary = words.word_vocabulary(_content_tokens(spark, data_dir))
-    exports.write_vocabulary(vocabulary, scratch_path(spark, "vocabulary"))
+    exports.write_vocabulary(vocabulary, output)
     return vocabulary
 
 

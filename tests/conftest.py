@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request):
     """The sample tables as they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 
