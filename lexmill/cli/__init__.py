@@ -17,15 +17,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for module in (preparation, vectors, topics, streams):
         module.register(commands)
+    return run_command(parser, argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the subcommand that the arguments name in a Spark session, and return the exit status."""
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("lexmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"lexmill {args.command}")
+    builder = SparkSession.builder.appName(f"{parser.prog} {args.command}")
     # Lets Spark clear each checkpoint once nothing refers to it, which long runs depend on.
     builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     try:
         args.run(builder.getOrCreate(), args)
     except (OSError, ValueError, AnalysisException) as error:
-        print(f"lexmill {args.command}: {error}", file=sys.stderr)
+        print(f"{parser.prog} {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
