@@ -1,6 +1,7 @@
 """The main text of web pages: what is left of each when its unimportant branches are removed."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +14,10 @@ from lexmill.llm.urls import host_of
 from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.partitioning import widen
 
-# An article element without a title is believed only if it has this share of the informative text.
+# The share of a page's informative text that makes the article of an article element without a
+# title, and of any other element with one.
 ARTICLE_SHARE = 0.25
+TITLED_SHARE = 0.5
 # Template text still counts this much in finding the content, for a site that has nothing else.
 LEAST_IMPORTANCE = 0.01
 
@@ -32,13 +35,21 @@ class PruningSettings:
             raise ValueError("a template takes two pages or more, and a positive share of its site")
 
 
+class _Content(NamedTuple):
+    """The element with a page's main text, whether that is all of it, and if the markup says so."""
+
+    element: int
+    is_whole: bool
+    is_declared: bool
+
+
 def extract_main_text(pages: DataFrame, settings: PruningSettings = PruningSettings()) -> DataFrame:
     """Replace ``html`` by its main ``text``, a line for each block, and that text's ``n_chars``.
 
     A branch's importance is the one that the style tree of its ``url``'s host gives it, or 1 if it
     is too rare for that tree. Entropy cannot tell content from menus, adverts or comments that
     change with every page, so the importance is scaled by the share of text outside links, and is 0
-    where the markup declares the branch to be furniture or to lie outside the article.
+    where the markup declares a branch to be furniture, and outside a recognizable article.
 
     Null or empty html gives the empty text, and broken or very long html is read to its end. A page
     without a host belongs to no site, and is judged by itself.
@@ -73,7 +84,7 @@ def prune(tree: PageTree, site: dict[int, float], threshold: float) -> str:
     plain = tree.by_element(len(block.text) - block.link_chars for block in tree.blocks)
     leaves = [site.get(content_path(element.path), 1.0) for element in elements]
     informative = [size * max(leaf, LEAST_IMPORTANCE) for size, leaf in zip(plain, leaves)]
-    content, is_declared = _find_content(tree, informative)
+    content, is_whole, is_declared = _find_content(tree, informative)
     if site.get(elements[content].path, 1.0) < threshold and leaves[content] < threshold:
         # Even the content repeats: the pages are copies, which tell nothing about a template.
         site, leaves = {}, [1.0] * len(elements)
@@ -84,16 +95,17 @@ def prune(tree: PageTree, site: dict[int, float], threshold: float) -> str:
     for number, element in enumerate(elements[1:], 1):
         inside.append(number == content or inside[element.parent])
         in_article = inside[number] and is_declared
+        is_stray = (is_whole and not inside[number]) or (element.is_header and not in_article)
         if number in trunk or (in_article and not element.label and not element.is_furniture):
             importance = 1.0
-        elif element.is_furniture or (not in_article and (element.is_header or is_declared)):
+        elif element.is_furniture or is_stray:
             importance = 0.0
         else:
             importance = site.get(element.path, 1.0) * _share(branch_plain, branch_chars, number)
         kept.append(kept[element.parent] and importance >= threshold)
 
     def keeps_own_text(number: int) -> bool:
-        if is_declared or number == content:
+        if is_declared or number == content or (is_whole and not inside[number]):
             return inside[number]
         return leaves[number] * _share(plain, chars, number) >= threshold
 
@@ -101,8 +113,8 @@ def prune(tree: PageTree, site: dict[int, float], threshold: float) -> str:
     return "\n".join(block.text for block in blocks if keeps_own_text(block.element))
 
 
-def _find_content(tree: PageTree, informative: list[float]) -> tuple[int, bool]:
-    """The page's article and True, or else the element with the most informative text and False."""
+def _find_content(tree: PageTree, informative: list[float]) -> _Content:
+    """The declared article, or the text under a title, or else the most informative leaf."""
     elements, in_furniture = tree.elements, [False]
     for element in elements[1:]:
         in_furniture.append(element.is_furniture or in_furniture[element.parent])
@@ -119,8 +131,15 @@ def _find_content(tree: PageTree, informative: list[float]) -> tuple[int, bool]:
     for tag in ("article", "main"):
         found = [n for n, element in enumerate(elements) if element.tag == tag and is_believed(n)]
         if found:
-            return max(found, key=lambda n: (titles[n] > 0, not in_furniture[n], totals[n])), True
-    return max(range(len(elements)), key=lambda n: free[n] * (not elements[n].is_header)), False
+            best = max(found, key=lambda n: (titles[n] > 0, not in_furniture[n], totals[n]))
+            return _Content(best, is_whole=True, is_declared=True)
+    blocks = tree.branch_totals(tree.by_element(1 for _ in tree.blocks))
+    for number, element in enumerate(elements):
+        is_titled = element.has_title and not element.is_header and blocks[number] > 1
+        if is_titled and is_believed(number) and totals[number] > TITLED_SHARE * free_totals[0]:
+            return _Content(number, is_whole=True, is_declared=False)
+    leaf = max(range(len(elements)), key=lambda n: free[n] * (not elements[n].is_header))
+    return _Content(leaf, is_whole=False, is_declared=False)
 
 
 def _ancestry(tree: PageTree, number: int) -> set[int]:

@@ -29,6 +29,9 @@ SINGLE_PAGES = {
     "<p>a <span class=ad>buy</span>b<span hidden>c</span><svg><g/></svg> d</p>": "a b d",
     "<article><table><tr><td>a<td>b<tr><td><a href=/>c</a></table></article>": "a\nb\nc",
     "<div>" * 20_000 + "deep &#" + "0" * 5_000 + "65;": "deep A",
+    "<div class=right-sidebar><div><h1>T</h1><p>The story</div><div>Buy</div>": "T\nThe story",
+    "<table><tr><td>Offer<td><h1>T</h1>A story<div>goes on</div><td>Reply": "T\nA story\ngoes on",
+    "<div><h1>A long title</h1></div><div>Short</div>": "A long title\nShort",
     "<p>cut off<script>var": "cut off",
     "<nav>only a menu</nav>": "",
 }
