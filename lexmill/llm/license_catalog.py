@@ -24,11 +24,21 @@ _GNU_KINDS = {
     "GFDL": "free documentation license|g?fdl",
 }
 
-# A sentence without any of these words says nothing about rights.
-LEGAL_WORDS = (
-    "licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut"
-    "|warrant|either version|gpl|cc[ -]by|cc0|droits r|rechte vorbehalten|derechos reservados"
-)
+# A sentence without any of these says nothing about rights. Each starts with a plain letter.
+LEGAL_WORDS = [
+    r"licen[cs]",
+    r"copyright",
+    r"creative\W+commons",
+    r"cc(?:0|\W+by)\b",
+    r"gpl",
+    r"permission",
+    r"public\W+domain",
+    r"redistribut",
+    r"r[eéÉ]serv",
+    r"under\W+(?:the\W+)?(?:apache|bsd|epl|isc|mit|mpl)\b",
+    r"vorbehalten",
+    r"warrant",
+]
 
 # Identifier and pattern of each known sentence. An earlier one takes its words from later ones.
 SENTENCES = [

@@ -47,7 +47,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def _sentence_sequence(text: Column) -> Column:
     """The identifiers of a text's sentences as ``<A><B>...``; null if it has no legal word."""
-    legal = "(?i)" + catalog.LEGAL_WORDS
+    # One look at the first letter spares most places in a text from trying every word.
+    initials = "".join(sorted({word[0] for word in catalog.LEGAL_WORDS}))
+    legal = f"(?i)(?=[{initials}])(?:{'|'.join(catalog.LEGAL_WORDS)})"
 
     def normalized(sentence: Column) -> Column:
         words = F.regexp_replace(F.lower(sentence), r"(?!(?<=\d)\.\d)[^\p{L}\d]+", " ")
@@ -55,8 +57,7 @@ def _sentence_sequence(text: Column) -> Column:
         return F.when(spelled.rlike(legal), spelled).when(words.rlike(r"\p{L}{2}"), PROSE)
 
     lines = F.array_join(F.transform(F.split(text, SENTENCE_END), normalized), "\n")
-    wrapped = legal.replace("[ -]", " ").replace(" ", r"\W+")
-    lines = F.when(text.rlike(wrapped), F.regexp_replace(lines, f"{PROSE}\n(?={PROSE})", ""))
+    lines = F.when(text.rlike(legal), F.regexp_replace(lines, f"{PROSE}\n(?={PROSE})", ""))
     for identifier, pattern in catalog.SENTENCES:
         lines = F.regexp_replace(lines, rf"\b(?:{pattern})", f"<{identifier}>")
     lines = F.regexp_replace(lines, r"(?m)^[^<\n]+$", UNKNOWN)

@@ -1,3 +1,5 @@
+import re
+
 from lexmill.llm import queries
 from lexmill.llm.licenses import scan_licenses
 from tests.frames import plan_of, rows_of
@@ -15,9 +17,10 @@ BSD = """Copyright (c) 2020 Nobody. All rights reserved.
 ENDORSEMENT = """ * 3. No name may be used to endorse or promote products derived from this
  *    software without specific prior written permission."""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies."
 GPL = """You can redistribute it under the terms of the GNU General Public License as published by
-the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+the Free Software Foundation; either version 2 of the License, or (at your option)
+any later version."""
 
 CASES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -66,5 +69,6 @@ def test_the_query_finds_the_stated_lines_without_python(spark, large_data_dir):
     for document in table_rows(large_data_dir, "documents"):
         stated = {name for line, name in SAMPLE_LINES.items() if line in document["text"]}
         found = set(rows[document["doc_id"]].licenses)
-        has_legal_word = any(word in document["text"].lower() for word in ("licen", "rights", "cc by"))
-        assert found == stated or (not stated and has_legal_word)
+        # A line may also be there with signs between its words.
+        is_garbled = not stated and re.search("(?i)licen|rights", document["text"])
+        assert found == stated or is_garbled
