@@ -94,7 +94,8 @@ class EntryCounts:
             log_odds = _log_odds(toxic, clean, self.toxic_share)
             if log_odds >= LEAST_LOG_ODDS:
                 surprise = math.log((toxic + clean + 2) / (clean + 1))
-                strengths[entry] = max(surprise / (1 + math.exp(-log_odds)), strengths.get(entry, 0))
+                learned = surprise / (1 + math.exp(-log_odds))
+                strengths[entry] = max(learned, strengths.get(entry, 0))
         return Lexicon(built_in.roles, strengths)
 
 

@@ -83,7 +83,7 @@ class Vocabulary:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
-    """Add the token ``ids`` of each whole ``text`` and their number ``n_tokens``, without a shuffle.
+    """Add the token ``ids`` of each whole ``text`` and their number ``n_tokens``; no shuffle.
 
     The ids are an array, or if ``packed`` a binary of little-endian unsigned 32-bit numbers. There
     are no special tokens. A null text is encoded as the empty one, which has no ids.

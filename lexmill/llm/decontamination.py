@@ -72,12 +72,12 @@ def find_benchmark_text(
             "item_ids": F.array().cast("array<string>"),
         }
     )
-    earlier = F.col("longest_match"), F.col("spans"), F.col("item_ids")
+    inputs = text_or_empty("text"), F.col("longest_match"), F.col("spans"), F.col("item_ids")
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         matcher = _Matcher(part.toArrow(), limits.window)
         found = materialize(found) if number else found
-        found = with_computed(found, matcher.add_findings, FINDINGS, text_or_empty("text"), *earlier)
+        found = with_computed(found, matcher.add_findings, FINDINGS, *inputs)
     share, hits = Fraction(limits.coverage).limit_denominator(), F.col("n_hit")
     covered = share.denominator * hits >= share.numerator * F.col("n_words")
     return found.withColumns(

@@ -173,9 +173,8 @@ def _leader_checks(members: DataFrame, settings: SimilaritySettings) -> DataFram
     led = led.groupBy("node").agg(F.mode("best", deterministic=True).alias("best"))
     # All followers share a bucket with their leader, so its company bounds their number.
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("best.company") / settings.tile_size))
-    pairs = led.where("node != best.node").select(
-        F.concat_ws(":", "best.node", part).alias("task"), "node", F.col("best.node").alias("leader")
-    )
+    task = F.concat_ws(":", "best.node", part).alias("task")
+    pairs = led.where("node != best.node").select(task, "node", F.col("best.node").alias("leader"))
     followers = pairs.select("task", "node", "node", F.array("leader"))
     leaders = pairs.select("task", "leader").distinct().select("*", "leader", F.array())
     return followers.toDF(*CHECKS.names).union(leaders.toDF(*CHECKS.names))

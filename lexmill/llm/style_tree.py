@@ -84,7 +84,7 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
 
 
 def _features(tree: PageTree, site: str) -> Counter:
-    """The characters under each element's style, which is its children, and in each of its texts."""
+    """The characters under each element's style (its children), and in each of its texts."""
     places = [
         (site, element.path, tree.elements[element.parent].path if number else NO_PARENT)
         for number, element in enumerate(tree.elements)

@@ -169,7 +169,7 @@ def _cut(rows: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
 
 
 def _by_block(rows: DataFrame) -> GroupedData:
-    # Every pass takes all columns, because Spark reuses a shuffle only if nothing is pruned from it.
+    # Every pass takes all columns, as Spark reuses a shuffle only if nothing is pruned from it.
     return rows.toDF(*rows.columns).groupBy("block")
 
 

@@ -50,10 +50,10 @@ class SuffixAutomaton:
 
     def _exact_successor(self, state: int, token: int) -> int:
         """The state whose longest run is that of ``state`` plus the token, split off if need be."""
-        target = self.moves[state][token]
-        if self.lengths[target] == self.lengths[state] + 1:
+        target, length = self.moves[state][token], self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        copy = self._add_state(dict(self.moves[target]), self.links[target], self.lengths[state] + 1)
+        copy = self._add_state(dict(self.moves[target]), self.links[target], length)
         self.links[target] = copy
         while state != NOWHERE and self.moves[state].get(token) == target:
             self.moves[state][token] = copy

@@ -146,7 +146,8 @@ def _fit_coefficients(toxic: np.ndarray, clean: np.ndarray) -> tuple[float, ...]
     step = np.linalg.inv(evidence.T @ evidence / 4 + PULL_TO_UNTRAINED * np.eye(len(untrained)))
     for _ in range(FITTING_STEPS):
         slope = evidence.T @ (labels - _logistic(evidence @ coefficients))
-        coefficients = coefficients + step @ (slope + PULL_TO_UNTRAINED * (untrained - coefficients))
+        pull = PULL_TO_UNTRAINED * (untrained - coefficients)
+        coefficients = coefficients + step @ (slope + pull)
     return tuple(coefficients.round(6).tolist())
 
 

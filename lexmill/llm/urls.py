@@ -27,7 +27,7 @@ def path_of(url: Column | str) -> Column:
 
 
 def address_of(url: Column | str) -> Column:
-    """What identifies a page: no scheme, standard port, fragment or tracking. Null without a host."""
+    """An address without scheme, standard port, fragment and tracking; null if it has no host."""
     host = F.regexp_replace(host_of(url), r"\.?(?::(?:80|443))?\z", "")
     query = F.regexp_replace(F.regexp_replace(_part(url, 3), TRACKING, ""), r"[?&]\z", "")
     path = F.when(path_of(url) == "", "/").otherwise(path_of(url))

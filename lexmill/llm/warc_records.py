@@ -94,7 +94,7 @@ def format_index_line(page: Page, captured: datetime, member: str, offset: int,
     """A CDXJ line. Its key is the address with the host's labels reversed, so that sites sort."""
     url = _target(page.url)
     host, _, rest = url.lower().split("://", 1)[-1].partition("#")[0].partition("/")
-    place = {"url": url, "digest": page.digest, "filename": member, "offset": offset, "length": size}
+    place = dict(url=url, digest=page.digest, filename=member, offset=offset, length=size)
     key = f"{','.join(reversed(host.split('.')))})/{rest}"
     return f"{key} {captured:%Y%m%d%H%M%S} {json.dumps(place)}\n"
 

@@ -74,14 +74,15 @@ def write_packages(
     that succeed to ``manifest``, so what a lost executor leaves behind is never read.
     """
     require_absent(pages.sparkSession, folder)
-    folder, captured = qualified(pages.sparkSession, folder), captured or datetime.now(UTC)
+    folder = qualified(pages.sparkSession, folder)
+    captured = (captured or datetime.now(UTC)).astimezone(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
         rows = (Page(**row) for part in parts for row in part.to_pylist())
         for first in rows:
             name, rest = f"{uuid.uuid4().hex}.wacz", itertools.chain([first], rows)
-            count = _write_package(f"{folder}/{name}", rest, captured.astimezone(UTC), package_bytes)
+            count = _write_package(f"{folder}/{name}", rest, captured, package_bytes)
             yield from record_batches([(name, count)], PACKAGES)
 
     written = _with_originals(pages, revisit_bytes).mapInArrow(write, from_arrow_schema(PACKAGES))

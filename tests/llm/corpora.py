@@ -10,7 +10,8 @@ from tests.frames import frame
 
 DOCUMENTS = "doc_id long, text string"
 PAGES = "page_id long, url string, html string"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\x00b c\u00a0d \x1c e\u2028f", "😀 İß ǅ 漢字 e\u0301"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one"]
+ODD_TEXTS += ["a\x00b c\u00a0d \x1c e\u2028f", "😀 İß ǅ 漢字 e\u0301"]
 
 
 def prose(seed: int, length: int) -> list[str]:

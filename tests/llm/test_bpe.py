@@ -40,7 +40,8 @@ def test_ids_are_those_of_tiktoken(vocabulary, expected_ids, texts):
 def test_long_pieces(vocabulary, expected_ids):
     draw = random.Random(0)
     texts = [" " + sign * size for sign in "a=0 漢" for size in (1_023, 1_024, 1_025, 20_001)]
-    texts += ["".join(draw.choices(letters, k=n)) for letters in ("ab", "etaoin") for n in (900, 9_000)]
+    for letters in ("ab", "etaoin"):
+        texts += ["".join(draw.choices(letters, k=size)) for size in (900, 9_000)]
     assert ids_of(vocabulary, texts) == list(map(expected_ids, texts))
 
 
@@ -60,7 +61,8 @@ def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     for row in rows:
         assert row.ids == expected_ids(row.text or "") and row.n_tokens == len(row.ids)
         assert row.decoded == (row.text or "").encode() and row.input0 == "input0"
-    assert rows_of(bpe.decode(frame(spark, [(None,)], "ids array<int>"), vocabulary)) == [(None, b"")]
+    no_ids = frame(spark, [(None,)], "ids array<int>")
+    assert rows_of(bpe.decode(no_ids, vocabulary)) == [(None, b"")]
     assert rows_of(bpe.encode(documents_of(spark, []), vocabulary)) == []
 
 

@@ -61,7 +61,7 @@ def test_components_match_union_find(spark):
         groups.update(dict.fromkeys(merged, merged))
     odd = [(5_000, 5_000), (None, 1), (5_001, None), edges[0]]
     found = connected_components(frame(spark, edges + odd, "a long, b long"))
-    assert rows_of(found) == sorted((n, min(group)) for n, group in groups.items() if n > min(group))
+    assert rows_of(found) == sorted((n, min(g)) for n, g in groups.items() if n > min(g))
 
 
 def test_a_hot_group_is_spread_over_tasks(spark):

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect(spark, folder):
         None: "no id",
     }
     documents = frame(spark, [*texts.items(), (3, texts[3])], DOCUMENTS)
-    documents = with_extras(documents.withColumn("n_chars", F.length("text")), "n_words", "score", "row")
+    documents = documents.withColumn("n_chars", F.length("text"))
+    documents = with_extras(documents, "n_words", "score", "row")
     documents.write.parquet(f"{folder}/documents.parquet")
     tokens = by_id(corpus_pipeline.run(spark, folder, f"{folder}/out"))
 

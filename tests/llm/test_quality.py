@@ -39,7 +39,8 @@ def test_counts_match_brute_force(spark):
     texts = ["".join(draw.choices("ab#é  \n\r", k=draw.randrange(400))) for _ in range(200)]
     texts += [*ODD_TEXTS, texts[0], text_of(prose(0, 200_000), prose(0, 9))]
     texts += [text_of(prose(1, 25), prose(2, size), prose(1, 25)) for size in (49, 50)]
-    judged = judge_quality(with_extras(documents_of(spark, texts), "kept", "n_words"), DecisionList())
+    documents = with_extras(documents_of(spark, texts), "kept", "n_words")
+    judged = judge_quality(documents, DecisionList())
     columns = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
     expected = [(doc_id, *brute_force(text or "")) for doc_id, text in enumerate(texts)]
     assert rows_of(judged, "doc_id", *columns) == expected

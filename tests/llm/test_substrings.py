@@ -18,7 +18,8 @@ def brute_force(rows, window):
         for at in range(len(words) - window + 1):
             if doc_id is not None and first[tuple(words[at : at + window])] < doc_id:
                 removed.update(range(at, at + window))
-        yield doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        yield doc_id, len(words), len(removed), kept
 
 
 @pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(3, 10_000, 3_000)])

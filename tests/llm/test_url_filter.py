@@ -52,7 +52,7 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
         "http://c.org/2": ('<link rel="next" href="http://a.org/1">', "allow"),
         "http://c.org/3": (canonical("/1"), "allow"),
     }
-    pages = frame(spark, [(n, url, html) for n, (url, (html, _)) in enumerate(cases.items())], PAGES)
+    pages = frame(spark, [(n, url, cases[url][0]) for n, url in enumerate(cases)], PAGES)
     hops = [("http://short.org/z", "http://hop.org/"), ("http://hop.org/", "http://b.org/")]
     redirects = frame(spark, [*hops, ("http://c.org/1", None)], "source string, target string")
     judged = judge_urls(pages, frame(spark, POLICY, RULES), redirects).collect()
