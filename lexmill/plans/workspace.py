@@ -7,6 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop that number
+# soon has millions of digits and stalls the planner, so it is dropped once it is this long.
+ESTIMATE_DIGITS = 200
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -33,4 +37,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if len(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= ESTIMATE_DIGITS:
+        return stored
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)

@@ -13,7 +13,7 @@ from lexmill.plans.groups import thin_copies, top_per_group, with_group_total
 from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.numbering import number_rows
 from lexmill.plans.partitioning import task_count, widen
-from lexmill.plans.workspace import shared_folder
+from lexmill.plans.workspace import materialize, shared_folder
 from lexmill.queries import cleaning, language, ngrams, vectors, words
 from tests.frames import corpus_of, frame, plan_of, profiles_of, rows_of
 
@@ -113,6 +113,15 @@ def test_only_small_inputs_are_shuffled_for_parallelism(spark):
     assert task_count(spark.range(10)) == cores
 
 
+def test_size_estimates_do_not_explode_in_a_loop(spark):
+    ids = spark.range(0, 3, 1, 1)
+    for _ in range(6):
+        ids = materialize(ids.join(ids.toDF("id"), "id").join(ids.toDF("id"), "id"))
+        estimate = ids._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert len(str(estimate)) <= 200
+    assert rows_of(ids) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
