@@ -64,6 +64,11 @@ def test_components_match_union_find(spark):
     assert rows_of(found) == sorted((n, min(g)) for n, g in groups.items() if n > min(g))
 
 
+def test_a_long_chain_is_one_component(spark):
+    found = connected_components(spark.range(0, 5_000, 1, 2).selectExpr("id", "id + 1"))
+    assert rows_of(found) == [(node, 0) for node in range(1, 5_001)]
+
+
 def test_a_hot_group_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lexmill.llm import queries
 from lexmill.llm.near_duplicates import (
     SimilaritySettings,
     drop_near_duplicates,
@@ -13,7 +14,15 @@ from lexmill.llm.near_duplicates import (
 )
 from lexmill.llm.prob_minhash import probability_jaccard, shingle_bags, signatures
 from tests.frames import frame, rows_of
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents_of, prose, text_of, with_extras
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    table_rows,
+    text_of,
+    with_extras,
+)
 
 
 def bag_of(text, width=5):
@@ -31,6 +40,15 @@ def similarity(x, y):
     )
 
 
+def classes_by_all_pairs(texts):
+    groups, bags = {n: {n} for n in texts}, {n: bag_of(text) for n, text in texts.items()}
+    for (first, x), (second, y) in itertools.combinations(bags.items(), 2):
+        if not x.keys().isdisjoint(y) and similarity(x, y) >= 0.8 - 1e-9:
+            merged = groups[first] | groups[second]
+            groups.update(dict.fromkeys(merged, merged))
+    return sorted((n, min(group), len(group), n == min(group)) for n, group in groups.items())
+
+
 def edited(words, seed, edits):
     changed = random.Random(seed).sample(range(len(words)), edits)
     return [f"x{seed}" if at in changed else word for at, word in enumerate(words)]
@@ -60,14 +78,13 @@ def test_classes_match_all_pairs_even_with_tiny_tiles(spark):
     texts += [text_of(prose(5, 104)), text_of(prose(5, 84)), text_of(prose(6, 104))]
     texts += [text_of(prose(6, 83)), "Two  words", "two words", "two other", *[texts[40]] * 40]
     random.Random(0).shuffle(texts)
-
-    groups, bags = {n: {n} for n in range(len(texts))}, list(map(bag_of, texts))
-    for first, second in itertools.combinations(range(len(texts)), 2):
-        if similarity(bags[first], bags[second]) >= 0.8 - 1e-9:
-            merged = groups[first] | groups[second]
-            groups.update(dict.fromkeys(merged, merged))
     found = near_duplicate_classes(documents_of(spark, texts), SimilaritySettings(tile_size=4))
-    assert rows_of(found) == [(n, min(g), len(g), n == min(g)) for n, g in groups.items()]
+    assert rows_of(found) == classes_by_all_pairs(dict(enumerate(texts)))
+
+
+def test_the_query_matches_all_pairs(spark, data_dir):
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
+    assert rows_of(queries.near_dedup(spark, data_dir)) == classes_by_all_pairs(texts)
 
 
 def test_odd_rows_and_extra_columns(spark, either_join):
