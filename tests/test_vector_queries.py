@@ -118,7 +118,7 @@ def test_a_short_reach_finds_close_documents_across_many_regions(spark, data_dir
     folded = plain.folded_vectors(os.path.join(os.path.dirname(data_dir), "sf0.01"))
     directions = {line: x / np.linalg.norm(x) for line, x in folded.items() if x.any()}
     points = frame(spark, directions.items(), "id long, features array<double>")
-    rows = nearest_neighbours(points, 5, tolerance=0.0049, region_size=64, reach=0.5).collect()
+    rows = nearest_neighbours(points, 5, region_size=64, **vectors.DOCUMENT_SEARCH).collect()
     assert share_within_tolerance(rows, directions) >= 0.9
 
 
