@@ -11,12 +11,15 @@ from lexmill.sources.versions import VersionedFolder
 # The whole-number changes are summed apart from the fractional starting count, so that floating
 # point sums cannot depend on how the log was cut into batches.
 CELLS_SCHEMA = "topic int, term_no int, start double, change long"
+LOGS = {"update_ids": "update_id long", "quarantine": SCHEMAS["model_updates"]}
+MAX_PARTS = 16
 
 
 class ModelStore:
     """Topic counts that take each ``update_id`` exactly once, whenever and however often it comes.
 
     A batch's new counts, its ids and its quarantined rows are committed together as one version.
+    The ids and rows of earlier versions are folded into it when they lie in too many.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,7 +37,7 @@ class ModelStore:
 
     def quarantined(self) -> DataFrame:
         """The updates that were skipped for lack of a value."""
-        return self._logged("quarantine", SCHEMAS["model_updates"], self._batches())
+        return self._logged("quarantine", self._batches())
 
     def apply(self, updates: DataFrame) -> bool:
         """Insert, change and delete cells by the unseen updates. Returns whether there were any."""
@@ -43,7 +46,7 @@ class ModelStore:
             return False
         batches = self._batches()
         overlapping = [b for b in batches if b["first_id"] <= last and first <= b["last_id"]]
-        seen = self._logged("update_ids", "update_id long", overlapping)
+        seen = self._logged("update_ids", overlapping)
         fresh = materialize(updates.distinct().join(seen, "update_id", "left_anti"))
         if fresh.isEmpty():
             return False
@@ -53,6 +56,10 @@ class ModelStore:
             "update_ids": fresh.select("update_id"),
             "quarantine": fresh.where(~is_complete_update()),
         }
+        if len(batches) >= MAX_PARTS:
+            tables |= {log: tables[log].unionByName(self._logged(log, batches)) for log in LOGS}
+            first = min(first, *(batch["first_id"] for batch in batches))
+            last, batches = max(last, *(batch["last_id"] for batch in batches)), []
         self._versions.add_tables(tables, {"first_id": first, "last_id": last, "earlier": batches})
         return True
 
@@ -67,8 +74,8 @@ class ModelStore:
         ids = {name: current.facts[name] for name in ("first_id", "last_id")}
         return [*current.facts["earlier"], {"version": current.name, **ids}]
 
-    def _logged(self, table: str, schema: str, batches: list[dict]) -> DataFrame:
-        return self._versions.read_across([batch["version"] for batch in batches], table, schema)
+    def _logged(self, log: str, batches: list[dict]) -> DataFrame:
+        return self._versions.read_across([batch["version"] for batch in batches], log, LOGS[log])
 
 
 def update_batches(updates: DataFrame, count: int) -> list[DataFrame]:

@@ -7,6 +7,7 @@ import pytest
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
+from lexmill.jobs import model_store
 from lexmill.jobs.model_store import ModelStore
 from lexmill.operators.topics import evaluation, sampling
 from lexmill.operators.topics.counts import average_topic_counts, count_topics
@@ -22,6 +23,7 @@ from lexmill.operators.topics.states import document_topic_probs, state_health,
 from lexmill.operators.topics.training import Training, TrainingSettings, start_training, train_lda
 from lexmill.sources.models import load_topic_model, save_topic_model, save_topic_vectors
 from lexmill.sources.tables import SCHEMAS
+from lexmill.sources.versions import VersionedFolder
 from tests import brute_force as plain
 from tests.frames import frame, rows_of
 
@@ -217,3 +219,14 @@ def test_every_sweep_releases_its_broadcast(states, monkeypatch):
     monkeypatch.setattr(Broadcast, "unpersist", lambda broadcast: released.append(broadcast))
     train_lda(states, SHORT)
     assert len(set(released)) == SHORT.sweeps
+
+
+def test_folded_logs_still_know_every_update(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_store, "MAX_PARTS", 2)
+    store = ModelStore(spark, str(tmp_path))
+    store.initialize(frame(spark, [(0, 0, 0.5)], SCHEMAS["saved_model"]))
+    log = [(1, 1, 0, 0, 1), (9, 1, 0, None, 1), (5, 1, 0, 0, 1)]
+    applied = [store.apply(frame(spark, [row], SCHEMAS["model_updates"])) for row in log + log[:2]]
+    assert applied == [True, True, True, False, False]
+    assert rows_of(store.counts()) == [(0, 0, 2.5)] and rows_of(store.quarantined()) == [log[1]]
+    assert VersionedFolder(spark, str(tmp_path)).facts()["earlier"] == []
