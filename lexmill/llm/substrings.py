@@ -32,6 +32,7 @@ from lexmill.llm.words import (
     window_hashes,
     window_starts,
 )
+from lexmill.plans.workspace import materialize
 
 # Only sizes the sketch's shards; results do not depend on it.
 BYTES_PER_WORD = 6
@@ -66,22 +67,35 @@ def remove_repeated_passages(
     A null or empty text has no words and stays as it is; a long one is read whole. Rows with equal
     ids take nothing from each other, and a row with a null id neither loses nor claims a passage.
     """
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
-    least = 4 * documents.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil((size or 0) / settings.block_bytes), least)
-    shards = max(math.ceil((size or 0) / BYTES_PER_WORD / settings.shard_windows), least)
-    rows = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        "text",
-        F.struct(*other_columns(documents, ["text", "n_words", "n_removed"])).alias("others"),
-    )
+    rows, size = _in_blocks(documents, settings.block_bytes)
+    shards = _part_count(documents, size / BYTES_PER_WORD / settings.shard_windows)
     suspects = _estimate_repeats(rows, settings.window, shards)
     repeats = _later_occurrences(_candidate_windows(rows, suspects, settings.window, shards))
     cut = _cut(rows, repeats, settings.window).select("others.*", "text", "n_words", "n_removed")
     return cut.select(*other_columns(documents, ["n_words", "n_removed"]), "n_words", "n_removed")
 
 
+def _in_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """``block``, ``doc_id``, ``text`` and the ``others`` of each row, and the size of them all."""
+    others = F.struct(*other_columns(documents, ["text", "n_words", "n_removed"])).alias("others")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others)
+    content = F.xxhash64("doc_id", "text")
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).alias("bytes")
+    equal = rows.groupBy(content).agg(weight, F.count("*").alias("copies"))
+    size, crowd = equal.selectExpr("sum(bytes)", "max(if(copies > 1, bytes, 0))").fillna(0).first()
+    blocks = F.lit(_part_count(documents, size / block_bytes))
+    if crowd <= block_bytes:
+        return rows.select(F.pmod(content, blocks).alias("block"), "*"), size
+    # Only their positions tell so many equal rows apart, and those must be stored to stay the same.
+    position = F.xxhash64(F.monotonically_increasing_id())
+    return materialize(rows.select(F.pmod(position, blocks).alias("block"), "*")), size
+
+
+def _part_count(frame: DataFrame, needed: float) -> int:
+    """Parts are hashed to tasks, which evens out only with several for each core."""
+    return max(math.ceil(needed), 4 * frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def _estimate_repeats(rows: DataFrame, window: int, shards: int) -> DataFrame:
     """Those entries of each block's sketch that the merged sketch counts twice or more."""
 

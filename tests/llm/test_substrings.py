@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lexmill.llm import count_min
+from lexmill.llm import count_min, substrings
 from lexmill.llm.substrings import PassageSettings, remove_repeated_passages
 from tests.frames import frame, plan_of, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents_of, prose, text_of, with_extras
@@ -47,6 +47,14 @@ def test_keeps_spacing_and_other_columns_and_shuffles_the_text_once(spark):
     assert plan_of(cut).count("ReusedExchange") == 2
 
 
+def test_a_much_repeated_row_is_spread_over_blocks(spark):
+    documents = frame(spark, [(1, "a b c"), *[(2, "a b c d")] * 2_000], DOCUMENTS)
+    blocks, _ = substrings._in_blocks(documents, 20_000)
+    assert max(size for _, size in blocks.groupBy("block").count().collect()) < 200
+    cut = remove_repeated_passages(documents, PassageSettings(3, block_bytes=20_000))
+    assert rows_of(cut, "text") == [("a b c",), *[("d",)] * 2_000]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents_of(spark, []))) == []
 
