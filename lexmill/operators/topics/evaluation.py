@@ -79,8 +79,13 @@ def perplexity(
     if resample:
         sampled = resample_documents(sampled, model, key)
     inferred = inferred_likelihoods(states.where(~is_sampled(model.num_topics)), model, key)
+    return total_perplexity(document_likelihoods(sampled, model, key).union(inferred))
+
+
+def total_perplexity(likelihoods: DataFrame) -> DataFrame:
+    """The row of :func:`perplexity` for documents that have been scored."""
     tokens, likelihood = F.sum("n_tokens"), F.sum("log_likelihood")
-    return document_likelihoods(sampled, model, key).union(inferred).agg(
+    return likelihoods.agg(
         F.count("*").alias("documents"),
         F.coalesce(tokens, F.lit(0)).alias("tokens"),
         _perplexity(likelihood, tokens).alias("perplexity"),

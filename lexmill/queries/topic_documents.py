@@ -106,7 +106,7 @@ TOP_DOCUMENTS_SQL = f"""
 def topic_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the saved model explains the sampled documents, under their stored topics."""
     documents, model = inputs.sampled_states(spark, data_dir), inputs.saved_model(spark, data_dir)
-    return evaluation.perplexity(documents, model)
+    return evaluation.total_perplexity(evaluation.document_likelihoods(documents, model))
 
 
 PERPLEXITY_SQL = f"""
