@@ -24,7 +24,7 @@ PATHS = {
     "replacements": "'term replacement' lines",
     "stopwords": "one stop word per line",
     "model": "folder of a saved topic model",
-    "embedding": "output folder of the embed command",
+    "embedding": "output folder of the embed or extend-factors command",
     "arrivals": "folder in which Parquet files arrive",
     "store": "folder of the stored table",
     "output": "output folder",

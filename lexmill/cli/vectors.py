@@ -5,8 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from lexmill.cli.arguments import add_band, add_command, add_language, band
-from lexmill.jobs import chains
-from lexmill.jobs.embedding import Embedding, embed_corpus
+from lexmill.jobs import chains, embedding
 from lexmill.jobs.vocabulary_store import VocabularyStore
 from lexmill.operators import factorization
 from lexmill.operators.corpus import TextCorpus
@@ -26,13 +25,14 @@ def register(commands) -> None:
     add_language(parser)
     _add_factorization(parser)
     add_command(commands, fold_in, "labeled", "embedding", "output")
+    add_band(add_command(commands, extend_factors, "labeled", "embedding", "output"))
     add_band(add_command(commands, extend_vocabulary, "labeled", "store"))
 
 
 def embed(spark: SparkSession, args: Namespace) -> None:
     """Build the vocabulary, the count matrix and a vector for each document and term."""
     settings = FactorSettings(args.rank, args.iterations, solver=args.solver)
-    embed_corpus(spark, args.labeled, args.output, settings, band(args), args.partitions)
+    embedding.embed_corpus(spark, args.labeled, args.output, settings, band(args), args.partitions)
 
 
 def embed_raw(spark: SparkSession, args: Namespace) -> None:
@@ -45,10 +45,16 @@ def embed_raw(spark: SparkSession, args: Namespace) -> None:
 
 def fold_in(spark: SparkSession, args: Namespace) -> None:
     """Give new documents vectors in a learned space, under their line numbers."""
-    terms = Embedding.load(spark, args.embedding).named_term_vectors()
+    terms = embedding.load_term_factors(spark, args.embedding)
     write_factors(factorization.fold_in(_corpus(spark, args), terms), args.output)
 
 
+def extend_factors(spark: SparkSession, args: Namespace) -> None:
+    """Give the n-grams of new documents vectors in a learned space, without moving the others."""
+    terms = embedding.load_term_factors(spark, args.embedding)
+    embedding.extend_factors(_corpus(spark, args), terms, args.output, band(args))
+
+
 def extend_vocabulary(spark: SparkSession, args: Namespace) -> None:
     """Merge text into a stored vocabulary without renumbering; each path is merged once."""
     VocabularyStore(spark, args.store, band(args)).merge(args.labeled, _corpus(spark, args))

@@ -93,6 +93,12 @@ def ngrams(text: str) -> list[str]:
     return [w[i : i + n] for n in range(3, 11) for w in words for i in range(len(w) - n + 1)]
 
 
+def ridge(features, targets) -> np.ndarray:
+    """Least squares with a penalty of 0.01 per equation on the squared length of the solution."""
+    penalty = math.sqrt(0.01 * len(features)) * np.eye(len(features[0]))
+    return np.linalg.lstsq(np.vstack([features, penalty]), [*targets, *[0] * len(penalty)])[0]
+
+
 def folded_vectors(data_dir: str) -> dict[int, np.ndarray]:
     """The least squares vector of each labeled line under the saved n-gram vectors."""
     saved = dict(table("FROM saved_factors", data_dir))
@@ -100,9 +106,7 @@ def folded_vectors(data_dir: str) -> dict[int, np.ndarray]:
     texts = table(f"WITH {shared_sql.LABELED} SELECT line_id, text FROM labeled", data_dir)
     for line, text in texts:
         if counts := Counter(gram for gram in ngrams(text) if gram in saved):
-            penalty = math.sqrt(0.01 * len(counts)) * np.eye(10)
-            design = np.vstack([[saved[gram] for gram in counts], penalty])
-            vectors[line] = np.linalg.lstsq(design, [*counts.values(), *[0] * 10])[0]
+            vectors[line] = ridge([saved[gram] for gram in counts], counts.values())
     return vectors
 
 

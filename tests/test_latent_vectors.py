@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from lexmill.operators import neighbours
 from lexmill.operators.classification import SectionClassifier, evaluate_vector_classifier
-from lexmill.operators.factorization import FactorSettings, factorize, fold_in
+from lexmill.operators.factorization import FactorSettings, extend_term_factors, factorize, fold_in
 from lexmill.operators.neighbours import nearest_neighbours
+from lexmill.sources.tables import SCHEMAS
+from tests.brute_force import ridge
 from tests.frames import corpus_of, frame, rows_of
 
 CELLS = "row_id long, term_id int, tf long"
@@ -110,3 +112,23 @@ def test_separable_vectors_are_classified_without_error(spark):
     examples = frame(spark, rows, "id long, label string, features array<double>")
     confusion, _ = evaluate_vector_classifier(examples, F.col("id") < 15, ["a", "b", "c"])
     assert rows_of(confusion) == [(label, label, 5, 1.0) for label in "abc"]
+
+
+def test_a_new_term_is_fitted_to_the_placed_documents_that_have_it(spark, either_join):
+    saved = frame(spark, [("sql", [1.0, 0.0]), ("web", [0.5, 2.0])], SCHEMAS["saved_factors"])
+    corpus = corpus_of(spark, ["sql aaaa", "sql aaaa", "web web aaa", "sql", "aaa lone", "", None])
+    vocabulary = frame(spark, [("sql",), ("aaa",), ("lone",), ("absent",)], "term string")
+    first, second = ridge([[1.0, 0.0]], [1]), ridge([[0.5, 2.0]], [2])
+    assert rows_of(extend_term_factors(corpus, saved, vocabulary)) == [
+        ("aaa", pytest.approx(ridge([first, first, second], [2, 2, 1])), True),
+        ("sql", [1.0, 0.0], False),
+        ("web", [0.5, 2.0], False),
+    ]
+
+
+@pytest.mark.parametrize("saved, texts", [([], ["sql web"]), ([("sql", [1.0])], [])])
+def test_nothing_is_added_without_saved_vectors_or_without_documents(spark, saved, texts):
+    factors = frame(spark, saved, SCHEMAS["saved_factors"])
+    vocabulary = frame(spark, [("web",)], "term string")
+    extended = extend_term_factors(corpus_of(spark, texts), factors, vocabulary)
+    assert rows_of(extended) == [(*row, False) for row in saved]

@@ -2,7 +2,7 @@
 
 import os
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -96,6 +96,24 @@ def test_fold_in_documents(spark, data_dir, folded):
     np.testing.assert_allclose([result[line] for line in folded], list(folded.values()), atol=1e-9)
 
 
+def test_extend_term_factors(spark, data_dir, folded, tmp_path):
+    saved, equations = dict(plain.table("FROM saved_factors", data_dir)), defaultdict(list)
+    named = "SELECT term, line_id, tf FROM cells JOIN vocabulary USING (term_id)"
+    for term, line, tf in plain.table(f"WITH {shared_sql.VOCABULARY} {named}", data_dir):
+        if term not in saved and line in folded:
+            equations[term].append((folded[line], tf))
+    expected = saved | {term: plain.ridge(*zip(*pairs)) for term, pairs in equations.items()}
+
+    rows = vectors.extend_term_factors(spark, data_dir, str(tmp_path / "out")).collect()
+    result = plain.gather(row[:3] for row in rows)
+    assert equations and {row.term for row in rows if row.added} == equations.keys()
+    assert result.keys() == expected.keys() and all(result[term] == saved[term] for term in saved)
+    np.testing.assert_allclose([*map(result.get, expected)], [*expected.values()], atol=1e-9)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert stored.dtypes == [("term", "string"), ("features", "array<float>")]
+    assert dict(stored.collect()) == {term: np.float32(y).tolist() for term, y in result.items()}
+
+
 def share_within_tolerance(rows, directions):
     found = plain.gather((row[0], row.place, row[2:]) for row in rows)
     assert found.keys() == directions.keys()
