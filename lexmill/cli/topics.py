@@ -17,7 +17,7 @@ from lexmill.jobs import topics as jobs
 from lexmill.operators.topics.evaluation import heldout_perplexity
 from lexmill.operators.topics.training import TrainingSettings
 from lexmill.sources.layouts import parse_id_corpus
-from lexmill.sources.models import load_topic_model
+from lexmill.sources.models import load_topic_model, load_vocabulary
 from lexmill.sources.profiles import read_language_profiles
 from lexmill.sources.text import read_lines, read_records
 
@@ -39,7 +39,12 @@ def register(commands) -> None:
     add_language(parser)
     add_training(parser)
     add_schedule(add_command(commands, infer, "corpus", "model", "output"), sweeps=10)
+    parser = add_command(commands, infer_raw, "records", *WORD_LISTS, "model", "output", "profiles")
+    add_language(parser)
+    add_schedule(parser, sweeps=10)
     add_command(commands, perplexity, "corpus", "model")
+    parser = add_command(commands, fuse, "model", "output")
+    parser.add_argument("--topics", type=int, required=True, help="number of topics that remain")
 
 
 def encode(spark: SparkSession, args: Namespace) -> None:
@@ -102,8 +107,23 @@ def infer(spark: SparkSession, args: Namespace) -> None:
     jobs.infer_topics(lines, model, args.output, args.sweeps, args.burn_in)
 
 
+def infer_raw(spark: SparkSession, args: Namespace) -> None:
+    """Clean raw records, keep one language and infer topics under a model trained on text."""
+    lists, profiles = word_lists(spark, args), read_language_profiles(spark, args.profiles)
+    records = read_records(spark, args.records, number_as="record_id")
+    chains.infer_raw_advert_topics(
+        records, profiles, lists, args.model, args.output, args.language, args.sweeps, args.burn_in
+    )
+
+
 def perplexity(spark: SparkSession, args: Namespace) -> None:
     """Print how well a saved model explains unseen documents."""
     model = load_topic_model(spark, args.model)
     corpus = parse_id_corpus(read_lines(spark, args.corpus, number_as="line_id"))
     heldout_perplexity(corpus, model, "line_id").show()
+
+
+def fuse(spark: SparkSession, args: Namespace) -> None:
+    """Shrink a saved model by fusing its most alike topics."""
+    model, vocabulary = load_topic_model(spark, args.model), load_vocabulary(spark, args.model)
+    jobs.fuse_topics(model, args.topics, args.output, vocabulary)

@@ -1,23 +1,33 @@
-"""Raw adverts to vectors or topics in one run, which continues where a stopped one left off."""
+"""Raw adverts to vectors or topics in one run. A stopped training continues where it left off."""
 
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexmill.jobs.embedding import Embedding, embed_rows
-from lexmill.jobs.preparation import tag_records
+from lexmill.jobs.preparation import distinct_sections, tag_records
 from lexmill.jobs.topics import WordTopics
 from lexmill.operators.cleaning import clean_records
 from lexmill.operators.factorization import DEFAULT_FACTOR_SETTINGS, FactorSettings
 from lexmill.operators.language import DEFAULT_LANGUAGE, LanguageDetector, filter_language
 from lexmill.operators.matrix import index_rows
+from lexmill.operators.topics.counts import check_schedule
+from lexmill.operators.topics.sampling import infer_topics
 from lexmill.operators.topics.training import TrainingSettings, train_lda
 from lexmill.operators.vocabulary import DEFAULT_BAND, FrequencyBand
-from lexmill.operators.words import WordLists, content_tokens, encode_corpus, word_vocabulary
+from lexmill.operators.words import (
+    WordLists,
+    content_tokens,
+    encode_corpus,
+    encode_new_text,
+    word_vocabulary,
+)
 from lexmill.plans.workspace import materialize
 from lexmill.sources import files
+from lexmill.sources.models import load_topic_model, load_vocabulary
 
 
 class Stages:
@@ -90,6 +100,39 @@ def model_raw_advert_topics(
     return WordTopics.load(spark, stages.folder("model", train))
 
 
+def infer_raw_advert_topics(
+    records: DataFrame,
+    profiles: DataFrame,
+    lists: WordLists,
+    model_path: str,
+    output: str,
+    language: str = DEFAULT_LANGUAGE,
+    iterations: int = 10,
+    burn_in: int = 5,
+) -> DataFrame:
+    """Give new adverts of one language their topics under a saved model, which is only read.
+
+    Writes the Parquet table ``output`` and returns it: for each ``record_id`` and ``topic`` the
+    section's ``label``, its ``n_known`` and ``n_unknown`` words, and the ``mean_count`` of known
+    words in the topic. A record that was delivered twice counts once. ``lists`` should be those
+    that the model was trained with.
+    """
+    spark, key = records.sparkSession, "record_id"
+    check_schedule(iterations, burn_in)
+    files.require_absent(spark, output)
+    model, vocabulary = load_topic_model(spark, model_path), load_vocabulary(spark, model_path)
+    if vocabulary is None:
+        raise ValueError(f"{model_path} has no vocabulary, as it was not trained on text")
+    detector = LanguageDetector.from_profiles(profiles)
+    sections = distinct_sections(records.select(key, "raw_text"), detector, language)
+    corpus = encode_new_text(sections, lists, vocabulary, model.num_terms, key)
+    inferred = infer_topics(corpus, model, key, iterations, burn_in, carried=["label"])
+    by_topic = inferred.select("*", F.posexplode("mean_counts").alias("topic", "mean_count"))
+    counts = by_topic.select(key, "topic", "label", "n_known", "n_unknown", "mean_count")
+    counts.write.parquet(output)
+    return spark.read.schema(counts.schema).parquet(output)
+
+
 def _sections(stages: Stages, records: DataFrame, profiles: DataFrame, language: str) -> DataFrame:
     """The cleaned sections of one language, with a ``row_id`` in the order of ``record_id``."""
     raw = records.select("record_id", "raw_text")

@@ -99,6 +99,18 @@ def prepare_corpus(
     return sections.drop("line", "tag")
 
 
+def distinct_sections(
+    records: DataFrame, detector: LanguageDetector, language: str = DEFAULT_LANGUAGE
+) -> DataFrame:
+    """One language's cleaned records, with ``text`` and ``label`` in place of ``raw_text``.
+
+    Rows of one ``record_id`` must be copies, and one of them stays.
+    """
+    cleaned = materialize(clean_records(records.distinct()))
+    tagged = detect_language(cleaned, detector, key="record_id")
+    return materialize(filter_language(tagged, language).drop("line", "tag"))
+
+
 def tag_lines(lines: DataFrame, detector: LanguageDetector) -> DataFrame:
     """``line_id``, ``tag`` and ``line`` for each non-null ``raw_text``."""
     tagged = detect_language(lines.selectExpr("line_id", "raw_text AS line"), detector)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.operators.topics import sampling
-from lexmill.operators.topics.model import TopicModel
+from lexmill.operators.topics.fusion import FusedTopics, fuse_similar_topics
+from lexmill.operators.topics.model import TopicModel, TopicVectors
 from lexmill.operators.topics.reports import name_terms
 from lexmill.operators.topics.states import dominant_topics
 from lexmill.operators.topics.training import TrainedTopics, Training, TrainingSettings, train_lda
@@ -169,3 +170,18 @@ def infer_topics(
         lambda: set_aside(layouts.malformed_id_lines(lines), f"{output}/rejected"),
     )
     return spark.read.schema(counts.schema).parquet(f"{output}/topics")
+
+
+def fuse_topics(
+    model: TopicModel, num_topics: int, output: str, vocabulary: DataFrame | None = None
+) -> FusedTopics:
+    """Fuse a model's most alike topics until ``num_topics`` remain, and save it as ``output``.
+
+    It keeps its priors and ``vocabulary``. The table ``renumbering`` beside it tells where each old
+    topic went.
+    """
+    require_absent(model.counts.sparkSession, output)
+    fused = fuse_similar_topics(TopicVectors.of(model), num_topics, model.alpha, model.beta)
+    words = {} if vocabulary is None else {"vocabulary": vocabulary}
+    save_topic_model(fused.model, output, renumbering=fused.renumbering(), **words)
+    return fused

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lexmill.functions.vectors import double_array
 from lexmill.plans.joins import fits_broadcast, join_lookup
 from lexmill.plans.term_vectors import TermVectors, term_vectors
+from lexmill.plans.workspace import materialize
 
 # The symmetric Dirichlet priors on a document's topics and on a topic's terms.
 DEFAULT_ALPHA = 0.1
@@ -100,6 +101,32 @@ class TopicModel:
         return join_lookup(rows, by_term, "term_no", "left", size=size)
 
 
+@dataclass(frozen=True)
+class TopicVectors:
+    """A model's counts in the types of ``pyspark.ml``, whose stages take them as they are.
+
+    ``totals`` has one value per topic. ``topics`` has one row per ``topic``, with its counts as the
+    vector ``features``, so a row grows with the vocabulary.
+    """
+
+    totals: DenseVector
+    topics: DataFrame
+
+    @classmethod
+    def of(cls, model: TopicModel) -> "TopicVectors":
+        """Hand a model out as dense totals and sparse vectors."""
+        return cls(DenseVector(model.totals), materialize(to_ml_vectors(model)))
+
+    def to_model(self, alpha: float = DEFAULT_ALPHA, beta: float = DEFAULT_BETA) -> TopicModel:
+        """Build a model with these priors. A stage may have changed the vectors, so the totals are
+        summed anew."""
+        vector = F.unwrap_udt("features")
+        size = F.coalesce(vector["size"], F.size(vector["values"]))
+        num_terms = self.topics.agg(F.max(size)).first()[0]
+        counts = counts_from_ml_vectors(self.topics)
+        return TopicModel.from_counts(counts, len(self.totals), num_terms, alpha, beta)
+
+
 def counts_by_term(counts: DataFrame, num_topics: int) -> DataFrame:
     """Gather each ``term_no``'s counts into a dense ``vector`` over the topics."""
     gathered = counts.groupBy("term_no").agg(

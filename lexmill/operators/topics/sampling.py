@@ -4,6 +4,8 @@ Documents need a unique numeric key. Draws depend only on it, the seed and the d
 content, never on how rows are partitioned or batched.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -89,18 +91,22 @@ def infer_topics(
     iterations: int = 10,
     burn_in: int = 5,
     seed: int = DEFAULT_SEED,
+    *,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Infer the topics of unseen documents under a frozen model, in one pass over them.
 
     The first iteration is a uniform start. Each document gets ``n_known`` and ``n_unknown`` tokens,
     ``mean_counts``, its known tokens per topic averaged over the iterations after burn-in, and the
     log-likelihood of those tokens under that mixture (``fitted``) and under an even one (``even``).
+    It keeps its key and the ``carried`` columns.
     """
     check_schedule(iterations, burn_in)
     terms = known_terms(model.num_terms)
     length = F.coalesce(F.array_size("terms"), F.lit(0))
-    prepared = widen(corpus.select(key, "terms")).select(
-        key, terms.alias("terms"), length.alias("length")
+    kept = [key, *carried]
+    prepared = widen(corpus.select(*kept, "terms")).select(
+        *kept, terms.alias("terms"), length.alias("length")
     )
     alpha, beta, totals, width = model.alpha, model.beta, model.smoothed_totals, model.num_topics
 
@@ -118,7 +124,7 @@ def infer_topics(
         means = summed / (iterations - burn_in)
         return pa.record_batch(
             {
-                key: batch[key],
+                **{name: batch[name] for name in kept},
                 "n_known": tokens.lengths,
                 "n_unknown": batch["length"].to_numpy() - tokens.lengths,
                 "mean_counts": as_lists(means),
@@ -128,7 +134,7 @@ def infer_topics(
         )
 
     added = "n_known int, n_unknown int, mean_counts array<double>, fitted double, even double"
-    return model.vectors.map_documents(prepared, key, step, _extended(corpus.select(key), added))
+    return model.vectors.map_documents(prepared, key, step, _extended(corpus.select(*kept), added))
 
 
 def explode_inferred(inferred: DataFrame, key: str = "doc_id") -> DataFrame:

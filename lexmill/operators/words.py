@@ -83,6 +83,20 @@ def encode_corpus(tokens: DataFrame, vocabulary: DataFrame, key: str = "line_id"
     return encoded.groupBy(key).agg(in_text_order("term_id").alias("terms"))
 
 
+def encode_new_text(
+    documents: DataFrame, lists: WordLists, vocabulary: DataFrame, unknown_id: int, key: str
+) -> DataFrame:
+    """Replace each document's ``text`` by ``terms``, its content words in a frozen vocabulary.
+
+    Words outside the vocabulary become ``unknown_id``, and a document without words has no terms.
+    """
+    tokens, ids = content_tokens(documents, lists, key), vocabulary.select("term", "term_id")
+    numbered = join_lookup(tokens, ids, "term", "left").fillna({"term_id": unknown_id})
+    encoded = numbered.groupBy(key).agg(in_text_order("term_id").alias("terms"))
+    joined = documents.drop("text").join(encoded.hint("merge"), key, "left")
+    return joined.withColumn("terms", F.coalesce("terms", F.array()))
+
+
 def keywords(tokens: DataFrame, documents: int, key: str = "line_id", count: int = 5) -> DataFrame:
     """Each document's words of highest ``weight``, which is ``tf * ln(documents / df)``."""
     cells = _word_frequency(tokens, key)

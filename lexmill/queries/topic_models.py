@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.vectors import dot
+from lexmill.jobs import topics as jobs
 from lexmill.jobs.model_store import ModelStore, update_batches
 from lexmill.operators.topics import counts, model, reports
 from lexmill.operators.topics.model import TopicModel
@@ -125,6 +126,56 @@ def topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 STATE_VECTORS_SQL = f"WITH {STATES} SELECT topic, term_no, n::DOUBLE AS n FROM counts"
 
 
+def fuse_similar_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shrink the model of the saved training state to eight topics, and save it for inference.
+
+    Each cell has the ``members`` of its topic: the old topics that were fused, joined by ``;``.
+    """
+    output = output or scratch_path(spark, "model")
+    fused = jobs.fuse_topics(inputs.state_model(spark, data_dir), 8, output)
+    return fused.cells().selectExpr(
+        "topic",
+        "term_no",
+        "bigint(n) AS n",
+        "bigint(topic_total) AS topic_total",
+        "array_join(cast(members AS array<string>), ';') AS members",
+    )
+
+
+def _fusion_sql(before: str, after: str) -> str:
+    """SQL that fuses the two closest groups of a table of each ``topic`` and its ``leader``."""
+    return f"""
+    {after}_cells AS (
+        SELECT leader, term_no, sum(n)::DOUBLE AS n
+        FROM {before} LEFT JOIN counts USING (topic) GROUP BY ALL),
+    {after}_units AS (
+        SELECT leader, term_no, n / sqrt(sum(n * n) OVER (PARTITION BY leader)) AS x
+        FROM {after}_cells),
+    {after}_pair AS (
+        SELECT a.leader AS low, other.leader AS high
+        FROM {after}_units AS a
+        JOIN (SELECT DISTINCT leader FROM {before}) AS other ON a.leader < other.leader
+        LEFT JOIN {after}_units AS b ON b.leader = other.leader AND b.term_no = a.term_no
+        GROUP BY low, high ORDER BY round(coalesce(sum(a.x * b.x), 0), 9) DESC, low, high LIMIT 1),
+    {after} AS (
+        SELECT topic, coalesce(low, leader) AS leader
+        FROM {before} LEFT JOIN {after}_pair ON leader = high)"""
+
+
+FUSED_COUNTS_SQL = f"""
+    WITH {STATES},
+    ten AS (SELECT range::INT AS topic, topic AS leader FROM range(10)),
+    {_fusion_sql("ten", "nine")}, {_fusion_sql("nine", "eight")},
+    groups AS (
+        SELECT (row_number() OVER (ORDER BY leader) - 1)::INT AS number, leader,
+            string_agg(topic, ';' ORDER BY topic) AS members
+        FROM eight GROUP BY leader)
+    SELECT number AS topic, term_no, sum(n)::BIGINT AS n,
+        (sum(sum(n)) OVER (PARTITION BY number))::BIGINT AS topic_total, members
+    FROM counts JOIN eight USING (topic) JOIN groups USING (leader)
+    GROUP BY number, term_no, members"""
+
+
 def top_terms_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty likeliest terms of each topic of the saved training state."""
     return reports.top_terms(inputs.state_model(spark, data_dir))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmill.jobs import chains
 from lexmill.jobs import topics as jobs
-from lexmill.operators.cleaning import clean_records
-from lexmill.operators.language import detect_language, filter_language
+from lexmill.jobs.preparation import distinct_sections
 from lexmill.operators.topics import (
     evaluation,
     inspection,
@@ -184,6 +183,22 @@ def model_raw_advert_topics(
     return topics.word_counts()
 
 
+def infer_raw_advert_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train on the tagged text, and give the raw French adverts their topics by the stored model.
+
+    ``<output>/training`` gets the model, and ``<output>/adverts`` the topic counts.
+    """
+    output = output or scratch_path(spark, "topics")
+    lines, lists = load_table(spark, data_dir, "tagged_lines"), inputs.word_lists(spark, data_dir)
+    jobs.model_text_topics(lines, lists, f"{output}/training", CLUSTERING)
+    records, profiles = inputs.adverts(spark, data_dir), inputs.profiles(spark, data_dir)
+    return chains.infer_raw_advert_topics(
+        records, profiles, lists, f"{output}/training/model", f"{output}/adverts"
+    )
+
+
 def cluster_text_by_topic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -201,10 +216,8 @@ def weekly_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     is the Monday, and ``top_terms`` names the topic.
     """
     week = F.trunc(F.to_date(F.coalesce("posted_at", "exported_at")), "week").alias("week")
-    cleaned = clean_records(inputs.adverts(spark, data_dir))
-    records = materialize(cleaned.select("record_id", week, "label", "line", "text").distinct())
-    tagged = detect_language(records, inputs.detector(spark, data_dir), key="record_id")
-    sections = materialize(filter_language(tagged).drop("line"))
+    records = inputs.adverts(spark, data_dir).select("record_id", week, "raw_text")
+    sections = distinct_sections(records, inputs.detector(spark, data_dir))
     lists = inputs.word_lists(spark, data_dir)
     topics = jobs.train_on_words(sections, lists, CLUSTERING, "record_id")
     dated = topics.states.join(sections, "record_id")

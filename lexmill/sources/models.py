@@ -38,6 +38,12 @@ def load_topic_model(spark: SparkSession, path: str) -> TopicModel:
     return TopicModel(counts, totals, facts["num_terms"], facts["alpha"], facts["beta"])
 
 
+def load_vocabulary(spark: SparkSession, path: str) -> DataFrame | None:
+    """The words of a saved model, or None if it was trained on term numbers."""
+    tables = files.read_json(spark, f"{path}/model.json")["tables"]
+    return spark.read.parquet(f"{path}/vocabulary") if "vocabulary" in tables else None
+
+
 def _save(model: TopicModel, path: str, tables: dict[str, DataFrame]) -> None:
     spark = model.counts.sparkSession
     facts = {

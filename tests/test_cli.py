@@ -98,6 +98,40 @@ def test_embed_writes_five_outputs_that_fold_in_reads(lexmill, tmp_path):
         assert [(vector[0], len(vector)) for vector in vectors] == [(i, 3) for i in ids]
 
 
+def test_extended_vectors_place_documents_that_had_no_known_term(lexmill, spark, tmp_path):
+    (tmp_path / "later").write_text("web\ta\n", "utf-8")
+    assert lexmill("embed @labeled @out --rank 2 --iterations 2 --df-above 1") == 0
+    assert lexmill("extend-factors @labeled @out @extended --df-above 0") == 0
+    assert lexmill("extend-factors @labeled @extended @extended") == 1
+    terms = spark.read.parquet(str(tmp_path / "extended"))
+    assert rows_of(terms, "term") == [("ava",), ("jav",), ("java",), ("web",)]
+    assert lexmill("fold-in @later @extended @folded") == 0
+    assert len(text_in(tmp_path / "folded")) == 1
+
+
+def test_raw_adverts_get_topics_from_a_fused_text_model(lexmill, spark, tmp_path):
+    def stored_model():
+        return {path: path.read_bytes() for path in tmp_path.glob("fused/**/*") if path.is_file()}
+
+    texts = "Le dev, le web: elle", "Le le", "The the"
+    records = "".join(f"{text}\tDescription@endline\n" for text in texts)
+    (tmp_path / "adverts").write_text(records, "utf-8")
+    assert lexmill(f"train-text @tagged @replacements @stopwords @trained {TRAINING}") == 0
+    assert lexmill("fuse @trained/model @fused --topics 1") == 0
+    before = stored_model()
+    assert lexmill("infer-raw @adverts @replacements @stopwords @fused @out @profiles") == 0
+    assert stored_model() == before
+    inferred = rows_of(spark.read.parquet(str(tmp_path / "out")))
+    assert inferred == [(0, 0, "description", 2, 1, 2), (1, 0, "description", 0, 0, 0)]
+
+
+def test_raw_adverts_need_a_model_with_words(lexmill, spark, tmp_path, capsys):
+    counts = frame(spark, [(0, 0, 1.0)], SCHEMAS["saved_model"])
+    save_topic_model(TopicModel.from_counts(counts, 1), str(tmp_path / "model"))
+    assert lexmill("infer-raw @records @replacements @stopwords @model @out @profiles") == 1
+    assert "has no vocabulary" in capsys.readouterr().err
+
+
 def test_an_encoded_corpus_passes_validation(lexmill, spark, tmp_path):
     assert lexmill("encode @tagged @replacements @stopwords @out") == 0
     assert text_in(tmp_path / "out/vocabulary") == ["codeur\t1", "web\t2"]

@@ -342,3 +342,30 @@ def test_perplexity_infers_the_topics_of_unsampled_documents(spark, data_dir, re
     row = evaluation.perplexity(unsampled, model, resample=resample).first()
     assert row.tokens == inferred.tokens > 0
     assert row.perplexity == pytest.approx(inferred.perplexity)
+
+
+def test_infer_raw_advert_topics(spark, data_dir, french_words, tmp_path):
+    rows = topic_training.infer_raw_advert_topics(spark, data_dir, str(tmp_path)).collect()
+    assert sorted(spark.read.parquet(str(tmp_path / "adverts")).collect()) == sorted(rows)
+    vocabulary, words = set(chain(*plain.word_documents(data_dir).values())), dict(french_words)
+    known = {record: [w for w in text if w in vocabulary] for record, text in words.items()}
+    labels = {record: label for record, _, label in plain.table(FRENCH_SECTIONS_SQL, data_dir)}
+    assert sorted(row[:5] for row in rows) == [
+        (record, topic, labels[record], len(text), len(words[record]) - len(text))
+        for record, text in sorted(known.items())
+        for topic in range(10)
+    ]
+    mixes = plain.gather((row.record_id, row.topic, row.mean_count) for row in rows)
+    assert all(sum(mixes[record]) == pytest.approx(len(text)) for record, text in known.items())
+
+    def grouped_perplexity(topics):
+        groups = defaultdict(list)
+        for topic, text in zip(topics, known.values()):
+            groups[topic] += text
+        return plain.unigram_perplexity(groups.values())
+
+    strongest = [np.argmax(mixes[record]) for record in known]
+    shuffled = np.random.default_rng(0).permutation(strongest)
+    # Small groups fit their own words well by chance, which leaves less to gain.
+    bound = 0.8 if len(known) > 1000 else 1
+    assert grouped_perplexity(strongest) < bound * grouped_perplexity(shuffled)
