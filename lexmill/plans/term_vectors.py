@@ -98,6 +98,9 @@ class JoinedVectors:
         grouped = documents.withColumn("_block", blocks.number).groupBy("_block")
         return grouped.cogroup(needed.groupBy("_wanted_by")).applyInArrow(run, schema)
 
+    def release(self) -> None:
+        """Executors hold no copies, so there is nothing to free."""
+
 
 TermVectors = BroadcastVectors | JoinedVectors
 

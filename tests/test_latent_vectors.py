@@ -30,6 +30,16 @@ def test_a_low_rank_matrix_is_recovered_whatever_its_ids(spark, solver, first_ro
     assert np.std([row.tf - row.prediction for row in predicted]) < 0.05 * matrix.std()
 
 
+def test_wide_vectors_are_the_same_when_the_terms_are_not_broadcast(spark, limit_broadcast):
+    counts = np.random.default_rng(0).integers(1, 9, (20, 5))
+    cells = frame(spark, [(i, j, int(n)) for (i, j), n in np.ndenumerate(counts)], CELLS)
+    settings = FactorSettings(rank=2, iterations=2, solver="wide")
+    broadcast = rows_of(factorize(cells, settings).terms)
+    expected = [(term, pytest.approx(vector, rel=1e-5)) for term, vector in broadcast]
+    limit_broadcast(0)
+    assert rows_of(factorize(cells, settings).terms) == expected
+
+
 def test_ids_beyond_the_chosen_solver_are_an_error(spark):
     with pytest.raises(ValueError, match="solver 'wide'"):
         factorize(frame(spark, [(2**31, 0, 1)], CELLS))
