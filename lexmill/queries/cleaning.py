@@ -11,9 +11,9 @@ from lexmill.queries.shared_sql import CLEANED, WANTED_LABELS
 from lexmill.sources import exports
 
 
-def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the cleaning job from record files to text lines, and return the lines it wrote."""
-    output = scratch_path(spark, "cleaned")
+    output = output or scratch_path(spark, "cleaned")
     preparation.clean_corpus(inputs.adverts_from_files(spark, data_dir), output)
     return exports.read_clean_records(spark, output)
 
@@ -47,9 +47,9 @@ WANTED_SECTIONS_SQL = f"""
     WITH {CLEANED} SELECT record_id, label FROM normalized WHERE label IN {WANTED_LABELS}"""
 
 
-def dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the cleaning job with de-duplication switched on, and return the lines it wrote."""
-    output = scratch_path(spark, "distinct")
+    output = output or scratch_path(spark, "distinct")
     preparation.clean_corpus(inputs.adverts(spark, data_dir), output, dedupe=True)
     return exports.read_clean_records(spark, output)
 

@@ -89,11 +89,13 @@ def group_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 LINES_BY_LANGUAGE_SQL = f"{TAGGED_LINES_SQL} ORDER BY tag, line_id"
 
 
-def write_language_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_language_split(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write ``tag TAB line`` to a folder per tag, and return what is read back from them."""
-    folder = scratch_path(spark, "languages")
-    exports.write_language_split(_tagged_lines(spark, data_dir), folder, folder_per_tag=True)
-    return exports.read_language_split(spark, folder)
+    output = output or scratch_path(spark, "languages")
+    exports.write_language_split(_tagged_lines(spark, data_dir), output, folder_per_tag=True)
+    return exports.read_language_split(spark, output)
 
 
 LANGUAGE_SPLIT_SQL = f"WITH {DETECTED_LINES} SELECT tag, raw_text AS line FROM detected"
@@ -116,10 +118,13 @@ LANGUAGE_MARGINS_SQL = f"""
     WHERE best.place = 1 AND best.score > 0"""
 
 
-def prepare_french_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_french_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean the raw records and keep the French sections, ready for vectors or topics."""
+    output = output or scratch_path(spark, "french")
     records = inputs.adverts(spark, data_dir).select("record_id", "raw_text")
-    profiles, output = inputs.profiles(spark, data_dir), scratch_path(spark, "french")
+    profiles = inputs.profiles(spark, data_dir)
     sections = preparation.prepare_corpus(records, profiles, output)
     return sections.select("record_id", "text", "label")
 
@@ -170,12 +175,14 @@ TRAINED_GRAMS_SQL = f"""
         FROM sample_grams GROUP BY lang, gram)"""
 
 
-def read_language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_language_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write trained profiles, and return their grams as the separation job loads them."""
-    folder = scratch_path(spark, "profiles")
+    output = output or scratch_path(spark, "profiles")
     trained = pack_profiles(train_profiles(_samples(spark, data_dir)))
-    profile_files.write_language_profiles(trained, folder)
-    return profile_grams(profile_files.read_language_profiles(spark, folder))
+    profile_files.write_language_profiles(trained, output)
+    return profile_grams(profile_files.read_language_profiles(spark, output))
 
 
 TRAINED_PROBABILITIES_SQL = f"SELECT lang, gram, freq, prob FROM ({TRAINED_GRAMS_SQL})"

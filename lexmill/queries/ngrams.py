@@ -137,12 +137,14 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 TERM_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT line_id, term_id, tf FROM cells"
 
 
-def document_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_term_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the count matrix in coordinate form, and return the cells that are read back."""
-    folder = scratch_path(spark, "matrix")
+    output = output or scratch_path(spark, "matrix")
     cells = matrix.term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
-    exports.write_matrix(cells, folder)
-    return exports.read_matrix(spark, folder)
+    exports.write_matrix(cells, output)
+    return exports.read_matrix(spark, output)
 
 
 def to_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +169,12 @@ COUNT_VECTORS_SQL = f"""
     FROM labeled LEFT JOIN cells USING (row_id) GROUP BY ALL"""
 
 
-def vectorize_new_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def vectorize_new_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode the tagged text with a saved vocabulary, and show how much of it that misses."""
-    folder = scratch_path(spark, "vocabulary")
-    exports.write_vocabulary(index_vocabulary(spark, data_dir), folder)
+    output = output or scratch_path(spark, "vocabulary")
+    exports.write_vocabulary(index_vocabulary(spark, data_dir), output)
     documents = inputs.tagged_documents(spark, data_dir).withColumn("n", text.ngram_count("text"))
-    frozen = exports.read_vocabulary(spark, folder)
+    frozen = exports.read_vocabulary(spark, output)
     vectors = matrix.count_vectors(TextCorpus(documents), frozen, "n")
     known = F.expr("aggregate(counts, 0L, (total, tf) -> total + tf)")
     return vectors.select(
@@ -195,9 +197,10 @@ NEW_TEXT_VECTORS_SQL = f"""
     FROM tagged LEFT JOIN new_cells USING (line_id) GROUP BY line_id"""
 
 
-def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labeled text's vocabulary, then merge in the tagged text without renumbering."""
-    store = VocabularyStore(spark, scratch_path(spark, "vocabulary"))
+    output = output or scratch_path(spark, "vocabulary")
+    store = VocabularyStore(spark, output)
     store.merge("labeled_lines", inputs.labeled_corpus(spark, data_dir))
     store.merge("tagged_lines", inputs.tagged_corpus(spark, data_dir))
     return store.vocabulary()

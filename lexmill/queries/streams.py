@@ -11,6 +11,7 @@ from lexmill.plans.partitioning import task_count
 from lexmill.plans.workspace import scratch_path
 from lexmill.queries import inputs
 from lexmill.queries.shared_sql import CLEANED, DETECTED_LINES, UPDATED_MODEL, VOCABULARY
+from lexmill.sources.files import require_absent
 from lexmill.sources.models import load_topic_model
 from lexmill.sources.tables import load_table
 from lexmill.sources.versions import VersionedFolder
@@ -18,9 +19,11 @@ from lexmill.streaming import adverts, text, topics
 from lexmill.streaming.arrivals import StreamRun, read_appended, replay
 
 
-def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean advert exports as they arrive."""
-    records, output, run = _backfill(spark, data_dir, "advert_records")
+    records, output, run = _backfill(spark, data_dir, "advert_records", output)
     adverts.clean_stream(records, output, run).awaitTermination()
     return read_appended(spark, output, adverts.CLEANED_SCHEMA)
 
@@ -28,9 +31,11 @@ def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_RECORDS_SQL = f"WITH {CLEANED} SELECT record_id, line, label FROM cleaned"
 
 
-def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pass on each cleaned section only the first time that it arrives."""
-    records, output, run = _backfill(spark, data_dir, "advert_records")
+    records, output, run = _backfill(spark, data_dir, "advert_records", output)
     adverts.dedupe_stream(records, output, run).awaitTermination()
     return read_appended(spark, output, adverts.DISTINCT_SCHEMA)
 
@@ -38,9 +43,11 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_SEEN_LINES_SQL = f"WITH {CLEANED} SELECT DISTINCT line, label FROM cleaned"
 
 
-def stream_daily_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_section_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the usable sections of each day, with late and redelivered records handled."""
-    records, output, run = _backfill(spark, data_dir, "advert_records")
+    records, output, run = _backfill(spark, data_dir, "advert_records", output)
     adverts.daily_counts_stream(records, output, run).awaitTermination()
     return adverts.read_daily_counts(spark, output)
 
@@ -53,9 +60,11 @@ DAILY_COUNTS_SQL = f"""
     FROM cleaned GROUP BY ALL"""
 
 
-def stream_separate_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_separate_language(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Route arriving lines to a French output and an undetected output."""
-    lines, output, run = _backfill(spark, data_dir, "labeled_lines")
+    lines, output, run = _backfill(spark, data_dir, "labeled_lines", output)
     profiles = inputs.profiles(spark, data_dir)
     text.language_stream(lines, profiles, output, run).awaitTermination()
     french = read_appended(spark, f"{output}/fr", text.TAGGED_SCHEMA)
@@ -68,9 +77,11 @@ ROUTED_LINES_SQL = f"""
     WHERE tag IN ('fr', 'DetectorException')"""
 
 
-def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_frequency(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep n-gram frequencies current as text arrives, and derive the vocabulary from them."""
-    lines, output, run = _backfill(spark, data_dir, "labeled_lines")
+    lines, output, run = _backfill(spark, data_dir, "labeled_lines", output)
     store = FrequencyStore(spark, output)
     text.frequency_stream(lines, store, run).awaitTermination()
     return store.terms_in_band()
@@ -79,17 +90,19 @@ def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 FINAL_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT term, df FROM vocabulary"
 
 
-def stream_infer_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_infer_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag arriving documents with their topic counts under the saved model."""
-    lines, output, run = _backfill(spark, data_dir, "id_lines")
+    lines, output, run = _backfill(spark, data_dir, "id_lines", output)
     model = inputs.saved_model(spark, data_dir)
     topics.inference_stream(lines, model, output, run).awaitTermination()
     return read_appended(spark, f"{output}/topics", topics.INFERRED_SCHEMA)
 
 
-def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a served model's counts and term probabilities current from arriving changes."""
-    updates, output, run = _backfill(spark, data_dir, "model_updates")
+    updates, output, run = _backfill(spark, data_dir, "model_updates", output)
     store = ModelStore(spark, output)
     store.initialize(load_table(spark, data_dir, "saved_model"))
     topics.update_stream(updates, store, run).awaitTermination()
@@ -103,12 +116,14 @@ SERVED_MODEL_SQL = f"""
     FROM updated WHERE n > 0"""
 
 
-def stream_retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Retrain on each arriving batch, and return the counts of every ``version`` of the model.
 
     Version 0 is the saved model that the stream starts from.
     """
-    lines, output, run = _backfill(spark, data_dir, "id_lines")
+    lines, output, run = _backfill(spark, data_dir, "id_lines", output)
     initial = inputs.saved_model(spark, data_dir)
     settings = TrainingSettings.following(initial, sweeps=10)
     topics.retraining_stream(lines, initial, settings, output, run).awaitTermination()
@@ -119,8 +134,12 @@ def stream_retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str, StreamRun]:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, output: str | None
+) -> tuple[DataFrame, str, StreamRun]:
     """A table as a stream, with new folders for a job's output and checkpoint."""
     rows, folder = load_table(spark, data_dir, table), scratch_path(spark, "stream")
+    output = output or f"{folder}/output"
+    require_absent(spark, output)
     run = StreamRun(f"{folder}/checkpoint", partitions=task_count(rows))
-    return replay(rows, f"{folder}/arrivals"), f"{folder}/output", run
+    return replay(rows, f"{folder}/arrivals"), output, run

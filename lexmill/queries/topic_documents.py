@@ -38,10 +38,11 @@ def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("doc_id", "pos", "term_no", "had_state", "topic")
 
 
-def infer_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Infer and write the topic counts of unseen documents, with the saved model frozen."""
+    output = output or scratch_path(spark, "inferred")
     lines, model = load_table(spark, data_dir, "id_lines"), inputs.saved_model(spark, data_dir)
-    return jobs.infer_topics(lines, model, scratch_path(spark, "inferred"))
+    return jobs.infer_topics(lines, model, output)
 
 
 def token_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,11 @@ def document_topic_probs(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_MIXTURES_SQL = f"WITH {STATES} SELECT doc_id, topic, n, theta FROM mixtures"
 
 
-def dominant_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the sampled documents by their strongest topic, with one folder per topic."""
+    output = output or scratch_path(spark, "clusters")
     strongest = states.dominant_topics(inputs.sampled_states(spark, data_dir), NUM_TOPICS)
-    stored = jobs.write_by_topic(strongest, scratch_path(spark, "clusters"))
+    stored = jobs.write_by_topic(strongest, output)
     sizes = F.broadcast(stored.groupBy("topic").agg(F.count("*").alias("cluster_size")))
     return stored.join(sizes, "topic").select("doc_id", "topic", "theta", "cluster_size")
 

@@ -54,9 +54,10 @@ MERGED_COUNTS_SQL = f"""
         FROM saved_model FULL JOIN counts USING (topic, term_no))"""
 
 
-def apply_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_model_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the change log to a stored copy of the saved model, in three batches."""
-    store = ModelStore(spark, scratch_path(spark, "model"))
+    output = output or scratch_path(spark, "model")
+    store = ModelStore(spark, output)
     store.initialize(load_table(spark, data_dir, "saved_model"))
     for batch in update_batches(load_table(spark, data_dir, "model_updates"), 3):
         store.apply(batch)
@@ -93,13 +94,15 @@ def topic_term_probs(spark: SparkSession, data_dir: str) -> DataFrame:
 TERM_PROBABILITIES_SQL = f"WITH {SAVED_PHI} SELECT * FROM saved_phi"
 
 
-def export_topic_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_topic_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the saved model as one sparse vector per topic, and describe it as loaded back."""
-    folder = scratch_path(spark, "model")
-    save_topic_vectors(inputs.saved_model(spark, data_dir), folder)
+    output = output or scratch_path(spark, "model")
+    save_topic_vectors(inputs.saved_model(spark, data_dir), output)
     indices = F.sort_array(F.flatten(F.collect_list("indices")))
     return (
-        model.topic_vectors(load_topic_model(spark, folder))
+        model.topic_vectors(load_topic_model(spark, output))
         .groupBy("topic", "size", "total")
         .agg(
             F.size(indices).alias("n_terms"),

@@ -126,16 +126,20 @@ def train_topic_assignments(
     return states.explode_assignments(trained.states, "line_id")
 
 
-def retrain_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain from the saved model, so that topics keep their numbers and meaning."""
-    lines, output = load_table(spark, data_dir, "id_lines"), scratch_path(spark, "topics")
+    output = output or scratch_path(spark, "topics")
+    lines = load_table(spark, data_dir, "id_lines")
     settings, initial = TrainingSettings(NUM_TOPICS, sweeps=10), inputs.saved_model(spark, data_dir)
     return jobs.model_topics(lines, output, settings, initial=initial).model.counts
 
 
-def resume_topic_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_topic_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A recovery drill: stop after sweep 12 of 15, resume, and compare with an unbroken run."""
-    documents, output = inputs.id_corpus(spark, data_dir), scratch_path(spark, "topics")
+    output = output or scratch_path(spark, "topics")
+    documents = inputs.id_corpus(spark, data_dir)
     settings = TrainingSettings(NUM_TOPICS, sweeps=15, alpha=jobs.CLUSTERING_ALPHA)
 
     def stop_and_resume() -> tuple[training.TrainedTopics, int]:

@@ -142,10 +142,11 @@ def word_vocabulary(spark: SparkSession, data_dir: str, output: str | None = Non
 WORD_VOCABULARY_SQL = f"WITH {WORDS} SELECT * FROM word_vocabulary"
 
 
-def encode_id_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_id_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the tagged text as the corpus of term numbers that topic training reads."""
+    output = output or scratch_path(spark, "encoded")
     lines, lists = load_table(spark, data_dir, "tagged_lines"), inputs.word_lists(spark, data_dir)
-    corpus = topic_jobs.encode_id_corpus(lines, lists, scratch_path(spark, "encoded"))
+    corpus = topic_jobs.encode_id_corpus(lines, lists, output)
     terms = "array_join(cast(terms AS array<string>), ';') AS terms"
     return corpus.selectExpr("doc_id", terms, "size(terms) AS n_tokens")
 

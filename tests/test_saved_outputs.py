@@ -3,7 +3,7 @@
 import pytest
 
 from lexmill.operators.topics.states import explode_assignments
-from lexmill.queries import cleaning, language, ngrams, topic_models, topic_training, words
+from lexmill.queries import cleaning, language, ngrams, streams, topic_models, topic_training, words
 from lexmill.sources.models import load_topic_model
 from lexmill.sources.profiles import read_language_profiles
 from lexmill.sources.tables import load_table
@@ -18,12 +18,17 @@ def output(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query, layout",
-    [(cleaning.dedupe_clean_records, "{line}"), (ngrams.index_row_labels, "({row_id},{label})")],
+    "query, part, layout",
+    [
+        (cleaning.dedupe_clean_records, "", "{line}"),
+        (ngrams.index_row_labels, "", "({row_id},{label})"),
+        (language.prepare_french_corpus, "text", "{text}\t{label}"),
+        (words.encode_id_corpus, "corpus", "{doc_id}\t{terms}"),
+    ],
 )
-def test_lines(spark, data_dir, output, query, layout):
+def test_lines(spark, data_dir, output, query, part, layout):
     rows = query(spark, data_dir, output).collect()
-    assert sorted(text_in(output)) == sorted(layout.format_map(row) for row in rows)
+    assert sorted(text_in(f"{output}/{part}")) == sorted(layout.format_map(row) for row in rows)
 
 
 @pytest.mark.parametrize("query", [ngrams.ngram_vocabulary, words.word_vocabulary])
@@ -47,6 +52,18 @@ def test_models(spark, data_dir, output, query):
     assert rows_of(load_topic_model(spark, output).counts, *CELLS) == cells
 
 
+def test_a_retrained_model(spark, data_dir, output):
+    cells = rows_of(topic_training.retrain_topics(spark, data_dir, output), *CELLS)
+    assert rows_of(load_topic_model(spark, f"{output}/model").counts, *CELLS) == cells
+
+
+def test_a_backfill_writes_to_a_new_folder_only(spark, data_dir, output):
+    rows = rows_of(streams.stream_clean_records(spark, data_dir, output))
+    with pytest.raises(FileExistsError):
+        streams.stream_clean_records(spark, data_dir, output)
+    assert rows_of(spark.read.parquet(output)) == rows
+
+
 def test_the_best_of_the_compared_models(spark, data_dir, output):
     best = topic_training.choose_topic_count(spark, data_dir, output).where("best").first()
     assert load_topic_model(spark, output).num_topics == best[0]
