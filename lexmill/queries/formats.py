@@ -52,35 +52,36 @@ CORPUS_TOKENS_SQL = f"""
     FROM corpus"""
 
 
-def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text of the file of cleaned records."""
-    return _written(exports.write_records, clean_records(inputs.adverts(spark, data_dir)))
+    return _written(exports.write_records, output, clean_records(inputs.adverts(spark, data_dir)))
 
 
 RECORD_FILE_SQL = f"WITH {CLEANED} SELECT line AS raw_text FROM cleaned"
 
 
-def write_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text of the matrix file."""
     cells = term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
-    return _written(exports.write_matrix, cells)
+    return _written(exports.write_matrix, output, cells)
 
 
 MATRIX_FILE_SQL = f"""
     WITH {VOCABULARY} SELECT printf('((%d,%d),%d)', row_id, term_id, tf) AS raw_text FROM cells"""
 
 
-def write_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text of the label file."""
-    return _written(exports.write_labels, ngrams.row_labels(spark, data_dir))
+    return _written(exports.write_labels, output, ngrams.row_labels(spark, data_dir))
 
 
 LABEL_FILE_SQL = f"WITH {LABELED} SELECT printf('(%d,%s)', row_id, label) AS raw_text FROM labeled"
 
 
-def write_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text of the vocabulary file, with the line numbers that serve as term ids."""
-    return _written(exports.write_vocabulary, ngrams.index_vocabulary(spark, data_dir), "line_no")
+    vocabulary = ngrams.index_vocabulary(spark, data_dir)
+    return _written(exports.write_vocabulary, output, vocabulary, "line_no")
 
 
 VOCABULARY_FILE_SQL = f"""
@@ -89,8 +90,11 @@ VOCABULARY_FILE_SQL = f"""
 
 
 def _written(
-    write: Callable[[DataFrame, str], None], rows: DataFrame, number_as: str | None = None
+    write: Callable[[DataFrame, str], None],
+    output: str | None,
+    rows: DataFrame,
+    number_as: str | None = None,
 ) -> DataFrame:
-    folder = scratch_path(rows.sparkSession, "export")
+    folder = output or scratch_path(rows.sparkSession, "export")
     write(rows, folder)
     return text.read_lines(rows.sparkSession, folder, number_as=number_as)
