@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from lexmill.plans.joins import BROADCAST_LIMIT_SETTING
 from tests.odd_rows import copy_with_odd_rows
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.faults")
 
 
 def pytest_addoption(parser):

@@ -15,6 +15,7 @@ from lexmill.plans.numbering import number_rows
 from lexmill.plans.partitioning import task_count, widen
 from lexmill.plans.workspace import materialize, shared_folder
 from lexmill.queries import cleaning, language, ngrams, vectors, words
+from tests.faults import assert_survives_lost_shuffles
 from tests.frames import corpus_of, frame, plan_of, profiles_of, rows_of
 
 
@@ -163,3 +164,10 @@ def test_cleaning_normalizes_once_and_reads_only_its_columns(spark, data_dir):
     plan = plan_of(cleaning.approx_section_lengths(spark, data_dir))
     assert plan.count(r"\p{L}") == 1
     assert "ReadSchema: struct<raw_text:string>" in plan
+
+
+def test_a_materialized_table_keeps_unrepeatable_values_when_shuffles_are_lost(spark):
+    drawn = spark.range(100).selectExpr("reflect('java.util.UUID', 'randomUUID') AS key")
+    assert_survives_lost_shuffles(spark, lambda: materialize(drawn).repartition(3, "key"))
+    with pytest.raises(AssertionError, match="At index"):
+        assert_survives_lost_shuffles(spark, lambda: drawn.repartition(3, "key"))
