@@ -5,7 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from lexmill.plans.workspace import materialize
 
@@ -83,11 +83,15 @@ def table_bytes(table: DataFrame) -> int:
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    """An aggregate: the size of a table of scalars, strings and numeric arrays."""
+    """An aggregate: the size of a table of scalars, strings and arrays."""
     parts = [f"{16 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
-            parts.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+            length = f"coalesce(array_size(`{field.name}`), 0)"
+            if isinstance(field.dataType.elementType, NumericType):
+                parts.append(f"8L * {length}")
+            else:
+                parts.append(f"32L * {length} + coalesce(octet_length(string(`{field.name}`)), 0)")
     return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")

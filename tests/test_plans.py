@@ -33,6 +33,11 @@ def test_lookup_equals_a_plain_join(spark, skewed, either_join, how):
     assert rows_of(join_lookup(skewed, table, "key", how)) == expected
 
 
+def test_the_size_of_a_table_includes_the_strings_in_its_arrays(spark):
+    table = frame(spark, [(["x" * 1_000] * 3,), ([],), (None,)], "names array<string>")
+    assert 3_000 < joins.table_bytes(table) < 3_500
+
+
 def test_a_hot_key_is_not_gathered_in_one_task(spark, skewed, limit_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "KEY_SHARES", 20)
     limit_broadcast(1_000)
