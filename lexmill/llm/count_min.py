@@ -1,8 +1,9 @@
 """A count-min sketch that is cut into shards, so that it can grow with the data.
 
 An item's hash names a shard and a 31-bit probe, and the probe names one counter in each of that
-shard's rows. The sketch of one part of the data is far too sparse to send as counters. It travels
-as entries instead: each distinct probe with its count, which saturates at two.
+shard's rows. The sketch of one block of the data is far too sparse to send as counters. It travels
+as entries instead: each distinct address with its count, which saturates at two. Entries come in
+parts of ``span`` shards, and leave out the bits that their part implies.
 """
 
 from collections.abc import Iterator
@@ -22,17 +23,28 @@ def addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
     return hashes % np.uint64(shards << PROBE_BITS)
 
 
-def sparse_sketch(items: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards that some addresses touch, each with its 32-bit entries."""
+def entry_type(span: int) -> type:
+    """The entries of a single shard hold just a probe, and take half the room of the others."""
+    return np.uint32 if span == 1 else np.uint64
+
+
+def sparse_sketch(items: np.ndarray, span: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts that some addresses touch, each with its entries."""
     distinct, counts = np.unique(items, return_counts=True)
-    entries = ((distinct << 1) | (counts > 1)).astype(np.uint32)
-    shards, starts = np.unique(distinct >> PROBE_BITS, return_index=True)
-    return zip(shards.tolist(), np.split(entries, starts[1:]))
+    parts, within = np.divmod(distinct, np.uint64(span << PROBE_BITS))
+    entries = ((within << 1) | (counts > 1)).astype(entry_type(span))
+    parts, starts = np.unique(parts, return_index=True)
+    return zip(parts.tolist(), np.split(entries, starts[1:]))
+
+
+def entry_addresses(parts: np.ndarray, entries: np.ndarray, span: int = 1) -> np.ndarray:
+    """The addresses that entries of the given parts stand for."""
+    return parts.astype(np.uint64) * np.uint64(span << PROBE_BITS) + (entries >> 1)
 
 
-def entry_addresses(shards: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """The addresses that entries of the given shards stand for."""
-    return (shards.astype(np.uint64) << PROBE_BITS) | (entries >> 1)
+def entry_counts(entries: np.ndarray) -> np.ndarray:
+    """One or two for each entry."""
+    return ((entries & 1) + 1).astype(np.uint32)
 
 
 def merged_estimates(entries: np.ndarray) -> np.ndarray:
@@ -40,7 +52,7 @@ def merged_estimates(entries: np.ndarray) -> np.ndarray:
 
     Collisions only add, so an item that occurs twice or more is never estimated below two.
     """
-    probes, counts = (entries >> 1).astype(np.uint64), (entries & 1) + 1
+    probes, counts = (entries >> 1).astype(np.uint64), entry_counts(entries)
     width = max(COUNTERS_PER_ENTRY * len(entries), 1)
     estimates = np.full(len(entries), np.iinfo(np.uint32).max, np.uint32)
     for seed in GOLDEN * np.arange(1, DEPTH + 1, dtype=np.uint64):

@@ -7,6 +7,9 @@ Documents are shuffled once, into blocks of a few megabytes, and that shuffle is
 2. Only those windows are grouped exactly, by 128-bit fingerprint, to find their first document.
    A block settles its own repeats first, so a window in every document leaves it just once.
 3. Each block cuts out the windows that were found in an earlier document.
+
+Merging and grouping take as many tiers as the corpus needs for no task to hear from more than some
+thousands of blocks: by default one up to 50 GB of text, and two up to 200 TB.
 """
 
 import math
@@ -15,23 +18,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lexmill.llm import count_min
-from lexmill.llm.batches import ROW_BYTES, other_columns, record_batches
-from lexmill.llm.words import (
-    Words,
-    binary_array,
-    cover,
-    joined_bytes,
-    mix,
-    runs,
-    window_hashes,
-    window_starts,
-)
+from lexmill.llm.batches import ROW_BYTES, other_columns
+from lexmill.llm.sketch_routes import SKETCHES, Routes, repeated_entries
+from lexmill.llm.words import Words, cover, mix, runs, window_hashes, window_starts
 from lexmill.plans.workspace import materialize
 
 # Only sizes the sketch's shards; results do not depend on it.
@@ -39,21 +33,26 @@ BYTES_PER_WORD = 6
 # A window's place is its block's number, followed by its word position in this many bits.
 POSITION_BITS = 32
 
-SKETCHES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "entries": pa.binary()})
 CANDIDATES = pa.schema(dict.fromkeys(["high", "low", "place", "doc_id", "further"], pa.int64()))
 
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """The length of a window in words, and the amounts of work that a task holds at once."""
+    """The length of a window in words, and the amounts of work that a task holds at once.
+
+    A sketch is cut into at most ``sketch_parts`` rows. Only ``window`` affects the result.
+    """
 
     window: int = 50
     block_bytes: int = 4 * 2**20
     shard_windows: int = 2 * 2**20
+    sketch_parts: int = 4096
 
     def __post_init__(self) -> None:
         if min(self.window, self.block_bytes, self.shard_windows) < 1:
             raise ValueError("window, block_bytes and shard_windows must be positive")
+        if self.sketch_parts < 2:
+            raise ValueError("sketch_parts must be at least 2")
 
 
 def remove_repeated_passages(
@@ -69,8 +68,10 @@ def remove_repeated_passages(
     """
     rows, size = _in_blocks(documents, settings.block_bytes)
     shards = _part_count(documents, size / BYTES_PER_WORD / settings.shard_windows)
-    suspects = _estimate_repeats(rows, settings.window, shards)
-    repeats = _later_occurrences(_candidate_windows(rows, suspects, settings.window, shards))
+    routes = Routes.to(shards, settings.sketch_parts)
+    suspects = repeated_entries(_sketches(rows, settings.window, routes), routes)
+    candidates = _candidate_windows(rows, suspects, settings.window, routes)
+    repeats = _later_occurrences(candidates, routes)
     cut = _cut(rows, repeats, settings.window).select("others.*", "text", "n_words", "n_removed")
     return cut.select(*other_columns(documents, ["n_words", "n_removed"]), "n_words", "n_removed")
 
@@ -96,29 +97,20 @@ def _part_count(frame: DataFrame, needed: float) -> int:
     return max(math.ceil(needed), 4 * frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def _estimate_repeats(rows: DataFrame, window: int, shards: int) -> DataFrame:
-    """Those entries of each block's sketch that the merged sketch counts twice or more."""
+def _sketches(rows: DataFrame, window: int, routes: Routes) -> DataFrame:
+    """The sketch of each block's windows, with the block as its sender."""
 
     def sketch(key: tuple, block: pa.Table) -> pa.Table:
         words = Words.split(block["text"].combine_chunks())
         hashes = window_hashes(words.hashes()[0], window)[window_starts(words.offsets, window)]
-        parts = count_min.sparse_sketch(count_min.addresses(hashes, shards))
-        found = ((key[0].as_py(), shard, entries.tobytes()) for shard, entries in parts)
-        return pa.Table.from_batches(record_batches(found, SKETCHES), SKETCHES)
+        return routes.sketch(key[0].as_py(), routes.addresses(hashes))
 
-    def merge(shard: pa.Table) -> pa.Table:
-        entries, bounds = _entries(shard)
-        repeated = np.flatnonzero(count_min.merged_estimates(entries) > 1)
-        bounds = entries.itemsize * np.searchsorted(repeated, bounds)
-        answers = binary_array(entries[repeated].view(np.uint8), bounds)
-        table = pa.table([shard["block"], shard["shard"], answers], schema=SKETCHES)
-        return table.filter(np.diff(bounds) > 0)
+    return _by_block(rows).applyInArrow(sketch, from_arrow_schema(SKETCHES))
 
-    schema = from_arrow_schema(SKETCHES)
-    return _by_block(rows).applyInArrow(sketch, schema).groupBy("shard").applyInArrow(merge, schema)
 
-
-def _candidate_windows(rows: DataFrame, suspects: DataFrame, window: int, shards: int) -> DataFrame:
+def _candidate_windows(
+    rows: DataFrame, suspects: DataFrame, window: int, routes: Routes
+) -> DataFrame:
     """The fingerprint, place and document of the windows that may repeat.
 
     Windows that an earlier document of the same block holds need no grouping. They come as runs
@@ -130,7 +122,7 @@ def _candidate_windows(rows: DataFrame, suspects: DataFrame, window: int, shards
         words = Words.split(block["text"].combine_chunks())
         high, low = (window_hashes(half, window) for half in words.hashes())
         starts = window_starts(words.offsets, window)
-        starts = starts[_is_suspect(count_min.addresses(high[starts], shards), answers)]
+        starts = starts[routes.holds(answers, routes.addresses(high[starts]))]
         ids = np.repeat(block["doc_id"].to_numpy(), words.counts())
         settled = np.zeros(len(ids), bool)
         settled[starts] = _follows_smaller_id(high[starts], low[starts], ids[starts])
@@ -143,22 +135,25 @@ def _candidate_windows(rows: DataFrame, suspects: DataFrame, window: int, shards
         spans = [spread, spread, origin + first, pa.nulls(len(first)), stop - first - 1]
         return pa.concat_tables(pa.table(part, schema=CANDIDATES) for part in (singles, spans))
 
-    pairs = _by_block(rows).cogroup(suspects.groupBy("block"))
+    pairs = _by_block(rows).cogroup(suspects.groupBy("sender"))
     return pairs.applyInArrow(pick, from_arrow_schema(CANDIDATES))
 
 
-def _later_occurrences(candidates: DataFrame) -> DataFrame:
-    first = F.min("doc_id").over(Window.partitionBy("high", "low"))
-    later = F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first"))
-    return (
-        candidates.withColumn("first", first)
-        .where(later)
-        .select(
-            F.shiftright("place", POSITION_BITS).alias("block"),
-            (F.col("place") % 2**POSITION_BITS).alias("start"),
-            "further",
-        )
-    )
+def _later_occurrences(candidates: DataFrame, routes: Routes) -> DataFrame:
+    """The candidates that lose to a smaller id, among ever more blocks and at last among all."""
+    block = F.shiftright("place", POSITION_BITS)
+    for tier in range(1, routes.tiers):
+        candidates = _settle(candidates, F.floor(block / routes.fan**tier))
+    later = _settle(candidates).where(F.col("doc_id").isNull())
+    start = F.col("place") % 2**POSITION_BITS
+    return later.select(block.alias("block"), start.alias("start"), "further")
+
+
+def _settle(candidates: DataFrame, *within: Column) -> DataFrame:
+    """Null the ``doc_id`` of all but a window's first document, and take these out of its group."""
+    first = F.min("doc_id").over(Window.partitionBy("high", "low", *within))
+    judged = candidates.withColumn("doc_id", F.when(F.col("doc_id") == first, F.col("doc_id")))
+    return judged.withColumn("high", F.nvl2("doc_id", "high", "place"))
 
 
 def _cut(rows: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
@@ -192,19 +187,6 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _entries(sketches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = joined_bytes(sketches["entries"].combine_chunks())
-    entries = data.view(np.uint32)
-    return entries, bounds // entries.itemsize
-
-
-def _is_suspect(addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
-    entries, bounds = _entries(answers)
-    shards = np.repeat(answers["shard"].to_numpy(), np.diff(bounds))
-    suspects = pa.array(count_min.entry_addresses(shards, entries))
-    return pc.is_in(addresses, suspects).to_numpy(zero_copy_only=False)
-
-
 def _follows_smaller_id(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which of the windows, given in order of their ids, also occur under a smaller id."""
     fingerprints = np.column_stack([high, low]).view("V16").ravel()

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lexmill.llm import count_min, substrings
+from lexmill.llm.sketch_routes import Routes, repeated_entries
 from lexmill.llm.substrings import PassageSettings, remove_repeated_passages
 from tests.frames import frame, plan_of, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents_of, prose, text_of, with_extras
@@ -22,7 +25,11 @@ def brute_force(rows, window):
         yield doc_id, len(words), len(removed), kept
 
 
-@pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(3, 10_000, 3_000)])
+@pytest.mark.parametrize(
+    "settings",
+    [PassageSettings(), PassageSettings(3, 10_000, 3_000), PassageSettings(3, 10_000, 3_000, 4)],
+    ids=["defaults", "small blocks", "three tiers"],
+)
 def test_matches_brute_force(spark, settings):
     passage, long = prose(0, 70), prose(1, 60_000)
     texts = [text_of(prose(n, n % 7), passage[n % 25 :], prose(-n, 5)) for n in range(2, 90)]
@@ -55,8 +62,35 @@ def test_a_much_repeated_row_is_spread_over_blocks(spark):
     assert rows_of(cut, "text") == [("a b c",), *[("d",)] * 2_000]
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert rows_of(remove_repeated_passages(documents_of(spark, []))) == []
+@pytest.mark.parametrize("parts", [4, 4096])
+def test_an_empty_table_stays_empty(spark, parts):
+    settings = PassageSettings(sketch_parts=parts)
+    assert rows_of(remove_repeated_passages(documents_of(spark, []), settings)) == []
+
+
+def test_a_window_of_every_block_leaves_each_tier_once_a_group(spark):
+    rows = [(-7, 7, n, n) for n in range(100)]
+    candidates = frame(spark, rows, "high long, low long, place long, doc_id long")
+    settled = substrings._settle(candidates, F.floor(F.col("place") / 10))
+    assert rows_of(settled.where("high = -7"), "doc_id") == [(n,) for n in range(0, 100, 10)]
+    assert settled.where("doc_id IS NULL").select("high").distinct().count() == 90
+
+
+def test_routes_reach_all_shards_in_few_even_tiers():
+    found = [Routes.to(shards, 4096) for shards in (1, 4096, 4097, 8_000_000)]
+    assert found == [Routes(1, 1), Routes(4096, 1), Routes(65, 2), Routes(2829, 2)]
+
+
+def test_relays_lose_no_repeat_and_pass_few_others(spark):
+    routes = Routes(fan=4, tiers=2)
+    items = routes.addresses(np.random.default_rng(0).integers(0, 2**64, (20, 1_000), np.uint64))
+    items[:, 0], items[:, 1], items[10:, 3] = items[0, 0], items[:, 2], items[:10, 3]
+    sketches = [routes.sketch(sender, own) for sender, own in enumerate(items)]
+    assert max(map(len, sketches)) == routes.fan
+    answers = repeated_entries(spark.createDataFrame(pa.concat_tables(sketches)), routes).toArrow()
+    for sender, own in enumerate(items):
+        passed = routes.holds(answers.filter(answers["sender"].to_numpy() == sender), own)
+        assert passed[:4].all() and passed[4:].mean() < 0.03
 
 
 def test_merged_sketches_lose_no_repeat_and_pass_few_others():
