@@ -55,25 +55,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning ``rule`` and its ``verdict``. Rules are looked up once for each host."""
-    name, verdict = F.concat("domain", "path"), F.col("verdict")
+    """Add the winning ``rule`` and its ``verdict``. The rules stay a table, however many."""
+    verdict = F.col("verdict")
     known = F.when(verdict.isin(ALLOW, BLOCK), verdict)
-    ranked = F.struct(
-        (-F.length(name)).alias("rank"),
-        known.otherwise(F.raise_error("a rule must allow or block")).alias("verdict"),
-        name.alias("rule"),
-        "path",
-    )
-    rules = rules.select("host", "path", "verdict").dropna().distinct()
-    rules = rules.withColumn("domain", host_of(F.concat(F.lit("://"), "host")))
-    by_domain = rules.groupBy("domain").agg(F.collect_list(ranked).alias("rules"))
+    known = known.otherwise(F.raise_error("a rule must allow or block"))
+    prefix = F.struct(host_of(F.concat(F.lit("://"), "host")).alias("domain"), "path")
+    rules = rules.select("host", "path", "verdict").dropna()
+    rules = materialize(rules.groupBy(prefix.alias("prefix")).agg(F.min(known).alias("verdict")))
 
+    fitting = join_salted(_prefixes(urls, rules), rules, "prefix", spread_by="row")
+    name = F.concat("prefix.domain", "prefix.path")
+    best = F.min(F.struct((-F.length(name)).alias("rank"), "verdict", name.alias("rule")))
+    winners = fitting.groupBy("row").agg(best.alias("best"))
+    return urls.join(winners, "row", "left").select(*urls.columns, "best.rule", "best.verdict")
+
+
+def _prefixes(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``row`` with every ``prefix`` of its address that a rule could name.
+
+    A host learns only how long the paths of its domains' rules are, so what it holds is bounded by
+    the length of the rules and not by their number.
+    """
+    lengths = F.collect_set(F.length("path")).alias("lengths")
+    by_domain = rules.select("prefix.*").groupBy("domain").agg(lengths)
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(MOST_LABELS)))
     domains = urls.select("host").distinct().withColumn("depth", F.explode(depths))
     domains = domains.selectExpr("host", "substring_index(host, '.', -depth) AS domain")
-    by_host = join_salted(domains, by_domain, "domain", spread_by="host").groupBy("host")
-    by_host = by_host.agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    cuts = join_salted(domains, by_domain, "domain", spread_by="host")
+    cuts = cuts.withColumn("length", F.explode("lengths"))
+    by_host = cuts.groupBy("host").agg(F.collect_list(F.struct("domain", "length")).alias("cuts"))
 
-    best = F.array_min(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    ruled = join_salted(urls, by_host, "host", "left", spread_by="row").withColumn("best", best)
-    return ruled.select(*urls.columns, "best.rule", "best.verdict")
+    cut = join_salted(urls.select("row", "host", "path"), by_host, "host", spread_by="row")
+    cut = cut.select("row", "path", F.inline("cuts")).where("length <= length(path)")
+    prefix = F.struct("domain", F.left("path", "length").alias("path"))
+    return materialize(cut.select("row", prefix.alias("prefix")))

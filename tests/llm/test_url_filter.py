@@ -60,6 +60,22 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     assert {row.blocked_alias for row in judged if row.verdict == "block"} == {"bad.net/es/x"}
 
 
+def test_the_longest_of_very_many_rules_of_one_host_wins(spark):
+    listed = [("big.org", f"/u/{n}/", "block") for n in range(0, 100_000, 2)]
+    listed += [("BIG.org", "/u/4/open", "allow"), ("org", "", "allow")]
+    paths = ["/u/4/x", "/u/4/open/x", "/u/5/x", "/u/99998/", "/u/4", ""]
+    rows = [(n, f"http://www.big.org{path}", None) for n, path in enumerate(paths)]
+    judged = judge_urls(frame(spark, rows, PAGES), frame(spark, listed, RULES))
+    assert [row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")] == [
+        ("big.org/u/4/", "block"),
+        ("big.org/u/4/open", "allow"),
+        ("org", "allow"),
+        ("big.org/u/99998/", "block"),
+        ("org", "allow"),
+        ("org", "allow"),
+    ]
+
+
 def test_links_resolve_as_in_a_browser(spark):
     links = ["g", "./g/", "/g", "//g/h", "?y", "g?y/../z#s", "..", "../../../g", ".", "http://x/y"]
     pairs = [(base, link) for base in ("https://a/b/c/d?q", "https://a") for link in links]
