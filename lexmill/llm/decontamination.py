@@ -1,5 +1,6 @@
-"""Finding and removing benchmark text in training documents, without shuffling them."""
+"""Finding and removing benchmark text in training documents, where they lie."""
 
+import functools
 import itertools
 import math
 from collections import defaultdict
@@ -10,13 +11,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.kernels.arrays import unflatten
 from lexmill.llm.batches import other_columns, text_or_empty, with_computed
 from lexmill.llm.suffix_automaton import SuffixAutomaton
 from lexmill.llm.words import ALPHANUMERIC, Words, cover, runs
+from lexmill.plans.joins import join_lookup, materialize_sized
 from lexmill.plans.partitioning import widen
 from lexmill.plans.workspace import materialize
 
@@ -33,7 +35,7 @@ class OverlapLimits:
 
     ``window`` is the length of a run that counts, and ``coverage`` the share of a document's words
     from which it is contaminated. An automaton is built from about ``automaton_bytes`` of items,
-    and takes some 100 times that in memory. A larger benchmark takes several passes.
+    and takes some 100 times that in memory. A larger benchmark takes a scan for each such part.
     """
 
     window: int = 13
@@ -65,19 +67,10 @@ def find_benchmark_text(
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     passes = math.ceil((size or 1) / limits.automaton_bytes)
-    found = widen(documents).withColumns(
-        {
-            "longest_match": F.lit(0).cast("long"),
-            "spans": F.array().cast(SPANS),
-            "item_ids": F.array().cast("array<string>"),
-        }
-    )
-    inputs = text_or_empty("text"), F.col("longest_match"), F.col("spans"), F.col("item_ids")
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        matcher = _Matcher(part.toArrow(), limits.window)
-        found = materialize(found) if number else found
-        found = with_computed(found, matcher.add_findings, FINDINGS, *inputs)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    *earlier, last = (items.where(part == number) for number in range(passes))
+    found = _with_findings(widen(documents), earlier, limits.window)
+    found = _match(found, last, limits.window)
     share, hits = Fraction(limits.coverage).limit_denominator(), F.col("n_hit")
     covered = share.denominator * hits >= share.numerator * F.col("n_words")
     return found.withColumns(
@@ -95,6 +88,44 @@ def decontaminate(
     return kept.select(cleaned.alias("row")).select("row.*")
 
 
+def _match(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add the ``FINDINGS`` of some items to those that the rows already carry."""
+    matcher = _Matcher(items.toArrow(), window)
+    inputs = text_or_empty("text"), *map(F.col, _no_findings())
+    return with_computed(rows, matcher.add_findings, FINDINGS, *inputs)
+
+
+def _with_findings(documents: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Add what some parts of a benchmark find. Only hits are stored, once for equal texts."""
+    nothing = _no_findings()
+    if not parts:
+        return documents.withColumns(nothing)
+    digest = F.sha2(text_or_empty("text"), 256).alias("digest")
+    texts = documents.select("text").withColumns(nothing)
+    matched = (_match(texts, part, window).where("n_hit > 0") for part in parts)
+    hits = [materialize(rows.select(digest, *nothing).distinct()) for rows in matched]
+    by_text = functools.reduce(DataFrame.union, hits).groupBy("digest")
+    merged, size = materialize_sized(
+        by_text.agg(
+            F.max("longest_match").alias("longest_match"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+            F.flatten(F.collect_list("item_ids")).alias("item_ids"),
+        )
+    )
+    rows = documents.select(digest, F.struct(*other_columns(documents, nothing)).alias("row"))
+    findings = (F.coalesce(name, empty).alias(name) for name, empty in nothing.items())
+    return join_lookup(rows, merged, "digest", "left", size=size).select("row.*", *findings)
+
+
+def _no_findings() -> dict[str, Column]:
+    """The findings that carry over between the parts of a benchmark, for a text without a hit."""
+    return {
+        "longest_match": F.lit(0).cast("long"),
+        "spans": F.array().cast(SPANS),
+        "item_ids": F.array().cast("array<string>"),
+    }
+
+
 class _Matcher:
     """The automaton of some items, and for each state the windows that may end in it."""
 
@@ -111,7 +142,7 @@ class _Matcher:
     def add_findings(
         self, texts: pa.Array, longest: pa.Array, spans: pa.Array, item_ids: pa.Array
     ) -> list:
-        """The columns of ``FINDINGS``, given those of the passes before."""
+        """The columns of ``FINDINGS``, given those of other parts of the benchmark."""
         words = Words.split(texts, ALPHANUMERIC)
         hit, longest = _marked(words, spans), longest.to_numpy().copy()
         found = [set(ids) for ids in item_ids.to_pylist()]

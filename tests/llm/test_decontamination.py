@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lexmill.llm import decontamination
 from lexmill.llm.decontamination import OverlapLimits, decontaminate, find_benchmark_text
 from lexmill.llm.suffix_automaton import SuffixAutomaton
+from lexmill.plans.workspace import materialize
 from tests.frames import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, text_of, with_extras
 
@@ -64,6 +66,23 @@ def test_drops_by_coverage_and_cuts_by_length(spark):
     assert by_id(find_benchmark_text(documents, benchmark))[1].longest_match == 20
 
 
+def test_a_large_benchmark_stores_only_hits(spark, either_join, monkeypatch):
+    stored = []
+
+    def noting(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    items = [prose(n, 20) for n in range(8)]
+    benchmark = frame(spark, enumerate(map(text_of, items)), BENCHMARK)
+    texts = [*[text_of(*items)] * 50, text_of(prose(9, 100)), *ODD_TEXTS]
+    documents = with_extras(documents_of(spark, texts), "digest", "row", "spans")
+    in_parts = find_benchmark_text(documents, benchmark, OverlapLimits(automaton_bytes=500))
+    assert by_id(in_parts) == by_id(find_benchmark_text(documents, benchmark))
+    assert stored and all("text" not in hits.columns and hits.count() <= 1 for hits in stored)
+
+
 def test_empty_tables(spark):
     benchmark, documents = frame(spark, [(1, "one")], BENCHMARK), documents_of(spark, ["one"] * 2)
     assert decontaminate(documents, benchmark.limit(0)).count() == 2
