@@ -14,14 +14,17 @@ VIOLENCE = "violence"
 INTENT = "intent"
 THREAT = "threat"
 TARGET = "target"
+SELF = "self"
+SPEAKER = "speaker"
 NEGATION = "negation"
 REPORTING = "reporting"
 QUOTE = "quote"
 PAUSE = "pause"
 STOP = "stop"
-ROLES = (WORD, INSULT, VIOLENCE, INTENT, THREAT, TARGET, NEGATION, REPORTING, QUOTE, PAUSE, STOP)
 ABUSE = (INSULT, THREAT)
+PERSONS = (TARGET, SELF, SPEAKER)
 CLAUSE_ENDS = (PAUSE, STOP)
+ROLES = (WORD, *ABUSE, VIOLENCE, INTENT, *PERSONS, NEGATION, REPORTING, QUOTE, *CLAUSE_ENDS)
 
 REACH = 4
 SPENT = -1
@@ -35,10 +38,10 @@ def abuse_grammar() -> Transducer:
     """The five transducers, composed into one table."""
     parts = [
         Transducer.tabulate(0, ROLES, _insult),
-        Transducer.tabulate(0, ROLES, _threat),
+        Transducer.tabulate((STOP, 0), ROLES, _threat),
         Transducer.tabulate((WORD, 0), ROLES, _target),
-        Transducer.tabulate(0, ROLES, _negation),
-        Transducer.tabulate((False, False, False), ROLES, _reported_speech),
+        Transducer.tabulate((False, 0), ROLES, _negation),
+        Transducer.tabulate((False, WORD, False), ROLES, _reported_speech),
     ]
     return functools.reduce(Transducer.compose, parts)
 
@@ -50,11 +53,19 @@ def _insult(reach: int, role: str) -> tuple[int, str, float]:
     return (SPENT, role, STACKED_FACTOR) if reach else (1, role, 1.0)
 
 
-def _threat(reach: int, role: str) -> tuple[int, str, float]:
-    """Violence is a threat if it is announced, as in "will hurt", and else an ordinary word."""
-    if role == VIOLENCE:
-        return _fade(reach, role), THREAT if reach else WORD, 1.0
-    return REACH if role == INTENT else _fade(reach, role), role, 1.0
+def _threat(state: tuple[str, int], role: str) -> tuple[tuple[str, int], str, float]:
+    """Violence is a threat if it is announced, as in "will hurt", and else an ordinary word.
+
+    A clause that opens with violence against its hearer's own self is an aimed threat as well.
+    """
+    opening, reach = state
+    if (opening, role) == (VIOLENCE, SELF):
+        return (WORD, 0), THREAT, TARGETED_FACTOR
+    output = {VIOLENCE: THREAT if reach else WORD, SELF: TARGET}.get(role, role)
+    if role in CLAUSE_ENDS:
+        return (STOP, 0), output, 1.0
+    opening = VIOLENCE if (opening, role) == (STOP, VIOLENCE) else WORD
+    return (opening, REACH if role == INTENT else _fade(reach, role)), output, 1.0
 
 
 def _target(state: tuple[str, int], role: str) -> tuple[tuple[str, int], str, float]:
@@ -69,20 +80,26 @@ def _target(state: tuple[str, int], role: str) -> tuple[tuple[str, int], str, fl
     return (kind, REACH), role, 1.0
 
 
-def _negation(reach: int, role: str) -> tuple[int, str, float]:
-    """Abuse that is denied, as in "not an idiot", hardly counts."""
+def _negation(state: tuple[bool, int], role: str) -> tuple[tuple[bool, int], str, float]:
+    """Abuse that is denied, as in "not an idiot", hardly counts. "No you idiot" denies nothing."""
+    addressed, reach = state
     if role in ABUSE and reach > 0:
-        return SPENT, role, NEGATED_FACTOR
-    return REACH if role == NEGATION and reach != SPENT else _fade(reach, role), role, 1.0
-
-
-def _reported_speech(state: tuple[bool, bool, bool], role: str) -> tuple[tuple, str, float]:
-    """Abuse counts less in quotation marks, or in a sentence that attributes it to someone."""
-    quoted, attributed, spent = state
-    if role in ABUSE and (quoted or attributed) and not spent:
-        return (quoted, attributed, True), role, REPORTED_FACTOR
-    attributed = role == REPORTING or (attributed and role != STOP)
-    return (quoted != (role == QUOTE), attributed, spent and role not in CLAUSE_ENDS), role, 1.0
+        is_name_calling = addressed and role == INSULT
+        return (False, SPENT), role, 1.0 if is_name_calling else NEGATED_FACTOR
+    reach = REACH if role == NEGATION and reach != SPENT else _fade(reach, role)
+    return (role == TARGET and reach > 0, reach), role, 1.0
+
+
+def _reported_speech(state: tuple[bool, str, bool], role: str) -> tuple[tuple, str, float]:
+    """Abuse counts less in quotation marks, or in a sentence that attributes it to someone else."""
+    quoted, voice, spent = state
+    if role in ABUSE and (quoted or voice == REPORTING) and not spent:
+        return (quoted, voice, True), role, REPORTED_FACTOR
+    if (role == REPORTING and voice != SPEAKER) or (voice == REPORTING and role != STOP):
+        voice = REPORTING
+    else:
+        voice = SPEAKER if role == SPEAKER else WORD
+    return (quoted != (role == QUOTE), voice, spent and role not in CLAUSE_ENDS), role, 1.0
 
 
 def _fade(reach: int, role: str) -> int:

@@ -31,8 +31,9 @@ BUILT_IN_WORDS = {
     roles.INTENT: """
         deserve deserves going gonna hope i'll ought shall should wanna want we'll will you'll vais
         vas werde voy""",
-    roles.TARGET: """
-        he her him she them they u ur you your yourself toi tu vous dich dir du eres tú usted""",
+    roles.TARGET: "he her him she them they u ur you your toi tu vous dich dir du eres tú usted",
+    roles.SELF: "urself yourself yourselves",
+    roles.SPEAKER: "i we je ich wir yo",
     roles.NEGATION: """
         ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no nobody nor not
         shouldn't wasn't weren't won't wouldn't jamais pas kein keine nicht nie nunca""",

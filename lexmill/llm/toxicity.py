@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.llm.abuse_grammar import ABUSE, CLAUSE_ENDS, STOP, abuse_grammar
+from lexmill.llm.abuse_grammar import ABUSE, CLAUSE_ENDS, QUOTE, SELF, STOP, WORD, abuse_grammar
 from lexmill.llm.abuse_lexicon import TOKEN, Lexicon, count_entries
 from lexmill.llm.batches import other_columns, python_values, text_or_empty, with_computed
 from lexmill.llm.prob_minhash import shingle_bags
@@ -54,10 +54,11 @@ class ToxicityModel:
         known.update((token, self.lexicon.look_up(token)) for token in tokens if token not in known)
         roles, strengths = zip(*map(known.get, tokens), (STOP, 0.0))
         start, strength, weight = 0, 0.0, 1.0
-        for at, (output, factor) in enumerate(self.grammar.run(roles)):
+        for at, (output, factor) in enumerate(self.grammar.run(_with_paired_quotes(roles))):
             weight *= factor
             if output in ABUSE:
-                strength += strengths[at]
+                # An order to harm oneself is recognized one word after its verb.
+                strength += strengths[at - 1 if roles[at] == SELF else at]
             elif output in CLAUSE_ENDS:
                 if strength:
                     yield strength * weight, " ".join(tokens[start:at])
@@ -107,6 +108,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return score_toxicity(rows, model).where("predicted = 0").select("row.*")
 
 
+def _with_paired_quotes(roles: tuple[str, ...]) -> tuple[str, ...]:
+    """A quotation mark that is never closed, such as a sign for inches, quotes nothing."""
+    if roles.count(QUOTE) % 2 == 0:
+        return roles
+    last = len(roles) - 1 - roles[::-1].index(QUOTE)
+    return *roles[:last], WORD, *roles[last + 1 :]
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """One text for each least shingle hash, or all words of a much copied text would look toxic."""
 

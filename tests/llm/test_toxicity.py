@@ -27,6 +27,11 @@ TOXIC = [
     "You are not clever, you are a moron.",
     'She said "hello". You are a liar.',
     "Du bist ein Idiot",
+    "I said you are an idiot.",
+    "I told you I will kill you.",
+    'It is 6" long. You are an idiot.',
+    "No you idiot",
+    "Kill yourself.",
 ]
 CLEAN = [
     "You are not an idiot.",
@@ -37,6 +42,9 @@ CLEAN = [
     "It did hurt you, I know.",
     "Thank you. The pig is fed.",
     "Your pigment has dried.",
+    "Did you hurt yourself?",
+    "Don't burn yourself.",
+    "She claimed I said you are an idiot.",
 ]
 
 
