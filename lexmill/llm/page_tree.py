@@ -20,6 +20,7 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 # HTML elements, by how they take part in the tree.
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+ROOTS = frozenset("body head html".split())
 NOT_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 LAYOUT = frozenset(
     """article aside center details dialog div dl fieldset figure footer form header hgroup main
@@ -49,6 +50,11 @@ FURNITURE_WORDS = frozenset(
     reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+# Words that follow one of those without changing what is meant, as in "comments-area".
+HOLDER_WORDS = frozenset(
+    """area articles bar block box buttons container content form items links list panel posts
+    section slot stories thread wrap wrapper""".split()
+)
 # Class names that tell what an element has or is about, rather than what it is.
 DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:category|has|no|tag|with)[-_]")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -113,7 +119,7 @@ def parse_page(source: str, site: str) -> PageTree:
         tag = tag.lower()
         if closing:
             builder.end(tag)
-        elif tag in RAW_TEXT and not attributes.endswith("/"):
+        elif tag in RAW_TEXT and not _closes_itself(attributes):
             end = re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE).search(source, at)
             at = end.start() if end else len(source)
         elif tag:
@@ -138,7 +144,8 @@ class _Builder:
     def __init__(self, site: str):
         self.elements, self.blocks = [Element("body", "", -1, hash_of(site))], []
         self._stack, self._open = [_Open("", 0, False)], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._link_chars = [], 0
+        self._in_link = self._in_code = False
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].muted:
@@ -156,14 +163,17 @@ class _Builder:
         is_block = tag in LAYOUT or tag in PARAGRAPHS
         if is_block:
             self._end_implied(tag)
-        if tag in VOID or tag in ("html", "head", "body") or (source.endswith("/") and tag != "a"):
+        if tag in VOID or tag in ROOTS or (_closes_itself(source) and tag != "a"):
             return
         label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        is_furniture = tag in FURNITURE_TAGS or _names_furniture(label)
+        # In program text, classes such as "comment" only colour the syntax.
+        is_syntax = not is_block and (self._in_code or self._open["pre"] > 0)
+        is_furniture = not is_syntax and _is_furniture(tag, attributes)
         _, element, muted = self._stack[-1]
         muted |= tag in NOT_TEXT or _is_hidden(attributes) or (is_furniture and not is_block)
         if tag == "a":
             self._in_link = "href" in attributes
+        self._in_code |= tag == "code"
         if tag in LAYOUT or (is_block and label and tag not in HEADINGS):
             element = self._add_element(tag, label, element, is_furniture)
         self.elements[element].has_title |= tag == "h1" and not muted
@@ -174,6 +184,8 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag == "a" or tag in LAYOUT or tag in ("p", "li"):
             self._in_link = False
+        if tag in LAYOUT or tag in ("code", "p", "li", "pre"):
+            self._in_code = False
         if self._open[tag]:
             while self._pop() != tag:
                 pass
@@ -209,9 +221,28 @@ def _decoded(text: str) -> str:
     return html.unescape(text)
 
 
-def _names_furniture(label: str) -> bool:
-    names = " ".join(name for name in label.split() if not DESCRIPTIVE_CLASS.search(name))
-    return any(word.lower() in FURNITURE_WORDS for word in NAME_WORD.findall(names))
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, rather than in that of an unquoted address."""
+    return attributes.endswith("/") and all(
+        found.end() < len(attributes) for found in ATTRIBUTE.finditer(attributes)
+    )
+
+
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """A section's id is often made of its heading, as "social-history", so only its noun counts."""
+    if tag in FURNITURE_TAGS or not attributes:
+        return tag in FURNITURE_TAGS
+    kinds, ids, roles = (_name_words(attributes.get(name)) for name in ("class", "id", "role"))
+    if tag == "section":
+        ids = [word for word in ids if word not in HOLDER_WORDS][-1:]
+    return not FURNITURE_WORDS.isdisjoint(kinds + ids + roles)
+
+
+def _name_words(names: str | None) -> list[str]:
+    if not names:
+        return []
+    telling = " ".join(name for name in names.split() if not DESCRIPTIVE_CLASS.search(name))
+    return [word.lower() for word in NAME_WORD.findall(telling)]
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

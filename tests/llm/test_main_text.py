@@ -34,6 +34,12 @@ SINGLE_PAGES = {
     "<div><h1>A long title</h1></div><div>Short</div>": "A long title\nShort",
     "<p>cut off<script>var": "cut off",
     "<nav>only a menu</nav>": "",
+    "<p>a<script src=//cdn/x/>var b</script><form action=/find/>Search</form><p>c": "a\nc",
+    '<p>a<script src="x"/><svg/><div class=ad /><p>b': "a\nb",
+    "<pre>x <span class='token comment'># y</span></pre><p><code><i class=comment>z</i></code>"
+    "<i class=comment>Reply</i>": "x # y\nz",
+    "<article><h1>T</h1><section id=social-history>a</section><section id=related-posts>b</section>"
+    "<section id=user-comments-7>c</section></article>": "T\na",
 }
 
 
