@@ -32,7 +32,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     pages, documents = "table of page_id, url and html", "table of doc_id and text"
     command(archive, pages)
-    command(read_archives, "output folder of the archive command")
+    command(read_archives, "folder of packages").add_argument(
+        "--pattern", help="names of the packages, such as '*.wacz', if another tool wrote them"
+    )
     command(extract, pages)
     options = command(filter_urls, pages)
     options.add_argument("rules", help="table of host, path and verdict")
@@ -58,8 +60,11 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 def read_archives(spark: SparkSession, args: Namespace) -> None:
     """Read the records of such packages into a table."""
-    index = web_archives.read_index(web_archives.list_packages(spark, args.input))
-    web_archives.read_records(index).write.parquet(args.output)
+    if args.pattern:
+        packages = web_archives.find_packages(spark, args.input, args.pattern)
+    else:
+        packages = web_archives.list_packages(spark, args.input)
+    web_archives.read_records(web_archives.read_index(packages)).write.parquet(args.output)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:

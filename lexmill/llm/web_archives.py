@@ -95,6 +95,12 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest").select(path.alias("package"))
 
 
+def find_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
+    """The ``package`` paths at any depth of a folder that another tool filled. None is opened."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select(F.col("path").alias("package"))
+
+
 def read_index(packages: DataFrame) -> DataFrame:
     """``package``, ``url``, and the ``offset`` and ``length`` in that ZIP file, of every record.
 

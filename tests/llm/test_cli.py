@@ -46,3 +46,9 @@ def test_archives_are_read_back_and_never_overwritten(run, tmp_path):
     assert [run("archive @pages @packed") for _ in range(2)] == [0, 1]
     assert run("read-archives @packed @out") == 0
     assert pq.read_table(tmp_path / "out")["payload"].to_pylist() == [b"<nav>menu</nav><p>story"]
+
+
+def test_packages_are_found_by_name_at_any_depth(run, tmp_path):
+    assert run("archive @pages @crawls/é%20/first") == 0
+    assert run("read-archives @crawls @out --pattern *.wacz") == 0
+    assert pq.read_table(tmp_path / "out")["url"].to_pylist() == ["http://a.test/"]
