@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from lexmill.llm.batches import other_columns, text_or_empty, with_computed
 from lexmill.llm.page_tree import PageTree, parse_page
-from lexmill.llm.style_tree import content_path, site_importance
+from lexmill.llm.style_tree import (
+    broadcast_importance,
+    content_path,
+    page_importance,
+    site_importance,
+)
 from lexmill.llm.urls import host_of
-from lexmill.plans.joins import join_lookup, materialize_sized
+from lexmill.plans.joins import fits_broadcast, join_lookup, materialize_sized
 from lexmill.plans.partitioning import widen
 
 # The share of a page's informative text that makes the article of an article element without a
@@ -24,15 +29,14 @@ LEAST_IMPORTANCE = 0.01
 
 @dataclass(frozen=True)
 class PruningSettings:
-    """The importance that a branch needs, and how common it must be for its site to judge it."""
+    """The importance that a branch needs, and on how many pages it must be to be judged."""
 
     threshold: float = 0.3
     least_pages: int = 3
-    least_share: float = 0.01
 
     def __post_init__(self) -> None:
-        if self.least_pages < 2 or self.least_share <= 0:
-            raise ValueError("a template takes two pages or more, and a positive share of its site")
+        if self.least_pages < 2:
+            raise ValueError("a template takes two pages or more")
 
 
 class _Content(NamedTuple):
@@ -47,30 +51,39 @@ def extract_main_text(pages: DataFrame, settings: PruningSettings = PruningSetti
     """Replace ``html`` by its main ``text``, a line for each block, and that text's ``n_chars``.
 
     A branch's importance is the one that the style tree of its ``url``'s host gives it, or 1 if it
-    is too rare for that tree. Entropy cannot tell content from menus, adverts or comments that
-    change with every page, so the importance is scaled by the share of text outside links, and is 0
-    where the markup declares a branch to be furniture, and outside a recognizable article.
+    is on fewer than ``least_pages`` pages. Entropy cannot tell content from menus, adverts or
+    comments that change with every page, so the importance is scaled by the share of text outside
+    links, and is 0 where the markup declares a branch to be furniture, and outside a recognizable
+    article.
 
     Null or empty html gives the empty text, and broken or very long html is read to its end. A page
     without a host belongs to no site, and is judged by itself.
     """
     others = F.struct(*other_columns(pages, ["html", "text", "n_chars"])).alias("others")
     site, source = host_of("url").alias("site"), text_or_empty("html").alias("html")
-    rows = widen(pages).select(site, source, others)
-    trees = site_importance(rows.where("site != ''"), settings.least_pages, settings.least_share)
-    trees, size = materialize_sized(trees)
-
-    def extract(sources: pa.Array, sites: pa.Array, paths: pa.Array, values: pa.Array) -> tuple:
-        known, texts = {}, []
-        for row, (source, site) in enumerate(zip(sources.to_pylist(), sites.to_pylist())):
-            if site not in known:
-                known[site] = dict(zip(paths[row].as_py() or (), values[row].as_py() or ()))
-            texts.append(prune(parse_page(source, site), known[site], settings.threshold))
+    # Rows need no unique id: a page is known by 128 bits of a digest, which its copies share.
+    page = F.substring(F.unhex(F.sha2(F.concat_ws("/", "site", "html"), 256)), 1, 16)
+    rows = widen(pages).select(site, source, others).withColumn("page", page)
+    hosted = rows.where("site != ''")
+    importance, size = materialize_sized(site_importance(hosted, settings.least_pages))
+    inputs, look_up = ["html", "site"], None
+    if fits_broadcast(pages.sparkSession, size):
+        look_up = broadcast_importance(importance)
+    else:
+        trees, size = materialize_sized(page_importance(hosted, importance))
+        rows = join_lookup(rows, trees, "page", "left", size=size)
+        inputs += ["paths", "branches", "leaves"]
+
+    def extract(*columns: pa.Array) -> tuple:
+        texts = []
+        for source, site, *joined in zip(*(column.to_pylist() for column in columns)):
+            tree = parse_page(source, site)
+            paths, branches, leaves = look_up(tree) if look_up else (own or () for own in joined)
+            known = dict(zip(paths, branches)) | dict(zip(map(content_path, paths), leaves))
+            texts.append(prune(tree, known, settings.threshold))
         return texts, list(map(len, texts))
 
-    joined = join_lookup(rows, trees, "site", "left", size=size)
-    inputs = map(F.col, ["html", "site", "paths", "importance"])
-    extracted = with_computed(joined, extract, "text string, n_chars long", *inputs)
+    extracted = with_computed(rows, extract, "text string, n_chars long", *map(F.col, inputs))
     return extracted.select("others.*", "text", "n_chars")
 
 

@@ -2,15 +2,19 @@
 
 What varies from page to page is informative, and what stays the same is template. See Yi, Liu and
 Li, "Eliminating Noisy Information in Web Pages for Data Mining", 2003. Trees are merged by grouping
-on element paths, so the pages of a host never meet in one task.
+on element paths, so neither the pages of a host nor the nodes of a large tree meet in one task.
 """
 
+import itertools
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,15 +26,28 @@ from lexmill.plans.workspace import materialize
 # With one style, this share of a branch's importance comes from below; with more, its power.
 ATTENUATION = 0.9
 NO_PARENT = -1
+# About this many nodes of a site are weighed together. A larger tree takes more tasks and steps.
+PART_NODES = 100_000
 
 FEATURE_KEY = {
     "site": pa.string(),
     "path": pa.int64(),
     "parent": pa.int64(),
+    "depth": pa.int32(),
     "is_style": pa.bool_(),
     "feature": pa.int64(),
 }
 FEATURES = pa.schema(FEATURE_KEY | {"pages": pa.int64(), "chars": pa.int64()})
+WEIGHED = pa.schema(
+    {
+        "site": pa.string(),
+        "path": pa.int64(),
+        "parent": pa.int64(),
+        "branch": pa.float32(),
+        "leaf": pa.float32(),
+        "template_chars": pa.float64(),
+    }
+)
 
 
 def content_path(path: int) -> int:
@@ -38,24 +55,59 @@ def content_path(path: int) -> int:
     return ~path
 
 
-def site_importance(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """For each ``site`` of some ``html``, its tree's ``paths`` and their ``importance``, 0 to 1.
+def site_importance(pages: DataFrame, least_pages: int) -> DataFrame:
+    """The importance, 0 to 1, of each element's ``branch`` and ``leaf`` by ``site`` and ``path``.
 
-    An element belongs to the tree if it is on ``least_pages`` pages and ``least_share`` of its
-    site's. So a tree is at most ``1 / least_share`` times as large as the site's average page.
+    An element belongs to its site's tree if it is in the ``html`` of ``least_pages`` pages. Trees
+    are weighed from the leaves up, and each step hands its template characters on to the next.
     """
-    nodes = materialize(_merged_nodes(pages).where(F.col("pages") >= least_pages))
-    roots = nodes.where(F.col("parent") == NO_PARENT).selectExpr("site", "pages AS site_pages")
-    common = join_salted(nodes, roots, "site", spread_by="path")
-    common = common.where(F.col("pages") >= least_share * F.col("site_pages"))
-    trees = common.groupBy("site").agg(F.collect_list(F.struct(*nodes.columns[1:])).alias("nodes"))
+    merged = materialize(_merged_nodes(pages).where(F.col("pages") >= least_pages))
+    observation = Observation()
+    nodes = materialize(_with_steps(merged).observe(observation, F.max("step").alias("steps")))
 
-    def weigh(trees: pa.Array) -> tuple[list, list]:
-        weighed = [_composite_importance(tree.as_py()) for tree in trees]
-        return [list(tree) for tree in weighed], [list(tree.values()) for tree in weighed]
+    weighed = [_weigh(nodes.where("step = 1").withColumn("below", F.lit(0.0)))]
+    for step in range(2, (observation.get["steps"] or 1) + 1):
+        children = weighed[-1].groupBy("site", F.col("parent").alias("path"))
+        below = children.agg(F.sum("template_chars").alias("below"))
+        band = nodes.where(F.col("step") == step)
+        weighed.append(_weigh(band.join(below, ["site", "path"], "left")))
+    return reduce(DataFrame.union, weighed).select("site", "path", "branch", "leaf")
 
-    schema = "paths array<long>, importance array<float>"
-    return with_computed(trees, weigh, schema, F.col("nodes")).drop("nodes")
+
+def broadcast_importance(importance: DataFrame) -> Callable[[PageTree], list[list]]:
+    """For a small table, a function that gives a page's tree the arrays of ``page_importance``."""
+    # A path is hashed from its site's name on, so it tells the sites apart by itself.
+    table = importance.select("path", "branch", "leaf").toArrow().sort_by("path")
+    arrays = [column.to_numpy() for column in table.columns]
+    shared = importance.sparkSession.sparkContext.broadcast(arrays)
+
+    def look_up(tree: PageTree) -> list[list]:
+        paths = np.array([element.path for element in tree.elements])
+        start, end = (shared.value[0].searchsorted(paths, side) for side in ("left", "right"))
+        return [column[start[start < end]].tolist() for column in shared.value]
+
+    return look_up
+
+
+def page_importance(pages: DataFrame, importance: DataFrame) -> DataFrame:
+    """For each ``page``, its ``paths`` in its site's tree, with their ``branches`` and ``leaves``.
+
+    ``page`` is a key that only rows of equal ``site`` and ``html`` share. A row of the result is no
+    larger than its own page's tree, however many layouts the site has.
+    """
+
+    def paths_of(sources: pa.Array, sites: pa.Array) -> tuple[list]:
+        trees = map(parse_page, sources.to_pylist(), sites.to_pylist())
+        return ([[element.path for element in tree.elements] for tree in trees],)
+
+    node = F.struct("site", "path").alias("node")
+    outlines = with_computed(pages, paths_of, "paths array<long>", F.col("html"), F.col("site"))
+    outlines = materialize(outlines.select("page", "site", "paths").distinct())
+    places = outlines.withColumn("path", F.explode("paths")).select("page", node)
+    known = join_salted(places, importance.select(node, "branch", "leaf"), "node", spread_by="page")
+    own = F.collect_list(F.struct("node.path", "branch", "leaf")).alias("own")
+    arrays = "own.path AS paths", "own.branch AS branches", "own.leaf AS leaves"
+    return known.groupBy("page").agg(own).selectExpr("page", *arrays)
 
 
 def _merged_nodes(pages: DataFrame) -> DataFrame:
@@ -73,7 +125,7 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
     counted = pages.select("site", "html").mapInArrow(count, from_arrow_schema(FEATURES))
     sums = F.sum("pages").alias("pages"), F.sum("chars").alias("chars")
     features = counted.groupBy(*FEATURE_KEY).agg(*sums)
-    return features.groupBy("site", "path", "parent").agg(
+    return features.groupBy("site", "path", "parent", "depth").agg(
         F.expr("sum(if(is_style, pages, 0)) AS pages"),
         F.expr("count_if(is_style) AS styles"),
         F.expr("sum(if(is_style, pages * ln(pages), 0)) AS style_repetition"),
@@ -85,10 +137,10 @@ def _merged_nodes(pages: DataFrame) -> DataFrame:
 
 def _features(tree: PageTree, site: str) -> Counter:
     """The characters under each element's style (its children), and in each of its texts."""
-    places = [
-        (site, element.path, tree.elements[element.parent].path if number else NO_PARENT)
-        for number, element in enumerate(tree.elements)
-    ]
+    places = [(site, tree.elements[0].path, NO_PARENT, 0)]
+    for element in tree.elements[1:]:
+        _, parent, _, depth = places[element.parent]
+        places.append((site, element.path, parent, depth + 1))
     totals = tree.branch_totals(tree.by_element(len(block.text) for block in tree.blocks))
     features = Counter()
     for place, element, chars in zip(places, tree.elements, totals):
@@ -98,31 +150,57 @@ def _features(tree: PageTree, site: str) -> Counter:
     return features
 
 
-def _composite_importance(nodes: list[dict]) -> dict[int, float]:
-    """The importance of every branch and leaf of one site, from the leaves up.
+def _with_steps(nodes: DataFrame) -> DataFrame:
+    """Add the ``step``, from 1, and the ``part`` of its site with which each node is weighed.
+
+    Counted from the deepest, levels within the same ``PART_NODES`` nodes share a step and a part,
+    so deep nesting does not take a job for each level. Any other level has a step to itself, and as
+    many parts as its width needs.
+    """
+    upwards = Window.partitionBy("level.site").orderBy(F.desc("level.depth"))
+    width, end = F.col("width"), F.sum("width").over(upwards)
+    span = F.array(F.floor((end - width) / PART_NODES), F.floor((end - 1) / PART_NODES))
+    nodes = nodes.withColumn("level", F.struct("site", "depth"))
+    levels = nodes.groupBy("level").agg(F.count("*").alias("width")).withColumn("span", span)
+    step = F.dense_rank().over(Window.partitionBy("level.site").orderBy("span"))
+    placed = join_salted(nodes, levels.withColumn("step", step), "level", spread_by="path")
+    part = F.pmod("path", F.ceil(width / PART_NODES))
+    return placed.withColumn("part", part).drop("level", "width", "span")
+
+
+def _weigh(nodes: DataFrame) -> DataFrame:
+    """Weigh the nodes of one step, given the template characters ``below`` from the step before."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        parts = itertools.groupby(rows, itemgetter("site", "part"))
+        weighed = (row for _, part in parts for row in _composite_importance(part))
+        return record_batches(weighed, WEIGHED)
+
+    dealt = nodes.repartition("site", "part").sortWithinPartitions("site", "part", F.desc("depth"))
+    return materialize(dealt.mapInArrow(weigh, from_arrow_schema(WEIGHED)))
+
+
+def _composite_importance(nodes: Iterable[dict]) -> Iterator[tuple]:
+    """A row of ``WEIGHED`` for each of some nodes of one site, which come deepest first.
 
     Entropies are to the base of the node's pages. A text on all of them has entropy 1 and so no
     importance, whereas a node is the more important the higher the entropy of its styles. A uniform
     layout takes nothing from varied text. Children count by their text, and those too rare for
     the tree count as fully informative.
     """
-    children = defaultdict(list)
+    template_chars = Counter()
     for node in nodes:
-        children[node["parent"]].append(node)
-    top_down = list(children[NO_PARENT])
-    for node in top_down:
-        top_down += children[node["path"]]
-
-    importance, template_chars = {}, Counter()
-    for node in reversed(top_down):
-        path, base = node["path"], math.log(node["pages"])
+        base, branch, leaf = math.log(node["pages"]), 1.0, 1.0
         repeated = node["text_repetition"] / base
+        below = template_chars.pop(node["path"], 0) + (node["below"] or 0)
         if node["own_chars"]:
-            importance[content_path(path)] = 1 - repeated / node["own_chars"]
+            leaf = 1 - repeated / node["own_chars"]
         if node["branch_chars"]:
             presentation = 1 - node["style_repetition"] / (node["pages"] * base)
-            content = 1 - (repeated + template_chars[path]) / node["branch_chars"]
+            content = 1 - (repeated + below) / node["branch_chars"]
             share = ATTENUATION ** node["styles"]
-            importance[path] = max((1 - share) * presentation + share * content, content)
-            template_chars[node["parent"]] += (1 - importance[path]) * node["branch_chars"]
-    return importance
+            branch = max((1 - share) * presentation + share * content, content)
+        template = (1 - branch) * node["branch_chars"]
+        template_chars[node["parent"]] += template
+        yield node["site"], node["path"], node["parent"], branch, leaf, template

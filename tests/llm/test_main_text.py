@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexmill.llm import queries
+from lexmill.llm import queries, style_tree
 from lexmill.llm.main_text import extract_main_text, prune
 from lexmill.llm.page_tree import parse_page
 from tests.frames import frame, rows_of
@@ -55,7 +55,7 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-def test_a_site_loses_its_template_although_nothing_marks_it(spark):
+def test_a_site_loses_its_template_although_nothing_marks_it(spark, either_join):
     legal, shared = text_of(prose(1_000, 200)), "A line that many articles open with."
 
     def page(number, paragraphs):
@@ -82,6 +82,38 @@ def test_a_site_loses_its_template_although_nothing_marks_it(spark):
     assert rows_of(extract_main_text(pages.limit(0))) == []
 
 
+def test_a_rare_layout_of_a_large_site_loses_its_template(spark, either_join):
+    rare = "<div><div class=a>Home News Contact</div><div class=b>{}</div><div>Small print</div>"
+    texts = {n: text_of(prose(n, 20)) for n in range(1_412)}
+    rows = [
+        (n, f"http://site.test/{n}", (rare if n < 12 else "<section>{}").format(text))
+        for n, text in texts.items()
+    ]
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert rows_of(found.select("page_id", "text")) == sorted(texts.items())
+
+
+def test_a_tree_weighs_the_same_in_several_steps_and_parts(spark, monkeypatch):
+    def page(number):
+        cells = "".join(f"<div>Cell<div>{number % k}</div></div>" for k in range(1, 4 + number % 3))
+        return f"<div>Top<div>{cells}</div></div>" if number < 12 else cells
+
+    rows = [("deep.test" if n < 12 else "flat.test", page(n)) for n in range(18)]
+    pages = frame(spark, rows, "site string, html string")
+    whole = rows_of(style_tree.site_importance(pages, 3))
+    monkeypatch.setattr(style_tree, "PART_NODES", 3)
+    divided = rows_of(style_tree.site_importance(pages, 3))
+    assert len(whole) == 22 and divided == [pytest.approx(row, abs=1e-6) for row in whole]
+
+
+def test_a_deeply_nested_template_is_found(spark):
+    texts = {n: text_of(prose(n, 20)) for n in range(3)}
+    menu = "<div>" * 3_000 + "Home News Contact"
+    rows = [(n, "http://site.test/", f"<div>{text}</div>{menu}") for n, text in texts.items()]
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert rows_of(found.select("page_id", "text")) == sorted(texts.items())
+
+
 def test_the_query_returns_the_articles(spark, large_data_dir):
     expected = []
     for row in table_rows(large_data_dir, "pages"):
