@@ -4,10 +4,10 @@ Sentence patterns are Java regular expressions over normalized text: lower-case
 version numbers with single spaces. A sentence's identifier may carry what its pattern captured.
 """
 
-_UNDER = r"(?:under|subject to|governed by|license|identifier) (?:the terms of )?(?:the |an? )?"
+UNDER = r"(?:under|subject to|governed by|license|identifier) (?:the terms of )?(?:the |an? )?"
 _VERSION = r" ?(?:version |ver |v ?)?"
 _GNU_PUBLISHER = r"(?: (?:a|l)?gpl)?(?: as published by the free software foundation)?"
-_CREATIVE_COMMONS = _UNDER + r"(?:cc by|creative commons attribution)"
+_CREATIVE_COMMONS = UNDER + r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 _CC_KINDS = {
     "BY-NC-SA": _NC + _SA,
@@ -24,7 +24,7 @@ _GNU_KINDS = {
     "GFDL": "free documentation license|g?fdl",
 }
 
-# A sentence without any of these says nothing about rights. Each starts with a plain letter.
+# With one of these, even an unknown sentence is about rights. Each starts with a plain letter.
 LEGAL_WORDS = [
     r"licen[cs]",
     r"copyright",
@@ -53,14 +53,14 @@ SENTENCES = [
     ("BSD_ENDORSEMENT", r"be used to endorse or promote products derived from this software"),
     ("ZLIB_PERMISSION", r"permission is granted to anyone to use this software for any purpose"),
     ("UNLICENSE", r"free and unencumbered software released into the public domain"),
-    ("APACHE:$1", _UNDER + r"apache(?: software)?(?: license)?" + _VERSION + r"(\d(?:\.\d)?)"),
-    ("MPL:$1", _UNDER + r"(?:mozilla public license|mpl)" + _VERSION + r"(\d(?:\.\d)?)"),
-    ("EPL:$1", _UNDER + r"(?:eclipse public license|epl)" + _VERSION + r"(\d(?:\.\d)?)"),
-    ("MIT", _UNDER + r"mit\b"),
-    ("ISC", _UNDER + r"isc\b"),
-    ("BSD:$1$2", _UNDER + r"(?:bsd ([234]) clause|([234]) clause bsd)"),
+    ("APACHE:$1", UNDER + r"apache(?: software)?(?: license)?" + _VERSION + r"(\d(?:\.\d)?)"),
+    ("MPL:$1", UNDER + r"(?:mozilla public license|mpl)" + _VERSION + r"(\d(?:\.\d)?)"),
+    ("EPL:$1", UNDER + r"(?:eclipse public license|epl)" + _VERSION + r"(\d(?:\.\d)?)"),
+    ("MIT", UNDER + r"mit\b"),
+    ("ISC", UNDER + r"isc\b"),
+    ("BSD:$1$2", UNDER + r"(?:bsd ([234]) clause|([234]) clause bsd)"),
     *(
-        (f"{kind}:$1", rf"{_UNDER}(?:gnu )?(?:{name}){_GNU_PUBLISHER}(?:{_VERSION}(\d(?:\.\d)?))?")
+        (f"{kind}:$1", rf"{UNDER}(?:gnu )?(?:{name}){_GNU_PUBLISHER}(?:{_VERSION}(\d(?:\.\d)?))?")
         for kind, name in _GNU_KINDS.items()
     ),
     ("EITHER_VERSION:$1", r"either version (\d(?:\.\d)?)"),
@@ -69,13 +69,16 @@ SENTENCES = [
         (f"CC-{kind}:$1", rf"{_CREATIVE_COMMONS}{words}\b(?: license)?(?:{_VERSION}(\d\.\d))?")
         for kind, words in _CC_KINDS.items()
     ),
-    ("CC0", _UNDER + r"(?:cc0|creative commons (?:zero|cc0))"),
+    ("CC0", UNDER + r"(?:cc0|creative commons (?:zero|cc0))"),
     ("PUBLIC_DOMAIN", r"(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain"),
     ("NO_WARRANTY", r"(?:provided|distributed on an) .{0,50}as is|without any warranty"),
     ("RESERVED", r"all rights reserved|tous droits réservés|alle rechte vorbehalten"),
     ("RESERVED", r"todos los derechos reservados"),
     ("COPYRIGHT", r"copyright (?:c )?\d{4}"),
 ]
+# Patterns that everyday prose fits too, as in "not under the table" or "sooner or later". They only
+# qualify a notice: within one of its sentences, or at the start of a clause of their own.
+QUALIFIERS = {"DENIAL", "OR_LATER"}
 
 _GNU = r"(AGPL|LGPL|GPL|GFDL)"
 _NUMBER = r"([\d.]+)"

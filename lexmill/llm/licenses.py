@@ -13,6 +13,7 @@ SENTENCE_END = r"(?<!\bv)[.!?;](?=\s)|\n[ \t\r#*/]*\n"
 PROSE = "<PROSE>"
 UNKNOWN = "<UNKNOWN>"
 BETWEEN_SENTENCES = f"(?:{UNKNOWN}){{0,2}}"
+BETWEEN_WORDS = r"(?:[^\p{L}\d]++)"
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -46,28 +47,48 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 
 def _sentence_sequence(text: Column) -> Column:
-    """The identifiers of a text's sentences as ``<A><B>...``; null if it has no legal word."""
+    """The identifiers of a text's sentences as ``<A><B>...``; null if none is about rights."""
     # One look at the first letter spares most places in a text from trying every word.
     initials = "".join(sorted({word[0] for word in catalog.LEGAL_WORDS}))
-    legal = f"(?i)(?=[{initials}])(?:{'|'.join(catalog.LEGAL_WORDS)})"
+    legal = f"(?i:(?=[{initials}])(?:{'|'.join(catalog.LEGAL_WORDS)}))"
+    known = _any_of([p for name, p in catalog.SENTENCES if name not in catalog.QUALIFIERS])
+    qualifier = _any_of([p for name, p in catalog.SENTENCES if name in catalog.QUALIFIERS])
+    legal_sentence = rf"{legal}|\b{known}|^ ?{qualifier}"
+    legal_text = f"{legal}|(?<![A-Za-z]){_as_written(known)}"
 
     def normalized(sentence: Column) -> Column:
-        words = F.regexp_replace(F.lower(sentence), r"(?!(?<=\d)\.\d)[^\p{L}\d]+", " ")
+        words = F.regexp_replace(F.lower(sentence), rf"(?!(?<=\d)\.\d){BETWEEN_WORDS}", " ")
         spelled = F.replace(words, F.lit("licence"), F.lit("license"))
-        return F.when(spelled.rlike(legal), spelled).when(words.rlike(r"\p{L}{2}"), PROSE)
+        return F.when(spelled.rlike(legal_sentence), spelled).when(words.rlike(r"\p{L}{2}"), PROSE)
 
     lines = F.array_join(F.transform(F.split(text, SENTENCE_END), normalized), "\n")
-    lines = F.when(text.rlike(legal), F.regexp_replace(lines, f"{PROSE}\n(?={PROSE})", ""))
+    lines = F.when(text.rlike(legal_text), F.regexp_replace(lines, f"{PROSE}\n(?={PROSE})", ""))
     for identifier, pattern in catalog.SENTENCES:
         lines = F.regexp_replace(lines, rf"\b(?:{pattern})", f"<{identifier}>")
     lines = F.regexp_replace(lines, r"(?m)^[^<\n]+$", UNKNOWN)
     return F.array_join(F.regexp_extract_all(lines, F.lit("<[^>]+>"), 0), "")
 
 
+def _any_of(patterns: list[str]) -> str:
+    """One pattern for several sentences, which tries the lead-in of licence names only once."""
+    names = [p.removeprefix(catalog.UNDER) for p in patterns if p.startswith(catalog.UNDER)]
+    others = [p for p in patterns if not p.startswith(catalog.UNDER)]
+    named = [f"{catalog.UNDER}(?:{'|'.join(names)})"] if names else []
+    return f"(?:{'|'.join(named + others)})"
+
+
+def _as_written(pattern: str) -> str:
+    """Widen a sentence pattern, so that it finds in raw text whatever it would once normalized."""
+    pattern = pattern.replace(r"\b", "").replace("license", "licen[cs]e")
+    pattern = pattern.replace(".{", r"(?:[\p{L}\d]| ){")
+    return f"(?iu:{pattern.replace(' ', BETWEEN_WORDS)})"
+
+
 def _granted(sequence: Column) -> Column:
     """Rewrite the sequence by each rule in turn, and collect the names that this leaves."""
     for name, identifiers in catalog.RULES:
         pattern = BETWEEN_SENTENCES.join(f"<{identifier}>" for identifier in identifiers)
         sequence = F.regexp_replace(sequence, pattern, f"[{name}]")
-    sequence = F.regexp_replace(sequence, r"(-\d)(?=]|-only|-or-later)", "$1.0")
+    # Version 2 is written 2.0, but the digit of MIT-0 is no version.
+    sequence = F.regexp_replace(sequence, r"(?<!MIT)(-\d)(?=]|-only|-or-later)", "$1.0")
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^]]+)]")))

@@ -1,6 +1,6 @@
 import re
 
-from lexmill.llm import queries
+from lexmill.llm import license_catalog, queries
 from lexmill.llm.licenses import scan_licenses
 from tests.frames import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, table_rows, with_extras
@@ -39,6 +39,15 @@ CASES = {
     "Tous droits réservés.": (["All-Rights-Reserved"], "reserved"),
     "This is not licensed under the MIT License.": ([], "unstated"),
     "The MIT License is short. Er kam mit <MIT> [MIT].": ([], "unstated"),
+    "Text is available under the GFDL.": (["GFDL"], "copyleft"),
+    "Distributed under the terms of the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Governed by the EPL 2.0.": (["EPL-2.0"], "copyleft"),
+    "Released under the 3-clause BSD.": (["BSD-3-Clause"], "permissive"),
+    "Code under MIT. Text under the GFDL.": (["MIT", "GFDL"], "copyleft"),
+    "Under the GPL; either version 2, or any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "Under the GPL 2; or (at your option) any later version.": (["GPL-2.0-or-later"], "copyleft"),
+    "Under the GPL 2. Sooner or later it rains.": (["GPL-2.0-only"], "copyleft"),
+    MIT_GRANT + 'THE SOFTWARE IS PROVIDED "AS IS".': (["MIT-0"], "permissive"),
     "Some words. " * 100_000 + "Licensed under the GPLv3": (["GPL-3.0-only"], "copyleft"),
 } | dict.fromkeys(ODD_TEXTS, ([], "unstated"))
 
@@ -50,6 +59,70 @@ SAMPLE_LINES = {
     "All rights reserved.": "All-Rights-Reserved",
 }
 
+LEAD_INS = ["under", "subject to", "governed by", "license", "licence", "identifier"]
+ARTICLES = ["", "the ", "a ", "an ", "the terms of ", "the terms of the "]
+NAMES = {
+    "APACHE:2": ["apache2", "apache software license version 2"],
+    "MPL:2.0": ["mpl v2.0", "mozilla public license ver 2.0"],
+    "EPL:1.0": ["epl1.0", "eclipse public licence v 1.0"],
+    "MIT": ["mit"],
+    "ISC": ["isc"],
+    "BSD:3": ["bsd 3 clause", "3 clause bsd"],
+    "AGPL:": ["agpl", "gnu affero general public license"],
+    "LGPL:": ["lgpl", "lesser general public license", "library general public license"],
+    "GPL:": ["gpl", "general public license"],
+    "GFDL:": ["gfdl", "fdl", "gnu fdl", "free documentation license"],
+    "CC-BY-NC-SA:": ["cc by nc sa", "creative commons attribution noncommercial sharealike"],
+    "CC-BY-NC-ND:": ["cc by nc nd", "cc by non commercial no derivatives"],
+    "CC-BY-NC:": ["cc by nc"],
+    "CC-BY-SA:": ["cc by sa", "cc by share alike"],
+    "CC-BY-ND:": ["cc by nd", "cc by noderivs"],
+    "CC-BY:": ["cc by", "creative commons attribution"],
+    "CC0": ["cc0", "creative commons zero", "creative commons cc0"],
+}
+WORDINGS = {
+    "DENIAL": ["not under the gfdl", "never under an epl 2", "no longer under the 2 clause bsd"],
+    "MIT_PERMISSION": ["permission is hereby granted free of charge to any person obtaining"],
+    "MIT_NOTICE": [MIT_NOTICE],
+    "ISC_PERMISSION": ["permission to use copy modify and or distribute it without fee"],
+    "ISC_NOTICE": ["copyright notice and this permission notice appear in all copies"],
+    "BSD_PERMISSION": ["redistribution and use in source and binary forms with or without"],
+    "BSD_SOURCE": ["redistributions of source code must retain the above copyright"],
+    "BSD_BINARY": ["redistributions in binary form must reproduce the above copyright"],
+    "BSD_ENDORSEMENT": ["be used to endorse or promote products derived from this software"],
+    "ZLIB_PERMISSION": ["permission is granted to anyone to use this software for any purpose"],
+    "UNLICENSE": ["free and unencumbered software released into the public domain"],
+    "EITHER_VERSION:3": ["either version 3"],
+    "EITHER_VERSION:3 OR_LATER": ["either version 3 or later", "either version 3; or any later"],
+    "PUBLIC_DOMAIN": ["is in the public domain", "dedicated to the public domain"],
+    "NO_WARRANTY": ["provided to you as is", "distributed on an as is", "without any warranty"],
+    "RESERVED": [
+        "all rights reserved",
+        "tous droits réservés",
+        "alle rechte vorbehalten",
+        "todos los derechos reservados",
+    ],
+    "COPYRIGHT": ["copyright 2020", "copyright c 2020"],
+} | {
+    identifier: [f"{lead} {the}{name}" for lead in LEAD_INS for the in ARTICLES for name in names]
+    for identifier, names in NAMES.items()
+}
+
+
+def test_every_known_sentence_is_found_without_another_legal_word(spark):
+    kinds = {identifier.partition(":")[0] for identifier, _ in license_catalog.SENTENCES}
+    assert kinds == {identifier.partition(":")[0] for identifier in " ".join(WORDINGS).split()}
+    expected = {
+        case(f"it {wording} here").replace(" ", gap): identifiers.split()
+        for identifiers, wordings in WORDINGS.items()
+        for wording in wordings
+        for case, gap in [(str.lower, " "), (str.upper, "_"), (str.title, "\n *" + " " * 30)]
+    }
+    expected["The cat is not under the table. Sooner or later it comes. Or later still."] = []
+    rows = by_id(scan_licenses(documents_of(spark, list(expected))))
+    assert len(rows) == len(expected)
+    assert [row.text for row in rows.values() if row.sentence_ids != expected[row.text]] == []
+
 
 def test_sentences_in_order_make_a_licence(spark):
     documents = with_extras(documents_of(spark, [*CASES, BSD]), "licenses", "sentence_ids", "x")
