@@ -7,21 +7,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lexmill.kernels.arrays import flatten, offsets_of, unflatten
-from lexmill.llm.batches import python_values, text_or_empty, with_computed
+from lexmill.llm.batches import text_or_empty, with_computed
 from lexmill.llm.merges import NO_TOKEN, PairTable, merge_pieces
+from lexmill.llm.pieces import SPLIT_PATTERN, split_pieces
 from lexmill.llm.words import binary_array, joined_bytes, ranges
 from lexmill.plans.partitioning import widen
 
-# Cuts a text into the pieces that are encoded apart: contractions, words, numbers, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 PACKED_ID = np.dtype("<u4")
+# A piece is merged once for each slice of text that has it, so slices are larger than elsewhere.
+ENCODED_SLICE_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text start."""
-        split, pieces, firsts = regex.compile(self.pattern).findall, [], [0]
-        for text in python_values(texts):
-            pieces += split(text)
-            firsts.append(len(pieces))
-        encoded = pa.array(pieces, pa.large_binary()).dictionary_encode()
+        pieces, firsts = split_pieces(texts, self.pattern)
+        encoded = pieces.dictionary_encode()
         ids, bounds = self._encode_pieces(encoded.dictionary)
         codes = encoded.indices.to_numpy()
         sizes = np.diff(bounds)[codes]
@@ -98,7 +95,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False
         return binary_array(data, bounds * PACKED_ID.itemsize), counts
 
     schema = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(widen(documents), run, schema, text_or_empty("text"))
+    text = text_or_empty("text")
+    return with_computed(widen(documents), run, schema, text, slice_bytes=ENCODED_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

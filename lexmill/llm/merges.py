@@ -49,11 +49,12 @@ class PairTable:
         """The slot that holds each key, or the empty one where it would be put."""
         mask = len(self.keys) - 1
         slots = ((keys.view(np.uint64) * GOLDEN) >> (64 - mask.bit_length())).view(np.int64)
-        pending = np.arange(len(keys))
+        found = self.keys.take(slots)
+        pending = np.flatnonzero((found != keys) & (found != EMPTY))
         while len(pending):
-            found = self.keys[slots[pending]]
+            slots[pending] = following = (slots[pending] + 1) & mask
+            found = self.keys.take(following)
             pending = pending[(found != keys[pending]) & (found != EMPTY)]
-            slots[pending] = (slots[pending] + 1) & mask
         return slots
 
 
@@ -82,25 +83,26 @@ def _merge_rows(matrix: np.ndarray, pairs: PairTable) -> np.ndarray:
     """Let every row merge its leftmost pair of least rank, again and again.
 
     ``ranks[r, c]`` ranks the pair that starts in column ``c``, and only the two beside a merge are
-    looked up anew. Each step closes the gaps, drops a column and sets finished rows aside.
+    looked up anew. Tokens stay in their columns, linked to their neighbours across the gaps.
     """
-    result, origins = np.full_like(matrix, NO_TOKEN), np.arange(len(matrix))
     matrix = np.pad(matrix, ((0, 0), (1, 1)), constant_values=NO_TOKEN)
-    ranks = pairs.lookup(matrix[:, :-1], matrix[:, 1:])
-    while len(matrix):
-        at = ranks.argmin(axis=1)
-        active = ranks[np.arange(len(at)), at] != NO_TOKEN
-        result[origins[~active], : matrix.shape[1] - 2] = matrix[~active, 1:-1]
-        matrix, ranks, origins, at = matrix[active], ranks[active], origins[active], at[active]
-        rows = np.arange(len(at))
-        joined = ranks[rows, at]
-        stays = np.arange(ranks.shape[1]) <= at[:, None]
-        matrix = np.where(stays, matrix[:, :-1], matrix[:, 1:])
-        ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
-        matrix[rows, at] = joined
-        ranks[rows, at - 1] = pairs.lookup(matrix[rows, at - 1], joined)
-        ranks[rows, at] = pairs.lookup(joined, matrix[rows, at + 1])
-    return result
+    ranks = np.full_like(matrix, NO_TOKEN)
+    tokens, flat_ranks = matrix.reshape(-1), ranks.reshape(-1)
+    before, after = np.arange(-1, matrix.size - 1), np.arange(1, matrix.size + 1)
+    at = np.flatnonzero((tokens[:-1] != NO_TOKEN) & (tokens[1:] != NO_TOKEN))
+    flat_ranks[at] = pairs.lookup(tokens[at], tokens[at + 1])
+    rows = np.arange(len(matrix))
+    while len(rows):
+        at = rows * matrix.shape[1] + ranks.take(rows, axis=0).argmin(axis=1)
+        active = flat_ranks[at] != NO_TOKEN
+        rows, at = rows[active], at[active]
+        joined, left, gone = flat_ranks[at], before[at], after[at]
+        right = after[gone]
+        tokens[at], after[at], before[right] = joined, right, at
+        tokens[gone] = flat_ranks[gone] = NO_TOKEN
+        flat_ranks[left] = pairs.lookup(tokens[left], joined)
+        flat_ranks[at] = pairs.lookup(joined, tokens[right])
+    return matrix[:, 1:-1]
 
 
 def _merge_long_piece(tokens: np.ndarray, pairs: PairTable) -> np.ndarray:

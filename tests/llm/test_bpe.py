@@ -4,11 +4,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexmill.llm import bpe, queries
+from lexmill.llm import bpe, pieces, queries
 from tests.frames import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, table_rows, with_extras
 
@@ -73,3 +74,19 @@ def test_the_query_digests_ids_and_text(spark, data_dir, expected_ids):
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, text))
         expected.append((row["doc_id"], len(ids), *digests))
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == sorted(expected)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text() | st.text("'''strevmlld  \n\x1c\u3000٣9.é𝒜"), max_size=5))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    for pattern in (bpe.SPLIT_PATTERN, r"\w+"):
+        found, firsts = pieces.split_pieces(pa.array(texts, pa.string()), pattern)
+        by_text = pa.ListArray.from_arrays(firsts, found.cast(pa.string()))
+        assert by_text.to_pylist() == [regex.findall(pattern, text) for text in texts]
+
+
+def test_encoding_runs_no_pattern_over_whole_texts(vocabulary, expected_ids, monkeypatch):
+    compiled, original = [], regex.compile
+    monkeypatch.setattr(regex, "compile", lambda text: compiled.append(text) or original(text))
+    assert ids_of(vocabulary, ["we'll  see"]) == [expected_ids("we'll  see")]
+    assert bpe.SPLIT_PATTERN not in compiled
