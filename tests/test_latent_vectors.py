@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.operators import neighbours
+from lexmill.operators import neighbours, packed_matrix
 from lexmill.operators.classification import SectionClassifier, evaluate_vector_classifier
 from lexmill.operators.factorization import FactorSettings, extend_term_factors, factorize, fold_in
 from lexmill.operators.neighbours import nearest_neighbours
@@ -142,3 +142,30 @@ def test_nothing_is_added_without_saved_vectors_or_without_documents(spark, save
     vocabulary = frame(spark, [("web",)], "term string")
     extended = extend_term_factors(corpus_of(spark, texts), factors, vocabulary)
     assert rows_of(extended) == [(*row, False) for row in saved]
+
+
+@pytest.fixture(scope="module")
+def sparse_cells():
+    counts = np.random.default_rng(0).integers(-300, 300, (300, 7))
+    return [(i, j, int(n)) for (i, j), n in np.ndenumerate(counts) if n > 0]
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_the_default_fit_is_least_squares_however_the_cells_are_cut(
+    spark, sparse_cells, monkeypatch, scattered
+):
+    monkeypatch.setattr(packed_matrix, "CELLS_PER_BLOCK", 200)
+    monkeypatch.setattr(packed_matrix, "TERMS_PER_BATCH", 3)
+    monkeypatch.setattr(packed_matrix, "MAX_HELD_VALUES", 1 if scattered else 1_000)
+    cells = frame(spark, sparse_cells, CELLS).coalesce(1)
+    first = factorize(cells, FactorSettings(rank=2, iterations=1))
+    terms, documents = dict(rows_of(first.terms)), dict(rows_of(first.documents))
+    assert documents.keys() == {row for row, _, _ in sparse_cells}
+    for row, vector in documents.items():
+        known = [(terms[j], n) for i, j, n in sparse_cells if i == row]
+        assert vector == pytest.approx(ridge(*zip(*known)), rel=1e-3, abs=1e-3)
+    cells = cells.repartition(3, "term_id") if scattered else cells
+    refitted = dict(rows_of(factorize(cells, FactorSettings(rank=2, iterations=2)).terms))
+    for term in range(7):
+        known = [(documents[i], n) for i, j, n in sparse_cells if j == term]
+        assert refitted[term] == pytest.approx(ridge(*zip(*known)), rel=1e-3)
