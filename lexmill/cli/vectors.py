@@ -32,7 +32,15 @@ def register(commands) -> None:
 def embed(spark: SparkSession, args: Namespace) -> None:
     """Build the vocabulary, the count matrix and a vector for each document and term."""
     settings = FactorSettings(args.rank, args.iterations, solver=args.solver)
-    embedding.embed_corpus(spark, args.labeled, args.output, settings, band(args), args.partitions)
+    embedding.embed_corpus(
+        spark,
+        args.labeled,
+        args.output,
+        settings,
+        band(args),
+        args.partitions,
+        gzip_matrix=args.gzip_matrix,
+    )
 
 
 def embed_raw(spark: SparkSession, args: Namespace) -> None:
@@ -40,7 +48,15 @@ def embed_raw(spark: SparkSession, args: Namespace) -> None:
     settings = FactorSettings(args.rank, args.iterations, solver=args.solver)
     profiles = read_language_profiles(spark, args.profiles)
     records = read_records(spark, args.records, number_as="record_id")
-    chains.embed_raw_adverts(records, profiles, args.output, settings, band(args), args.language)
+    chains.embed_raw_adverts(
+        records,
+        profiles,
+        args.output,
+        settings,
+        band(args),
+        args.language,
+        gzip_matrix=args.gzip_matrix,
+    )
 
 
 def fold_in(spark: SparkSession, args: Namespace) -> None:
@@ -75,4 +91,7 @@ def _add_factorization(parser: ArgumentParser) -> None:
         default=FactorSettings.solver,
         help="'wide' takes more than 2**31 documents",
     )
+    parser.add_argument(
+        "--gzip-matrix", action="store_true", help="compress the matrix, the largest output by far"
+    )
     add_band(parser)

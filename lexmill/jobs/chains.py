@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ def embed_raw_adverts(
     settings: FactorSettings = DEFAULT_FACTOR_SETTINGS,
     band: FrequencyBand = DEFAULT_BAND,
     language: str = DEFAULT_LANGUAGE,
+    *,
+    gzip_matrix: bool = True,
 ) -> Embedding:
     """Clean, keep one language and embed.
 
@@ -70,8 +72,8 @@ def embed_raw_adverts(
     spark = records.sparkSession
     stages = Stages(spark, output, {"language": language, **asdict(settings), **asdict(band)})
     sections = _sections(stages, records, profiles, language)
-    folder = stages.folder("embedding", lambda path: embed_rows(sections, path, settings, band))
-    return Embedding.load(spark, folder)
+    embed = partial(embed_rows, sections, settings=settings, band=band, gzip_matrix=gzip_matrix)
+    return Embedding.load(spark, stages.folder("embedding", embed))
 
 
 def model_raw_advert_topics(

@@ -1,5 +1,6 @@
 """The queries on latent vectors and sketches, against brute force and held-out data."""
 
+import gzip
 import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -64,6 +65,15 @@ def test_the_wide_solver_embeds_as_well(spark, data_dir, labeled, tmp_path):
     assert_embeds(embedded.components().collect(), labeled)
 
 
+def test_the_vector_job_compresses_its_matrix(spark, tmp_path):
+    rows = spark.range(1_000).selectExpr("id AS row_id", "'aaaa' AS text", "'x' AS label")
+    embed_rows(rows, str(tmp_path), FactorSettings(rank=1, iterations=1))
+    stored = b"".join(part.read_bytes() for part in tmp_path.glob("matrix/part-*"))
+    text = gzip.decompress(stored).decode()
+    cells = [f"(({row},{term}),{2 - term})" for row in range(1_000) for term in (0, 1)]
+    assert sorted(text.splitlines()) == sorted(cells) and len(stored) < len(text) / 3
+
+
 def test_embed_raw_adverts(spark, data_dir):
     sections = [row[1:] for row in sorted(plain.table(FRENCH_SECTIONS_SQL, data_dir))]
     assert_embeds(vectors.embed_raw_adverts(spark, data_dir).collect(), sections)
