@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 
 from lexmill.operators import neighbours, packed_matrix
 from lexmill.operators.classification import SectionClassifier, evaluate_vector_classifier
-from lexmill.operators.factorization import FactorSettings, extend_term_factors, factorize, fold_in
+from lexmill.operators.factorization import (
+    Factors,
+    FactorSettings,
+    extend_term_factors,
+    factorize,
+    fold_in,
+)
+from lexmill.operators.matrix import to_coordinates
 from lexmill.operators.neighbours import nearest_neighbours
 from lexmill.sources.tables import SCHEMAS
 from tests.brute_force import ridge
-from tests.frames import corpus_of, frame, rows_of
+from tests.frames import corpus_of, frame, plan_of, rows_of
 
 CELLS = "row_id long, term_id int, tf long"
 VECTORS = "id long, features array<double>"
@@ -169,3 +176,16 @@ def test_the_default_fit_is_least_squares_however_the_cells_are_cut(
     for term in range(7):
         known = [(documents[i], n) for i, j, n in sparse_cells if j == term]
         assert refitted[term] == pytest.approx(ridge(*zip(*known)), rel=1e-3)
+
+
+def test_cells_are_not_shuffled_to_meet_many_document_vectors(spark, limit_broadcast):
+    documents = frame(spark, [(i, [float(i), 1.0]) for i in range(1, 100)], VECTORS)
+    terms = frame(spark, [(j, [2.0, float(j)]) for j in (1, 2)], VECTORS)
+    rows = [(0, [1], [9]), (3, [0, 1, 2], [4, 5, 6]), (4, [], []), (None, [1], [1])]
+    vectors = frame(spark, rows, "row_id long, terms array<int>, counts array<int>")
+    limit_broadcast(1_000)
+    matrix = packed_matrix.PackedMatrix(to_coordinates(vectors), vectors)
+    predicted = Factors(documents, terms, 2).predict(matrix)
+    plan = plan_of(predicted)
+    assert plan.index("Generate") < plan.index("SortMergeJoin") < plan.index("Exchange")
+    assert rows_of(predicted) == [(3, 1, 5, 7.0), (3, 2, 6, 8.0)]
