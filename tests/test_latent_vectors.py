@@ -9,6 +9,7 @@ from lexmill.operators.classification import SectionClassifier, evaluate_vector_
 from lexmill.operators.factorization import (
     Factors,
     FactorSettings,
+    compare_ranks,
     extend_term_factors,
     factorize,
     fold_in,
@@ -189,3 +190,19 @@ def test_cells_are_not_shuffled_to_meet_many_document_vectors(spark, limit_broad
     plan = plan_of(predicted)
     assert plan.index("Generate") < plan.index("SortMergeJoin") < plan.index("Exchange")
     assert rows_of(predicted) == [(3, 1, 5, 7.0), (3, 2, 6, 8.0)]
+
+
+@pytest.fixture
+def packings(monkeypatch):
+    """The cells that get packed during a test."""
+    seen, pack = [], packed_matrix._pack_documents
+    monkeypatch.setattr(packed_matrix, "_pack_documents", lambda *x: seen.append(x) or pack(*x))
+    return seen
+
+
+def test_compared_ranks_share_one_packed_matrix(spark, sparse_cells, packings):
+    cells, held_out = frame(spark, sparse_cells, CELLS), F.col("tf") % 5 == 0
+    errors = compare_ranks(cells, held_out, (1, 2), FactorSettings(iterations=1))
+    trained = sum(n % 5 > 0 for _, _, n in sparse_cells)
+    assert rows_of(errors, "factor_rank", "train_cells") == [(1, trained), (2, trained)]
+    assert len(packings) == 1
