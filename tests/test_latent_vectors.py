@@ -5,7 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexmill.operators import neighbours, packed_matrix
-from lexmill.operators.classification import SectionClassifier, evaluate_vector_classifier
+from lexmill.operators.classification import (
+    SectionClassifier,
+    choose_factor_settings,
+    evaluate_vector_classifier,
+)
 from lexmill.operators.factorization import (
     Factors,
     FactorSettings,
@@ -206,3 +210,11 @@ def test_compared_ranks_share_one_packed_matrix(spark, sparse_cells, packings):
     trained = sum(n % 5 > 0 for _, _, n in sparse_cells)
     assert rows_of(errors, "factor_rank", "train_cells") == [(1, trained), (2, trained)]
     assert len(packings) == 1
+
+
+def test_candidate_settings_share_one_packed_matrix(spark, sparse_cells, packings):
+    rows = frame(spark, [(i, "description") for i in range(300)], "id long, label string")
+    candidates = [FactorSettings(rank, iterations=1) for rank in (1, 2)]
+    cells = frame(spark, sparse_cells, CELLS)
+    assert choose_factor_settings(cells, rows, F.col("id") < 50, candidates) == candidates[0]
+    assert len(packings) == 1
