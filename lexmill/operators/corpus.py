@@ -4,12 +4,15 @@ An n-gram never spans two words, and a corpus has far fewer distinct words than
 are sliced into n-grams once each, and documents take over what was found for their words.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import NGRAM_SIZES, short_key, token_windows
+from lexmill.kernels.repeats import count_repeats
 from lexmill.plans.joins import (
     fits_broadcast,
     join_lookup,
@@ -51,6 +54,25 @@ class TextCorpus:
         """The rows of :attr:`words`, once for each occurrence of an n-gram ``term`` in them."""
         return explode_ngrams(self.words)
 
+    def repeated_ngrams(self) -> DataFrame:
+        """Each ``term`` that the distinct words of some document hold more than once.
+
+        ``repeats`` counts those occurrences after the first, over all documents. They are found
+        where the text lies, without a vocabulary. Rows that share a key are one document.
+        """
+        words = F.array_distinct(F.split(F.make_valid_utf8("text"), " "))
+        texts = widen(self.documents.select(self.key, "text").where("text IS NOT NULL"))
+        texts = texts.withColumn("text", F.array_join(words, " "))
+        if not self.documents.groupBy(self.key).count().where("count > 1").isEmpty():
+            texts = texts.groupBy(self.key).agg(F.listagg("text", " ").alias("text"))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from count_repeats(batch["text"], NGRAM_SIZES)
+
+        parts = texts.select("text").mapInArrow(count, "term string, repeats long")
+        return parts.groupBy("term").agg(F.sum("repeats").alias("repeats"))
+
     def look_up_tokens(self, by_word: DataFrame, *carried: str) -> DataFrame:
         """One row per token, and at least one per document, with the columns of its ``word_key``.
 

@@ -47,17 +47,15 @@ def term_statistics(
 ) -> DataFrame:
     """Each ``term`` with ``above < df < below``, with that exact ``df`` and its ``occurrences``.
 
-    Documents are only consulted for the terms whose frequency the word counts leave open.
+    The frequencies of a term's words add up to its own, but for the documents in which it repeats.
+    Those repeats are taken off, so no document is ever expanded into its n-grams.
     ``ngrams`` may narrow the corpus's word n-grams down, by whole terms.
     """
-    terms, size = _possible_terms(corpus.word_ngrams() if ngrams is None else ngrams, above, below)
-    counted = (
-        _document_terms(corpus, terms.where("at_least < at_most"), size)
-        .groupBy("term_id")
-        .agg(F.count("*").alias("counted"))
-    )
-    statistics = terms.join(counted, "term_id", "left").selectExpr(
-        "term", "coalesce(counted, at_least) AS df", "occurrences"
+    terms = _bounded_terms(corpus.word_ngrams() if ngrams is None else ngrams, above, below)
+    statistics = terms.join(corpus.repeated_ngrams().hint("merge"), "term", "left").selectExpr(
+        "term",
+        "if(at_least < at_most, at_most - coalesce(repeats, 0), at_least) AS df",
+        "occurrences",
     )
     return statistics.where((F.col("df") > above) & (F.col("df") < below))
 
@@ -208,8 +206,8 @@ def ngrams_by_label(documents: DataFrame) -> DataFrame:
     return explode_ngrams(spread(counted))
 
 
-def _possible_terms(ngrams: DataFrame, above: float, below: float) -> tuple[DataFrame, int]:
-    """The terms whose frequency may lie between two bounds, under passing ids, and their bytes.
+def _bounded_terms(ngrams: DataFrame, above: float, below: float) -> DataFrame:
+    """The terms whose frequency may lie between two bounds.
 
     A term is in ``at_least`` as many documents as its most widespread word, and ``at_most`` as
     many as all its words together. That rules out the long tail and, in a large corpus, every
@@ -220,7 +218,12 @@ def _possible_terms(ngrams: DataFrame, above: float, below: float) -> tuple[Data
         F.sum("df").alias("at_most"),
         F.sum("occurrences").alias("occurrences"),
     )
-    possible = bounds.where((F.col("at_most") > above) & (F.col("at_least") < below))
+    return bounds.where((F.col("at_most") > above) & (F.col("at_least") < below))
+
+
+def _possible_terms(ngrams: DataFrame, above: float, below: float) -> tuple[DataFrame, int]:
+    """The :func:`_bounded_terms` under passing ids, and their bytes."""
+    possible = _bounded_terms(ngrams, above, below)
     return materialize_sized(possible.withColumn("term_id", F.monotonically_increasing_id()))
 
 
