@@ -5,7 +5,7 @@ does not depend on other documents, so the n-th tokens of all documents are draw
 """
 
 from bisect import bisect_left
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import mul
 
 import numpy as np
@@ -14,6 +14,8 @@ from lexmill.kernels.tokens import Tokens
 
 # Below this many weights in a step, NumPy's call overhead outweighs its speed.
 MIN_WEIGHTS_PER_STEP = 120
+# From this many documents on, running sums are faster topic by topic than document by document.
+MIN_DOCUMENTS_PER_ADDITION = 200
 
 
 def choose(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -51,26 +53,31 @@ def redraw(
     topics = topics.copy()
     longest_first = np.argsort(-tokens.lengths)
     starts, lengths = tokens.offsets[longest_first], tokens.lengths[longest_first]
-    mixes = tokens.count_by_document(topics, width)[longest_first] + alpha
+    # One row per topic, so that each operation runs along the many documents.
+    mixes = np.add(tokens.count_by_document(topics, width)[longest_first].T, alpha, order="C")
     # A topic's total moves with the document's own count, so what the others add is constant.
-    others = topic_totals - mixes if training else None
+    others = topic_totals[:, None] - mixes if training else None
     flat_mixes, flat_terms = mixes.reshape(-1), term_weights.reshape(-1)
-    mix_offsets = np.arange(len(lengths)) * width
+    documents, stride = np.arange(len(lengths)), np.intp(len(lengths))
 
     stragglers = min(MIN_WEIGHTS_PER_STEP // width, len(lengths))
     steps = lengths[stragglers] if stragglers < len(lengths) else 0
     for position, active in enumerate(np.searchsorted(-lengths, -np.arange(steps))):
         at = starts[:active] + position
-        rows, old, mix, own = term_rows[at], topics[at], mixes[:active], mix_offsets[:active]
+        rows, old, mix, own = term_rows[at], topics[at], mixes[:, :active], documents[:active]
         if training:
-            flat_terms[rows * width + old] -= 1
-            flat_mixes[own + old] -= 1
-            new = choose(term_weights.take(rows, 0) * (mix / (others[:active] + mix)), draws[at])
-            flat_terms[rows * width + new] += 1
+            cells = rows * width
+            np.subtract.at(flat_terms, cells + old, 1.0)
+            np.subtract.at(flat_mixes, old * stride + own, 1.0)
+            weights = others[:, :active] + mix
+            np.divide(mix, weights, out=weights)
+            weights *= term_weights.take(rows, 0).T
+            new = _choose_rows(weights, draws[at])
+            np.add.at(flat_terms, cells + new, 1.0)
         else:
-            new = choose(term_weights.take(rows, 0) * mix, draws[at])
-            flat_mixes[own + old] -= 1
-        flat_mixes[own + new] += 1
+            new = _choose_rows(np.multiply(mix, term_weights.take(rows, 0).T, order="C"), draws[at])
+            np.subtract.at(flat_mixes, old * stride + own, 1.0)
+        np.add.at(flat_mixes, new * stride + own, 1.0)
         topics[at] = new
 
     # The few longest documents are finished one token at a time.
@@ -79,12 +86,22 @@ def redraw(
         used, rows = np.unique(term_rows[rest], return_inverse=True)
         weights = term_weights[used].tolist()
         tail = zip(topics[rest].tolist(), draws[rest].tolist(), (weights[i] for i in rows.tolist()))
-        mix = mixes[document].tolist()
-        drawn = _train(tail, mix, others[document].tolist()) if training else _infer(tail, mix)
+        mix = mixes[:, document].tolist()
+        drawn = _train(tail, mix, others[:, document].tolist()) if training else _infer(tail, mix)
         topics[rest] = list(drawn)
     return topics
 
 
+def _choose_rows(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """What :func:`choose` gives for the transpose of ``weights``, which it may overwrite."""
+    if len(draws) < MIN_DOCUMENTS_PER_ADDITION:
+        return choose(weights.T, draws)
+    for before, row in pairwise(weights):
+        row += before
+    short = weights[:-1] < draws * weights[-1]
+    return short.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(weights)))
+
+
 def _train(tail, mix: list[float], others: list[float]):
     shares = [own / (other + own) for own, other in zip(mix, others)]
     for old, draw, term in tail:

@@ -39,6 +39,21 @@ class Tokens:
         pairs, pair_of_token = np.unique(self.document << 32 | self.terms, return_inverse=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, pair_of_token
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms, and each token's place among them."""
+        encoded = pa.array(self.terms).dictionary_encode()
+        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+    def first_occurrences(self) -> np.ndarray:
+        """For each token, the first token of its document that has the same term."""
+        firsts = np.arange(len(self.terms))
+        ordered = np.sort(self.terms.astype(np.int64) << 32 | firsts)
+        order = ordered & 0xFFFFFFFF
+        again = np.flatnonzero(np.diff(ordered - order + self.document[order]) == 0)
+        heads = np.maximum.accumulate(np.where(np.diff(again, prepend=-2) > 1, again, 0))
+        firsts[order[again + 1]] = order[heads]
+        return firsts
+
     def uniforms(self, keys: np.ndarray, seed: int, step: int) -> np.ndarray:
         """A number in [0, 1) per token, fixed by seed, step, document key and position.
 
@@ -72,5 +87,6 @@ def look_up(known: np.ndarray, matrix: np.ndarray, terms: np.ndarray) -> np.ndar
 def _scramble(counters: np.ndarray) -> np.ndarray:
     bits = (counters + np.uint64(1)) * np.uint64(SPLITMIX_INCREMENT)
     for shift, factor in SPLITMIX_STEPS:
-        bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(factor)
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
     return bits

@@ -64,11 +64,11 @@ def tallied_sweep(
 
     def step(batch: pa.RecordBatch, counts: Lookup) -> pa.RecordBatch:
         tokens, old = Tokens(batch), flatten(batch["topics"])
-        _, terms, rows = tokens.cells()
-        weights, likelihood = counts(terms) + beta, None
+        (terms, places), rows = tokens.distinct(), tokens.first_occurrences()
+        weights, likelihood = (counts(terms) + beta).take(places, axis=0), None
         if score:
             mixes = tokens.count_by_document(old, len(smoothed_totals))
-            phi = weights[rows] / smoothed_totals
+            phi = weights / smoothed_totals
             likelihood = log_likelihoods(tokens, phi, mixes, alpha).sum()
         draws = tokens.uniforms(batch[key].to_numpy(), seed, number)
         new = redraw(tokens, old, draws, weights, rows, alpha, smoothed_totals)

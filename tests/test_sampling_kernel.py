@@ -85,3 +85,15 @@ def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['lexmill'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps((Tokens, redraw))
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
+
+
+@pytest.mark.parametrize("width", [1, 10, 300])
+def test_many_documents_are_drawn_alike_topic_by_topic(width):
+    random = np.random.default_rng(0)
+    documents = [random.integers(0, 8, size) for size in random.integers(0, 12, 600)]
+    tokens, topics, draws, counts = random_state(documents, width)
+    (terms, places), rows = tokens.distinct(), tokens.first_occurrences()
+    weights = counts[terms][places] + 0.01
+    drawn = redraw(tokens, topics, draws, weights, rows, 0.1, counts.sum(0) + 0.08)
+    for terms, old, uniforms, new in by_document(tokens, topics, draws, drawn):
+        assert list(new) == plain.training_sweep(terms, old, uniforms, counts.copy(), counts.sum(0))
