@@ -50,6 +50,11 @@ class TextCorpus:
         )
         return materialize(deal(counted, "word").withColumn("word_key", short_key("word")))
 
+    @cached_property
+    def text_bytes(self) -> int:
+        """About the size of all texts."""
+        return self.words.selectExpr("sum(occurrences * (octet_length(word) + 1))").first()[0] or 0
+
     def word_ngrams(self) -> DataFrame:
         """The rows of :attr:`words`, once for each occurrence of an n-gram ``term`` in them."""
         return explode_ngrams(self.words)
@@ -102,7 +107,8 @@ class TextCorpus:
         return documents.agg(F.flatten(F.collect_list("terms")).alias("terms"))
 
     def _tokens(self, carried: tuple[str, ...]) -> DataFrame:
-        documents = deal(self.documents.select(self.key, *carried, "text"), self.key)
+        texts = self.documents.select(self.key, *carried, "text")
+        documents = deal(texts, self.key, self.text_bytes)
         tokens = documents.withColumn("word", F.explode_outer(F.split("text", " ")))
         return tokens.select(self.key, *carried, "word", short_key("word").alias("word_key"))
 

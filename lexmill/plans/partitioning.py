@@ -14,21 +14,24 @@ MAX_TASKS_PER_CORE = 16
 MAX_TASK_GROWTH = 16
 
 
-def deal(documents: DataFrame, key: str) -> DataFrame:
+def deal(documents: DataFrame, key: str, text_bytes: int = 0) -> DataFrame:
     """Partition documents by their unique key.
 
     Every later grouping or join on that key then happens in place, so the compact text is
     shuffled once instead of the much larger tables that are derived from it.
     """
-    return documents.repartition(task_count(documents), key)
+    return documents.repartition(task_count(documents, text_bytes), key)
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks should share costly work on a frame."""
+def task_count(frame: DataFrame, text_bytes: int = 0) -> int:
+    """How many tasks should share costly work on a frame.
+
+    Compressed files and checkpoints hide the size of a text, so give ``text_bytes`` if it is known.
+    """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores * MAX_TASKS_PER_CORE)
-    tasks = _input_tasks(frame)
+    tasks = max(_input_tasks(frame), text_bytes // TEXT_BYTES_PER_TASK)
     return min(whole_waves(spark, tasks), max(most, whole_waves(spark, tasks / MAX_TASK_GROWTH)))
 
 

@@ -1,6 +1,7 @@
 """The text layouts at work: tables written as files, and files parsed into tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,9 @@ RECORD_FILE_SQL = f"WITH {CLEANED} SELECT line AS raw_text FROM cleaned"
 
 
 def write_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The text of the matrix file."""
+    """The text of the matrix files, which are stored compressed."""
     cells = term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
-    return _written(exports.write_matrix, output, cells)
+    return _written(partial(exports.write_matrix, gzip=True), output, cells)
 
 
 MATRIX_FILE_SQL = f"""
