@@ -140,10 +140,10 @@ TERM_FREQUENCIES_SQL = f"WITH {VOCABULARY} SELECT line_id, term_id, tf FROM cell
 def document_term_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the count matrix in coordinate form, and return the cells that are read back."""
+    """Write the count matrix as compressed coordinates, and return the cells that are read back."""
     output = output or scratch_path(spark, "matrix")
     cells = matrix.term_frequency(*inputs.rows_and_vocabulary(spark, data_dir))
-    exports.write_matrix(cells, output)
+    exports.write_matrix(cells, output, gzip=True)
     return exports.read_matrix(spark, output)
 
 

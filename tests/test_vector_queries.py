@@ -13,7 +13,7 @@ from lexmill.operators.cleaning import SECTION_LABELS
 from lexmill.operators.factorization import FactorSettings
 from lexmill.operators.matrix import index_rows
 from lexmill.operators.neighbours import nearest_neighbours
-from lexmill.queries import cleaning, inputs, ngrams, shared_sql, vectors
+from lexmill.queries import cleaning, formats, inputs, ngrams, shared_sql, vectors
 from lexmill.queries.language import FRENCH_SECTIONS_SQL
 from tests import brute_force as plain
 from tests.frames import frame, rows_of
@@ -74,6 +74,16 @@ def test_the_vector_job_compresses_its_matrix(spark, tmp_path):
     assert sorted(text.splitlines()) == sorted(cells) and len(stored) < len(text) / 3
 
 
+@pytest.mark.parametrize("query", [formats.write_matrix, ngrams.document_term_matrix])
+def test_matrix_exports_are_compressed(spark, tmp_path, query):
+    lines = spark.range(100).selectExpr("id AS line_id", "'aaaa\tlabel' AS raw_text")
+    lines.write.parquet(str(tmp_path / "labeled_lines.parquet"))
+    assert query(spark, str(tmp_path), str(tmp_path / "matrix")).count() == 200
+    stored = b"".join(part.read_bytes() for part in tmp_path.glob("matrix/part-*"))
+    cells = [f"(({row},{term}),{2 - term})" for row in range(100) for term in (0, 1)]
+    assert sorted(gzip.decompress(stored).decode().splitlines()) == sorted(cells)
+
+
 def test_embed_raw_adverts(spark, data_dir):
     sections = [row[1:] for row in sorted(plain.table(FRENCH_SECTIONS_SQL, data_dir))]
     assert_embeds(vectors.embed_raw_adverts(spark, data_dir).collect(), sections)
