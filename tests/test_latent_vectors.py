@@ -10,6 +10,7 @@ from lexmill.operators.classification import (
     choose_factor_settings,
     evaluate_vector_classifier,
 )
+from lexmill.operators.cleaning import SECTION_LABELS
 from lexmill.operators.factorization import (
     Factors,
     FactorSettings,
@@ -213,8 +214,17 @@ def test_compared_ranks_share_one_packed_matrix(spark, sparse_cells, packings):
 
 
 def test_candidate_settings_share_one_packed_matrix(spark, sparse_cells, packings):
-    rows = frame(spark, [(i, "description") for i in range(300)], "id long, label string")
-    candidates = [FactorSettings(rank, iterations=1) for rank in (1, 2)]
+    rows = frame(spark, [(i, SECTION_LABELS[i % 3]) for i in range(300)], "id long, label string")
+    candidates = [FactorSettings(rank=2, iterations=1) for _ in range(2)]
     cells = frame(spark, sparse_cells, CELLS)
-    assert choose_factor_settings(cells, rows, F.col("id") < 50, candidates) == candidates[0]
+    assert choose_factor_settings(cells, rows, F.col("id") < 50, candidates) is candidates[0]
     assert len(packings) == 1
+
+
+def test_the_default_solver_gives_the_vectors_of_mllib(spark, sparse_cells):
+    cells, settings = frame(spark, sparse_cells, CELLS), {"rank": 2, "iterations": 2}
+    packed = factorize(cells, FactorSettings(**settings))
+    mllib = factorize(cells, FactorSettings(**settings, solver="mllib"))
+    for side, expected in ((packed.documents, mllib.documents), (packed.terms, mllib.terms)):
+        close = [(key, pytest.approx(vector, 1e-3, 1e-3)) for key, vector in rows_of(expected)]
+        assert rows_of(side) == close
