@@ -211,7 +211,7 @@ def _bounded_terms(ngrams: DataFrame, above: float, below: float) -> DataFrame:
 
     A term is in ``at_least`` as many documents as its most widespread word, and ``at_most`` as
     many as all its words together. That rules out the long tail and, in a large corpus, every
-    n-gram of the common words, before any document is looked at.
+    n-gram of the common words, from the word counts alone.
     """
     bounds = ngrams.groupBy("term").agg(
         F.max("df").alias("at_least"),
