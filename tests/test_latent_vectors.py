@@ -1,5 +1,8 @@
 """Factorization, neighbour search and classification on small, constructed inputs."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from lexmill.operators.classification import (
     evaluate_vector_classifier,
 )
 from lexmill.operators.cleaning import SECTION_LABELS
+from lexmill.operators.corpus import TextCorpus
 from lexmill.operators.factorization import (
     Factors,
     FactorSettings,
@@ -19,8 +23,10 @@ from lexmill.operators.factorization import (
     factorize,
     fold_in,
 )
-from lexmill.operators.matrix import to_coordinates
+from lexmill.operators.matrix import stored_cells, term_frequency, to_coordinates
 from lexmill.operators.neighbours import nearest_neighbours
+from lexmill.operators.vocabulary import build_vocabulary
+from lexmill.plans.workspace import shared_folder
 from lexmill.sources.tables import SCHEMAS
 from tests.brute_force import ridge
 from tests.frames import corpus_of, frame, plan_of, rows_of
@@ -228,3 +234,17 @@ def test_the_default_solver_gives_the_vectors_of_mllib(spark, sparse_cells):
     for side, expected in ((packed.documents, mllib.documents), (packed.terms, mllib.terms)):
         close = [(key, pytest.approx(vector, 1e-3, 1e-3)) for key, vector in rows_of(expected)]
         assert rows_of(side) == close
+
+
+def test_stored_cells_are_kept_once_and_come_back_whole(spark):
+    words = ["administration", "developpement", "comptabilite", "aaaaaaaaaaaa", "maintenance"]
+    texts = [" ".join(row) for row in np.random.default_rng(0).choice(words, (1_000, 4))]
+    documents = frame(spark, enumerate([*texts, "", None, "a" * 400]), "row_id long, text string")
+    rows = TextCorpus(documents, "row_id")
+    vocabulary, folder = build_vocabulary(rows), Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.glob("rdd-*/part-*"))
+    matrix = stored_cells(rows, vocabulary)
+    cells = matrix.extent[0]
+    stored = sum(part.stat().st_size for part in set(folder.glob("rdd-*/part-*")) - earlier)
+    assert stored < 0.75 * cells
+    assert rows_of(matrix.cells) == rows_of(term_frequency(rows, vocabulary))

@@ -176,3 +176,12 @@ def test_a_materialized_table_keeps_unrepeatable_values_when_shuffles_are_lost(s
     assert_survives_lost_shuffles(spark, lambda: materialize(drawn).repartition(3, "key"))
     with pytest.raises(AssertionError, match="At index"):
         assert_survives_lost_shuffles(spark, lambda: drawn.repartition(3, "key"))
+
+
+def test_numbering_frees_the_shuffle_of_its_rows(spark):
+    context = spark._jsc.sc()
+    sorting = context.newShuffleId() + 1
+    numbered = number_rows(spark.range(50), [F.desc("id")], "place")
+    assert sorting < context.newShuffleId()
+    assert not context.env().mapOutputTracker().containsShuffle(sorting)
+    assert rows_of(numbered) == [(place, 49 - place) for place in range(50)]
