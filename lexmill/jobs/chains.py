@@ -25,7 +25,7 @@ from lexmill.operators.words import (
     encode_new_text,
     word_vocabulary,
 )
-from lexmill.plans.workspace import materialize
+from lexmill.plans.workspace import materialize_and_free
 from lexmill.sources import files
 from lexmill.sources.models import load_topic_model, load_vocabulary
 
@@ -51,8 +51,9 @@ class Stages:
         return path
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A stage that is one Parquet table."""
-        return self.spark.read.parquet(self.folder(name, lambda path: build().write.parquet(path)))
+        """A stage that is one Parquet table. Stages outlast the run, so they are packed tightly."""
+        path = self.folder(name, lambda path: build().write.parquet(path, compression="zstd"))
+        return self.spark.read.parquet(path)
 
 
 def embed_raw_adverts(
@@ -138,11 +139,13 @@ def infer_raw_advert_topics(
 def _sections(stages: Stages, records: DataFrame, profiles: DataFrame, language: str) -> DataFrame:
     """The cleaned sections of one language, with a ``row_id`` in the order of ``record_id``."""
     raw = records.select("record_id", "raw_text")
-    cleaned = stages.table("cleaned", lambda: clean_records(raw))
+    # Stored with the stage, the key stays the same on every use without a second copy of the text.
+    key = F.monotonically_increasing_id()
+    cleaned = stages.table("cleaned", lambda: clean_records(raw).withColumn("section_id", key))
 
     def separate() -> DataFrame:
         tagged = tag_records(cleaned, LanguageDetector.from_profiles(profiles))
-        kept = materialize(filter_language(tagged, language).drop("line", "tag"))
+        kept = materialize_and_free(filter_language(tagged, language).drop("line", "tag"))
         return index_rows(kept, "record_id", "section_id").drop("section_id")
 
     return stages.table("sections", separate)

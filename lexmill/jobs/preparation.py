@@ -118,5 +118,9 @@ def tag_lines(lines: DataFrame, detector: LanguageDetector) -> DataFrame:
 
 
 def tag_records(cleaned: DataFrame, detector: LanguageDetector) -> DataFrame:
-    """Add the ``tag`` of each cleaned record, and a ``section_id`` that tells even copies apart."""
-    return detect_language(with_row_key(cleaned, "section_id"), detector, key="section_id")
+    """Add the ``tag`` of each cleaned record, and a ``section_id`` that tells even copies apart.
+
+    Records that were stored with such a key keep it.
+    """
+    keyed = cleaned if "section_id" in cleaned.columns else with_row_key(cleaned, "section_id")
+    return detect_language(keyed, detector, key="section_id")

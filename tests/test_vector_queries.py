@@ -8,15 +8,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lexmill.jobs import chains, embedding, preparation
 from lexmill.jobs.embedding import embed_rows
 from lexmill.operators.cleaning import SECTION_LABELS
-from lexmill.operators.factorization import FactorSettings
+from lexmill.operators.factorization import FactorSettings, factorize
 from lexmill.operators.matrix import index_rows
 from lexmill.operators.neighbours import nearest_neighbours
 from lexmill.queries import cleaning, formats, inputs, ngrams, shared_sql, vectors
 from lexmill.queries.language import FRENCH_SECTIONS_SQL
 from tests import brute_force as plain
-from tests.frames import frame, rows_of
+from tests.frames import frame, lines_of, profiles_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,23 @@ def test_embed_raw_adverts(spark, data_dir):
     assert_embeds(vectors.embed_raw_adverts(spark, data_dir).collect(), sections)
 
 
+def test_raw_adverts_are_embedded_without_needless_files(spark, tmp_path, monkeypatch):
+    def fit(*arguments):
+        factors = factorize(*arguments)
+        assert not list(tmp_path.glob("*/matrix"))
+        return factors
+
+    monkeypatch.setattr(embedding, "factorize", fit)
+    monkeypatch.setattr(preparation, "with_row_key", lambda *_: pytest.fail("text stored again"))
+    records = lines_of(spark, ["lele\tdescription", "the\tdescription"], "record_id")
+    settings = FactorSettings(rank=1, iterations=1)
+    embedded = chains.embed_raw_adverts(
+        records.union(records), profiles_of(spark), str(tmp_path), settings
+    )
+    assert rows_of(embedded.matrix) == [(row, term, 1) for row in range(2) for term in range(3)]
+    assert list(tmp_path.glob("cleaned/*.zstd.parquet"))
+
+
 def test_both_sides_of_the_factorization_give_its_error(spark, data_dir, cells):
     documents = plain.gather(vectors.document_factors(spark, data_dir).collect())
     terms = plain.gather(vectors.term_factors(spark, data_dir).collect())
