@@ -38,6 +38,7 @@ def redraw(
     term_rows: np.ndarray,
     alpha: float,
     topic_totals: np.ndarray | None = None,
+    shared_rows: int = 0,
 ) -> np.ndarray:
     """Redraw every token once, in order within its document, and return the new topics.
 
@@ -46,7 +47,8 @@ def redraw(
 
     With ``topic_totals`` the model is being trained. Weights and totals are then smoothed counts,
     the token is taken out of all counts for its draw, and ``term_weights`` is updated in place, so
-    documents must not share rows.
+    documents must not share rows. Only the first ``shared_rows`` stay as they are, and each of them
+    may serve one token of every document.
     """
     training = topic_totals is not None
     width = term_weights.shape[1]
@@ -66,14 +68,17 @@ def redraw(
         at = starts[:active] + position
         rows, old, mix, own = term_rows[at], topics[at], mixes[:, :active], documents[:active]
         if training:
-            cells = rows * width
-            np.subtract.at(flat_terms, cells + old, 1.0)
+            found = term_weights.take(rows, 0)
+            np.subtract.at(found.reshape(-1), own * width + old, 1.0)
             np.subtract.at(flat_mixes, old * stride + own, 1.0)
             weights = others[:, :active] + mix
             np.divide(mix, weights, out=weights)
-            weights *= term_weights.take(rows, 0).T
+            weights *= found.T
             new = _choose_rows(weights, draws[at])
-            np.add.at(flat_terms, cells + new, 1.0)
+            (private,) = (rows >= shared_rows).nonzero()
+            cells = rows[private] * width
+            np.subtract.at(flat_terms, cells + old[private], 1.0)
+            np.add.at(flat_terms, cells + new[private], 1.0)
         else:
             new = _choose_rows(np.multiply(mix, term_weights.take(rows, 0).T, order="C"), draws[at])
             np.subtract.at(flat_mixes, old * stride + own, 1.0)

@@ -54,6 +54,18 @@ class Tokens:
         firsts[order[again + 1]] = order[heads]
         return firsts
 
+    def weight_rows(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """The term of each row of a sweep's weights, each token's row, and the rows to be shared.
+
+        The distinct terms come first. A document gets a row of its own for a term that it repeats,
+        as only there a later draw sees an earlier one.
+        """
+        (terms, places), firsts = self.distinct(), self.first_occurrences()
+        repeated = np.bincount(firsts, minlength=len(firsts)) > 1
+        own = len(terms) + np.cumsum(repeated) - 1
+        rows = np.where(repeated[firsts], own[firsts], places)
+        return np.concatenate([terms, self.terms[repeated]]), rows, len(terms)
+
     def uniforms(self, keys: np.ndarray, seed: int, step: int) -> np.ndarray:
         """A number in [0, 1) per token, fixed by seed, step, document key and position.
 

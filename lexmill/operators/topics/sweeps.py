@@ -5,6 +5,9 @@ document sees the counts of the previous sweep and its own changes. The outcome
 same on any cluster and after any retry.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,17 +17,25 @@ from pyspark.sql.types import StructType
 
 from lexmill.kernels.arrays import flatten
 from lexmill.kernels.gibbs import log_likelihoods, redraw
+from lexmill.kernels.token_blocks import BLOCK, pack_tokens, read_blocks
 from lexmill.kernels.tokens import Tokens
 from lexmill.operators.topics.counts import merge_topic_counts
 from lexmill.operators.topics.model import TopicModel, counts_by_term
 from lexmill.operators.topics.sampling import DEFAULT_SEED
-from lexmill.plans.joins import fits_broadcast
+from lexmill.plans.joins import fits_broadcast, table_bytes
 from lexmill.plans.partitioning import widen
-from lexmill.plans.term_vectors import Blocks, BroadcastVectors, JoinedVectors, Lookup, TermVectors
+from lexmill.plans.term_vectors import (
+    VALUES_PER_SLICE,
+    Blocks,
+    BroadcastVectors,
+    JoinedVectors,
+    Lookup,
+    TermVectors,
+)
 from lexmill.plans.workspace import materialize
 
-# What a sweep reports for each slice of documents, in the column ``tally`` of the slice's first
-# row: the new counts, the tokens that changed topic and the log-likelihood before the sweep.
+# What a sweep reports for each slice or partition of documents, in the column ``tally`` of one of
+# its rows: the new counts, the tokens that changed topic and the log-likelihood before the sweep.
 TALLY = pa.struct(
     {
         "topic": pa.list_(pa.int32()),
@@ -34,6 +45,39 @@ TALLY = pa.struct(
         "log_likelihood": pa.float64(),
     }
 )
+TALLIED_BLOCK = BLOCK.append(pa.field("tally", TALLY))
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """What decides the draws of a sweep, apart from the documents and the counts of their terms."""
+
+    smoothed_totals: np.ndarray
+    alpha: float
+    beta: float
+    seed: int
+    number: int
+    score: bool = False
+
+    def run(
+        self,
+        tokens: Tokens,
+        keys: pa.Array,
+        topics: np.ndarray,
+        counts: np.ndarray,
+        rows: np.ndarray,
+        shared: int,
+    ) -> tuple[np.ndarray, float | None]:
+        """The new topics and, with ``score``, the log-likelihood of the old ones.
+
+        ``counts``, ``rows`` and ``shared`` follow :meth:`Tokens.weight_rows`.
+        """
+        weights, totals, likelihood = counts + self.beta, self.smoothed_totals, None
+        if self.score:
+            mixes = tokens.count_by_document(topics, len(totals))
+            likelihood = log_likelihoods(tokens, weights[rows] / totals, mixes, self.alpha).sum()
+        draws = tokens.uniforms(keys.to_numpy(), self.seed, self.number)
+        return redraw(tokens, topics, draws, weights, rows, self.alpha, totals, shared), likelihood
 
 
 def gibbs_sweep(
@@ -44,40 +88,77 @@ def gibbs_sweep(
     number: int = 1,
 ) -> DataFrame:
     """Redraw the ``topics`` of sampled documents once. ``model`` must hold their current counts."""
-    counts = model.vectors, model.smoothed_totals
-    swept = tallied_sweep(widen(states), key, *counts, model.alpha, model.beta, seed, number)
-    return swept.drop("tally")
+    sweep = Sweep(model.smoothed_totals, model.alpha, model.beta, seed, number)
+    return tallied_sweep(widen(states), key, model.vectors, sweep).drop("tally")
 
 
-def tallied_sweep(
-    states: DataFrame,
-    key: str,
-    vectors: TermVectors,
-    smoothed_totals: np.ndarray,
-    alpha: float,
-    beta: float,
-    seed: int,
-    number: int,
-    score: bool = False,
-) -> DataFrame:
-    """Redraw ``topics`` and add the ``tally``; its log-likelihood is null unless ``score``."""
+def tallied_sweep(states: DataFrame, key: str, vectors: TermVectors, sweep: Sweep) -> DataFrame:
+    """Redraw ``topics`` and add the ``tally``; its log-likelihood is null unless it is scored."""
 
     def step(batch: pa.RecordBatch, counts: Lookup) -> pa.RecordBatch:
         tokens, old = Tokens(batch), flatten(batch["topics"])
-        (terms, places), rows = tokens.distinct(), tokens.first_occurrences()
-        weights, likelihood = (counts(terms) + beta).take(places, axis=0), None
-        if score:
-            mixes = tokens.count_by_document(old, len(smoothed_totals))
-            phi = weights / smoothed_totals
-            likelihood = log_likelihoods(tokens, phi, mixes, alpha).sum()
-        draws = tokens.uniforms(batch[key].to_numpy(), seed, number)
-        new = redraw(tokens, old, draws, weights, rows, alpha, smoothed_totals)
+        terms, rows, shared = tokens.weight_rows()
+        new, likelihood = sweep.run(tokens, batch[key], old, counts(terms), rows, shared)
         batch = batch.drop_columns("topics").append_column("topics", tokens.per_document(new))
         return batch.append_column("tally", _tally_column(tokens, old, new, likelihood))
 
+    tally = from_arrow_schema(pa.schema({"tally": TALLY}))
+    return vectors.map_documents(states, key, step, StructType([*swept_schema(states), *tally]))
+
+
+def swept_schema(states: DataFrame) -> StructType:
+    """The columns of sampled documents after a sweep, which puts ``topics`` last."""
     kept = [field for field in states.schema if field.name != "topics"]
-    added = from_arrow_schema(pa.schema({"topics": pa.list_(pa.int32()), "tally": TALLY}))
-    return vectors.map_documents(states, key, step, StructType([*kept, *added]))
+    return StructType([*kept, *from_arrow_schema(pa.schema({"topics": pa.list_(pa.int32())}))])
+
+
+def pack_states(states: DataFrame, vectors: BroadcastVectors) -> DataFrame:
+    """Sampled documents as blocks for :func:`packed_sweep`. ``vectors`` must have all their terms.
+
+    Spark then moves a few binary values where it would convert every token. A block's documents
+    are about equally long, so that every step of a sweep draws for nearly all of them.
+    """
+    shared, width, size = vectors.shared, vectors.width, VALUES_PER_SLICE // vectors.width
+    return states.sortWithinPartitions(F.size("terms").desc()).mapInArrow(
+        lambda batches: pack_tokens(batches, shared.value[0], width, size), from_arrow_schema(BLOCK)
+    )
+
+
+def unpack_states(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The documents of some blocks, given their :func:`swept_schema`."""
+    return blocks.mapInArrow(lambda rows: (block.unpack() for block in read_blocks(rows)), schema)
+
+
+def packed_sweep(blocks: DataFrame, key: str, vectors: BroadcastVectors, sweep: Sweep) -> DataFrame:
+    """:func:`tallied_sweep` over blocks. A partition's one tally is in a row without ``documents``.
+
+    ``vectors`` must have the very terms that the blocks were packed for.
+    """
+    shared = vectors.shared
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, counts = shared.value
+        width, recounted = counts.shape[1], np.zeros(counts.size, np.int64)
+        changed, scores = 0, []
+        for block in read_blocks(batches):
+            tokens, keys, old = block.tokens, block.documents[key], block.topics
+            rows, found = tokens.terms.astype(np.intp), counts.take(block.places, axis=0)
+            new, likelihood = sweep.run(tokens, keys, old, found, rows, block.shared)
+            np.add.at(recounted, (block.places * np.intp(width))[rows] + new, 1)
+            changed += np.count_nonzero(new != old)
+            scores.append(likelihood)
+            yield block.with_topics(new).append_column("tally", pa.nulls(1, TALLY))
+        cells = np.flatnonzero(recounted > 0)
+        tally = {
+            "topic": (cells % width).astype(np.int32),
+            "term_no": terms[cells // width].astype(np.int32),
+            "n": recounted[cells],
+            "changed": changed,
+            "log_likelihood": sum(scores, 0.0) if sweep.score else None,
+        }
+        yield pa.RecordBatch.from_pylist([{"tally": tally}], TALLIED_BLOCK)
+
+    return blocks.mapInArrow(run, from_arrow_schema(TALLIED_BLOCK))
 
 
 class BroadcastCounts:
@@ -85,8 +166,8 @@ class BroadcastCounts:
 
     def __init__(self, counts: DataFrame, num_topics: int, tokens: int):
         self._spark = counts.sparkSession
-        # The tallies have at most one cell per token. Where even that is small, skip the shuffle.
-        self._collect_tallies = fits_broadcast(self._spark, tokens * 16)
+        # The tallies have at most one cell per token. If even that is small, none is measured.
+        self._few_tokens = fits_broadcast(self._spark, tokens * 16)
         cells = counts.toArrow()
         self._terms = np.unique(cells["term_no"].to_numpy())
         self._summed = np.zeros((len(self._terms), num_topics))
@@ -97,8 +178,8 @@ class BroadcastCounts:
         return BroadcastVectors(self._spark, self._terms, self._matrix)
 
     def recount(self, swept: DataFrame) -> None:
-        """Take over the counts in the tallies of a sweep."""
-        if self._collect_tallies:
+        """Take over the counts in the tallies of a sweep. Small tallies need no shuffle."""
+        if self._few_tokens or fits_broadcast(self._spark, table_bytes(_tallies(swept))):
             tallies = _tallies(swept).toArrow()
             self._fill(*(flatten(column) for column in tallies.columns))
         else:

@@ -10,7 +10,16 @@ from lexmill.operators.topics.counts import check_schedule, count_topics, merge_
 from lexmill.operators.topics.inspection import vocabulary_size
 from lexmill.operators.topics.model import DEFAULT_ALPHA, DEFAULT_BETA, TopicModel
 from lexmill.operators.topics.sampling import DEFAULT_SEED, init_topics, warm_start_topics
-from lexmill.operators.topics.sweeps import BroadcastCounts, TableCounts, tallied_sweep
+from lexmill.operators.topics.sweeps import (
+    BroadcastCounts,
+    Sweep,
+    TableCounts,
+    pack_states,
+    packed_sweep,
+    swept_schema,
+    tallied_sweep,
+    unpack_states,
+)
 from lexmill.plans.partitioning import whole_waves
 from lexmill.plans.term_vectors import Blocks, vectors_fit
 from lexmill.plans.workspace import materialize
@@ -90,7 +99,7 @@ class Training:
         if terms_in_use > self.num_terms:
             raise ValueError(f"term {terms_in_use - 1} lies beyond the {self.num_terms} terms set")
         self.sweeps_done = 0
-        self.states = _balanced(states, key, loads)
+        self._documents, self._blocks = _balanced(states, key, loads), None
         self._counts = self._shared_counts(terms_in_use)
         self._progress = VersionedFolder(spark, progress) if progress else None
         self._saved_sum = None
@@ -108,6 +117,13 @@ class Training:
         training._saved_sum = saves.read("summed_counts")
         return training
 
+    @property
+    def states(self) -> DataFrame:
+        """The documents with their current ``topics``."""
+        if self._blocks is None:
+            return self._documents
+        return unpack_states(self._blocks, swept_schema(self._documents))
+
     def sweep(self, *, score: bool = False) -> Row | None:
         """Redraw every token once.
 
@@ -116,28 +132,26 @@ class Training:
         settings, number = self.settings, self.sweeps_done + 1
         if number > settings.sweeps:
             raise ValueError(f"all {settings.sweeps} sweeps are done")
-        vectors = self._counts.vectors()
-        swept = tallied_sweep(
-            self.states,
-            self.key,
-            vectors,
-            self._counts.totals + self.num_terms * settings.beta,
-            settings.alpha,
-            settings.beta,
-            settings.seed,
-            number,
-            score,
-        )
+        totals = self._counts.totals + self.num_terms * settings.beta
+        sweep = Sweep(totals, settings.alpha, settings.beta, settings.seed, number, score)
+        vectors, joined = self._counts.vectors(), isinstance(self._counts, TableCounts)
+        if joined:
+            swept = tallied_sweep(self._documents, self.key, vectors, sweep)
+        else:
+            blocks = pack_states(self._documents, vectors) if self._blocks is None else self._blocks
+            swept = packed_sweep(blocks, self.key, vectors, sweep)
         # A joined sweep shuffles, so recovering one lost partition could mean redoing them all.
-        joined = isinstance(self._counts, TableCounts)
         durable = joined or number % SWEEPS_PER_CHECKPOINT == 0 or number == settings.sweeps
         swept = materialize(swept) if durable else swept.persist()
         self._counts.recount(swept)
-        if not joined:
+        if joined:
+            self._documents = swept.drop("tally")
+        else:
+            self._blocks = swept.where("documents IS NOT NULL").drop("tally")
             vectors.release()
         self.release()
         self._cached = None if durable else swept
-        self.states, self.sweeps_done = swept.drop("tally"), number
+        self.sweeps_done = number
         if number > settings.burn_in:
             self._counts.accumulate()
         if self._progress and number % SWEEPS_PER_SAVE == 0:
@@ -228,10 +242,14 @@ def train_lda(
 
 
 def _balanced(states: DataFrame, key: str, loads: Sequence[int]) -> DataFrame:
-    """Deal documents out anew, unless the tokens in each partition already suit a sweep."""
-    tasks = _task_count(states.sparkSession, sum(loads))
+    """Deal documents out anew, unless the tokens in each partition already suit a sweep.
+
+    Partitions that need a further wave of tasks would leave cores idle in every sweep.
+    """
+    spark = states.sparkSession
+    tasks = _task_count(spark, sum(loads))
     is_even = max(loads, default=0) <= max(IMBALANCE * sum(loads) / tasks, MIN_TOKENS_PER_TASK)
-    if is_even and len(loads) <= max(IMBALANCE * tasks, sum(loads) / MIN_TOKENS_PER_TASK):
+    if is_even and len(loads) <= min(IMBALANCE * tasks, whole_waves(spark, tasks)):
         return states
     return materialize(states.repartition(tasks, key))
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from lexmill.jobs import model_store
 from lexmill.jobs.model_store import ModelStore
-from lexmill.operators.topics import evaluation, sampling
+from lexmill.operators.topics import evaluation, sampling, sweeps
 from lexmill.operators.topics.counts import average_topic_counts, count_topics
 from lexmill.operators.topics.model import (
     TopicModel,
@@ -116,6 +116,24 @@ def test_the_model_is_the_mean_of_the_sweeps_after_burn_in(planted, briefly_trai
     np.testing.assert_array_equal(averaged, np.mean(sweeps, axis=0))
 
 
+def test_training_caches_a_few_blocks_and_draws_what_a_sweep_over_rows_draws(planted):
+    documents = planted.selectExpr("*", "nullif(string(doc_id), '3') AS name")
+    training = start_training(documents, SHORT)
+    start = training.states
+    expected = sweeps.gibbs_sweep(start, TopicModel.from_counts(count_topics(start), 3))
+    assert rows_of(training.advance(1).states) == rows_of(expected)
+    assert training.states.dtypes == expected.dtypes
+    assert training._cached.count() <= 6
+    training.release()
+
+
+def test_sweeps_run_in_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    documents = spark.range(0, 1_000 * (cores + 1), numPartitions=cores + 1)
+    corpus = documents.selectExpr("id AS doc_id", "sequence(1, 100) AS terms")
+    assert start_training(corpus, SHORT).states.rdd.getNumPartitions() == cores
+
+
 def test_a_huge_term_number_costs_nothing(spark):
     corpus = frame(spark, [(0, [999_999_999, 0])], "doc_id long, terms array<int>")
     trained = train_lda(corpus, SHORT).model
