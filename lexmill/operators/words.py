@@ -80,7 +80,7 @@ def word_vocabulary(tokens: DataFrame, key: str = "line_id") -> DataFrame:
 def encode_corpus(tokens: DataFrame, vocabulary: DataFrame, key: str = "line_id") -> DataFrame:
     """The key and ``terms``, term ids in text order, of each document that has a known token."""
     encoded = encode_terms(tokens, vocabulary)
-    return encoded.groupBy(key).agg(in_text_order("term_id").alias("terms"))
+    return encoded.groupBy(key).agg(_ids_in_text_order().alias("terms"))
 
 
 def encode_new_text(
@@ -92,7 +92,7 @@ def encode_new_text(
     """
     tokens, ids = content_tokens(documents, lists, key), vocabulary.select("term", "term_id")
     numbered = join_lookup(tokens, ids, "term", "left").fillna({"term_id": unknown_id})
-    encoded = numbered.groupBy(key).agg(in_text_order("term_id").alias("terms"))
+    encoded = numbered.groupBy(key).agg(_ids_in_text_order().alias("terms"))
     joined = documents.drop("text").join(encoded.hint("merge"), key, "left")
     return joined.withColumn("terms", F.coalesce("terms", F.array()))
 
@@ -108,6 +108,13 @@ def keywords(tokens: DataFrame, documents: int, key: str = "line_id", count: int
     return best.select(key, "place", "term", "tf", "weight")
 
 
+def _ids_in_text_order() -> Column:
+    """:func:`in_text_order` for ``term_id``. Longs are gathered and sorted faster than structs."""
+    placed = "shiftleft(bigint(pos), 32) | (int(term_id) & 4294967295L)"
+    low_half = "token -> int(shiftright(shiftleft(token, 32), 32))"
+    return F.expr(f"transform(sort_array(collect_list({placed})), {low_half})")
+
+
 def _word_frequency(tokens: DataFrame, key: str) -> DataFrame:
     return tokens.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
