@@ -108,6 +108,8 @@ def infer_topics(
     prepared = widen(corpus.select(*kept, "terms")).select(
         *kept, terms.alias("terms"), length.alias("length")
     )
+    # A batch takes as many steps as its longest documents have tokens, so those go together.
+    prepared = prepared.sortWithinPartitions(F.desc("length"))
     alpha, beta, totals, width = model.alpha, model.beta, model.smoothed_totals, model.num_topics
 
     def step(batch: pa.RecordBatch, counts: Lookup) -> pa.RecordBatch:

@@ -12,7 +12,11 @@ from pyspark import cloudpickle
 
 from lexmill.kernels.gibbs import redraw
 from lexmill.kernels.tokens import Tokens, look_up, slices
+from lexmill.operators.topics import sampling
+from lexmill.operators.topics.model import TopicModel
+from lexmill.sources.tables import SCHEMAS
 from tests import brute_force as plain
+from tests.frames import frame
 
 corpora = st.lists(st.lists(st.integers(0, 7), max_size=25), min_size=1, max_size=40)
 
@@ -97,3 +101,11 @@ def test_many_documents_are_drawn_alike_topic_by_topic(width):
     drawn = redraw(tokens, topics, draws, weights, rows, 0.1, counts.sum(0) + 0.08)
     for terms, old, uniforms, new in by_document(tokens, topics, draws, drawn):
         assert list(new) == plain.training_sweep(terms, old, uniforms, counts.copy(), counts.sum(0))
+
+
+def test_inference_batches_documents_of_like_length(spark):
+    model = TopicModel.from_counts(frame(spark, [(0, 0, 1.0)], SCHEMAS["saved_model"]), 2)
+    corpus = spark.range(90).selectExpr("id AS doc_id", "array_repeat(0, int(id % 7)) AS terms")
+    rows = sampling.infer_topics(corpus, model).selectExpr("spark_partition_id()", "-n_known")
+    found = rows.collect()
+    assert len(found) == 90 and found == sorted(found)
