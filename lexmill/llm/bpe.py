@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lexmill.kernels.arrays import flatten, offsets_of, unflatten
-from lexmill.llm.batches import text_or_empty, with_computed
+from lexmill.llm.batches import slices, text_or_empty, with_computed
 from lexmill.llm.merges import NO_TOKEN, PairTable, merge_pieces
 from lexmill.llm.pieces import SPLIT_PATTERN, split_pieces
 from lexmill.llm.words import binary_array, joined_bytes, ranges
@@ -22,6 +22,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 PACKED_ID = np.dtype("<u4")
 # A piece is merged once for each slice of text that has it, so slices are larger than elsewhere.
 ENCODED_SLICE_BYTES = 3 * 2**20
+# Only merging gains by that. Pieces are cut and their ids laid out for so much text at a time.
+SPLIT_SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,13 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text start."""
-        pieces, firsts = split_pieces(texts, self.pattern)
-        encoded = pieces.dictionary_encode()
-        ids, bounds = self._encode_pieces(encoded.dictionary)
-        codes = encoded.indices.to_numpy()
-        sizes = np.diff(bounds)[codes]
-        return ids[ranges(bounds[codes], sizes)], offsets_of(sizes)[firsts]
+        distinct, parts = self._distinct_pieces(texts)
+        ids, bounds = self._encode_pieces(distinct)
+        lengths, found, counts = np.diff(bounds), [], []
+        for codes, firsts in parts:
+            found.append(ids[ranges(bounds[codes], lengths[codes])])
+            counts.append(np.diff(offsets_of(lengths[codes])[firsts]))
+        return np.concatenate(found), offsets_of(np.concatenate(counts))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
         """The inverse of :meth:`encode`, as bytes."""
@@ -67,6 +70,14 @@ class Vocabulary:
         data, starts = joined_bytes(tokens)
         return binary_array(data, starts[bounds])
 
+    def _distinct_pieces(self, texts: pa.Array) -> tuple[pa.Array, list[tuple]]:
+        """Each piece once, and for each slice the codes of its pieces and each text's first one."""
+        parts = [texts[part] for part in slices(texts, SPLIT_SLICE_BYTES)] or [texts]
+        pieces, firsts = zip(*(split_pieces(part, self.pattern) for part in parts))
+        encoded = pa.concat_arrays(pieces).dictionary_encode()
+        codes = np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, pieces)))[:-1])
+        return encoded.dictionary, list(zip(codes, firsts))
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(pieces)
         merged = merge_pieces(self.byte_ids[data], bounds, self.pairs)

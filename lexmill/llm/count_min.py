@@ -16,6 +16,8 @@ from lexmill.llm.words import GOLDEN, mix
 DEPTH = 3
 COUNTERS_PER_ENTRY = 4
 PROBE_BITS = 31
+# Entries are hashed so many at a time, as that takes several times their own room.
+HASHED_AT_ONCE = 2**16
 
 
 def addresses(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -33,8 +35,8 @@ def sparse_sketch(items: np.ndarray, span: int = 1) -> Iterator[tuple[int, np.nd
     distinct, counts = np.unique(items, return_counts=True)
     parts, within = np.divmod(distinct, np.uint64(span << PROBE_BITS))
     entries = ((within << 1) | (counts > 1)).astype(entry_type(span))
-    parts, starts = np.unique(parts, return_index=True)
-    return zip(parts.tolist(), np.split(entries, starts[1:]))
+    touched = np.unique(parts)
+    return zip(touched.tolist(), np.split(entries, np.searchsorted(parts, touched[1:])))
 
 
 def entry_addresses(parts: np.ndarray, entries: np.ndarray, span: int = 1) -> np.ndarray:
@@ -52,12 +54,15 @@ def merged_estimates(entries: np.ndarray) -> np.ndarray:
 
     Collisions only add, so an item that occurs twice or more is never estimated below two.
     """
-    probes, counts = (entries >> 1).astype(np.uint64), entry_counts(entries)
     width = max(COUNTERS_PER_ENTRY * len(entries), 1)
+    counters, cells = np.empty(width, np.uint32), np.empty(len(entries), np.min_scalar_type(width))
     estimates = np.full(len(entries), np.iinfo(np.uint32).max, np.uint32)
+    parts = [slice(at, at + HASHED_AT_ONCE) for at in range(0, len(entries), HASHED_AT_ONCE)]
     for seed in GOLDEN * np.arange(1, DEPTH + 1, dtype=np.uint64):
-        cells = (mix(probes + seed) % np.uint64(width)).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
+        counters.fill(0)
+        for part in parts:
+            cells[part] = mix((entries[part] >> 1).astype(np.uint64) + seed) % np.uint64(width)
+            np.add.at(counters, cells[part], entry_counts(entries[part]))
+        for part in parts:
+            np.minimum(estimates[part], counters[cells[part]], out=estimates[part])
     return estimates

@@ -1,5 +1,6 @@
 """Byte-pair merging of many pieces at once, as the rows of padded matrices."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,8 @@ from lexmill.llm.words import GOLDEN
 NO_TOKEN = np.iinfo(np.int32).max
 # The widths of the matrices. Pieces are put into the narrowest one that holds them.
 WIDTHS = (2, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+# Merging takes some tens of bytes for each cell, so further pieces get a further matrix.
+MATRIX_CELLS = 2**17
 EMPTY = -1
 
 
@@ -66,8 +69,7 @@ def merge_pieces(tokens: np.ndarray, bounds: np.ndarray, pairs: PairTable) -> np
     merged = np.full_like(tokens, NO_TOKEN)
     starts, sizes = bounds[:-1], np.diff(bounds)
     buckets = np.searchsorted(WIDTHS, sizes)
-    for bucket in np.unique(buckets[buckets < len(WIDTHS)]):
-        rows, columns = np.flatnonzero(buckets == bucket), np.arange(WIDTHS[bucket])
+    for rows, columns in _matrices(buckets):
         used = columns < sizes[rows, None]
         places = (starts[rows, None] + columns)[used]
         matrix = np.full(used.shape, NO_TOKEN, np.int32)
@@ -79,6 +81,14 @@ def merge_pieces(tokens: np.ndarray, bounds: np.ndarray, pairs: PairTable) -> np
     return merged
 
 
+def _matrices(buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pieces that are the rows of each matrix, and the numbers of its columns."""
+    for bucket, width in enumerate(WIDTHS):
+        rows, height = np.flatnonzero(buckets == bucket), MATRIX_CELLS // width
+        for start in range(0, len(rows), height):
+            yield rows[start : start + height], np.arange(width)
+
+
 def _merge_rows(matrix: np.ndarray, pairs: PairTable) -> np.ndarray:
     """Let every row merge its leftmost pair of least rank, again and again.
 

@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexmill.llm.batches import other_columns, record_batches, slices, text_or_empty, with_computed
+from lexmill.llm.batches import (
+    other_columns,
+    record_batches,
+    releasing_memory,
+    slices,
+    text_or_empty,
+    with_computed,
+)
 from lexmill.llm.components import connected_components
 from lexmill.llm.prob_minhash import probability_jaccard, shingle_bags, signatures
 from lexmill.llm.skew import join_salted, with_group_summary
@@ -265,7 +272,9 @@ def _for_each_task(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacked = itertools.chain.from_iterable(map(unpack, batches))
         tasks = itertools.groupby(unpacked, itemgetter(0))
-        yield from record_batches((row for _, task in tasks for row in work(list(task))), schema)
+        found = (row for _, task in tasks for row in work(list(task)))
+        with releasing_memory():
+            yield from record_batches(found, schema)
 
     grouped = rows.repartition("task").sortWithinPartitions("task")
     return grouped.mapInArrow(run, from_arrow_schema(schema))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmill.llm import count_min
-from lexmill.llm.batches import record_batches
+from lexmill.llm.batches import record_batches, releasing_memory
 from lexmill.llm.words import binary_array, joined_bytes
 
 SKETCHES = pa.schema({"sender": pa.int64(), "part": pa.int64(), "entries": pa.binary()})
@@ -62,7 +62,8 @@ def repeated_entries(sketches: DataFrame, routes: Routes) -> DataFrame:
 
     def merge(rows: pa.Table) -> pa.Table:
         shard = _Received(rows, routes.span)
-        return shard.only(count_min.merged_estimates(shard.entries) > 1)
+        with releasing_memory():
+            return shard.only(count_min.merged_estimates(shard.entries) > 1)
 
     def relay(key: tuple, rows: pa.Table) -> pa.Table:
         part = _Received(rows, routes.span)

@@ -13,6 +13,7 @@ thousands of blocks: by default one up to 50 GB of text, and two up to 200 TB.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lexmill.llm.batches import ROW_BYTES, other_columns
+from lexmill.kernels.arrays import offsets_of
+from lexmill.llm.batches import ROW_BYTES, other_columns, releasing_memory, slices
 from lexmill.llm.sketch_routes import SKETCHES, Routes, repeated_entries
 from lexmill.llm.words import Words, cover, mix, runs, window_hashes, window_starts
 from lexmill.plans.workspace import materialize
@@ -101,13 +103,20 @@ def _sketches(rows: DataFrame, window: int, routes: Routes) -> DataFrame:
     """The sketch of each block's windows, with the block as its sender."""
 
     def sketch(key: tuple, block: pa.Table) -> pa.Table:
-        words = Words.split(block["text"].combine_chunks())
-        hashes = window_hashes(words.hashes()[0], window)[window_starts(words.offsets, window)]
-        return routes.sketch(key[0].as_py(), routes.addresses(hashes))
+        with releasing_memory():
+            return _sketch_block(key[0].as_py(), block, window, routes)
 
     return _by_block(rows).applyInArrow(sketch, from_arrow_schema(SKETCHES))
 
 
+def _sketch_block(number: int, block: pa.Table, window: int, routes: Routes) -> pa.Table:
+    hashes = (
+        window_hashes(words.hashes()[0], window)[window_starts(words.offsets, window)]
+        for _, words, _ in _in_slices(block)
+    )
+    return routes.sketch(number, np.concatenate([routes.addresses(part) for part in hashes]))
+
+
 def _candidate_windows(
     rows: DataFrame, suspects: DataFrame, window: int, routes: Routes
 ) -> DataFrame:
@@ -118,27 +127,41 @@ def _candidate_windows(
     """
 
     def pick(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _in_order(block).filter(pc.field("doc_id").is_valid())
-        words = Words.split(block["text"].combine_chunks())
-        high, low = (window_hashes(half, window) for half in words.hashes())
-        starts = window_starts(words.offsets, window)
-        starts = starts[routes.holds(answers, routes.addresses(high[starts]))]
-        ids = np.repeat(block["doc_id"].to_numpy(), words.counts())
-        settled = np.zeros(len(ids), bool)
-        settled[starts] = _follows_smaller_id(high[starts], low[starts], ids[starts])
-
-        origin, at = key[0].as_py() << POSITION_BITS, starts[~settled[starts]]
-        fingerprints = high[at].view(np.int64), low[at].view(np.int64)
-        singles = [*fingerprints, origin + at, ids[at], np.zeros_like(at)]
-        first, stop = runs(settled, words.offsets)
-        spread = mix((origin + first).view(np.uint64)).view(np.int64)
-        spans = [spread, spread, origin + first, pa.nulls(len(first)), stop - first - 1]
-        return pa.concat_tables(pa.table(part, schema=CANDIDATES) for part in (singles, spans))
+        with releasing_memory():
+            return _block_candidates(key[0].as_py(), block, answers, window, routes)
 
     pairs = _by_block(rows).cogroup(suspects.groupBy("sender"))
     return pairs.applyInArrow(pick, from_arrow_schema(CANDIDATES))
 
 
+def _block_candidates(
+    number: int, block: pa.Table, answers: pa.Table, window: int, routes: Routes
+) -> pa.Table:
+    block = _in_order(block)[: len(block) - block["doc_id"].null_count]
+    if not len(block):
+        return CANDIDATES.empty_table()
+
+    def fingerprint(words: Words) -> tuple[np.ndarray, ...]:
+        starts = window_starts(words.offsets, window)
+        return words.counts(), *(window_hashes(half, window)[starts] for half in words.hashes())
+
+    parts = (fingerprint(words) for _, words, _ in _in_slices(block))
+    counts, high, low = map(np.concatenate, zip(*parts))
+    offsets, suspect = offsets_of(counts), routes.holds(answers, routes.addresses(high))
+    high, low, starts = high[suspect], low[suspect], window_starts(offsets, window)[suspect]
+    ids = np.repeat(block["doc_id"].to_numpy(), counts)[starts]
+    settled = np.zeros(offsets[-1], bool)
+    settled[starts] = _follows_smaller_id(high, low, ids)
+
+    origin, left = number << POSITION_BITS, np.flatnonzero(~settled[starts])
+    fingerprints = high[left].view(np.int64), low[left].view(np.int64)
+    singles = [*fingerprints, origin + starts[left], ids[left], np.zeros_like(left)]
+    first, stop = runs(settled, offsets)
+    spread = mix((origin + first).view(np.uint64)).view(np.int64)
+    spans = [spread, spread, origin + first, pa.nulls(len(first)), stop - first - 1]
+    return pa.concat_tables(pa.table(part, schema=CANDIDATES) for part in (singles, spans))
+
+
 def _later_occurrences(candidates: DataFrame, routes: Routes) -> DataFrame:
     """The candidates that lose to a smaller id, among ever more blocks and at last among all."""
     block = F.shiftright("place", POSITION_BITS)
@@ -158,23 +181,39 @@ def _settle(candidates: DataFrame, *within: Column) -> DataFrame:
 
 def _cut(rows: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
-        block = _in_order(block)
-        words = Words.split(block["text"].combine_chunks())
-        starts = found["start"].to_numpy()
-        removed = cover(len(words.starts), starts, starts + found["further"].to_numpy() + window)
+        with releasing_memory():
+            return pa.concat_tables(_cut_slices(block, found, window))
+
+    schema = StructType.fromDDL("text string, n_words long, n_removed long")
+    pairs = _by_block(rows).cogroup(repeats.groupBy("block"))
+    return pairs.applyInArrow(cut, schema.add(rows.schema["others"]))
+
+
+def _cut_slices(block: pa.Table, found: pa.Table, window: int) -> Iterator[pa.Table]:
+    """A run of windows lies within one text, and so within the slice where it starts."""
+    starts = found["start"].to_numpy()
+    stops = starts + found["further"].to_numpy() + window
+    for rows, words, position in _in_slices(_in_order(block)):
+        own = (starts >= position) & (starts < position + len(words.starts))
+        removed = cover(len(words.starts), starts[own] - position, stops[own] - position)
         kept = words.without(removed).cast(pa.string())
-        return pa.table(
+        yield pa.table(
             {
-                "text": pc.if_else(block["text"].is_valid(), kept, None),
+                "text": pc.if_else(rows["text"].is_valid(), kept, None),
                 "n_words": words.counts(),
                 "n_removed": words.count_marked(removed),
-                "others": block["others"],
+                "others": rows["others"],
             }
         )
 
-    schema = StructType.fromDDL("text string, n_words long, n_removed long")
-    pairs = _by_block(rows).cogroup(repeats.groupBy("block"))
-    return pairs.applyInArrow(cut, schema.add(rows.schema["others"]))
+
+def _in_slices(block: pa.Table) -> Iterator[tuple[pa.Table, Words, int]]:
+    """Some rows at a time, with their words and the position of the first word in the block."""
+    position = 0
+    for part in slices(block["text"]):
+        words = Words.split(block["text"][part].combine_chunks())
+        yield block[part], words, position
+        position += len(words.starts)
 
 
 def _by_block(rows: DataFrame) -> GroupedData:

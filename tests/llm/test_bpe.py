@@ -9,9 +9,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexmill.llm import bpe, pieces, queries
+from lexmill.llm import bpe, merges, pieces, queries
 from tests.frames import frame, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents_of, table_rows, with_extras
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose, table_rows, text_of, with_extras
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +38,13 @@ def test_ids_are_those_of_tiktoken(vocabulary, expected_ids, texts):
     assert ids_of(vocabulary, texts) == list(map(expected_ids, texts))
 
 
+def test_ids_do_not_depend_on_slices_or_matrices(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "SPLIT_SLICE_BYTES", 600)
+    monkeypatch.setattr(merges, "MATRIX_CELLS", merges.WIDTHS[-1])
+    texts = ["", "", "", *(text_of(prose(n % 50, n % 40)) for n in range(200)), "a" * 900, ""]
+    assert ids_of(vocabulary, texts) == list(map(expected_ids, texts))
+
+
 def test_long_pieces(vocabulary, expected_ids):
     draw = random.Random(0)
     texts = [" " + sign * size for sign in "a=0 漢" for size in (1_023, 1_024, 1_025, 20_001)]

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.llm import count_min, substrings
+from lexmill.llm import batches, count_min, substrings
 from lexmill.llm.sketch_routes import Routes, repeated_entries
 from lexmill.llm.substrings import PassageSettings, remove_repeated_passages
 from tests.frames import frame, plan_of, rows_of
@@ -43,6 +43,22 @@ def test_matches_brute_force(spark, settings):
     assert sorted(found, key=repr) == sorted(brute_force(rows, settings.window), key=repr)
 
 
+@pytest.mark.parametrize("window", [1, 5])
+def test_words_keep_their_positions_across_the_slices_of_a_block(spark, monkeypatch, window):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 700)
+    texts = [text_of(prose(n, n % 4), prose(1_000 + n % 9, 4 + n % 13)) for n in range(200)]
+    rows = [*enumerate(texts + ODD_TEXTS), (7, texts[7]), *[(None, text) for text in texts[:20]]]
+    cut = remove_repeated_passages(frame(spark, rows, DOCUMENTS), PassageSettings(window)).collect()
+    found = [(r.doc_id, r.n_words, r.n_removed, (r.text or "").encode().split()) for r in cut]
+    assert sorted(found, key=repr) == sorted(brute_force(rows, window), key=repr)
+
+
+def test_a_block_of_only_null_ids_stays_as_it_is(spark):
+    documents = frame(spark, [(None, "a b c"), (None, "a b c")], DOCUMENTS)
+    cut = remove_repeated_passages(documents, PassageSettings(3))
+    assert rows_of(cut, "text", "n_removed") == [("a b c", 0)] * 2
+
+
 def test_keeps_spacing_and_other_columns_and_shuffles_the_text_once(spark):
     documents = documents_of(spark, [" a  b\nc d ", "x\n\ty a b c z", None])
     documents = with_extras(documents.join(spark.range(3).toDF("doc_id"), "doc_id"), "block", "a.b")
