@@ -16,7 +16,7 @@ from lexmill.llm.near_duplicates import drop_near_duplicates
 from lexmill.llm.queries import read_table, training_labels
 from lexmill.llm.substrings import remove_repeated_passages
 from lexmill.llm.toxicity import drop_toxic, fit_toxicity
-from lexmill.plans.workspace import scratch_path
+from lexmill.plans.workspace import materialize, scratch_path
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +43,17 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids``, and as ``lossless`` whether they decode to the text."""
+    """``doc_id``, ``n_tokens`` and ``ids``, and as ``lossless`` whether they decode to the text.
+
+    The ids are stored, with a digest of the text, before they are decoded. A task that did both
+    would take two Python workers at once, and the executor would keep them afterwards.
+    """
     vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    lossless = F.col("decoded") == text_or_empty("text").cast("binary")
+    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
+    digest = F.sha2(text_or_empty("text"), 256).alias("digest")
+    stored = materialize(encoded.select("doc_id", "n_tokens", "ids", digest))
+    decoded = bpe.decode(stored, vocabulary)
+    lossless = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "n_tokens", "ids", lossless.alias("lossless"))
 
 

@@ -55,6 +55,19 @@ def test_encoding_a_slice_takes_a_few_times_its_text(texts):
     assert peak_bytes(bpe.Vocabulary.load().encode, texts) < 16 * texts.nbytes
 
 
+@pytest.mark.parametrize(("own_limit", "most"), [(None, 8 * MEGABYTE), ("1m", 2 * MEGABYTE)])
+def test_a_partition_of_long_texts_arrives_in_small_batches(spark, own_limit, most):
+    def batch_bytes(texts):
+        return [[texts.get_total_buffer_size()] * len(texts)]
+
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    documents = session.range(3_000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    rows = with_computed(documents, batch_bytes, "held long", F.col("text")).drop("text").collect()
+    assert len(rows) == 3_000 and max(row.held for row in rows) < most
+
+
 def test_an_idle_worker_does_not_keep_what_its_task_freed(spark):
     def resident(pid):
         status = Path(f"/proc/{pid}/status").read_text()

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lexmill.llm import bpe
 from tests.frames import frame, rows_of
-from tests.llm.corpora import DOCUMENTS, by_id, prose, text_of, with_extras
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents_of, prose, text_of, with_extras
 
 ITEM, PASSAGE = prose(0, 20), prose(1, 60)
 
@@ -51,6 +52,30 @@ def test_each_stage_takes_effect(spark, folder):
         assert tokens[doc_id].lossless and bool(tokens[doc_id].ids) == bool(row.text)
 
 
+def test_a_tokenizing_task_takes_one_python_worker(spark, folder):
+    tokens = corpus_pipeline.tokenize(spark, documents_of(spark, ODD_TEXTS), folder)
+    assert tokens._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert rows_of(tokens, "doc_id", "lossless") == [(n, True) for n in range(len(ODD_TEXTS))]
+
+
+def test_ids_that_decode_to_another_text_are_not_lossless(spark, folder, monkeypatch):
+    def reversed_ids(*arguments, encode=bpe.encode):
+        return encode(*arguments).withColumn("ids", F.reverse("ids"))
+
+    monkeypatch.setattr(bpe, "encode", reversed_ids)
+    tokens = corpus_pipeline.tokenize(spark, documents_of(spark, ["a", "a b"]), folder)
+    assert rows_of(tokens, "doc_id", "lossless") == [(0, True), (1, False)]
+
+
+def test_passages_are_cut_from_blocks_that_arrive_in_several_batches(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "100")
+    documents = documents_of(session, [text_of(PASSAGE, prose(n, 9)) for n in range(2, 62)])
+    expected = [text_of(PASSAGE, prose(2, 9)), *(text_of(prose(n, 9)) for n in range(3, 62))]
+    cut = corpus_pipeline.dedupe_passages(session, documents, folder)
+    assert rows_of(cut) == list(enumerate(expected))
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
